@@ -1,0 +1,113 @@
+"""Top-level JSON fields as tokens that keep their type and spelling.
+
+`from_json` alone can't tell "7" from 7 or a null from an absent field, and it passes numbers through
+doubles, which loses the microseconds of epoch seconds. So scalars are marked before they are parsed:
+
+    JSON     "a b"    1.50     null     true    {...}    [...]
+    token    |a b     1.50|    null|    true    {...}    [...]
+
+Field names are strings, so they are marked too. The functions here take and return SQL expression
+text, so that they nest inside `selectExpr`.
+"""
+
+from collections.abc import Sequence
+
+from windrow.functions.instants import END_MS, FIRST_MS
+
+NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+RFC_3339 = r"\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(?:\.\d++)?+(?:[Zz]|[+-]\d\d:\d\d)"
+
+NULL = "'null|'"
+
+_STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
+_ENDS_A_VALUE = r"(?=\s*+[,}\]])"
+_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+
+def name_token(name: str) -> str:
+    return f"'|{name}'"
+
+
+def members(text: str, *, allow_trailing: bool) -> str:
+    """A map of the name and value tokens of the object that starts `text`, repeats included, or null.
+
+    Marking keeps valid text valid and invalid text invalid, so the parser's verdict holds for the original.
+    """
+    next_scalar = rf'\G([^"\dn-]*+)(?:"({_STRING_BODY})"|({NUMBER}|null){_ENDS_A_VALUE})'
+    marked = f"""regexp_replace({text}, r'{next_scalar}', '$1"$3|$2"')"""
+    if allow_trailing:
+        return f"from_json({marked}, 'MAP<STRING, STRING>', {_STANDARD_JSON})"
+    # The parser reaches the unmarked second element, which no payload can imitate, only if nothing
+    # but white space follows the object.
+    pair = f"""from_json(concat('[', {marked}, ',{{"end":""}}]'),
+                         'ARRAY<MAP<STRING, STRING>>', {_STANDARD_JSON})"""
+    return f"transform(array({pair}), pair -> IF(get(pair, 1)['end'] = '', pair[0], NULL))[0]"
+
+
+def compact_values(text: str, names: Sequence[str], *, allow_others: bool) -> str:
+    """One line per field with its token, after a line '{', if `text` is spelled the usual way.
+
+    Producers normally write just the expected fields, in order, without white space or escapes. One
+    pattern match reads such text at a fraction of the parser's cost. For other text, line one is empty.
+    """
+    bare = r'[^"\\\x00-\x1f]*+'
+    wanted = ",".join(f'"{name}":(?:"({bare})"|({NUMBER}))' for name in names)
+    others = f'(?:,"(?!(?:{"|".join(names)})"){bare}":(?:"{bare}"|{NUMBER}))*+' if allow_others else ""
+    lines = "".join(rf"\n${2 * place + 3}|${2 * place + 2}" for place in range(len(names)))
+    return rf"regexp_replace({text}, r'(?s)\A(?:(\{{){wanted}{others}\}}\z|.*+)', '$1{lines}')"
+
+
+def skeleton(text: str) -> str:
+    """`text` with string values emptied and numbers cut to one digit: same names, types and validity."""
+    up_to_a_value = rf'(?:[^"\d-]++|"{_STRING_BODY}"\s*+:)*+'
+    value = rf'(?:("){_STRING_BODY}"|(?=-?(\d)){NUMBER}){_ENDS_A_VALUE}'
+    return rf"regexp_replace({text}, r'\G({up_to_a_value}){value}', '$1$2$2$3')"
+
+
+def json_type(token: str) -> str:
+    """'string', 'number', 'boolean', 'null', 'object' or 'array'."""
+    return f"""CASE substring({token}, 1, 1)
+                   WHEN '|' THEN 'string' WHEN '{{' THEN 'object' WHEN '[' THEN 'array' WHEN 'n' THEN 'null'
+                   WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'number' END"""
+
+
+def string_of(token: str) -> str:
+    """The content of a string; null for other types."""
+    return f"IF(startswith({token}, '|'), substring({token}, 2), NULL)"
+
+
+def literal_of(token: str) -> str:
+    """A number, boolean or null as it was written; empty for a string."""
+    return f"substring_index({token}, '|', 1)"
+
+
+def scalar_of(token: str) -> str:
+    """A string's content, or any other scalar as it was written; null for objects and arrays."""
+    return f"""CASE WHEN startswith({token}, '|') THEN substring({token}, 2)
+                    WHEN ascii({token}) NOT IN (ascii('{{'), ascii('[')) THEN {literal_of(token)} END"""
+
+
+def double_of(token: str, *, allow_quoted: bool = False) -> str:
+    """The double that a number stands for, infinite if it is too large; null for other types."""
+    quoted = rf"WHEN {token} RLIKE r'\A\|{NUMBER}\z' THEN substring({token}, 2)" if allow_quoted else ""
+    return f"try_cast(CASE WHEN {_is_number(token)} THEN {literal_of(token)} {quoted} END AS DOUBLE)"
+
+
+def micros_of(token: str) -> str:
+    """Epoch microseconds, floored, of an RFC 3339 string or a number of seconds; null for anything else."""
+    seconds = literal_of(token)
+    return rf"""CASE
+        WHEN {token} RLIKE r'\A\|{RFC_3339}\z'
+            THEN unix_micros(try_cast(upper(substring({token}, 2)) AS TIMESTAMP))
+        WHEN NOT {_is_number(token)} THEN NULL
+        WHEN abs(try_cast({seconds} AS DOUBLE)) < 1e-7 THEN IF({token} RLIKE r'\A-[0.]*+[1-9]', -1L, 0L)
+        ELSE CAST(floor(try_cast({seconds} AS DECIMAL(38, 26)), 6) * 1000000 AS BIGINT) END"""
+
+
+def is_in_calendar(micros: str) -> str:
+    """Whether epoch microseconds lie within the years 1 to 9999."""
+    return f"({micros} >= {FIRST_MS * 1000} AND {micros} < {END_MS * 1000})"
+
+
+def _is_number(token: str) -> str:
+    return f"ascii({token}) <= ascii('9')"

@@ -1,0 +1,139 @@
+"""Jobs that follow users through the action topic: abandoned carts, and the action behind each event."""
+
+from dataclasses import dataclass
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from windrow import schemas
+from windrow.functions.instants import to_millis, utc_date
+from windrow.functions.measures import greatest
+from windrow.operators import decode
+from windrow.operators.actions import ACTION_ORDER, ADD_TO_CART, PAY, attribute_events, place_of
+from windrow.operators.events import usable_events
+from windrow.operators.sessions import as_spans, attach_sessions, has_closed, merge_spans
+from windrow.operators.windows import SESSION, Session, with_bounds
+from windrow.runtime import cached, side_by_side
+from windrow.sources.commits import Batch
+from windrow.sources.tables import AppendTable, CarriedRows
+from windrow.streaming.clocks import ClockedJob
+from windrow.streaming.job import Flow, advanced
+
+CART_ALERT = f"user_id STRING, {schemas.BOUNDS}, unpaid_adds BIGINT, last_action STRING"
+ATTRIBUTED_EVENT = f"partition_id BIGINT, msg_offset BIGINT, {schemas.EVENT}, action STRING, action_at TIMESTAMP"
+
+_PLACE = "arrived_ms BIGINT, partition_id BIGINT, msg_offset BIGINT"
+_CART_MARK = f"""user_id STRING, span_start BIGINT, span_end BIGINT, last STRUCT<{_PLACE}, action STRING>,
+    paid STRUCT<{_PLACE}>, added STRUCT<{_PLACE}>"""
+_WAITING_EVENT = "partition_id BIGINT, msg_offset BIGINT, user_id STRING, event_ms BIGINT, event_value DOUBLE"
+_PAST_ACTION = f"user_id STRING, action STRING, {_PLACE}, arrival_day DATE"
+
+
+@dataclass(frozen=True, kw_only=True)
+class AbandonedCartsJob(ClockedJob):
+    """Writes an alert when a session times out with additions to the cart that no payment followed.
+
+    Between micro-batches it keeps one row per open session and one per addition that is still unpaid, so
+    records may come in any order within the clock's delay.
+    """
+
+    table_path: str
+    topic: str = schemas.TEXT_TOPIC
+    window: Session = SESSION
+
+    def flows(self, spark: SparkSession) -> list[Flow]:
+        state = CarriedRows(spark, f"{self.checkpoint}/open_sessions", _CART_MARK)
+        actions = _timed_actions(self._clocked(self._subscribe(spark, self.topic)))
+        return [Flow("carts", actions, partial(self._advance, state))]
+
+    def table(self, spark: SparkSession) -> AppendTable:
+        return AppendTable(spark, self.table_path, CART_ALERT)
+
+    def _advance(self, state: CarriedRows, actions: DataFrame, batch: Batch) -> None:
+        gap = self.window.gap_ms
+        carried, closed_until = state.before(batch)
+        fresh = as_spans(_of_known_users(actions), "arrived_ms", gap).withColumns(
+            {"last": F.struct(*ACTION_ORDER, "action"), "paid": place_of(PAY), "added": place_of(ADD_TO_CART)}
+        )
+        marks = fresh.select(*state.columns).union(carried)
+        merged = merge_spans(marks, ["user_id"], gap, {"last": greatest("last"), "paid": greatest("paid")})
+        additions = marks.where("added IS NOT NULL").select("user_id", "added", "added.arrived_ms")
+        unpaid = attach_sessions(additions, merged, ["user_id"], "arrived_ms", gap).where("paid IS NULL OR added > paid")
+
+        with cached(actions), cached(merged), cached(unpaid):
+            watermark = advanced(closed_until, actions.agg(F.max("arrived_ms")).first()[0], self.clock.delay)
+            alerts = (
+                unpaid.where(has_closed(watermark))
+                .groupBy("user_id", "span_start", "span_end", F.col("last.action").alias("last_action"))
+                .agg(F.count("*").alias("unpaid_adds"))
+            )
+            still_open = merged.unionByName(unpaid, allowMissingColumns=True).where(~has_closed(watermark))
+            side_by_side(
+                actions.sparkSession,
+                lambda: self.table(actions.sparkSession).append(with_bounds(alerts), batch),
+                lambda: state.save(still_open, watermark, batch),
+            )
+
+
+@dataclass(frozen=True, kw_only=True)
+class AttributionJob(ClockedJob):
+    """Joins the event and action topics: writes each event once, with its user's latest preceding action.
+
+    An event waits until the action topic's clock has passed its time. Actions are kept in a table by day
+    and not in memory, so an event finds its action however late it arrives.
+    """
+
+    table_path: str
+    event_topic: str = schemas.EVENT_TOPIC
+    action_topic: str = schemas.TEXT_TOPIC
+    within: timedelta = timedelta(seconds=30)
+
+    def flows(self, spark: SparkSession) -> list[Flow]:
+        state = CarriedRows(spark, f"{self.checkpoint}/waiting_events", _WAITING_EVENT)
+        events = decode.without_accepted_bytes(decode.decode_events(self._subscribe(spark, self.event_topic)))
+        actions = _timed_actions(self._clocked(self._subscribe(spark, self.action_topic)))
+        return [Flow("join", events.unionByName(actions, allowMissingColumns=True), partial(self._advance, state))]
+
+    def table(self, spark: SparkSession) -> AppendTable:
+        return AppendTable(spark, self.table_path, ATTRIBUTED_EVENT)
+
+    def _advance(self, state: CarriedRows, rows: DataFrame, batch: Batch) -> None:
+        spark = rows.sparkSession
+        history = AppendTable(spark, f"{self.checkpoint}/actions", _PAST_ACTION, "arrival_day")
+        waiting, released_until = state.before(batch)
+        decoded, actions = rows.where("action IS NULL"), _of_known_users(rows.where("action IS NOT NULL"))
+        events = usable_events(decode.accepted(decoded)).select(*state.columns).union(waiting)
+
+        with cached(rows):
+            watermark = advanced(released_until, rows.agg(F.max("arrived_ms")).first()[0], self.clock.delay)
+            is_ready = F.lit(False) if watermark is None else F.col("event_ms") < watermark
+            side_by_side(
+                spark,
+                lambda: history.append(actions.withColumn("arrival_day", utc_date("arrived_ms")), batch),
+                lambda: state.save(events.where(~is_ready), watermark, batch),
+                lambda: self._set_aside(decoded, batch),
+            )
+            self._release(events.where(is_ready), history.read(), batch)
+
+    def _release(self, events: DataFrame, history: DataFrame, batch: Batch) -> None:
+        """Attribute events, reading only the days of history that they can reach."""
+        reach = F.array(utc_date(F.col("event_ms") - to_millis(self.within)), utc_date("event_ms"))
+        days = events.select(F.explode(F.sequence(reach[0], reach[1])).alias("day")).distinct().collect()
+        if days:
+            candidates = history.where(F.col("arrival_day").isin([row.day for row in days]))
+            attributed = attribute_events(events, candidates, self.within)
+            self.table(events.sparkSession).append(
+                attributed.withColumn("event_time", F.timestamp_millis("event_ms")), batch
+            )
+
+
+def _timed_actions(clocked: DataFrame) -> DataFrame:
+    """All records and ticks as actions, since those that name no user still move the clock."""
+    timed = decode.extract_actions(clocked).withColumn("arrived_ms", F.unix_millis("arrived_at"))
+    return timed.select("user_id", "action", *ACTION_ORDER)
+
+
+def _of_known_users(actions: DataFrame) -> DataFrame:
+    return actions.where(F.col("user_id") != schemas.UNKNOWN)
