@@ -23,6 +23,7 @@ from windrow.sources.transport import Start, StartAt, Transport
 # Spark saves offsets and state with every micro-batch, so this is also the time between micro-batches.
 CHECKPOINT_INTERVAL = timedelta(seconds=10)
 
+_MORE_TASKS_THAN_ANY_BATCH = 1 << 24
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Used unless the session chooses otherwise: keep state off the heap, upload only its changes, and merge
@@ -164,7 +165,10 @@ def advanced(watermark_ms: int | None, greatest_ms: int | None, delay: timedelta
 
 def _deliver(sink: Sink, rows: DataFrame, number: int) -> None:
     """The query's id names the writer: it survives restarts, and changes if the checkpoint is replaced."""
-    sink(rows, Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+    batch = Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number)
+    # After a sort-based aggregate, Spark 4.1 describes a micro-batch as ordered by columns that it doesn't
+    # have, and then fails to cache it. This coalesce moves no rows but clears that description.
+    sink(rows.coalesce(_MORE_TASKS_THAN_ANY_BATCH), batch)
 
 
 @contextmanager
