@@ -12,14 +12,26 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from windrow import schemas
+from windrow.operators.events import usable_events
 from windrow.plans import data
+from windrow.runtime import materialize
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of tuples. Timestamps are given as epoch microseconds."""
+    # Stored first, or Spark would evaluate simple expressions while it plans and never run their real code.
+    return materialize(spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema)))
+
+
+def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     fields = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))
-    return spark.createDataFrame(table, fields)
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], to_arrow_schema(fields))
+
+
+def events(spark: SparkSession, rows: Iterable[tuple[str, int, float]]) -> DataFrame:
+    """Usable events from a user, milliseconds and a value each, with their index as `record_id`."""
+    typed = [(index, user, at_ms * 1000, float(value)) for index, (user, at_ms, value) in enumerate(rows)]
+    return usable_events(frame(spark, typed, f"record_id BIGINT, {schemas.EVENT}"))
 
 
 def records(spark: SparkSession, payloads: Iterable[str | bytes | None]) -> DataFrame:

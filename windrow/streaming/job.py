@@ -1,5 +1,6 @@
 """What all streaming jobs share: how they start and stop, and how a micro-batch reaches several sinks."""
 
+import threading
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
@@ -38,6 +39,7 @@ _STREAM_SETTINGS = {
 _LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
 }
+_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -177,7 +179,7 @@ def _stream_settings(spark: SparkSession, checkpoint: str) -> Iterator[None]:
     wanted = {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
     if Files(spark, checkpoint).is_local:
         wanted |= _LOCAL_DISK_SETTINGS
-    with ExitStack() as restore:
+    with _settings_lock, ExitStack() as restore:
         for name, value in wanted.items():
             if spark.conf.get(name, None) is None:
                 spark.conf.set(name, value)
