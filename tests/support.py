@@ -7,6 +7,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +16,9 @@ from windrow import schemas
 from windrow.operators.events import usable_events
 from windrow.plans import data
 from windrow.runtime import materialize
+from windrow.sources.commits import Batch
+from windrow.sources.folder import FolderTransport
+from windrow.sources.logs import Sink
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -48,6 +52,40 @@ def event_payload(user: str, at_ms: int, value: float) -> str:
     return f'{{"id":{json.dumps(user)},"timestamp":{at_ms}e-3,"value":{value}}}'
 
 
+class Inbox:
+    """Input topics that a test fills by hand, with the arrival times that it chooses."""
+
+    def __init__(self, folder: Path):
+        self._folders = {topic: folder / "inbox" / topic for topic in (schemas.EVENT_TOPIC, schemas.TEXT_TOPIC)}
+        self._next_offset = dict.fromkeys(self._folders, 0)
+        for path in self._folders.values():
+            path.mkdir(parents=True)
+        dumps = {topic: str(path) for topic, path in self._folders.items()}
+        self.transport = FolderTransport(str(folder / "topics"), dumps)
+
+    def deliver(self, topic: str, arrivals: Sequence[tuple[int, str | bytes | None]]) -> None:
+        """Add one record for each arrival time in milliseconds and payload."""
+        first = self._next_offset[topic]
+        rows = [
+            (topic, 0, offset, at_ms * 1000, None, as_bytes(payload))
+            for offset, (at_ms, payload) in enumerate(arrivals, first)
+        ]
+        hidden = self._folders[topic] / "_incoming"
+        pq.write_table(arrow_table(rows, schemas.RECORD), hidden)
+        hidden.rename(hidden.with_name(f"{first}.parquet"))
+        self._next_offset[topic] += len(rows)
+
+
+def crash_after(sink: Sink) -> Sink:
+    """A sink that does its work and then fails, before Spark can note the micro-batch as done."""
+
+    def crashing(rows: DataFrame, batch: Batch) -> None:
+        sink(rows, batch)
+        raise OSError("power cut")
+
+    return crashing
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows in a fixed order, with timestamps as epoch microseconds."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

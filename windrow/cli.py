@@ -1,0 +1,273 @@
+"""The command line: run a streaming job, publish a table to a topic, or compute a report."""
+
+import os
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import SparkSession
+
+from windrow import plans, schemas
+from windrow.operators.encode import TimeForm
+from windrow.operators.windows import DEFAULT_DELAY, SESSION, SLIDING, Session, Sliding, Tumbling, WindowKind
+from windrow.runtime import build_session
+from windrow.sources.folder import FolderTransport
+from windrow.sources.kafka import KafkaTransport
+from windrow.sources.logs import ConsolePreview
+from windrow.sources.publish import publish_events, publish_texts
+from windrow.sources.transport import Start, Transport
+from windrow.streaming.activity import ActivityCountsJob
+from windrow.streaming.clocks import ArrivalClock, ClockedJob, LiveClock
+from windrow.streaming.counter import MessageCounterJob
+from windrow.streaming.event_tables import EventLandingJob, UserStateJob
+from windrow.streaming.heavy_keys import HeavyKeysJob
+from windrow.streaming.job import CHECKPOINT_INTERVAL, Job, TopicJob
+from windrow.streaming.results import CurrentResultsJob, ResultFeedJob
+from windrow.streaming.shoppers import AbandonedCartsJob, AttributionJob
+from windrow.streaming.system import WindowSystem
+from windrow.streaming.window_sums import ReaderGroup, WindowSumJob
+from windrow.streaming.window_tables import DistinctSumJob
+
+_WINDOWS = {
+    "tumbling": lambda args: Tumbling(args.size),
+    "sliding": lambda args: Sliding(args.size, args.slide),
+    "session": lambda args: Session(args.gap),
+}
+_TABLE_JOBS = {
+    "land-events": EventLandingJob,
+    "user-state": UserStateJob,
+    "distinct-sums": DistinctSumJob,
+    "heavy-keys": HeavyKeysJob,
+    "current-results": CurrentResultsJob,
+    "abandoned-carts": AbandonedCartsJob,
+    "attribute-events": AttributionJob,
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if "brokers" in args and not (args.brokers or args.topic_folder):
+        parser.error("give --brokers or --topic-folder, or set BOOTSTRAP_SERVERS")
+    args.command(SparkSession.getActiveSession() or build_session(), args)
+
+
+def _window_sums(spark: SparkSession, args: Namespace) -> None:
+    """Sum each user's events per window, and publish each window once it closes."""
+    options = _job_options(args)
+    if args.group:
+        group = ReaderGroup(*args.group)
+        options |= {"group": group, "start_at": group.positions(spark, args.input_topic)}
+    job = WindowSumJob(
+        window=_WINDOWS[args.window](args),
+        delay=args.delay,
+        input_topic=args.input_topic,
+        output_topic=args.output_topic,
+        time_form=args.time_form,
+        table_path=args.table,
+        log=args.log,
+        **options,
+    )
+    _launch(spark, job, args)
+
+
+def _activity_counts(spark: SparkSession, args: Namespace) -> None:
+    """Count messages by processing time, in tumbling and sliding windows and in each user's sessions."""
+    job = ActivityCountsJob(
+        windows=[window(args) for window in _WINDOWS.values()],
+        topic=args.input_topic,
+        table_path=args.table,
+        log=args.log,
+        **_job_options(args),
+    )
+    _launch(spark, job, args)
+
+
+def _message_counter(spark: SparkSession, args: Namespace) -> None:
+    """Keep a running count of a topic's messages, and publish it as metric messages."""
+    job = MessageCounterJob(
+        input_topic=args.input_topic,
+        output_topic=args.output_topic,
+        per_record=not args.totals_only,
+        on_counts=args.log,
+        **_job_options(args),
+    )
+    _launch(spark, job, args)
+
+
+def _result_feed(spark: SparkSession, args: Namespace) -> None:
+    """Validate the result topics and write one readable report."""
+    _launch(spark, ResultFeedJob(topics=args.topics, report_path=args.report, log=args.log, **_job_options(args)), args)
+
+
+def _all_windows(spark: SparkSession, args: Namespace) -> None:
+    """Create missing topics, then run the three window jobs and their result feed side by side."""
+    system = WindowSystem(
+        transport=_transport(args),
+        folder=args.checkpoint,
+        windows=[window(args) for window in _WINDOWS.values()],
+        start_at=args.start or Start.LATEST,
+        partitions=args.partitions,
+        log=args.log,
+    )
+    _launch(spark, system, args)
+
+
+def _table_job(job_class: type[TopicJob], spark: SparkSession, args: Namespace) -> None:
+    _launch(spark, job_class(table_path=args.table, **_job_options(args)), args)
+
+
+def _publish_events(spark: SparkSession, args: Namespace) -> None:
+    """Publish a Parquet table of typed events as JSON records keyed by user."""
+    events = spark.read.schema(schemas.EVENT).parquet(args.source)
+    publish_events(events, _transport(args), args.topic, args.partitions, unpublishable_path=args.unpublishable)
+
+
+def _publish_texts(spark: SparkSession, args: Namespace) -> None:
+    """Publish a text column of a Parquet table, keyed by sequence number."""
+    rows = spark.read.parquet(args.source)
+    publish_texts(rows, _transport(args), args.topic, args.partitions, text=args.text, order=args.order)
+
+
+def _plan(spark: SparkSession, args: Namespace) -> None:
+    """Compute a ready-made report or job run over a data folder."""
+    result = plans.catalog()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=False)
+
+
+def _transport(args: Namespace) -> Transport:
+    return FolderTransport(args.topic_folder) if args.topic_folder else KafkaTransport(args.brokers)
+
+
+def _job_options(args: Namespace) -> dict:
+    """What every topic job takes. Options that weren't given keep the job's own default."""
+    given = {"start_at": args.start, "quarantine_path": vars(args).get("quarantine")}
+    if "live_clock" in args:
+        given["clock"] = LiveClock() if args.live_clock else ArrivalClock(args.arrival_delay)
+    chosen = {name: value for name, value in given.items() if value is not None}
+    return {"transport": _transport(args), "checkpoint": args.checkpoint, **chosen}
+
+
+def _launch(spark: SparkSession, job: Job | WindowSystem, args: Namespace) -> None:
+    if vars(args).get("drain"):
+        job.drain(spark)
+    elif args.once:
+        job.run(spark)
+    else:
+        with job.start(spark, args.every) as running:
+            running.wait()
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="windrow", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command, *option_groups, about=None) -> ArgumentParser:
+        subparser = commands.add_parser(name, help=_summary(about or command), description=_summary(about or command))
+        subparser.set_defaults(command=command)
+        for add_options in option_groups:
+            add_options(subparser)
+        return subparser
+
+    sums = add("window-sums", _window_sums, _add_job, _add_durations, _add_quarantine, _add_preview)
+    sums.add_argument("window", choices=_WINDOWS)
+    _add_seconds(sums, "--delay", DEFAULT_DELAY, "how far the watermark follows the newest event")
+    sums.add_argument("--input-topic", default=schemas.EVENT_TOPIC)
+    sums.add_argument("--output-topic", help="default: <window>_window_out")
+    sums.add_argument("--time-form", type=TimeForm, default=TimeForm.ISO, metavar="{iso,epoch}")
+    sums.add_argument("--table", help="also keep the results in this table")
+    sums.add_argument("--group", nargs=2, metavar=("NAME", "TABLE"), help="start from and save this group's positions")
+
+    activity = add("activity-counts", _activity_counts, _add_job, _add_durations, _add_clock, _add_preview)
+    activity.add_argument("--input-topic", default=schemas.TEXT_TOPIC)
+    activity.add_argument("--table", help="default: under the checkpoint")
+
+    counter = add("message-counter", _message_counter, _add_job, _add_preview)
+    counter.add_argument("--input-topic", default=schemas.TEXT_TOPIC)
+    counter.add_argument("--output-topic", default=schemas.METRIC_TOPIC)
+    counter.add_argument("--totals-only", action="store_true", help="one message per micro-batch, not per record")
+
+    feed = add("result-feed", _result_feed, _add_job, _add_quarantine, _add_preview)
+    feed.add_argument("--topics", nargs="+", default=list(schemas.RESULT_TOPICS.values()))
+    feed.add_argument("--report", required=True)
+
+    add("all-windows", _all_windows, _add_job, _add_durations, _add_partitions, _add_preview)
+
+    for name, job_class in _TABLE_JOBS.items():
+        clock = [_add_clock] if issubclass(job_class, ClockedJob) else []
+        table_job = add(name, partial(_table_job, job_class), _add_job, _add_quarantine, *clock, about=job_class)
+        table_job.add_argument("--table", required=True)
+
+    events = add("publish-events", _publish_events, _add_transport, _add_partitions)
+    events.add_argument("source")
+    events.add_argument("--topic", default=schemas.EVENT_TOPIC)
+    events.add_argument("--unpublishable", required=True, help="table for rows without a user or a time")
+
+    texts = add("publish-texts", _publish_texts, _add_transport, _add_partitions)
+    texts.add_argument("source")
+    texts.add_argument("--topic", default=schemas.TEXT_TOPIC)
+    texts.add_argument("--text", required=True, help="the column to publish")
+    texts.add_argument("--order", nargs="+", required=True, help="the columns to number the rows by")
+
+    named = add("plan", _plan).add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, plan in plans.catalog().items():
+        one = named.add_parser(name, help=_summary(plan), description=plan.__doc__)
+        one.add_argument("data_dir")
+        one.add_argument("--output", help="a new folder for the whole result; default: show its first rows")
+    return parser
+
+
+def _summary(documented) -> str:
+    return documented.__doc__.partition("\n")[0].replace("%", "%%")
+
+
+def _add_seconds(parser: ArgumentParser, flag: str, default: timedelta, meaning: str) -> None:
+    def seconds(text: str) -> timedelta:
+        return timedelta(seconds=float(text))
+
+    described = f"{meaning} (default: {default.total_seconds():g})"
+    parser.add_argument(flag, type=seconds, default=default, metavar="SECONDS", help=described)
+
+
+def _add_transport(parser: ArgumentParser) -> None:
+    parser.add_argument("--brokers", default=os.environ.get("BOOTSTRAP_SERVERS"), help="default: $BOOTSTRAP_SERVERS")
+    parser.add_argument("--topic-folder", help="keep topics in this folder instead of on a broker")
+
+
+def _add_job(parser: ArgumentParser) -> None:
+    _add_transport(parser)
+    parser.add_argument("--checkpoint", required=True, help="the job's folder on shared storage")
+    parser.add_argument("--start", type=Start, metavar="{earliest,latest}", help="where a new checkpoint starts")
+    parser.add_argument("--once", action="store_true", help="process what has arrived, then stop")
+    _add_seconds(parser, "--every", CHECKPOINT_INTERVAL, "time between micro-batches and checkpoints")
+
+
+def _add_durations(parser: ArgumentParser) -> None:
+    _add_seconds(parser, "--size", SLIDING.size, "length of tumbling and sliding windows")
+    _add_seconds(parser, "--slide", SLIDING.slide, "time between sliding windows")
+    _add_seconds(parser, "--gap", SESSION.gap, "longest pause within a session")
+
+
+def _add_clock(parser: ArgumentParser) -> None:
+    parser.add_argument("--live-clock", action="store_true", help="use the time of reading, which also runs when idle")
+    _add_seconds(parser, "--arrival-delay", ArrivalClock().delay, "how far the broker's arrival times may step back")
+    parser.add_argument("--drain", action="store_true", help="process what has arrived, release all that waits, and end")
+
+
+def _add_quarantine(parser: ArgumentParser) -> None:
+    parser.add_argument("--quarantine", help="table for refused records; default: under the checkpoint")
+
+
+def _add_partitions(parser: ArgumentParser) -> None:
+    parser.add_argument("--partitions", type=int, default=schemas.DEFAULT_PARTITIONS, help="for topics that are created")
+
+
+def _add_preview(parser: ArgumentParser) -> None:
+    def lines(text: str) -> ConsolePreview:
+        return ConsolePreview(int(text))
+
+    parser.add_argument("--show", dest="log", type=lines, metavar="LINES", help="print this many lines per micro-batch")

@@ -6,8 +6,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.instants import DAY_MS, HOUR_MS, floor_to, interval, utc_date
-from windrow.operators.windows import DEFAULT_DELAY, Sliding, StreamTime
+from windrow.functions.instants import DAY_MS, HOUR_MS, floor_to, utc_date
+from windrow.operators import stream_time
+from windrow.operators.windows import DEFAULT_DELAY, Sliding
 
 HOURLY_SUMMARY = "hour_start TIMESTAMP, event_count BIGINT, users BINARY"
 
@@ -24,10 +25,10 @@ def active_users(events: DataFrame, window: Sliding, delay: timedelta = DEFAULT_
     """
     if window.size_ms % window.slide_ms:
         raise ValueError("the window's size must be a multiple of its slide")
-    clock, size, slide = StreamTime(window.slide_ms), interval(window.size_ms), interval(window.slide_ms)
-    panes = clock.watermarked(events, "event_ms", delay).groupBy(F.window(clock.column, slide)).agg(*_summarize())
-    windows = panes.groupBy(F.window("window", size, slide)).agg(*_estimate())
-    return windows.select(*clock.bounds("window"), "event_count", "active_users")
+    timed = stream_time.watermarked(events, "event_ms", delay)
+    panes = timed.groupBy(stream_time.window(window.slide_ms)).agg(*_summarize())
+    windows = panes.groupBy(stream_time.window(window.size_ms, window.slide_ms, over="window")).agg(*_estimate())
+    return windows.select(*stream_time.bounds(), "event_count", "active_users")
 
 
 def hourly_summaries(events: DataFrame) -> DataFrame:

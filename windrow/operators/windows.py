@@ -12,8 +12,9 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windrow.functions.instants import FIRST_MS, floor_to, interval, to_millis, utc_date
+from windrow.functions.instants import floor_to, interval, to_millis, utc_date
 from windrow.functions.measures import Measure, over_rows
+from windrow.operators import stream_time
 from windrow.operators.sessions import attach_sessions, sessions
 from windrow.runtime import parallelism
 
@@ -164,44 +165,16 @@ def measure_local_days(events: DataFrame, zone: str, measures: Mapping[str, Meas
     )
 
 
-@dataclass(frozen=True)
-class StreamTime:
-    """The watermarked time column of a stream whose windows start on multiples of `alignment_ms`.
-
-    Spark's watermark starts at 1970, so it would drop earlier events as late before seeing any data.
-    The column therefore runs about 1,969 years ahead, as does the watermark in progress reports.
-    """
-
-    alignment_ms: int = 1
-    column: ClassVar[str] = "_stream_time"
-
-    @property
-    def _lead_ms(self) -> int:
-        return -(FIRST_MS // self.alignment_ms - 1) * self.alignment_ms
-
-    def watermarked(self, rows: DataFrame, at: str, delay: timedelta) -> DataFrame:
-        stamped = rows.withColumn(self.column, F.timestamp_millis(F.col(at) + self._lead_ms))
-        return stamped.withWatermark(self.column, interval(to_millis(delay, allow_zero=True)))
-
-    def instant(self, stream_time: Column | str) -> Column:
-        """The real instant behind a value of the column or a bound of its windows."""
-        return F.timestamp_millis(F.unix_millis(stream_time) - self._lead_ms)
-
-    def bounds(self, window: str) -> list[Column]:
-        return [self.instant(f"{window}.{side}").alias(f"window_{side}") for side in ("start", "end")]
-
-
 def _aggregate_stream(
     timed: DataFrame, window: WindowKind, aggregates: Sequence[Column], keys: Sequence[str], delay: timedelta
 ) -> DataFrame:
     if isinstance(window, Session):
-        clock, name = StreamTime(), "session_window"
-        assigned = F.session_window(clock.column, interval(window.gap_ms))
+        assigned = F.session_window(stream_time.COLUMN, interval(window.gap_ms))
     else:
-        clock, name = StreamTime(window.slide_ms), "window"
-        assigned = F.window(clock.column, interval(window.size_ms), interval(window.slide_ms))
-    found = clock.watermarked(timed, "_at", delay).groupBy(*keys, assigned).agg(*aggregates)
-    return found.select(*keys, *clock.bounds(name), *(f"`{column}`" for column in found.columns[len(keys) + 1 :]))
+        assigned = stream_time.window(window.size_ms, window.slide_ms)
+    found = stream_time.watermarked(timed, "_at", delay).groupBy(*keys, assigned).agg(*aggregates)
+    window_column, *results = found.columns[len(keys) :]
+    return found.select(*keys, *stream_time.bounds(window_column), *(f"`{name}`" for name in results))
 
 
 def _in_each_window(rows: DataFrame, window: Tumbling | Sliding, at: str) -> DataFrame:

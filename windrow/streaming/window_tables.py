@@ -1,6 +1,5 @@
 """Jobs that append closed windows to tables: caller-defined aggregates, distinct sums, and rollups."""
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -10,17 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow import schemas
-from windrow.functions.instants import interval, to_millis
 from windrow.operators import decode
 from windrow.operators.events import usable_events
-from windrow.operators.windows import DEFAULT_DELAY, TUMBLING, StreamTime, Tumbling
+from windrow.operators.rollups import GRAINS, distinct_sums, roll_up
+from windrow.operators.windows import DEFAULT_DELAY, TUMBLING, Tumbling
 from windrow.sources.commits import Batch
 from windrow.sources.tables import AppendTable
 from windrow.streaming.job import Flow, Job, TopicJob, fan_out
 
 DISTINCT_SUM = f"user_id STRING, {schemas.BOUNDS}, total DOUBLE, event_count BIGINT"
 ROLLUP = f"{DISTINCT_SUM}, active_windows BIGINT, peak_total DOUBLE"
-GRAINS = {"minute": timedelta(minutes=1), "hour": timedelta(hours=1), "day": timedelta(days=1)}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -39,11 +37,7 @@ class AppendJob(Job):
 
 @dataclass(frozen=True, kw_only=True)
 class DistinctSumJob(TopicJob):
-    """Tumbling sums in which a resent event counts once.
-
-    Events are the same if user, time (to the microsecond) and value are. Each is remembered until its
-    window closes, after which a resend is late anyway.
-    """
+    """Keeps a table of tumbling sums in which a resent event counts once, also across restarts."""
 
     table_path: str
     topic: str = schemas.EVENT_TOPIC
@@ -52,18 +46,9 @@ class DistinctSumJob(TopicJob):
 
     def flows(self, spark: SparkSession) -> list[Flow]:
         records = self._subscribe(spark, self.topic)
-        clock = StreamTime(self.window.size_ms)
-        events = clock.watermarked(usable_events(decode.accepted(decode.decode_events(records))), "event_ms", self.delay)
-        # Unlike dropDuplicates, an aggregation removes copies before the shuffle, so a storm of
-        # retries doesn't land on one task.
-        distinct = events.groupBy(
-            "user_id", F.window(clock.column, interval(self.window.size_ms)), "event_time", "event_value"
-        ).count()
-        sums = distinct.groupBy("user_id", "window").agg(
-            F.sum("event_value").alias("total"), F.count("*").alias("event_count")
-        )
+        sums = distinct_sums(usable_events(decode.accepted(decode.decode_events(records))), self.window, self.delay)
         return [
-            Flow("sums", sums.select("*", *clock.bounds("window")), fan_out(self.table(spark).append)),
+            Flow("sums", sums, fan_out(self.table(spark).append)),
             Flow("rejects", decode.rejected_events(records), self.quarantine(spark).append),
         ]
 
@@ -73,11 +58,7 @@ class DistinctSumJob(TopicJob):
 
 @dataclass(frozen=True, kw_only=True)
 class RollupJob(Job):
-    """Rolls each user's base windows up into longer periods, and keeps one table per grain under `folder`.
-
-    `events` is a stream of `usable_events`. It is read and summed once, for all grains. Each grain must be
-    a multiple of the base window.
-    """
+    """Rolls a stream of `usable_events` up into longer periods, with one table per grain under `folder`."""
 
     events: DataFrame
     folder: str
@@ -86,34 +67,7 @@ class RollupJob(Job):
     delay: timedelta = DEFAULT_DELAY
 
     def flows(self, spark: SparkSession) -> list[Flow]:
-        lengths = {grain: to_millis(length) for grain, length in self.grains.items()}
-        if any(length % self.base.size_ms for length in lengths.values()):
-            raise ValueError("each grain must be a multiple of the base window")
-        clock = StreamTime(math.lcm(*lengths.values()))
-        sums = (
-            clock.watermarked(self.events, "event_ms", self.delay)
-            .groupBy("user_id", F.window(clock.column, interval(self.base.size_ms)))
-            .agg(F.sum("event_value").alias("total"), F.count("*").alias("event_count"))
-        )
-        grains = F.array(*(F.struct(F.lit(grain), F.lit(length).cast("long")) for grain, length in lengths.items()))
-        at = F.unix_millis("window.start")
-        # With the window's metadata, the period's end becomes the time that the watermark closes it at.
-        period_end = F.timestamp_millis(at - F.pmod(at, "length") + F.col("length")).alias(
-            "period_end", metadata=sums.schema["window"].metadata
-        )
-        periods = (
-            sums.select("*", F.inline(grains).alias("grain", "length"))
-            .select("user_id", "grain", "length", period_end, "total", "event_count")
-            .groupBy("user_id", "grain", "length", "period_end")
-            .agg(
-                F.sum("total").alias("total"),
-                F.sum("event_count").alias("event_count"),
-                F.count("*").alias("active_windows"),
-                F.max("total").alias("peak_total"),
-            )
-            .withColumn("window_end", clock.instant("period_end"))
-            .withColumn("window_start", F.timestamp_millis(F.unix_millis("window_end") - F.col("length")))
-        )
+        periods = roll_up(self.events, self.grains, self.base, self.delay)
         return [Flow("rollup", periods, fan_out(*(partial(self._store, grain) for grain in self.grains)))]
 
     def table(self, spark: SparkSession, grain: str) -> AppendTable:
