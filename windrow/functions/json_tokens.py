@@ -95,10 +95,10 @@ def double_of(token: str, *, allow_quoted: bool = False) -> str:
 
 def micros_of(token: str) -> str:
     """Epoch microseconds, floored, of an RFC 3339 string or a number of seconds; null for anything else."""
-    seconds = literal_of(token)
+    seconds, text = literal_of(token), f"substring({token}, 2)"
+    in_capitals = f"IF(contains({token}, 't') OR endswith({token}, 'z'), upper({text}), {text})"
     return rf"""CASE
-        WHEN {token} RLIKE r'\A\|{RFC_3339}\z'
-            THEN unix_micros(try_cast(upper(substring({token}, 2)) AS TIMESTAMP))
+        WHEN {token} RLIKE r'\A\|{RFC_3339}\z' THEN unix_micros(try_cast({in_capitals} AS TIMESTAMP))
         WHEN NOT {_is_number(token)} THEN NULL
         WHEN abs(try_cast({seconds} AS DOUBLE)) < 1e-7 THEN IF({token} RLIKE r'\A-[0.]*+[1-9]', -1L, 0L)
         ELSE CAST(floor(try_cast({seconds} AS DECIMAL(38, 26)), 6) * 1000000 AS BIGINT) END"""

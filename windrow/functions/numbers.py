@@ -32,9 +32,7 @@ def two_decimals(value: str) -> Column:
     (really 2.67499...) as 2.68, and pad large values with zeros in place of their true digits.
     """
     size = f"abs(`{value}`)"
-    scaled = f"CAST(CAST({size} % 1 * {_FRACTION_SCALE}D AS BIGINT) AS DECIMAL(19, 0)) * 100"
-    below, rest = f"({scaled}) DIV {_FRACTION_SCALE}", f"({scaled}) % {_FRACTION_SCALE}"
-    hundredths = f"({below} + IF({rest} + {below} % 2 > {_FRACTION_SCALE // 2}, 1, 0))"
+    hundredths = _hundredths(f"({size} % 1)")
     return F.expr(
         f"""concat(
             IF(startswith(CAST(`{value}` AS STRING), '-'), '-', ''),
@@ -45,6 +43,14 @@ def two_decimals(value: str) -> Column:
     )
 
 
+def _hundredths(fraction: str) -> str:
+    """The whole number nearest to 100 times a fraction. Only an apparent tie needs exact arithmetic."""
+    product = f"({fraction} * 100)"
+    scaled = f"CAST(CAST({fraction} * {_FRACTION_SCALE}D AS BIGINT) AS DECIMAL(19, 0)) * 100"
+    side_of_tie = f"sign({scaled} % {_FRACTION_SCALE} - {_FRACTION_SCALE // 2})"
+    return f"CAST(rint({product} + IF({product} % 1 = 0.5D, {side_of_tie} / 4, 0)) AS BIGINT)"
+
+
 def _digits_of_large(size: str) -> str:
     """All digits of a double beyond 64-bit integers: its mantissa, doubled once per unit of exponent."""
     exponent = f"CAST(log2({size}) AS INT) - 55"

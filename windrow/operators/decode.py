@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions import json_tokens as tokens
+from windrow.functions.barrier import evaluated_once
 from windrow.schemas import UNKNOWN
 
 STRICT_TEXT = "try_validate_utf8(CAST(payload AS STRING))"
@@ -150,16 +151,6 @@ def payload_text() -> Column:
     return F.expr(f"coalesce({STRICT_TEXT}, '')")
 
 
-def evaluated_once(**columns: str) -> Column:
-    """Yield SQL expressions as columns through a one-row generator.
-
-    Spark pushes a filter below a projection by copying the projected expressions into it, which
-    would parse each payload many times. Filters stay above a generator.
-    """
-    fields = ", ".join(f"'{name}', {value}" for name, value in columns.items())
-    return F.expr(f"inline(array(named_struct({fields})))")
-
-
 def _with_fields(
     records: DataFrame,
     names: Sequence[str],

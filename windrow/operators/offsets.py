@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions.instants import floor_to
 from windrow.functions.measures import greatest
 from windrow.operators.ordered import previous, scan, through
 from windrow.runtime import broadcast_if_small, materialize
@@ -28,18 +29,31 @@ def committed_offsets(commits: DataFrame, group: str, topic: str) -> DataFrame:
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:
-    """Every hole in each partition's offsets, with the arrival of the record just after it."""
-    present = materialize(records.groupBy(*PARTITION, "msg_offset").agg(F.min("arrived_at").alias("resumed_at")))
+    """Every hole in each partition's offsets, with the arrival of the record just after it.
+
+    Offsets are packed into 64-bit words before the shuffle, and only words next to a hole are unpacked.
+    """
+    words = materialize(
+        records.groupBy(*PARTITION, floor_to("msg_offset", 64).alias("base")).agg(
+            F.expr("bit_or(shiftleft(1L, INT(pmod(msg_offset, 64)))) AS bits"), F.max("msg_offset").alias("last")
+        )
+    )
+    holes = (
+        scan(words, PARTITION, ["base"], earlier=previous("last"))
+        .where("bit_count(bits) < 64 OR earlier < base - 1")
+        .withColumn("present", F.expr("filter(sequence(base, last), at -> getbit(bits, INT(at - base)) = 1)"))
+        .selectExpr(*PARTITION, "inline(arrays_zip(array_prepend(present, earlier), present)) AS (seen, msg_offset)")
+        .where("seen < msg_offset - 1")
+    )
     return (
-        scan(present, PARTITION, ["msg_offset"], last_seen=previous("msg_offset"))
-        .where("msg_offset - 1 > last_seen")
-        .selectExpr(
+        records.join(broadcast_if_small(holes), [*PARTITION, "msg_offset"])
+        .groupBy(
             *PARTITION,
-            "last_seen + 1 AS first_missing",
-            "msg_offset - 1 AS last_missing",
-            "msg_offset - last_seen - 1 AS missing_count",
-            "resumed_at",
+            F.expr("seen + 1 AS first_missing"),
+            F.expr("msg_offset - 1 AS last_missing"),
+            F.expr("msg_offset - seen - 1 AS missing_count"),
         )
+        .agg(F.min("arrived_at").alias("resumed_at"))
     )
 
 

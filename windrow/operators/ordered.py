@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from windrow.functions import measures
+from windrow.functions.barrier import evaluated_once
 from windrow.functions.measures import Measure
 from windrow.runtime import materialize, parallelism
 
@@ -121,20 +122,23 @@ def _group(keys: Sequence[str]) -> Column:
 
 
 def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `_group`, `_slice`, and `_is_cut` for rows whose key may continue in an adjacent slice."""
-    grouped = rows.withColumn("_group", _group(keys))
-    point = F.struct("_group", *order)
-    cuts, cut_count = _cuts(grouped.select(point.alias("point")))
-    strides = F.lit([1 << bit for bit in reversed(range(max(cut_count, 1).bit_length()))])
-    cuts_passed = F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: F.when(F.get(cuts, passed + stride - 1) <= point, passed + stride).otherwise(passed),
-    )
-    lower, upper = (F.get(cuts, F.col("_slice") + side)["_group"] for side in (-1, 0))
-    return grouped.withColumn("_slice", F.explode(F.array(cuts_passed))).withColumn(
-        "_is_cut", (F.col("_group") == lower) | (F.col("_group") == upper)
+    """Add `_group`, `_slice`, and `_is_cut` for rows whose key may continue in an adjacent slice.
+
+    A row's slice is the number of cuts at or before it. The binary search for that number is spelled
+    out as one column per step, because Spark compiles those but would interpret a loop.
+    """
+    placed = rows.withColumn("_group", _group(keys)).withColumn("_point", F.struct("_group", *order))
+    cuts, cut_count = _cuts(placed.selectExpr("_point AS point"))
+    steps, passed = [], "0"
+    for bit in reversed(range(cut_count.bit_length())):
+        further = f"{passed} + {1 << bit}"
+        steps.append(f"IF(get(_cuts, {further} - 1) <= _point, {further}, {passed}) AS _step_{bit}")
+        passed = f"_step_{bit}"
+    found = evaluated_once(
+        _slice=passed, _is_cut=f"_group = get(_cuts, {passed} - 1)._group OR _group = get(_cuts, {passed})._group"
     )
+    searched = placed.withColumn("_cuts", cuts).selectExpr("*", *steps).select(*rows.columns, found)
+    return searched.withColumn("_group", _group(keys))
 
 
 def _cuts(points: DataFrame) -> tuple[Column, int]:

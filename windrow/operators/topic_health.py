@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions import json_tokens as tokens
+from windrow.functions.barrier import evaluated_once
 from windrow.functions.instants import utc_date
-from windrow.operators.decode import STRICT_TEXT, evaluated_once
+from windrow.operators.decode import STRICT_TEXT
 from windrow.runtime import materialize
 
 

@@ -10,10 +10,8 @@ from windrow import schemas
 from windrow.functions.instants import utc_date
 from windrow.sources.files import Files
 
-# A dump is spread over the cores if decoding it would take a task longer than a shuffle does, and it is
-# too small for Spark's own file splits to keep every core busy.
+# Below this size, one task decodes a dump faster than a shuffle spreads it.
 _MIN_SPREAD_BYTES = 512 << 10
-_SPLIT_BYTES = 128 << 20
 _NEIGHBOURS_KEPT_TOGETHER = 256
 
 
@@ -61,8 +59,9 @@ class DailyReplay:
 
 
 def _spread(records: DataFrame, path: str) -> DataFrame:
+    """Only one task can read a row group, so a dump with too few of them is shuffled before it is decoded."""
     cores = records.sparkSession.sparkContext.defaultParallelism
-    file_count, size = Files(records.sparkSession, path).extent(path)
-    if file_count >= cores or not _MIN_SPREAD_BYTES < size < cores * _SPLIT_BYTES:
+    row_groups, size = Files(records.sparkSession, path).parquet_extent(path, enough_row_groups=cores // 2)
+    if row_groups >= cores // 2 or size < _MIN_SPREAD_BYTES:
         return records
     return records.repartition(cores, "partition_id", F.expr(f"msg_offset DIV {_NEIGHBOURS_KEPT_TOGETHER}"))

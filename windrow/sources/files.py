@@ -1,5 +1,7 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -7,7 +9,8 @@ class Files:
     """The file system that holds `anchor`."""
 
     def __init__(self, spark: SparkSession, anchor: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(anchor).getFileSystem(spark._jsc.hadoopConfiguration())
 
     @property
@@ -36,25 +39,29 @@ class Files:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def extent(self, path: str) -> tuple[int, int]:
-        """The number of files and of bytes at or under a path."""
-        summary = self._system.getContentSummary(self._path(path))
-        return summary.getFileCount(), summary.getLength()
+    def parquet_extent(self, path: str, enough_row_groups: int) -> tuple[int, int]:
+        """The row groups and bytes of the Parquet files at or under a path, counted until there are enough."""
+        row_groups = size = 0
+        listing = self._system.listStatusIterator(self._path(path))
+        while row_groups < enough_row_groups and listing.hasNext():
+            entry = listing.next()
+            if entry.getPath().getName().startswith(("_", ".")):
+                continue
+            if entry.isDirectory():
+                found = self.parquet_extent(entry.getPath().toString(), enough_row_groups - row_groups)
+            else:
+                found = self._row_groups(entry), entry.getLen()
+            row_groups, size = row_groups + found[0], size + found[1]
+        return row_groups, size
 
     def read_text(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
-        try:
+        with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, path: str, text: str) -> None:
         """Write a new file. An existing one is never replaced."""
-        stream = self._system.create(self._path(path), False)
-        try:
+        with closing(self._system.create(self._path(path), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def move(self, source: str, target: str) -> None:
         """Rename `source` to `target`, or leave it where it is and fail if `target` exists."""
@@ -70,5 +77,11 @@ class Files:
         """Remove a folder. Only for folders that the caller created in this run."""
         self._system.delete(self._path(path), True)
 
+    def _row_groups(self, entry) -> int:
+        as_input = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromStatus
+        reader_class = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(reader_class.open(as_input(entry, self._system.getConf()))) as reader:
+            return reader.getRowGroups().size()
+
     def _matches(self, pattern: str):
         return self._system.globStatus(self._path(pattern)) or []

@@ -25,12 +25,13 @@ class BadRecordError(ValueError):
 
 def event_table(spark: SparkSession, path: str) -> AppendTable:
     """Typed events with the position of their records, laid out by the UTC date of their own time."""
-    return AppendTable(spark, path, f"{schemas.POSITION}, {schemas.EVENT}, event_date DATE", "event_date")
+    schema = f"{schemas.POSITION}, {schemas.EVENT}, event_date DATE"
+    return AppendTable(spark, path, schema, "event_date", compact=False)
 
 
 def result_table(spark: SparkSession, path: str) -> AppendTable:
     """Typed window results with the position of their records."""
-    return AppendTable(spark, path, f"{schemas.POSITION}, {schemas.WINDOW_RESULT}")
+    return AppendTable(spark, path, f"{schemas.POSITION}, {schemas.WINDOW_RESULT}", compact=False)
 
 
 def with_event_date(events: DataFrame) -> DataFrame:

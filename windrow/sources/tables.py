@@ -17,22 +17,30 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 
 class _Table:
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None):
+    """With `compact`, writes are rebalanced into few, evenly sized files.
+
+    That costs a shuffle, which isn't worth it for bulk rows that each task already holds by partition.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None, *, compact: bool = True
+    ):
         self.spark = spark
         self.schema = schema
-        self._fields = StructType.fromDDL(schema)
-        self.columns = self._fields.names
         self.partition_by = partition_by
         self.commits = CommitFolder(spark, path)
+        self._compact = compact
+        self._fields = StructType.fromDDL(schema)
+        self.columns = self._fields.names
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns, in its order and with its types."""
         return rows.select(*self.columns).to(self._fields)
 
     def _write(self, rows: DataFrame, folder: str, partition_by: str | None) -> None:
-        """Rebalancing merges small outputs into few files and splits a large partition over many tasks."""
         layout = [partition_by] if partition_by else []
-        rows.hint("rebalance", *layout).write.partitionBy(*layout).parquet(folder)
+        arranged = rows.hint("rebalance", *layout) if self._compact else rows
+        arranged.write.partitionBy(*layout).parquet(folder)
 
     def _read(self, *folders: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)

@@ -37,7 +37,7 @@ class ResultFeedJob(TopicJob):
         return [Flow("feed", decoded, fan_out(self._report, self._set_aside))]
 
     def report(self, spark: SparkSession) -> AppendTable:
-        return AppendTable(spark, self.report_path, REPORT)
+        return AppendTable(spark, self.report_path, REPORT, compact=False)
 
     def _report(self, decoded: DataFrame, batch: Batch) -> None:
         report = result_report(decode.accepted(decoded))

@@ -97,11 +97,11 @@ class AttributionJob(ClockedJob):
         return [Flow("join", events.unionByName(actions, allowMissingColumns=True), partial(self._advance, state))]
 
     def table(self, spark: SparkSession) -> AppendTable:
-        return AppendTable(spark, self.table_path, ATTRIBUTED_EVENT)
+        return AppendTable(spark, self.table_path, ATTRIBUTED_EVENT, compact=False)
 
     def _advance(self, state: CarriedRows, rows: DataFrame, batch: Batch) -> None:
         spark = rows.sparkSession
-        history = AppendTable(spark, f"{self.checkpoint}/actions", _PAST_ACTION, "arrival_day")
+        history = AppendTable(spark, f"{self.checkpoint}/actions", _PAST_ACTION, "arrival_day", compact=False)
         waiting, released_until = state.before(batch)
         decoded, actions = rows.where("action IS NULL"), _of_known_users(rows.where("action IS NOT NULL"))
         events = usable_events(decode.accepted(decoded)).select(*state.columns).union(waiting)

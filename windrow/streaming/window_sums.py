@@ -90,7 +90,7 @@ class WindowSumJob(TopicJob):
             events = decode.accepted(decode.decode_events(records))
             sums = aggregate_windows(events, self.window, [F.sum("event_value").alias("total")], delay=self.delay)
             flows = [
-                Flow("windows", as_results(sums, self.window), emit),
+                Flow("windows", self._encoded(sums), emit),
                 Flow("rejects", decode.rejected_events(records), self.quarantine(spark).append),
             ]
         return [*flows, Flow("positions", records, self.group.commit)] if self.group else flows
@@ -122,20 +122,23 @@ class WindowSumJob(TopicJob):
                 watermark = advanced(closed_until, events.agg(F.max("event_ms")).first()[0], self.delay)
                 side_by_side(
                     decoded.sparkSession,
-                    lambda: emit(as_results(with_bounds(sessions.where(has_closed(watermark))), self.window), batch),
+                    lambda: emit(self._encoded(with_bounds(sessions.where(has_closed(watermark)))), batch),
                     lambda: state.save(sessions.where(~has_closed(watermark)), watermark, batch),
                     lambda: self._set_aside(decoded, batch),
                 )
 
         return merge
 
+    def _encoded(self, sums: DataFrame) -> DataFrame:
+        return as_results(sums, self.window).withColumn("json", result_json(self.time_form))
+
     def _publish(self, results: DataFrame, batch: Batch) -> None:
-        self.transport.publish(messages(results, result_json(self.time_form)), self.result_topic, batch)
+        self.transport.publish(messages(results, F.col("json")), self.result_topic, batch)
 
     def _log(self, results: DataFrame, batch: Batch) -> None:
         label = F.lit(RESULT_LABEL.format(window_type=self.window.label))
         log = self.log or TextLog(f"{self.checkpoint}/log")
-        log(results.withColumn("line", labelled(label, result_json())), batch)
+        log(results.withColumn("line", labelled(label, F.col("json"))), batch)
 
     def _store(self, results: DataFrame, batch: Batch) -> None:
         self.table(results.sparkSession).append(with_window_date(results), batch)
