@@ -63,11 +63,11 @@ class Inbox:
         dumps = {topic: str(path) for topic, path in self._folders.items()}
         self.transport = FolderTransport(str(folder / "topics"), dumps)
 
-    def deliver(self, topic: str, arrivals: Sequence[tuple[int, str | bytes | None]]) -> None:
+    def deliver(self, topic: str, arrivals: Sequence[tuple[int, str | bytes | None]], partition: int = 0) -> None:
         """Add one record for each arrival time in milliseconds and payload."""
         first = self._next_offset[topic]
         rows = [
-            (topic, 0, offset, at_ms * 1000, None, as_bytes(payload))
+            (topic, partition, offset, at_ms * 1000, None, as_bytes(payload))
             for offset, (at_ms, payload) in enumerate(arrivals, first)
         ]
         hidden = self._folders[topic] / "_incoming"

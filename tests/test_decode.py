@@ -168,12 +168,15 @@ def test_tiny_exponents_are_floored_without_expanding_them(spark):
     assert [at for _, at, _ in decoded_events(spark, payloads)] == [0, -1, 0]
 
 
-def test_the_shortcut_for_rejects_misses_none(spark):
-    days = [f'"2026-{month:02}-{day:02}T00:00:00Z"' for month in range(14) for day in range(33)]
-    rows = records(spark, [None, *damaged(EVENT_CASES), *(event(stamp=day) for day in days)])
-    columns = ("msg_offset", "reason", "payload")
-    in_full = decode.rejected(decode.decode_events(rows))
-    assert tuples(decode.rejected_events(rows).select(*columns)) == tuples(in_full.select(*columns))
+def test_only_days_of_the_calendar_are_accepted(spark):
+    days = [(year, month, day) for year in (1900, 2024, 2026) for month in range(14) for day in range(33)]
+    payloads = [event(stamp=f'"{year}-{month:02}-{day:02}T00:00:00Z"') for year, month, day in days]
+    assert decoded_events(spark, payloads) == [brute_force.event(payload.encode()) for payload in payloads]
+
+
+def test_hostile_payloads_stop_no_task(spark):
+    payloads = [event(user=r'"\ud800"'), event(user="[" * 100_000), event(value="1" * 10_000)]
+    assert decoded_events(spark, payloads) == [("?", NOON_US, 1.5), "not_object", "bad_value"]
 
 
 def test_a_metric_count_must_be_a_bare_integer(spark):

@@ -11,9 +11,12 @@ from tests.support import event_payload, frame, records, tuples
 from windrow import schemas
 from windrow.sources import ingest
 from windrow.sources.commits import Batch, CommitFolder
+from windrow.sources.files import Files
 from windrow.sources.folder import FolderTransport
 from windrow.sources.publish import publish_events, publish_texts
-from windrow.sources.tables import AppendTable, CarriedRows, UpsertTable
+from windrow.sources.tables import AppendTable, UpsertTable
+from windrow.streaming.carried import CarriedRows
+from windrow.streaming.watermarks import Watermark
 
 SCHEMA = "day INT, amount BIGINT"
 
@@ -81,14 +84,26 @@ def test_the_slower_of_two_writers_fails(spark, tmp_path):
     assert os.listdir(tmp_path) == ["commit=0000000000"]
 
 
+def test_only_own_folders_can_be_removed(spark, tmp_path):
+    files = Files(spark, str(tmp_path))
+    own = files.new_path(str(tmp_path), prefix="draft-")
+    files.make_folder(own)
+    files.move(own, str(tmp_path / "moved"))
+    files.make_folder(str(tmp_path / "given"))
+    files.discard(str(tmp_path / "moved"))
+    with pytest.raises(PermissionError):
+        files.discard(str(tmp_path / "given"))
+    assert os.listdir(tmp_path) == ["given"]
+
+
 def test_a_replayed_batch_starts_from_the_same_carried_rows(spark, tmp_path):
     state = CarriedRows(spark, str(tmp_path), SCHEMA)
     for number in range(4):
-        state.save(frame(spark, [(number, 0)], SCHEMA), number * 10, Batch("job", number))
+        state.save(frame(spark, [(number, 0)], SCHEMA), Watermark(number * 10), Batch("job", number))
     after_restart = CarriedRows(spark, str(tmp_path), SCHEMA)
     for number, expected in [(3, ([(2, 0)], 20)), (4, ([(3, 0)], 30))]:
         rows, watermark = after_restart.before(Batch("job", number))
-        assert (tuples(rows), watermark) == expected
+        assert (tuples(rows), watermark.at_ms) == expected
     assert len(os.listdir(tmp_path)) == 2
 
 

@@ -15,12 +15,18 @@ from windrow.operators.windows import SESSION, SLIDING, TUMBLING, Sliding
 from windrow.plans import sql, window_jobs
 from windrow.sources.logs import TextLog
 from windrow.sources.transport import Start
-from windrow.streaming.window_sums import ReaderGroup, WindowSumJob
+from windrow.streaming.reader_groups import ReaderGroup
+from windrow.streaming.watermarks import SlowestPartition
+from windrow.streaming.window_sums import WindowSumJob
 from windrow.streaming.window_tables import DistinctSumJob, RollupJob
 
 # Deliveries of (user, milliseconds, value), and the (user, start, end, total) that must be published.
 # User z only moves the watermark on.
-STRAGGLERS = [[("a", 1_000, 1), ("a", 11_999, 2)], [("a", 3_000, 4), ("a", 12_000, 8)], [("a", 9_000, 16), ("z", 99_000, 0)]]
+STRAGGLERS = [
+    [("a", 1_000, 1), ("a", 11_999, 2)],
+    [("a", 3_000, 4), ("a", 12_000, 8)],
+    [("a", 9_000, 16), ("z", 99_000, 0)],
+]
 CASES = {
     "tumbling drops an event only once its window has closed": (
         TUMBLING,
@@ -65,8 +71,8 @@ def job(inbox, tmp_path) -> WindowSumJob:
     return WindowSumJob(transport=inbox.transport, checkpoint=str(tmp_path / "job"), start_at=Start.EARLIEST)
 
 
-def send(inbox: Inbox, *events: tuple) -> None:
-    inbox.deliver(schemas.EVENT_TOPIC, [(0, event_payload(*event)) for event in events])
+def send(inbox: Inbox, *events: tuple, partition: int = 0, arrived_ms: int = 0) -> None:
+    inbox.deliver(schemas.EVENT_TOPIC, [(arrived_ms, event_payload(*event)) for event in events], partition)
 
 
 def published(spark, job: WindowSumJob) -> list[tuple]:
@@ -86,6 +92,46 @@ def test_late_events_across_restarts(spark, inbox, job, case):
     assert published(spark, job) == expected
 
 
+@pytest.mark.parametrize(
+    ("case", "late"),
+    [
+        ("tumbling drops an event only once its window has closed", [("a", 16.0, 10_000)]),
+        ("sliding counts a late event in its windows that are still open", [("a", 4.0, 9_999), ("a", 16.0, 10_000)]),
+        ("an old event counts in a session that is still open", [("b", 16.0, 48_000)]),
+    ],
+)
+def test_late_events_are_kept_aside_without_changing_the_results(spark, inbox, job, tmp_path, case, late):
+    window, deliveries, expected = CASES[case]
+    job = replace(job, window=window, late_path=str(tmp_path / "late"))
+    for delivery in deliveries:
+        send(inbox, *delivery)
+        job.run(spark)
+    assert published(spark, job) == expected
+    kept = job.late_events(spark).read().selectExpr("user_id", "event_value", "unix_millis(watermark_at)")
+    assert tuples(kept) == late
+
+
+@pytest.mark.parametrize(("idle_after", "total"), [(None, 7.0), (timedelta(minutes=1), 3.0)])
+def test_a_lagging_partition_holds_windows_open_until_it_is_idle(spark, inbox, job, idle_after, total):
+    job = replace(job, follow=SlowestPartition(idle_after))
+    send(inbox, ("a", 1_000, 1), partition=1, arrived_ms=1_000)
+    send(inbox, ("a", 2_000, 2), ("z", 90_000, 0), partition=0, arrived_ms=90_000)
+    job.run(spark)
+    send(inbox, ("a", 3_000, 4), ("z", 91_000, 0), partition=1, arrived_ms=91_000)
+    job.run(spark)
+    assert published(spark, job) == [("a", 0, 10_000, total)]
+
+
+@pytest.mark.parametrize("window", [TUMBLING, SESSION], ids=lambda window: window.label)
+def test_a_strict_job_stops_at_a_bad_record_and_publishes_nothing(spark, inbox, job, window):
+    job = replace(job, window=window, strict=True)
+    send(inbox, ("a", 0, 1), ("z", 100_000, 0))
+    inbox.deliver(schemas.EVENT_TOPIC, [(0, "not an event")])
+    with pytest.raises(StreamingQueryException, match="partition 0, offset 2: not_object"):
+        job.run(spark)
+    assert published(spark, job) == []
+
+
 @pytest.mark.parametrize("window", [TUMBLING, SESSION], ids=lambda window: window.label)
 def test_a_crash_after_the_writes_repeats_nothing(spark, inbox, job, tmp_path, window):
     log = TextLog(str(tmp_path / "log"))
@@ -116,15 +162,17 @@ def test_the_latest_offsets_are_fixed_at_the_first_start(spark, inbox, job):
     assert published(spark, job) == [("a", 0, 10_000, 2.0)]
 
 
-def test_a_successor_starts_from_the_saved_positions(spark, inbox, job, tmp_path):
+@pytest.mark.parametrize("keeps_late_events", [False, True])
+def test_a_successor_starts_from_the_saved_positions(spark, inbox, job, tmp_path, keeps_late_events):
     group = ReaderGroup("sums", str(tmp_path / "positions"))
+    job = replace(job, group=group, late_path=str(tmp_path / "late") if keeps_late_events else None)
     send(inbox, ("a", 1_000, 1), ("z", 20_000, 0))
-    replace(job, group=group).run(spark)
+    job.run(spark)
     positions = group.positions(spark, schemas.EVENT_TOPIC)
     assert tuples(positions) == [(schemas.EVENT_TOPIC, 0, 2)]
 
     send(inbox, ("b", 31_000, 2), ("z", 50_000, 0))
-    replace(job, checkpoint=str(tmp_path / "successor"), start_at=positions, group=group).run(spark)
+    replace(job, checkpoint=str(tmp_path / "successor"), start_at=positions).run(spark)
     assert published(spark, job) == [("a", 0, 10_000, 1.0), ("b", 30_000, 40_000, 2.0)]
     assert tuples(group.positions(spark, schemas.EVENT_TOPIC)) == [(schemas.EVENT_TOPIC, 0, 4)]
 

@@ -18,15 +18,17 @@ from windrow.sources.logs import ConsolePreview
 from windrow.sources.publish import publish_events, publish_texts
 from windrow.sources.transport import Start, Transport
 from windrow.streaming.activity import ActivityCountsJob
+from windrow.streaming.attribution import AttributionJob
+from windrow.streaming.carts import AbandonedCartsJob
 from windrow.streaming.clocks import ArrivalClock, ClockedJob, LiveClock
 from windrow.streaming.counter import MessageCounterJob
 from windrow.streaming.event_tables import EventLandingJob, UserStateJob
 from windrow.streaming.heavy_keys import HeavyKeysJob
 from windrow.streaming.job import CHECKPOINT_INTERVAL, Job, TopicJob
+from windrow.streaming.reader_groups import ReaderGroup
 from windrow.streaming.results import CurrentResultsJob, ResultFeedJob
-from windrow.streaming.shoppers import AbandonedCartsJob, AttributionJob
 from windrow.streaming.system import WindowSystem
-from windrow.streaming.window_sums import ReaderGroup, WindowSumJob
+from windrow.streaming.window_sums import WindowSumJob
 from windrow.streaming.window_tables import DistinctSumJob
 
 _WINDOWS = {

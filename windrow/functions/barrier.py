@@ -4,11 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def evaluated_once(**columns: str) -> Column:
-    """Yield SQL expressions as columns through a one-row generator.
+def evaluated_once(**columns: Column) -> Column:
+    """Yield expressions as columns through a one-row generator.
 
     Spark pushes a filter below a projection by copying the projected expressions into it, which would
     repeat their work at every mention. Filters on a generator's columns stay above it.
     """
-    fields = ", ".join(f"'{name}', {value}" for name, value in columns.items())
-    return F.expr(f"inline(array(named_struct({fields})))")
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))

@@ -3,16 +3,11 @@
 import json
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LIMB_DIGITS = 18
-_LIMB = 10**_LIMB_DIGITS
-_LIMBS_OF_LARGEST_DOUBLE = 18
-
-# A fraction large enough to matter for two decimals is a whole multiple of 1 / _FRACTION_SCALE.
-_FRACTION_SCALE = 2**62
-
 
 def finite_or_null(value: Column | str) -> Column:
     """The value, or null in place of NaN and the infinities."""
@@ -25,40 +20,16 @@ def constant_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(values)), f"ARRAY<{element_type}>")
 
 
-def two_decimals(value: str) -> Column:
-    """The exact binary value of the named double column to two decimals, ties to even, sign kept.
+def two_decimals(value: Column | str) -> Column:
+    """The exact binary value of a double to two decimals, ties to even, sign kept.
 
-    Spark's own formats start from the shortest decimal that identifies the double. They print 2.675
-    (really 2.67499...) as 2.68, and pad large values with zeros in place of their true digits.
+    Spark's own formats start from the shortest decimal that identifies the double, so they pad large
+    values with zeros in place of their true digits.
     """
-    size = f"abs(`{value}`)"
-    hundredths = _hundredths(f"({size} % 1)")
-    return F.expr(
-        f"""concat(
-            IF(startswith(CAST(`{value}` AS STRING), '-'), '-', ''),
-            IF({size} >= {_LIMB}D,
-               {_digits_of_large(size)},
-               CAST(CAST({size} AS BIGINT) + {hundredths} DIV 100 AS STRING)),
-            '.', lpad(CAST({hundredths} % 100 AS STRING), 2, '0'))"""
-    )
-
-
-def _hundredths(fraction: str) -> str:
-    """The whole number nearest to 100 times a fraction. Only an apparent tie needs exact arithmetic."""
-    product = f"({fraction} * 100)"
-    scaled = f"CAST(CAST({fraction} * {_FRACTION_SCALE}D AS BIGINT) AS DECIMAL(19, 0)) * 100"
-    side_of_tie = f"sign({scaled} % {_FRACTION_SCALE} - {_FRACTION_SCALE // 2})"
-    return f"CAST(rint({product} + IF({product} % 1 = 0.5D, {side_of_tie} / 4, 0)) AS BIGINT)"
 
+    @F.arrow_udf("string")
+    def spell(values: pa.Array) -> pa.Array:
+        texts = np.char.mod("%.2f", values.to_numpy(zero_copy_only=False))
+        return pa.array(texts, pa.string(), mask=np.array(values.is_null()))
 
-def _digits_of_large(size: str) -> str:
-    """All digits of a double beyond 64-bit integers: its mantissa, doubled once per unit of exponent."""
-    exponent = f"CAST(log2({size}) AS INT) - 55"
-    return f"""aggregate(
-        sequence(1, {exponent}),
-        array_append(array_repeat(0L, {_LIMBS_OF_LARGEST_DOUBLE - 1}),
-                     CAST({size} / pow(2, {exponent}) AS BIGINT)),
-        (limbs, step) -> transform(
-            limbs, (limb, i) -> limb * 2 % {_LIMB} + coalesce(get(limbs, i + 1), 0) * 2 DIV {_LIMB}),
-        limbs -> trim(LEADING '0' FROM array_join(
-            transform(limbs, limb -> lpad(CAST(limb AS STRING), {_LIMB_DIGITS}, '0')), '')))"""
+    return spell(value)

@@ -1,17 +1,18 @@
 """Telling pauses within a visit from breaks between visits, by a mixture of log-normal gap lengths."""
 
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import astuple, dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.operators.ordered import previous, scan
-from windrow.runtime import materialize
+from windrow.runtime import materialize, parallelism
 
 MIN_VARIANCE = 0.01
-MIXTURE = "component STRING, weight DOUBLE, log_mean DOUBLE, log_sd DOUBLE, typical_gap_seconds DOUBLE, gap_count BIGINT"
 
 
 @dataclass(frozen=True)
@@ -40,39 +41,49 @@ def gap_histogram(events: DataFrame) -> DataFrame:
 def fit_gap_mixture(
     events: DataFrame, first_guess: Mapping[str, Component] = FIRST_GUESS, iterations: int = 20
 ) -> DataFrame:
-    """One `MIXTURE` row per component after expectation-maximization; none if there are no gaps.
+    """One row per component after expectation-maximization; none if there are no gaps.
 
-    Events are read once. Each iteration is one aggregation over the histogram of distinct gaps.
+    Events are read once. Each iteration is one pass over the histogram of distinct gaps.
     """
-    histogram = materialize(gap_histogram(events))
-    gap_count = histogram.agg(F.sum("gaps")).first()[0]
-    components = dict(first_guess) if gap_count else {}
+    spark = events.sparkSession
+    histogram = materialize(gap_histogram(events)).coalesce(parallelism(spark))
+    gap_count = histogram.agg(F.sum("gaps")).first()[0] or 0
+    weights, means, variances = np.array([astuple(part) for part in first_guess.values()], dtype=float).T
     for _ in range(iterations if gap_count else 0):
-        components = dict(zip(components, _improve(histogram, list(components.values()), gap_count)))
-    rows = [
-        (name, part.weight, part.mean, math.sqrt(part.variance), math.exp(part.mean), gap_count)
-        for name, part in components.items()
-    ]
-    return events.sparkSession.createDataFrame(rows, MIXTURE)
-
-
-def _improve(histogram: DataFrame, components: list[Component], gap_count: int) -> list[Component]:
-    """One iteration. Moments are taken around the old means, which keeps the variances accurate."""
-    indexes = range(len(components))
-    densities, moments = [], []
-    for index, part in zip(indexes, components):
-        offset = f"(log_gap - {part.mean!r}D)"
-        height = f"{math.log(part.weight) - math.log(part.variance) / 2!r}D" if part.weight else "DOUBLE('-Infinity')"
-        densities.append(f"{height} - {offset} * {offset} / {2 * part.variance!r}D AS log_density_{index}")
-        odds = " + ".join(f"exp(log_density_{other} - log_density_{index})" for other in indexes)
-        claimed = f"gaps / ({odds})" if part.weight else "0D"
-        moments.append(f"array(sum({claimed}), sum({claimed} * {offset}), sum({claimed} * {offset} * {offset}))")
-    [sums] = histogram.selectExpr("*", *densities).selectExpr(*moments).collect()
-
-    def updated(part: Component, mass: float, first: float, second: float) -> Component:
-        if not mass:
-            return Component(0.0, part.mean, part.variance)
-        move = first / mass
-        return Component(mass / gap_count, part.mean + move, max(second / mass - move * move, MIN_VARIANCE))
-
-    return [updated(part, *part_sums) for part, part_sums in zip(components, sums)]
+        mass, first, second = _moments(histogram, weights, means, variances)
+        is_claimed = mass > 0
+        divisor = np.where(is_claimed, mass, 1)
+        move = first / divisor
+        weights, means = mass / gap_count, means + move
+        variances = np.where(is_claimed, np.maximum(second / divisor - move**2, MIN_VARIANCE), variances)
+    fitted = {
+        "component": list(first_guess),
+        "weight": weights,
+        "log_mean": means,
+        "log_sd": np.sqrt(variances),
+        "typical_gap_seconds": np.exp(means),
+        "gap_count": [gap_count] * len(first_guess),
+    }
+    return spark.createDataFrame(pa.table(fitted)).where("gap_count > 0")
+
+
+def _moments(histogram: DataFrame, weights: np.ndarray, means: np.ndarray, variances: np.ndarray) -> np.ndarray:
+    """Per component, the gaps that it claims, and their first and second moments around its current mean.
+
+    Each task sums its own part of the histogram, so only one row per task is collected.
+    """
+    with np.errstate(divide="ignore"):
+        log_heights = np.log(weights) - np.log(variances) / 2
+
+    def sum_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((3, len(means)))
+        for batch in batches:
+            offsets = batch["log_gap"].to_numpy()[:, None] - means
+            log_densities = log_heights - offsets**2 / (2 * variances)
+            shares = np.exp(log_densities - np.logaddexp.reduce(log_densities, axis=1, keepdims=True))
+            claimed = shares * batch["gaps"].to_numpy()[:, None]
+            sums += [(claimed * offsets**power).sum(axis=0) for power in range(3)]
+        yield pa.record_batch({"sums": [sums.tolist()]})
+
+    parts = histogram.mapInArrow(sum_part, "sums ARRAY<ARRAY<DOUBLE>>").collect()
+    return np.sum([part.sums for part in parts], axis=0)

@@ -16,7 +16,9 @@ from windrow.operators.sessions import attach_sessions
 from windrow.operators.windows import SESSION, TUMBLING, Session, Tumbling, measure_windows
 from windrow.runtime import materialize
 
+# The columns that order a user's records, and their types.
 ACTION_ORDER = ["arrived_ms", "partition_id", "msg_offset"]
+ACTION_PLACE = "arrived_ms BIGINT, partition_id BIGINT, msg_offset BIGINT"
 
 VIEW, ADD_TO_CART, CHECKOUT, PAY = "view", "add_to_cart", "checkout", "pay"
 

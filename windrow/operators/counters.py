@@ -1,14 +1,40 @@
-"""Message counters over stored topics: rebuilding the running count, and reading throughput from it."""
+"""Message counts over stored topics: by window of arrival, as a running count, and as throughput."""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.instants import HOUR_MS, floor_to
-from windrow.operators.decode import decode_metrics
-from windrow.operators.encode import metric_json
+from windrow.functions.measures import count
+from windrow.operators.decode import decode_metrics, extract_actions
+from windrow.operators.encode import count_line, metric_json
 from windrow.operators.ordered import position, previous, scan
+from windrow.operators.windows import STANDARD_WINDOWS, Session, WindowKind, measure_windows, with_bounds
 from windrow.runtime import materialize
-from windrow.schemas import TOTAL_MESSAGES
+from windrow.schemas import ALL_USERS, TOTAL_MESSAGES
+
+
+def activity_counts(records: DataFrame, windows: Sequence[WindowKind] = STANDARD_WINDOWS) -> DataFrame:
+    """Count stored records by arrival time: over all users in fixed windows, and per user in sessions.
+
+    Only the sessions need a user, so the other counts never read a payload.
+    """
+    actions = extract_actions(records).withColumn("arrived_ms", F.unix_millis("arrived_at"))
+
+    def counted(window: WindowKind) -> DataFrame:
+        keyed = actions.withColumn("group_key", F.col("user_id") if isinstance(window, Session) else F.lit(ALL_USERS))
+        counts = measure_windows(keyed, window, {"event_count": count()}, keys=["group_key"], at="arrived_ms")
+        return with_count_lines(with_bounds(counts), window)
+
+    return reduce(DataFrame.union, map(counted, windows))
+
+
+def with_count_lines(counts: DataFrame, window: WindowKind) -> DataFrame:
+    """Add the `window_type` and the summary `line` to rows with a `group_key` and an `event_count`."""
+    line = count_line(window, "group_key", "event_count")
+    return counts.select(F.lit(window.label).alias("window_type"), "*", line.alias("line"))
 
 
 def running_message_count(records: DataFrame) -> DataFrame:

@@ -4,26 +4,24 @@ Each decoder keeps the record's own columns and adds its fields. The strict deco
 which is null for an accepted record, so that one pass feeds both a job and its quarantine.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions import json_tokens as tokens
 from windrow.functions.barrier import evaluated_once
+from windrow.functions.json_members import NUMBER, JsonType, json_fields
+from windrow.functions.json_values import RFC_3339, instant_of, is_a, is_in_calendar, text_of
+from windrow.functions.numbers import finite_or_null
 from windrow.schemas import UNKNOWN
 
-STRICT_TEXT = "try_validate_utf8(CAST(payload AS STRING))"
-REPAIRED_TEXT = "make_valid_utf8(CAST(payload AS STRING))"
-_INFINITY = "CAST('Infinity' AS DOUBLE)"
+BAD_RECORD = "bad record at partition %s, offset %s: %s"
 
-# The publisher's own spelling of an event, narrowed until every match is valid: ASCII only, no
-# leap day, no exponent.
-_SURELY_AN_EVENT = (
-    r'\A\{"id":"[ !#-\[\]-~]*+","timestamp":"[1-9]\d{3}-'
-    r"(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31)"
-    r'T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d++)?Z","value":-?(?:0|[1-9]\d{0,99})(?:\.\d++)?\}\z'
-)
+# The fields of each kind of payload, with the pattern that a string must match there.
+_EVENT_FIELDS = {"id": None, "timestamp": RFC_3339, "value": NUMBER}
+_RESULT_FIELDS = {"key": None, "value": None, "windowStart": RFC_3339, "windowEnd": RFC_3339, "windowType": None}
+_METRIC_FIELDS = {"metric": None, "count": None, "timestamp": RFC_3339}
+_ACTION_FIELDS = {"userId": None, "action": None}
 
 
 def decode_events(records: DataFrame) -> DataFrame:
@@ -33,31 +31,26 @@ def decode_events(records: DataFrame) -> DataFrame:
     optionally a finite `value` (bare or quoted; absent or null is 0), and no other field. Text after the
     object is ignored, and of repeated names the last counts.
     """
-    fields = _with_fields(records, ["id", "timestamp", "value"], allow_trailing=True, allow_others=False)
-    value = tokens.double_of("_value", allow_quoted=True)
-    typed = fields.selectExpr(
-        "*",
-        f"IF(_id = {tokens.NULL}, NULL, {tokens.scalar_of('_id')}) AS _user",
-        f"{tokens.micros_of('_timestamp')} AS _micros",
-        f"IF(_value IS NULL OR _value = {tokens.NULL}, 0D, {value}) AS _number",
+    user, time, value = map(_field, _EVENT_FIELDS)
+    number = text_of(value, JsonType.NUMBER, JsonType.STRING).cast("double")
+    return _validated(
+        records,
+        json_fields(payload_text(), _EVENT_FIELDS, allow_trailing=True),
+        values={
+            "user_id": text_of(user, JsonType.STRING, JsonType.NUMBER, JsonType.BOOLEAN),
+            "event_time": instant_of(time),
+            "event_value": F.when(~is_a(value, JsonType.NULL), number).otherwise(0.0),
+        },
+        faults={
+            "empty": F.col("payload").isNull() | (F.octet_length("payload") == 0),
+            "bad_utf8": F.col("_json.member_count").isNull() & (payload_text() == ""),
+            "not_object": F.col("_json.member_count").isNull(),
+            "unknown_field": F.col("_json.member_count") > user["uses"] + time["uses"] + value["uses"],
+            "bad_id": F.col("user_id").isNull(),
+            "bad_timestamp": ~is_in_calendar("event_time"),
+            "bad_value": finite_or_null("event_value").isNull(),
+        },
     )
-    reason = f"""CASE WHEN payload IS NULL OR octet_length(payload) = 0 THEN 'empty'
-                      WHEN NOT _is_text THEN 'bad_utf8'
-                      WHEN NOT _is_object THEN 'not_object'
-                      WHEN _has_others THEN 'unknown_field'
-                      WHEN _user IS NULL THEN 'bad_id'
-                      WHEN _micros IS NULL OR NOT {tokens.is_in_calendar("_micros")} THEN 'bad_timestamp'
-                      WHEN _number IS NULL OR abs(_number) = {_INFINITY} THEN 'bad_value' END"""
-    decoded = evaluated_once(
-        user_id="_user", event_time="timestamp_micros(_micros)", event_value="_number", reason=reason
-    )
-    return typed.select(*records.columns, decoded)
-
-
-def rejected_events(records: DataFrame) -> DataFrame:
-    """The rejects of `decode_events` alone. One pattern match clears most records without decoding them."""
-    doubtful = F.col("payload").isNull() | ~F.col("payload").cast("string").rlike(_SURELY_AN_EVENT)
-    return rejected(decode_events(records.where(doubtful)))
 
 
 def decode_results(records: DataFrame) -> DataFrame:
@@ -66,43 +59,44 @@ def decode_results(records: DataFrame) -> DataFrame:
     A result is exactly one JSON object with the strings `key` and `windowType`, the number `value`, and
     `windowStart` and `windowEnd` in either timestamp form, each of them once. Other fields are ignored.
     """
-    names = ["key", "value", "windowStart", "windowEnd", "windowType"]
-    typed = _with_fields(records, names).selectExpr(
-        "*",
-        f"{tokens.micros_of('_windowStart')} AS _start",
-        f"{tokens.micros_of('_windowEnd')} AS _end",
-        f"{tokens.double_of('_value')} AS _number",
+    key, value, start, end, window_type = fields = [_field(name) for name in _RESULT_FIELDS]
+    uses = [field["uses"] for field in fields]
+    is_sound = (
+        (F.greatest(*uses) == 1)
+        & F.col("window_type").isNotNull()
+        & F.col("result_key").isNotNull()
+        & is_in_calendar("window_start")
+        & is_in_calendar("window_end")
+        & finite_or_null("total").isNotNull()
     )
-    window_type, key = tokens.string_of("_windowType"), tokens.string_of("_key")
-    any_absent = " OR ".join(f"_{name} IS NULL" for name in names)
-    all_usable = f"""{window_type} IS NOT NULL AND {key} IS NOT NULL AND abs(_number) < {_INFINITY}
-                     AND {tokens.is_in_calendar("_start")} AND {tokens.is_in_calendar("_end")}"""
-    reason = f"""CASE WHEN NOT _is_text OR octet_length(payload) = 0 THEN 'empty'
-                      WHEN NOT _is_object THEN 'not_object'
-                      WHEN {any_absent} THEN 'missing_field'
-                      WHEN _has_repeats OR ({all_usable}) IS NOT TRUE THEN 'bad_field' END"""
-    decoded = evaluated_once(
-        window_type=window_type,
-        result_key=key,
-        window_start="timestamp_micros(_start)",
-        window_end="timestamp_micros(_end)",
-        total="_number",
-        reason=reason,
+    return _validated(
+        records,
+        json_fields(payload_text(), _RESULT_FIELDS),
+        values={
+            "window_type": text_of(window_type, JsonType.STRING),
+            "result_key": text_of(key, JsonType.STRING),
+            "window_start": instant_of(start),
+            "window_end": instant_of(end),
+            "total": text_of(value, JsonType.NUMBER).cast("double"),
+        },
+        faults={
+            "empty": F.col("_json.member_count").isNull() & (payload_text() == ""),
+            "not_object": F.col("_json.member_count").isNull(),
+            "missing_field": F.least(*uses) == 0,
+            "bad_field": ~is_sound,
+        },
     )
-    return typed.select(*records.columns, decoded)
 
 
 def decode_metrics(records: DataFrame) -> DataFrame:
     """Add `metric`, `message_count` and `emitted_at`, each null where the payload has no such value."""
-    decoded = evaluated_once(
-        metric=tokens.string_of("_metric"),
-        message_count=f"try_cast({tokens.literal_of('_count')} AS BIGINT)",
-    )
-    return (
-        _with_fields(records, ["metric", "count", "timestamp"])
-        .select(*records.columns, decoded, F.expr(tokens.micros_of("_timestamp")).alias("emitted_at"))
-        .withColumn("emitted_at", F.timestamp_micros("emitted_at"))
+    metric, count, time = map(_field, _METRIC_FIELDS)
+    values = evaluated_once(
+        metric=text_of(metric, JsonType.STRING),
+        message_count=text_of(count, JsonType.NUMBER).try_cast("long"),
+        emitted_at=instant_of(time),
     )
+    return records.withColumn("_json", json_fields(payload_text(), _METRIC_FIELDS)).select(*records.columns, values)
 
 
 def extract_actions(records: DataFrame) -> DataFrame:
@@ -111,81 +105,68 @@ def extract_actions(records: DataFrame) -> DataFrame:
     An absent field or unparseable payload gives 'unknown', JSON null gives 'null', an object or array
     the empty string, and any other value its text. Malformed UTF-8 is repaired first.
     """
+    user, action = (
+        F.when(field["uses"] == 0, UNKNOWN).otherwise(F.coalesce(field["text"], F.lit("")))
+        for field in map(_field, _ACTION_FIELDS)
+    )
+    fields = json_fields(F.make_valid_utf8(F.col("payload").cast("string")), _ACTION_FIELDS, allow_trailing=True)
+    return records.withColumn("_json", fields).select(*records.columns, user.alias("user_id"), action.alias("action"))
 
-    def text_of(token: str) -> Column:
-        return F.expr(f"IF({token} IS NULL, '{UNKNOWN}', coalesce({tokens.scalar_of(token)}, ''))")
 
-    fields = _with_fields(records, ["userId", "action"], text=REPAIRED_TEXT, allow_trailing=True)
-    return fields.select(
-        *records.columns, text_of("_userId").alias("user_id"), text_of("_action").alias("action")
-    )
+def timed_actions(records: DataFrame) -> DataFrame:
+    """The rows of `extract_actions`, with nothing else but their position and `arrived_ms`."""
+    decoded = evaluated_once(user_id=F.col("user_id"), action=F.col("action"))
+    arrived_ms = F.unix_millis("arrived_at").alias("arrived_ms")
+    return extract_actions(records).select(arrived_ms, "partition_id", "msg_offset", decoded)
+
+
+def of_known_users(actions: DataFrame) -> DataFrame:
+    """The actions that name a user."""
+    return actions.where(F.col("user_id") != UNKNOWN)
 
 
 def user_actions(records: DataFrame) -> DataFrame:
-    """The rows of `extract_actions` that name a user, with their position and `arrived_ms`."""
-    decoded = evaluated_once(user_id="user_id", action="action")
-    return (
-        extract_actions(records)
-        .select(F.unix_millis("arrived_at").alias("arrived_ms"), "partition_id", "msg_offset", decoded)
-        .where(F.col("user_id") != UNKNOWN)
-    )
+    """The `timed_actions` that name a user."""
+    return of_known_users(timed_actions(records))
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
+    """The valid rows of a strict decoder."""
     return decoded.where("reason IS NULL").drop("reason")
 
 
 def rejected(decoded: DataFrame) -> DataFrame:
+    """The rows that a strict decoder refuses, with their `reason`."""
     return decoded.where("reason IS NOT NULL")
 
 
+def failing_on_rejects(decoded: DataFrame) -> DataFrame:
+    """The rows of a strict decoder, with a check that fails their job with `BAD_RECORD` at the first reject."""
+    refusal = F.raise_error(F.format_string(BAD_RECORD, "partition_id", "msg_offset", "reason"))
+    # The check is a generator, because Spark would skip an unused column, or a filter that follows another.
+    checked = evaluated_once(_checked=F.when(F.col("reason").isNotNull(), refusal))
+    return decoded.select("*", checked).drop("_checked")
+
+
 def without_accepted_bytes(decoded: DataFrame) -> DataFrame:
     """Blank the raw key and payload of accepted records, so that caching the rows is cheap."""
-    return decoded.withColumns(
-        {name: F.expr(f"IF(reason IS NULL, NULL, {name})") for name in ("msg_key", "payload")}
-    )
+    is_rejected = F.col("reason").isNotNull()
+    return decoded.withColumns({name: F.when(is_rejected, F.col(name)) for name in ("msg_key", "payload")})
 
 
 def payload_text() -> Column:
     """The payload as text; empty if it is absent or not UTF-8."""
-    return F.expr(f"coalesce({STRICT_TEXT}, '')")
+    return F.coalesce(F.try_validate_utf8(F.col("payload").cast("string")), F.lit(""))
 
 
-def _with_fields(
-    records: DataFrame,
-    names: Sequence[str],
-    *,
-    text: str = STRICT_TEXT,
-    allow_trailing: bool = False,
-    allow_others: bool = True,
-) -> DataFrame:
-    """Add a token `_<name>` per field, and `_is_text`, `_is_object`, `_has_repeats` and `_has_others`.
+def _field(name: str) -> Column:
+    return F.col(f"_json.{name}")
 
-    `_has_others` is only meaningful without `allow_others`.
-    """
-    wanted = f"array({', '.join(map(tokens.name_token, names))})"
-    others = "_names"
-    for name in names:
-        others = f"array_remove({others}, {tokens.name_token(name)})"
-    members = tokens.members("_text", allow_trailing=allow_trailing)
-    # Parsed members are reversed, so that a search finds the last use of a name.
-    listed = records.selectExpr(
-        "*",
-        f"{text} AS _text",
-        f"{tokens.compact_values('_text', names, allow_others=allow_others)} AS _lines",
-        "startswith(_lines, '{') AS _compact",
-        f"IF(_compact, NULL, {members}) AS _members",
-        f"IF(_compact, {wanted}, reverse(map_keys(_members))) AS _names",
-        r"IF(_compact, split(substring(_lines, 3), '\n'), reverse(map_values(_members))) AS _values",
-    )
-    return listed.selectExpr(
-        "* EXCEPT (_text, _lines, _compact, _members, _names, _values)",
-        *(
-            f"get(_values, CAST(array_position(_names, {tokens.name_token(name)}) AS INT) - 1) AS _{name}"
-            for name in names
-        ),
-        "_text IS NOT NULL AS _is_text",
-        "_names IS NOT NULL AS _is_object",
-        f"NOT _compact AND size({others}) > 0 AS _has_others",
-        f"NOT _compact AND size(_names) - size({others}) > {len(names)} AS _has_repeats",
-    )
+
+def _validated(
+    records: DataFrame, fields: Column, values: Mapping[str, Column], faults: Mapping[str, Column]
+) -> DataFrame:
+    """Add `values`, and as `reason` the name of the first fault that applies. Both see `fields` as `_json`."""
+    reason = F.coalesce(*(F.when(applies, name) for name, applies in faults.items()))
+    decoded = evaluated_once(**{name: F.col(name) for name in values}, reason=reason)
+    return records.withColumn("_json", fields).withColumns(values).select(*records.columns, decoded)

@@ -46,7 +46,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
         .where("seen < msg_offset - 1")
     )
     return (
-        records.join(broadcast_if_small(holes), [*PARTITION, "msg_offset"])
+        records.join(broadcast_if_small(materialize(holes)), [*PARTITION, "msg_offset"])
         .groupBy(
             *PARTITION,
             F.expr("seen + 1 AS first_missing"),
@@ -94,7 +94,7 @@ def blocked_partitions(records: DataFrame, rejects: DataFrame) -> DataFrame:
     )
     is_blocked = F.coalesce(F.col("msg_offset") >= F.col("first_bad_offset"), F.lit(False))
     return (
-        records.join(broadcast_if_small(blocks), "partition_id", "left")
+        records.join(broadcast_if_small(materialize(blocks)), "partition_id", "left")
         .groupBy("partition_id", "first_bad_offset")
         .agg(
             F.count_if(~is_blocked).alias("clean_records"),

@@ -8,6 +8,7 @@ anything from other slices, so those summaries number at most two per cut and ar
 The sample decides the balance, never the result.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -15,11 +16,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from windrow.functions import measures
-from windrow.functions.barrier import evaluated_once
 from windrow.functions.measures import Measure
+from windrow.functions.numbers import constant_array
 from windrow.runtime import materialize, parallelism
 
 MAX_SLICES = 16_384
@@ -46,18 +46,22 @@ class Neighbour:
 
 
 def before(measure: Measure) -> Frame:
+    """A measure over the earlier rows."""
     return Frame(measure, earlier=True)
 
 
 def through(measure: Measure) -> Frame:
+    """A measure over the earlier rows and the row itself."""
     return Frame(measure, earlier=True, itself=True)
 
 
 def onward(measure: Measure) -> Frame:
+    """A measure over the row itself and the later rows."""
     return Frame(measure, itself=True, later=True)
 
 
 def overall(measure: Measure) -> Frame:
+    """A measure over all rows of the key."""
     return Frame(measure, earlier=True, itself=True, later=True)
 
 
@@ -67,28 +71,29 @@ def position() -> Frame:
 
 
 def previous(value: Column | str) -> Neighbour:
+    """A value of the row before, like `lag`."""
     return Neighbour(value, earlier=True)
 
 
 def following(value: Column | str) -> Neighbour:
+    """A value of the row after, like `lead`."""
     return Neighbour(value, earlier=False)
 
 
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **outputs: Frame | Neighbour) -> DataFrame:
     """Add one column per output, computed over each key's rows in ascending `order`.
 
+        scan(events, ["user_id"], ["event_ms", "record_id"], so_far=through(total("event_value")))
+
     The rows are shuffled once, but their key and order columns are read several times: pass a table
     scan or materialized rows. Rows that tie on keys and order share a slice and come in any order.
     """
-    sliced = _with_slices(rows, keys, order)
+    sliced, is_cut = _with_slices(rows, keys, order)
     frames = {name: _as_frame(output, order) for name, output in outputs.items()}
-    within = Window.partitionBy("_slice", *keys)
-    local = sliced.drop("_group", "_is_cut").withColumns(
-        {f"_local_{name}": _local(output, within, order) for name, output in outputs.items()}
-    )
-    joined = local.withColumn("_group", _group(keys)).join(
-        F.broadcast(_carries(sliced, frames)), ["_slice", "_group"], "left"
-    )
+    within = Window.partitionBy("_group", "_slice", *keys)
+    local = sliced.withColumns({f"_local_{name}": _local(output, within, order) for name, output in outputs.items()})
+    carries = _carries(sliced.where(is_cut), keys, frames)
+    same_slice = [F.col(name).eqNullSafe(F.col(f"_of_{name}")) for name in ("_slice", *keys)]
 
     def merged(name: str) -> Column:
         own, carried = F.col(f"_local_{name}"), F.col(f"_carry_{name}")
@@ -96,6 +101,7 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **outputs:
             return F.when(own.isNull(), carried["value"]).otherwise(own["value"])
         return frames[name].measure.merge(carried, own)
 
+    joined = local.join(F.broadcast(carries), same_slice, "left")
     return joined.select(*rows.columns, *(merged(name).alias(name) for name in outputs))
 
 
@@ -116,39 +122,44 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, **shares:
     return ranked.groupBy(*keys).agg(F.sum("_rows").alias("row_count"), *quantiles)
 
 
-def _group(keys: Sequence[str]) -> Column:
-    """The keys as one value that compares, sorts and joins with nulls as ordinary values."""
-    return F.struct(*keys or [F.lit(0).alias("_all")])
+def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The rows with `_group` and `_slice`, and a test for those whose key may lie in several slices.
+
+    Keys need only stay together, so they are lined up by `_group`, their hash.
+    """
+    grouped = rows.withColumn("_group", F.xxhash64(F.lit(0), *keys))
+    axes = ["_group", *order] if keys else list(order)
+    point_type = f"STRUCT<{grouped.select(*axes).schema.toNullable().toDDL()}>"
+    cuts = _cuts(grouped.select(*axes))
+    placed = grouped.withColumns({"_point": F.struct(*axes).cast(point_type), "_cuts": constant_array(cuts, point_type)})
+    sliced = placed.selectExpr("*", *_binary_search(axes[0], len(cuts))).select(*grouped.columns, "_slice")
+    return sliced, F.col("_group").isin({cut["_group"] for cut in cuts}) if keys else F.lit(True)
+
 
+def _cuts(points: DataFrame) -> list[dict]:
+    """Evenly spaced rows of `points` in ascending order, as JSON values. There are fewer than `MAX_SLICES`."""
+    slices = min(_SLICES_PER_TASK * parallelism(points.sparkSession), MAX_SLICES)
+    share = min(1.0, slices * _SAMPLES_PER_SLICE / max(points.count(), 1))
+    sample = points.sample(share, seed=0).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("points"))
+    spaced = f"filter(points, (point, i) -> (i + 1) % (size(points) DIV {slices} + 1) = 0)"
+    [(text,)] = sample.selectExpr(f"to_json({spaced})").collect()
+    return json.loads(text)
 
-def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `_group`, `_slice`, and `_is_cut` for rows whose key may continue in an adjacent slice.
 
-    A row's slice is the number of cuts at or before it. The binary search for that number is spelled
-    out as one column per step, because Spark compiles those but would interpret a loop.
+def _binary_search(first_axis: str, cut_count: int) -> list[str]:
+    """SQL columns that end in `_slice`, the number of `_cuts` at or before `_point`.
+
+    There is one column per step, because Spark compiles those but would interpret a loop. The first axis
+    decides most steps, which spares them the slower comparison of whole points.
     """
-    placed = rows.withColumn("_group", _group(keys)).withColumn("_point", F.struct("_group", *order))
-    cuts, cut_count = _cuts(placed.selectExpr("_point AS point"))
     steps, passed = [], "0"
     for bit in reversed(range(cut_count.bit_length())):
         further = f"{passed} + {1 << bit}"
-        steps.append(f"IF(get(_cuts, {further} - 1) <= _point, {further}, {passed}) AS _step_{bit}")
+        on_axis, cut = f"get(_cuts.{first_axis}, {further} - 1)", f"get(_cuts, {further} - 1)"
+        is_passed = f"IF({on_axis} != {first_axis}, {on_axis} < {first_axis}, {cut} <= _point)"
+        steps.append(f"IF({is_passed}, {further}, {passed}) AS _step_{bit}")
         passed = f"_step_{bit}"
-    found = evaluated_once(
-        _slice=passed, _is_cut=f"_group = get(_cuts, {passed} - 1)._group OR _group = get(_cuts, {passed})._group"
-    )
-    searched = placed.withColumn("_cuts", cuts).selectExpr("*", *steps).select(*rows.columns, found)
-    return searched.withColumn("_group", _group(keys))
-
-
-def _cuts(points: DataFrame) -> tuple[Column, int]:
-    """Evenly spaced points as an ascending array constant, and their number."""
-    slices = min(_SLICES_PER_TASK * parallelism(points.sparkSession), MAX_SLICES)
-    share = min(1.0, slices * _SAMPLES_PER_SLICE / max(points.count(), 1))
-    sample = points.sample(share, seed=0).agg(F.sort_array(F.collect_list("point")).alias("points"))
-    spaced = f"filter(points, (point, i) -> (i + 1) % (size(points) DIV {slices} + 1) = 0)"
-    text, cut_count = sample.selectExpr(f"to_json({spaced})", f"size({spaced})").first()
-    return F.from_json(F.lit(text), ArrayType(points.schema["point"].dataType)), cut_count
+    return [*steps, f"{passed} AS _slice"]
 
 
 def _as_frame(output: Frame | Neighbour, order: Sequence[str]) -> Frame:
@@ -173,23 +184,21 @@ def _local(output: Frame | Neighbour, within: WindowSpec, order: Sequence[str])
     return aggregate.over(_growing(within, order, output.earlier, output.itself))
 
 
-def _carries(sliced: DataFrame, frames: Mapping[str, Frame]) -> DataFrame:
+def _carries(cut_rows: DataFrame, keys: Sequence[str], frames: Mapping[str, Frame]) -> DataFrame:
     """For each slice of a key that is cut, what its other slices contribute to each frame."""
-    summaries = (
-        sliced.where("_is_cut")
-        .groupBy("_group", "_slice")
-        .agg(*measures.over_rows({name: frame.measure for name, frame in frames.items()}))
-    )
+    wanted = {name: frame.measure for name, frame in frames.items()}
+    summaries = cut_rows.groupBy("_slice", *keys).agg(*measures.over_rows(wanted))
 
     def carry(name: str, frame: Frame) -> Column:
         sides = [
-            frame.measure.aggregate(name).over(_growing(Window.partitionBy("_group"), ["_slice"], forward, False))
-            for forward, wanted in ((True, frame.earlier), (False, frame.later))
-            if wanted
+            frame.measure.aggregate(name).over(_growing(Window.partitionBy(*keys), ["_slice"], forward, itself=False))
+            for forward, is_in_frame in ((True, frame.earlier), (False, frame.later))
+            if is_in_frame
         ]
         return reduce(frame.measure.merge, sides).alias(f"_carry_{name}")
 
-    return summaries.select("_group", "_slice", *(carry(name, frame) for name, frame in frames.items()))
+    owner = [F.col(name).alias(f"_of_{name}") for name in ("_slice", *keys)]
+    return summaries.select(*owner, *(carry(name, frame) for name, frame in frames.items()))
 
 
 def _growing(within: WindowSpec, order: Sequence[str], forward: bool, itself: bool) -> WindowSpec:

@@ -19,6 +19,7 @@ from windrow.operators.windows import (
     measure_windows,
     with_bounds,
 )
+from windrow.runtime import materialize
 from windrow.schemas import RESULT_TOPICS
 
 IDENTITY = ["window_type", "result_key", "window_start", "window_end"]
@@ -95,12 +96,36 @@ def cross_check(results: DataFrame, window: Tumbling = TUMBLING, tolerance: floa
     )
 
 
+def reconcile(results: DataFrame, events: DataFrame, window: WindowKind, tolerance: float = 1e-6) -> DataFrame:
+    """Compare a job's published results with the sums of all the `usable_events` that it was given.
+
+    There is one row per user and window, with both totals and a `verdict`: 'agree', 'differ' (usually because
+    late events were dropped), 'unexpected' if no event explains the result, 'pending' if the job has published
+    nothing that ends as late, and otherwise 'missing'.
+    """
+    identity = ["user_id", "window_start", "window_end"]
+    own = results.where(F.col("window_type") == window.label)
+    published = materialize(latest_results(own).selectExpr("result_key AS user_id", *identity[1:], "total"))
+    recomputed = with_bounds(measure_windows(events, window, {"recomputed_total": total("event_value")}))
+    verdict = (
+        F.when(F.col("recomputed_total").isNull(), "unexpected")
+        .when(F.abs(F.col("total") - F.col("recomputed_total")) <= tolerance, "agree")
+        .when(F.col("total").isNotNull(), "differ")
+        .when(F.col("window_end") <= published.agg(F.max("window_end")).scalar(), "missing")
+        .otherwise("pending")
+    )
+    return published.join(recomputed, identity, "full").select(
+        *identity, F.col("total").alias("published_total"), "recomputed_total", verdict.alias("verdict")
+    )
+
+
 def coalesce_sessions(results: DataFrame, window: Session = SESSION) -> DataFrame:
     """Merge each key's published sessions that overlap or touch, as late events leave them."""
     pieces = latest_results(
         results.where((F.col("window_type") == window.label) & (F.col("window_end") > F.col("window_start")))
     ).withColumns({"span_start": F.unix_micros("window_start"), "span_end": F.unix_micros("window_end")})
-    merged = merge_spans(pieces, ["result_key"], window.gap_ms * 1000, {"total": total("total"), "piece_count": count()})
+    sums = {"total": total("total"), "piece_count": count()}
+    merged = merge_spans(pieces, ["result_key"], window.gap_ms * 1000, sums)
     return merged.select(
         "result_key",
         F.timestamp_micros("span_start").alias("window_start"),

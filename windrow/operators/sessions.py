@@ -53,9 +53,10 @@ def merge_spans(
     )
 
 
-def has_closed(watermark: int | None) -> Column:
-    """Whether a span ends at or before the watermark. Without a watermark, nothing has closed."""
-    return F.lit(False) if watermark is None else F.col("span_end") <= watermark
+def has_closed(watermark: int | None, end: Column | None = None) -> Column:
+    """Whether `end`, by default `span_end`, is at or before the watermark. Without one, nothing has closed."""
+    end = F.col("span_end") if end is None else end
+    return F.lit(False) if watermark is None else end <= watermark
 
 
 def attach_sessions(rows: DataFrame, found: DataFrame, keys: Sequence[str], at: str, gap: int) -> DataFrame:

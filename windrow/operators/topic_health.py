@@ -1,12 +1,12 @@
-"""Reports on what topics carry: how evenly keys spread, and which JSON fields producers send."""
+"""Reports on what topics carry: how evenly keys spread, what is sent twice, and which fields producers send."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from windrow.functions import json_tokens as tokens
 from windrow.functions.barrier import evaluated_once
 from windrow.functions.instants import utc_date
-from windrow.operators.decode import STRICT_TEXT
+from windrow.functions.json_members import JsonType, json_layout
+from windrow.operators.decode import payload_text
 from windrow.runtime import materialize
 
 
@@ -39,33 +39,54 @@ def partition_skew(records: DataFrame) -> DataFrame:
     ).drop("top")
 
 
+def resends(records: DataFrame) -> DataFrame:
+    """Per UTC day on which messages first arrived: how many came again, how often, and how much later.
+
+    A message is a key with a non-empty payload. Only its digest is shuffled, after each task has counted
+    the copies that it holds.
+    """
+    digest = F.unhex(F.sha2("payload", 256)).alias("digest")
+    arrived_ms = F.unix_millis("arrived_at")
+    messages = (
+        records.where(F.octet_length("payload") > 0)
+        .groupBy("msg_key", digest)
+        .agg(F.count("*").alias("copies"), F.min(arrived_ms).alias("first_ms"), F.max(arrived_ms).alias("last_ms"))
+    )
+    lag_ms = F.when(F.col("copies") > 1, F.col("last_ms") - F.col("first_ms"))
+    return messages.groupBy(utc_date("first_ms").alias("arrival_day")).agg(
+        F.count("*").alias("message_count"),
+        F.count(lag_ms).alias("resent_messages"),
+        F.sum(F.col("copies") - 1).alias("extra_copies"),
+        F.avg(lag_ms).alias("mean_lag_ms"),
+        F.max(lag_ms).alias("max_lag_ms"),
+    )
+
+
 def field_drift(records: DataFrame) -> DataFrame:
     """Per topic, day, top-level field and JSON type: how many objects have it, and since which day.
 
-    Payloads are counted by their skeleton first, so the parser runs once per distinct layout and day.
+    Payloads are counted by their layout first, so fields are only listed once per distinct layout and day.
     """
     day = ["topic", "arrival_day"]
-    layouts = records.groupBy(
-        "topic",
-        utc_date(F.unix_millis("arrived_at")).alias("arrival_day"),
-        F.expr(tokens.skeleton(STRICT_TEXT)).alias("skeleton"),
-    ).agg(F.count("*").alias("records"))
-    objects = materialize(
-        layouts.select(*day, "records", evaluated_once(members=tokens.members("skeleton", allow_trailing=True)))
-        .where("members IS NOT NULL")
-        .selectExpr(*day, "records", "reverse(map_keys(members)) AS names", "reverse(map_values(members)) AS items")
+    layouts = materialize(
+        records.select(
+            "topic",
+            utc_date(F.unix_millis("arrived_at")).alias("arrival_day"),
+            evaluated_once(layout=json_layout(payload_text())),
+        )
+        .where("layout IS NOT NULL")
+        .groupBy(*day, "layout")
+        .agg(F.count("*").alias("records"))
     )
-    last_value = "items[CAST(array_position(names, name) AS INT) - 1]"
+    last_first = F.reverse("layout")
+    last_type = F.element_at(last_first["type"], F.array_position(last_first["name"], F.col("field_name")).cast("int"))
+    type_name = F.lit([kind.name.lower() for kind in JsonType])[last_type]
     fields = (
-        objects.withColumn("name", F.explode(F.array_distinct("names")))
-        .groupBy(
-            *day,
-            F.expr(tokens.string_of("name")).alias("field_name"),
-            F.expr(tokens.json_type(last_value)).alias("json_type"),
-        )
+        layouts.withColumn("field_name", F.explode(F.array_distinct("layout.name")))
+        .groupBy(*day, "field_name", type_name.alias("json_type"))
         .agg(F.sum("records").alias("record_count"))
     )
-    day_sizes = objects.groupBy(*day).agg(F.sum("records").alias("day_records"))
+    day_sizes = layouts.groupBy(*day).agg(F.sum("records").alias("day_records"))
     return fields.join(day_sizes, day).select(
         *fields.columns,
         (F.col("record_count") / F.col("day_records")).alias("share"),

@@ -101,8 +101,9 @@ def measure_windows(
     if copies > _MAX_COPIES and not uneven:
         found = _slide_over_panes(rows, window, measures, keys, at)
     else:
-        found = _in_each_window(rows, window, at).groupBy(*keys, "span_start").agg(*over_rows(measures))
-    return found.select(*keys, "span_start", (F.col("span_start") + window.size_ms).alias("span_end"), *measures)
+        found = in_each_window(rows, window, at).groupBy(*keys, "span_start").agg(*over_rows(measures))
+    span_end = (F.col("span_start") + window.size_ms).alias("span_end")
+    return found.select(*keys, "span_start", span_end, *measures)
 
 
 def aggregate_windows(
@@ -124,18 +125,26 @@ def aggregate_windows(
     if rows.isStreaming:
         return _aggregate_stream(timed, window, aggregates, keys, delay)
     if isinstance(window, Session):
-        placed = attach_sessions(timed, sessions(timed, keys, "_at", window.gap_ms, {}), keys, "_at", window.gap_ms)
+        found = sessions(timed, keys, "_at", window.gap_ms, measures={})
+        placed = attach_sessions(timed, found, keys, "_at", window.gap_ms)
     else:
-        placed = _in_each_window(timed, window, "_at").withColumn("span_end", F.col("span_start") + window.size_ms)
+        placed = in_each_window(timed, window, "_at")
     return with_bounds(placed.groupBy(*keys, "span_start", "span_end").agg(*aggregates))
 
 
+def in_each_window(rows: DataFrame, window: Tumbling | Sliding, at: str) -> DataFrame:
+    """One copy of each row per window that holds it, with that window's `span_start` and `span_end`."""
+    size, slide = window.size_ms, window.slide_ms
+    start = floor_to(at, slide)
+    if size != slide:
+        start = F.explode(F.sequence(floor_to(F.col(at) - size, slide) + slide, start, F.lit(slide)))
+    return rows.withColumn("span_start", start).withColumn("span_end", F.col("span_start") + size)
+
+
 def with_bounds(windows: DataFrame) -> DataFrame:
     """Replace `span_start` and `span_end`, where present, by the timestamps `window_start` and `window_end`."""
-    bounds = {"span_start": "window_start", "span_end": "window_end"}
-    return windows.select(
-        *(F.timestamp_millis(name).alias(bounds[name]) if name in bounds else f"`{name}`" for name in windows.columns)
-    )
+    bounds = {f"span_{side}": F.timestamp_millis(f"span_{side}").alias(f"window_{side}") for side in ("start", "end")}
+    return windows.select(*(bounds.get(name, f"`{name}`") for name in windows.columns))
 
 
 def with_window_date(windows: DataFrame) -> DataFrame:
@@ -177,15 +186,6 @@ def _aggregate_stream(
     return found.select(*keys, *stream_time.bounds(window_column), *(f"`{name}`" for name in results))
 
 
-def _in_each_window(rows: DataFrame, window: Tumbling | Sliding, at: str) -> DataFrame:
-    """One copy of each row per window that holds it, with that window's `span_start`."""
-    size, slide = window.size_ms, window.slide_ms
-    if size == slide:
-        return rows.withColumn("span_start", floor_to(at, slide))
-    starts = F.sequence(floor_to(F.col(at) - size, slide) + slide, floor_to(at, slide), F.lit(slide))
-    return rows.withColumn("span_start", F.explode(starts))
-
-
 def _slide_over_panes(
     rows: DataFrame, window: Sliding, measures: Mapping[str, Measure], keys: Sequence[str], at: str
 ) -> DataFrame:

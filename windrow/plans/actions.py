@@ -9,7 +9,8 @@ from windrow.operators import actions
 from windrow.operators.decode import extract_actions
 from windrow.plans import data
 from windrow.runtime import materialize, scratch_folder
-from windrow.streaming.shoppers import AbandonedCartsJob, AttributionJob
+from windrow.streaming.attribution import AttributionJob
+from windrow.streaming.carts import AbandonedCartsJob
 
 
 def action_mix_per_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,11 @@ def partition_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_health.partition_skew(data.records(spark, data_dir, "event_log"))
 
 
+def resent_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events producers send twice each day, and how much later: what retries add to the sums."""
+    return topic_health.resends(data.records(spark, data_dir, "event_log"))
+
+
 def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON fields and types on the input topics each day, to spot producers that change their schema."""
     return topic_health.field_drift(_together(spark, data_dir, _INPUT_LOGS, for_decoding=True))

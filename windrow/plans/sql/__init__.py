@@ -7,10 +7,15 @@ import re
 from importlib.resources import files
 
 
+def statement(plan: str) -> str:
+    """The statement of one plan."""
+    return expand((files(__name__) / f"{plan}.sql").read_text("utf-8"))
+
+
 def statements() -> dict[str, str]:
     """Every statement by the name of its plan."""
-    found = (entry for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
-    return {entry.name.removesuffix(".sql"): expand(entry.read_text("utf-8")) for entry in found}
+    plans = (entry.name.removesuffix(".sql") for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
+    return {plan: statement(plan) for plan in plans}
 
 
 def expand(text: str) -> str:

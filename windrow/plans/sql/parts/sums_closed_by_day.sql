@@ -1,11 +1,3 @@
--- The windows of `placed` that daily runs close, without the events that came after their closing.
-WITH runs AS ({{daily_watermarks}}),
-sums AS (
-    SELECT user_id, start_ms, start_ms + 10000 AS end_ms, sum(value) AS total
-    FROM placed JOIN runs USING (arrival_day)
-    WHERE before_ms IS NULL OR start_ms + 10000 > before_ms
-    GROUP BY user_id, start_ms
-)
-SELECT user_id, {{bounds}}, total, min(arrival_day) AS closed_on
-FROM sums JOIN runs ON end_ms <= after_ms
-GROUP BY ALL
+-- The windows of `placed` that daily runs close when the watermark follows the newest event.
+WITH runs AS ({{daily_watermarks}})
+SELECT * FROM ({{sums_closed_by_runs}})

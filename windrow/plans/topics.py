@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.operators.counters import running_message_count
+from windrow.operators.counters import activity_counts, running_message_count
 from windrow.operators.windows import Session, Sliding, Tumbling
 from windrow.plans import data
 from windrow.schemas import EVENT_TOPIC, TEXT_TOPIC
@@ -21,7 +21,8 @@ from windrow.streaming.results import ResultFeedJob
 def event_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the outbox as JSON records keyed by user, and read the records back with their fields."""
     transport, folder = data.stage(spark, data_dir)
-    publish_events(data.table(spark, data_dir, "event_outbox"), transport, unpublishable_path=f"{folder}/unpublishable")
+    outbox = data.table(spark, data_dir, "event_outbox")
+    publish_events(outbox, transport, unpublishable_path=f"{folder}/unpublishable")
     text = F.col("payload").cast("string")
     return (
         transport.read(spark, [EVENT_TOPIC])
@@ -52,6 +53,11 @@ def activity_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table(spark).read()
 
 
+def activity_counts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recompute the three activity counts from the stored action log, without streaming state."""
+    return activity_counts(data.records(spark, data_dir, "action_log"))
+
+
 def live_clock_activity_counts(
     spark: SparkSession, data_dir: str, unit: timedelta = timedelta(milliseconds=100)
 ) -> DataFrame:

@@ -6,14 +6,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.operators.decode import accepted, decode_results
+from windrow.operators.decode import accepted, decode_events, decode_results
+from windrow.operators.events import usable_events
+from windrow.operators.results import reconcile
 from windrow.operators.windows import SESSION, SLIDING, TUMBLING, WindowKind
 from windrow.plans import data
 from windrow.schemas import EVENT_TOPIC
 from windrow.sources.transport import Start
 from windrow.streaming.job import run_jobs, start_jobs
+from windrow.streaming.reader_groups import ReaderGroup
 from windrow.streaming.system import WindowSystem
-from windrow.streaming.window_sums import ReaderGroup, WindowSumJob, window_jobs
+from windrow.streaming.watermarks import SlowestPartition
+from windrow.streaming.window_sums import WindowSumJob, window_jobs
 
 _SUM = ["result_key AS user_id", "window_start", "window_end", "total"]
 
@@ -48,6 +52,36 @@ def session_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published_day_by_day(spark, data_dir, SESSION)
 
 
+def slowest_partition_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart the tumbling job for each day of arrivals, closing a window only when every partition has passed it."""
+    return _published_day_by_day(spark, data_dir, TUMBLING, follow=SlowestPartition())
+
+
+def late_event_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart the sliding job for each day of arrivals, and return the events that it kept aside as too late."""
+    transport, folder, replay = data.stage_by_day(spark, data_dir, "event_log")
+    job = WindowSumJob(
+        transport=transport,
+        checkpoint=f"{folder}/job",
+        window=SLIDING,
+        start_at=Start.EARLIEST,
+        late_path=f"{folder}/late",
+    )
+    for _ in replay.deliveries():
+        job.run(spark)
+    return job.late_events(spark).read().drop("topic", "arrived_at")
+
+
+def result_completeness_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restart the tumbling job for each day of arrivals, and check what it published against a recomputation."""
+    transport, folder, replay = data.stage_by_day(spark, data_dir, "event_log")
+    job = WindowSumJob(transport=transport, checkpoint=f"{folder}/job", start_at=Start.EARLIEST)
+    for _ in replay.deliveries():
+        job.run(spark)
+    events = usable_events(accepted(decode_events(transport.read(spark, [EVENT_TOPIC]))))
+    return reconcile(job.published(spark), events, job.window)
+
+
 def resume_from_committed_offsets(spark: SparkSession, data_dir: str, group_name: str = "sum-tumbling") -> DataFrame:
     """Take over from a stopped reader group: run the tumbling job on what the group left unread."""
     transport, folder = data.stage(spark, data_dir, "event_log")
@@ -105,10 +139,10 @@ def _published_in_one_run(spark: SparkSession, data_dir: str, window: WindowKind
     return job.published(spark).selectExpr(*_SUM, "window_type")
 
 
-def _published_day_by_day(spark: SparkSession, data_dir: str, window: WindowKind) -> DataFrame:
+def _published_day_by_day(spark: SparkSession, data_dir: str, window: WindowKind, **options) -> DataFrame:
     """A result was closed by the last run that began at or before its offset in the output topic."""
     transport, folder, replay = data.stage_by_day(spark, data_dir, "event_log")
-    job = WindowSumJob(transport=transport, checkpoint=f"{folder}/job", window=window, start_at=Start.EARLIEST)
+    [job] = window_jobs(transport, folder, [window], start_at=Start.EARLIEST, **options)
     closed_on = F.lit(None).cast("date")
     for day in replay.deliveries():
         first_offsets = F.lit(transport.end_offsets(spark, job.result_topic))

@@ -1,7 +1,6 @@
 """Sessions, working space and the reuse of intermediate results."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -20,7 +19,6 @@ def build_session(name: str = "windrow", settings: dict[str, str] | None = None)
     """A session for the library's jobs. Results never depend on these settings."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }
@@ -28,23 +26,21 @@ def build_session(name: str = "windrow", settings: dict[str, str] | None = None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. Only a session on one machine may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="windrow-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="windrow-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/windrow-{uuid.uuid4().hex}"
-    Files(spark, folder).make_temporary(folder)
-    return folder
+    parent = shared_folder(spark)
+    return Files(spark, parent).new_temporary_folder(parent, prefix="windrow-")
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -54,9 +50,14 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into shared storage, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute rows once into a table on shared storage, where they outlive any executor.
+
+    Unlike a checkpoint, the table lets each later reader skip the columns and rows that it doesn't need.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -70,10 +71,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Compute a join side and measure it: it is broadcast if it fits, and shuffled otherwise."""
-    stored = materialize(rows)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored
+    """Measure a join side, which computes it once more: it is broadcast if it fits, and shuffled otherwise."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return rows.hint("broadcast" if size <= max_bytes else "merge")
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:

@@ -17,6 +17,9 @@ TOTAL_MESSAGES = "TotalMessages"
 # What stands for the user or action of a message that names none.
 UNKNOWN = "unknown"
 
+# The key of counts that cover every user.
+ALL_USERS = "all"
+
 POSITION = "topic STRING, partition_id BIGINT, msg_offset BIGINT, arrived_at TIMESTAMP"
 RECORD = f"{POSITION}, msg_key STRING, payload BINARY"
 REJECT = f"{RECORD}, reason STRING"
@@ -31,6 +34,4 @@ UPLOADED_EVENT = f"{EVENT}, uploaded_at TIMESTAMP"
 BOUNDS = "window_start TIMESTAMP, window_end TIMESTAMP"
 WINDOW_RESULT = f"window_type STRING, result_key STRING, {BOUNDS}, total DOUBLE"
 
-SITE_EVENT = (
-    "event_id BIGINT, ts TIMESTAMP, user_id BIGINT, event_type STRING, value DOUBLE, props STRING"
-)
+SITE_EVENT = "event_id BIGINT, ts TIMESTAMP, user_id BIGINT, event_type STRING, value DOUBLE, props STRING"

@@ -4,12 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow import schemas
-from windrow.functions.instants import DAY_MS, floor_to
+from windrow.functions.instants import DAY_MS, floor_to, utc_date
 from windrow.functions.measures import over_parts, total
 from windrow.operators.events import sum_and_count, usable_events
-from windrow.operators.sessions import merge_spans
-from windrow.operators.windows import Session, WindowKind, measure_windows, with_bounds, with_window_date
-from windrow.runtime import broadcast_if_small, cached
+from windrow.operators.sessions import as_spans, merge_spans
+from windrow.operators.windows import (
+    Session,
+    WindowKind,
+    in_each_window,
+    measure_windows,
+    with_bounds,
+    with_window_date,
+)
+from windrow.runtime import broadcast_if_small
 from windrow.sources.commits import Batch
 from windrow.sources.tables import AppendTable, UpsertTable
 
@@ -18,7 +25,7 @@ CORRECTED_WINDOW = f"""user_id STRING, {schemas.BOUNDS}, total DOUBLE, event_cou
     added_events BIGINT, original_windows BIGINT, window_date DATE"""
 
 _SAME_EVENT = ["user_id", "event_time", "event_value"]
-_SUMMED = ("total", "event_count", "added_events", "original_windows")
+_SUMMED = ["total", "event_count", "added_events", "original_windows"]
 _ARCHIVE, _RECOVERED = "archive", "recovered"
 
 
@@ -37,53 +44,70 @@ class CorrectableWindows:
 
     def build(self) -> None:
         """Write the archive's own windows, unless that was done before."""
-        windows = self._windows_of(self._archive).withColumns({"added_events": F.lit(0), "original_windows": F.lit(1)})
-        self.table.rewrite([], lambda nothing: windows, Batch(_ARCHIVE, 0))
+        batch = Batch(_ARCHIVE, 0)
+        if not self.table.commits.head().includes(batch):
+            sums = measure_windows(self._archive, self.window, sum_and_count())
+            windows = sums.withColumns({"added_events": F.lit(0), "original_windows": F.lit(1)})
+            self.table.rewrite([], lambda nothing: with_window_date(with_bounds(windows)), batch)
 
     def apply(self, upload: DataFrame) -> None:
         """Count those events of an upload that neither the archive nor an earlier upload had."""
         self.build()
-        self.ledger.append(self._unseen(upload))
+        self.ledger.append(self._unseen(usable_events(upload)))
         included = self.table.commits.head().last_batch(_RECOVERED)
-        batch = Batch(_RECOVERED, self.ledger.commits.head().number)
-        changes = self._windows_of(usable_events(self.ledger.read(after_commit=included))).withColumns(
-            {"added_events": F.col("event_count"), "original_windows": F.lit(0)}
+        changes = self._as_windows(usable_events(self.ledger.read(after_commit=included)))
+        self.table.rewrite(
+            self._touched_dates(changes),
+            lambda stored: self._combine(_with_spans(stored).select(*changes.columns).union(changes)),
+            Batch(_RECOVERED, self.ledger.commits.head().number),
         )
-        if isinstance(self.window, Session):
-            self._merge_sessions(changes, batch)
-        else:
-            self.table.merge(changes, _add_up, batch)
 
     def _unseen(self, upload: DataFrame) -> DataFrame:
-        """The archive is narrowed to the upload's events first, so a small upload never shuffles it."""
-        offered = broadcast_if_small(usable_events(upload).select(*_SAME_EVENT).distinct())
-        counted = self._archive.select(*_SAME_EVENT).union(self.ledger.read())
-        return offered.join(counted.join(offered, _SAME_EVENT, "semi").distinct(), _SAME_EVENT, "anti")
-
-    def _windows_of(self, events: DataFrame) -> DataFrame:
-        return with_window_date(with_bounds(measure_windows(events, self.window, sum_and_count())))
-
-    def _merge_sessions(self, changes: DataFrame, batch: Batch) -> None:
-        """Rewrite the dates on which a new session starts, or a stored one that shares a day with a new one."""
+        """Only the upload's stretch of time is read from the archive, and a small upload never shuffles it."""
+        first_ms, end_ms = upload.agg(F.min("event_ms"), F.max("event_ms") + 1).first()
+        in_stretch = F.col("event_time").between(*(F.timestamp_millis(F.lit(at)) for at in (first_ms, end_ms)))
+        offered = upload.select(*_SAME_EVENT)
+        counted = self._archive.select(*_SAME_EVENT).union(self.ledger.read()).where(in_stretch)
+        known = counted.join(broadcast_if_small(offered.distinct()), _SAME_EVENT, "semi")
+        return (
+            offered.unionByName(known.withColumn("is_known", F.lit(True)), allowMissingColumns=True)
+            .groupBy(*_SAME_EVENT)
+            .agg(F.count("is_known").alias("known_copies"))
+            .where("known_copies = 0")
+        )
 
-        def merged(stored: DataFrame) -> DataFrame:
-            spans = stored.unionByName(changes).withColumns(
-                {"span_start": F.unix_millis("window_start"), "span_end": F.unix_millis("window_end")}
-            )
-            sums = {name: total(name) for name in _SUMMED}
-            return with_window_date(with_bounds(merge_spans(spans, ["user_id"], self.window.gap_ms, sums)))
+    def _as_windows(self, events: DataFrame) -> DataFrame:
+        """Each recovered event as windows that hold nothing else."""
+        if isinstance(self.window, Session):
+            spans = as_spans(events, "event_ms", self.window.gap_ms)
+        else:
+            spans = in_each_window(events, self.window, "event_ms")
+        sums = ["event_value AS total", "1 AS event_count", "1 AS added_events", "0 AS original_windows"]
+        return spans.selectExpr("user_id", "span_start", "span_end", *sums)
 
-        with cached(changes):
-            new_days = _days_covered(changes)
-            touched = _days_covered(self.table.read()).join(new_days, "day", "semi").unionByName(new_days)
-            self.table.rewrite(self.table.partitions_of(touched), merged, batch)
+    def _touched_dates(self, changes: DataFrame) -> list[str]:
+        """The dates of the changes and, for sessions, those of stored sessions that reach the same days."""
+        touched = changes.withColumn("window_date", utc_date("span_start"))
+        if isinstance(self.window, Session):
+            new_days = _days_covered(touched)
+            stored_days = _days_covered(_with_spans(self.table.read()))
+            touched = stored_days.join(new_days, "day", "semi").unionByName(new_days)
+        return self.table.partitions_of(touched)
+
+    def _combine(self, windows: DataFrame) -> DataFrame:
+        """Add up equal windows, or merge the sessions that overlap or touch."""
+        sums = {name: total(name) for name in _SUMMED}
+        if isinstance(self.window, Session):
+            combined = merge_spans(windows, ["user_id"], self.window.gap_ms, sums)
+        else:
+            combined = windows.groupBy("user_id", "span_start", "span_end").agg(*over_parts(sums))
+        return with_window_date(with_bounds(combined))
 
 
-def _add_up(windows: DataFrame) -> DataFrame:
-    sums = {name: total(name) for name in _SUMMED}
-    return windows.groupBy("user_id", "window_start", "window_end", "window_date").agg(*over_parts(sums))
+def _with_spans(windows: DataFrame) -> DataFrame:
+    return windows.withColumns({"span_start": F.unix_millis("window_start"), "span_end": F.unix_millis("window_end")})
 
 
 def _days_covered(sessions: DataFrame) -> DataFrame:
-    days = F.sequence(floor_to(F.unix_millis("window_start"), DAY_MS), F.unix_millis("window_end"), F.lit(DAY_MS))
+    days = F.sequence(floor_to("span_start", DAY_MS), "span_end", F.lit(DAY_MS))
     return sessions.select("window_date", F.explode(days).alias("day")).distinct()

@@ -6,7 +6,6 @@ recognized and skipped. Like Spark's own checkpoints, this needs a file system w
 """
 
 import json
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import deepcopy
@@ -63,6 +62,7 @@ class CommitFolder:
         return Commit(number, path, json.loads(self._files.read_text(f"{path}/{_NOTE}")) if number >= 0 else {})
 
     def head(self) -> Commit:
+        """The latest commit."""
         name = self._files.last_name(self.pattern)
         return self.get(int(name.partition("=")[2]) if name else -1)
 
@@ -74,7 +74,7 @@ class CommitFolder:
     @contextmanager
     def draft(self, base: Commit, batch: Batch | None = None) -> Iterator[Commit]:
         """Yield the successor of `base` to fill in. It is published if the block succeeds, else discarded."""
-        draft = Commit(base.number + 1, f"{self.path}/_draft-{uuid.uuid4().hex}", deepcopy(base.note))
+        draft = Commit(base.number + 1, self._files.new_path(self.path, prefix="_draft-"), deepcopy(base.note))
         if batch is not None:
             draft.note.setdefault("batches", {})[batch.writer] = batch.number
         try:

@@ -12,15 +12,19 @@ from windrow.sources.files import Files
 
 # Below this size, one task decodes a dump faster than a shuffle spreads it.
 _MIN_SPREAD_BYTES = 512 << 10
+# Spark's default for the smallest piece into which it splits a file.
+_MIN_SPLIT_BYTES = 4 << 20
 _NEIGHBOURS_KEPT_TOGETHER = 256
 
 
 def read_dump(spark: SparkSession, path: str, *, for_decoding: bool = False) -> DataFrame:
+    """A dump's records. With `for_decoding`, they are spread over the cores if the files can't be."""
     records = spark.read.schema(schemas.RECORD).option("recursiveFileLookup", True).parquet(path)
     return _spread(records, path) if for_decoding else records
 
 
 def stream_dump(spark: SparkSession, path: str) -> DataFrame:
+    """A dump's records as a stream."""
     return _spread(stream_files(spark, path, schemas.RECORD), path)
 
 
@@ -28,7 +32,8 @@ def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet file or folder as a stream, including files that are added to the folder later."""
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     parent, separator, name = path.rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(f"{parent}{separator}{{{name}}}")
+    pattern = f"{parent}{separator}{{{name}}}"
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(pattern)
 
 
 class DailyReplay:
@@ -51,17 +56,24 @@ class DailyReplay:
             yield date(1970, 1, 1) + timedelta(days=day)
 
     def deliver_next(self) -> None:
+        """Deliver one day, if any is left."""
         next(self.deliveries(), None)
 
     def deliver_rest(self) -> None:
+        """Deliver all days that are left."""
         while self._waiting:
             self.deliver_next()
 
 
 def _spread(records: DataFrame, path: str) -> DataFrame:
-    """Only one task can read a row group, so a dump with too few of them is shuffled before it is decoded."""
+    """Only one task can read a row group, so a dump that would leave most cores idle is shuffled first."""
     cores = records.sparkSession.sparkContext.defaultParallelism
-    row_groups, size = Files(records.sparkSession, path).parquet_extent(path, enough_row_groups=cores // 2)
-    if row_groups >= cores // 2 or size < _MIN_SPREAD_BYTES:
+    readers = size = 0
+    for row_groups, file_size in Files(records.sparkSession, path).parquet_extents(path):
+        readers += min(row_groups, file_size // _MIN_SPLIT_BYTES + 1)
+        size += file_size
+        if readers >= cores // 2:
+            return records
+    if size < _MIN_SPREAD_BYTES:
         return records
     return records.repartition(cores, "partition_id", F.expr(f"msg_offset DIV {_NEIGHBOURS_KEPT_TOGETHER}"))

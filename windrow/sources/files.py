@@ -1,17 +1,20 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Iterator
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """The file system that holds `anchor`."""
+    """The file system that holds `anchor`. It removes nothing but what is at its own `new_path`s."""
 
     def __init__(self, spark: SparkSession, anchor: str):
         self._jvm = spark._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(anchor).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_paths: set[str] = set()
 
     @property
     def is_local(self) -> bool:
@@ -23,12 +26,38 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def make_temporary(self, path: str) -> None:
-        """Create a new folder that is removed when the application ends."""
-        if self.exists(path):
-            raise FileExistsError(path)
+    def new_path(self, parent: str, prefix: str) -> str:
+        """A path under `parent` that nobody has used, and that `discard` may remove."""
+        path = f"{parent}/{prefix}{uuid.uuid4().hex}"
+        self._own_paths.add(path)
+        return path
+
+    def new_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Create a folder at a `new_path`, to be removed when the application ends."""
+        path = self.new_path(parent, prefix)
         self.make_folder(path)
         self._system.deleteOnExit(self._path(path))
+        return path
+
+    def discard(self, path: str) -> None:
+        """Remove what was written to a `new_path`, wherever it has been moved since."""
+        if path not in self._own_paths:
+            raise PermissionError(f"{path} was not created here, so it is not removed")
+        self._own_paths.remove(path)
+        self._system.delete(self._path(path), True)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename `source` to `target`, or leave it where it is and fail if `target` exists."""
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+        # Hadoop moves a path into an existing folder where a plain rename would fail.
+        nested = f"{target}/{source.rpartition('/')[2]}"
+        if self.exists(nested):
+            self._system.rename(self._path(nested), self._path(source))
+            raise FileExistsError(target)
+        if source in self._own_paths:
+            self._own_paths.remove(source)
+            self._own_paths.add(target)
 
     def names(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in ascending order."""
@@ -39,20 +68,21 @@ class Files:
         matches = self._matches(pattern)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def parquet_extent(self, path: str, enough_row_groups: int) -> tuple[int, int]:
-        """The row groups and bytes of the Parquet files at or under a path, counted until there are enough."""
-        row_groups = size = 0
+    def parquet_extents(self, path: str) -> Iterator[tuple[int, int]]:
+        """The row groups and bytes of each Parquet file at or under a path. Files are opened as they are asked for."""
+        as_input = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromStatus
+        open_reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader").open
         listing = self._system.listStatusIterator(self._path(path))
-        while row_groups < enough_row_groups and listing.hasNext():
+        while listing.hasNext():
             entry = listing.next()
             if entry.getPath().getName().startswith(("_", ".")):
                 continue
             if entry.isDirectory():
-                found = self.parquet_extent(entry.getPath().toString(), enough_row_groups - row_groups)
+                yield from self.parquet_extents(entry.getPath().toString())
             else:
-                found = self._row_groups(entry), entry.getLen()
-            row_groups, size = row_groups + found[0], size + found[1]
-        return row_groups, size
+                with closing(open_reader(as_input(entry, self._system.getConf()))) as reader:
+                    row_groups = reader.getRowGroups().size()
+                yield row_groups, entry.getLen()
 
     def read_text(self, path: str) -> str:
         with closing(self._system.open(self._path(path))) as stream:
@@ -63,25 +93,5 @@ class Files:
         with closing(self._system.create(self._path(path), False)) as stream:
             stream.write(text.encode())
 
-    def move(self, source: str, target: str) -> None:
-        """Rename `source` to `target`, or leave it where it is and fail if `target` exists."""
-        if not self._system.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not move {source} to {target}")
-        # Hadoop moves a path into an existing folder where a plain rename would fail.
-        nested = f"{target}/{source.rpartition('/')[2]}"
-        if self.exists(nested):
-            self._system.rename(self._path(nested), self._path(source))
-            raise FileExistsError(target)
-
-    def discard(self, path: str) -> None:
-        """Remove a folder. Only for folders that the caller created in this run."""
-        self._system.delete(self._path(path), True)
-
-    def _row_groups(self, entry) -> int:
-        as_input = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromStatus
-        reader_class = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        with closing(reader_class.open(as_input(entry, self._system.getConf()))) as reader:
-            return reader.getRowGroups().size()
-
     def _matches(self, pattern: str):
         return self._system.globStatus(self._path(pattern)) or []

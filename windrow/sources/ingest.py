@@ -12,26 +12,24 @@ from windrow.operators import decode
 from windrow.runtime import cached, side_by_side
 from windrow.sources.tables import AppendTable
 
-_BAD_RECORD = "bad record at partition %s, offset %s: %s"
-
 
 class BadRecordError(ValueError):
     """A record that a strict load refuses."""
 
     def __init__(self, partition_id: int, msg_offset: int, reason: str):
-        super().__init__(_BAD_RECORD % (partition_id, msg_offset, reason))
+        super().__init__(decode.BAD_RECORD % (partition_id, msg_offset, reason))
         self.partition_id, self.msg_offset, self.reason = partition_id, msg_offset, reason
 
 
 def event_table(spark: SparkSession, path: str) -> AppendTable:
     """Typed events with the position of their records, laid out by the UTC date of their own time."""
     schema = f"{schemas.POSITION}, {schemas.EVENT}, event_date DATE"
-    return AppendTable(spark, path, schema, "event_date", compact=False)
+    return AppendTable(spark, path, schema, "event_date")
 
 
 def result_table(spark: SparkSession, path: str) -> AppendTable:
     """Typed window results with the position of their records."""
-    return AppendTable(spark, path, f"{schemas.POSITION}, {schemas.WINDOW_RESULT}", compact=False)
+    return AppendTable(spark, path, f"{schemas.POSITION}, {schemas.WINDOW_RESULT}")
 
 
 def with_event_date(events: DataFrame) -> DataFrame:
@@ -50,13 +48,10 @@ def load_results(records: DataFrame, results: AppendTable, quarantine: AppendTab
 
 def load_events_strictly(records: DataFrame, events: AppendTable) -> None:
     """Append all records to `events`, or none: the first bad one found raises `BadRecordError`."""
-    refusal = F.raise_error(F.format_string(_BAD_RECORD, "partition_id", "msg_offset", "reason"))
-    # As a filter the check always runs. As an unused column it would be optimized away.
-    checked = decode.decode_events(records).where(F.when(F.col("reason").isNull(), True).otherwise(refusal))
     try:
-        events.append(with_event_date(checked))
+        events.append(with_event_date(decode.failing_on_rejects(decode.decode_events(records))))
     except SparkRuntimeException as error:
-        found = re.search(_BAD_RECORD % (r"(-?\d+)", r"(-?\d+)", r"(\w+)"), str(error))
+        found = re.search(decode.BAD_RECORD % (r"(-?\d+)", r"(-?\d+)", r"(\w+)"), str(error))
         if not found:
             raise
         raise BadRecordError(int(found[1]), int(found[2]), found[3]) from error

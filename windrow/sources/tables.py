@@ -1,29 +1,32 @@
 """Parquet tables that jobs write exactly once and that stay readable if a write is cut short."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from windrow import schemas
-from windrow.runtime import cached
 from windrow.sources.commits import COMMIT_COLUMN, Batch, Commit, CommitFolder
 from windrow.sources.files import Files
 
+Change = Callable[[DataFrame], DataFrame]
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<STRUCT<{schema}>>)) LIMIT 0")
 
 
-class _Table:
-    """With `compact`, writes are rebalanced into few, evenly sized files.
+class Table:
+    """Rows of a declared schema in a `CommitFolder`.
 
-    That costs a shuffle, which isn't worth it for bulk rows that each task already holds by partition.
+    Each task writes its own files. `compact` gathers the rows into few files first, for writes such as
+    rejects, which are scattered thinly over many tasks.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None, *, compact: bool = True
+        self, spark: SparkSession, path: str, schema: str, partition_by: str | None = None, *, compact: bool = False
     ):
         self.spark = spark
         self.schema = schema
@@ -42,14 +45,15 @@ class _Table:
         arranged = rows.hint("rebalance", *layout) if self._compact else rows
         arranged.write.partitionBy(*layout).parquet(folder)
 
-    def _read(self, *folders: str) -> DataFrame:
+    def _read(self, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
 
 
-class AppendTable(_Table):
+class AppendTable(Table):
     """A table that only grows, as `commit=N/<partition>=<value>/`. Any Parquet reader can open its folder."""
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add all rows or none. A `batch` that was appended before is skipped."""
         head = self.commits.head()
         if not head.includes(batch):
             with self.commits.draft(head, batch) as draft:
@@ -58,12 +62,12 @@ class AppendTable(_Table):
     def read(self, after_commit: int = -1) -> DataFrame:
         """The rows of all commits so far, or of those after a given one."""
         if self.commits.head().number <= after_commit:
-            return self._read()
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(f"{self.schema}, {COMMIT_COLUMN} BIGINT")
         return reader.parquet(self.commits.path).where(F.col(COMMIT_COLUMN) > after_commit).select(*self.columns)
 
 
-class UpsertTable(_Table):
+class UpsertTable(Table):
     """A table whose partitions are replaced as a whole: a change rewrites only the partitions it touches.
 
     Each commit's note says which commit holds the current rows of each partition. Superseded folders
@@ -77,40 +81,36 @@ class UpsertTable(_Table):
         self._files = Files(spark, path)
 
     def read(self) -> DataFrame:
-        return self._read(*self.current_folders())
+        """The current rows."""
+        return self._read(self.current_folders())
 
     def current_folders(self) -> list[str]:
         """The folders that hold the table now. Retention may remove any other partition folder."""
         head = self.commits.head()
         return self._folders(head, head.note.get("partitions", {}))
 
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch: Batch | None = None,
-    ) -> None:
-        """Rewrite the partitions that `changes` touch with `combine` of their rows and the changes together."""
-        with cached(changes.select(*self.columns)) as fresh:
-            self.rewrite(self.partitions_of(fresh), lambda stored: combine(stored.unionByName(fresh)), batch)
+    def merge(self, changes: DataFrame, combine: Change, batch: Batch | None = None) -> None:
+        """Rewrite the partitions that `changes` touch with `combine` of their rows and the changes together.
+
+        `changes` are read twice, so they should be cached or cheap.
+        """
+        fresh = changes.select(*self.columns)
+        self.rewrite(self.partitions_of(fresh), lambda stored: combine(stored.unionByName(fresh)), batch)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The names of the partitions to which rows belong."""
         return [row[0] for row in rows.select(F.col(self.partition_by).cast("string")).distinct().collect()]
 
-    def rewrite(
-        self,
-        partitions: Iterable[str],
-        change: Callable[[DataFrame], DataFrame],
-        batch: Batch | None = None,
-    ) -> None:
+    def rewrite(self, partitions: Iterable[str], change: Change, batch: Batch | None = None) -> None:
         """Replace the rows of `partitions` by `change` of them, which may also empty or start partitions."""
         head, partitions = self.commits.head(), set(partitions)
         if head.includes(batch):
             return
-        rows = self._conform(change(self._read(*self._folders(head, partitions))))
+        rows = self._conform(change(self._read(self._folders(head, partitions))))
+        placed = rows.withColumn(self._FOLDER_COLUMN, F.col(self.partition_by))
         kept = {value: at for value, at in head.note.get("partitions", {}).items() if value not in partitions}
         with self.commits.draft(head, batch) as draft:
-            self._write(rows.withColumn(self._FOLDER_COLUMN, F.col(self.partition_by)), draft.path, self._FOLDER_COLUMN)
+            self._write(placed, draft.path, self._FOLDER_COLUMN)
             written = [name.partition("=")[2] for name in self._files.names(f"{draft.path}/{self._FOLDER_COLUMN}=*")]
             if unread := sorted(kept.keys() & written):
                 raise ValueError(f"the change would replace partitions that it did not read: {unread}")
@@ -125,22 +125,6 @@ class UpsertTable(_Table):
         ]
 
 
-class CarriedRows(_Table):
-    """The unfinished rows and the watermark that each micro-batch of one job hands to the next."""
-
-    def before(self, batch: Batch) -> tuple[DataFrame, int | None]:
-        commit = self.commits.before(batch)
-        return self._read(*[commit.path] if commit.number >= 0 else []), commit.note.get("watermark_ms")
-
-    def save(self, rows: DataFrame, watermark_ms: int | None, batch: Batch) -> None:
-        head = self.commits.head()
-        if not head.includes(batch):
-            with self.commits.draft(head, batch) as draft:
-                self._write(self._conform(rows), draft.path, None)
-                draft.note["watermark_ms"] = watermark_ms
-            self.commits.discard_own_before(head.number)
-
-
 def quarantine(spark: SparkSession, path: str) -> AppendTable:
     """Refused records, laid out by reason, with their position and their key and payload byte for byte."""
-    return AppendTable(spark, path, schemas.REJECT, partition_by="reason")
+    return AppendTable(spark, path, schemas.REJECT, partition_by="reason", compact=True)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow import schemas
+from windrow.operators.counters import with_count_lines
 from windrow.operators.decode import extract_actions
-from windrow.operators.encode import count_line, labelled
+from windrow.operators.encode import labelled
 from windrow.operators.windows import STANDARD_WINDOWS, Session, WindowKind, aggregate_windows
 from windrow.sources.commits import Batch
 from windrow.sources.logs import Sink, TextLog
@@ -19,7 +20,6 @@ from windrow.streaming.clocks import IS_RECORD, ClockedJob
 from windrow.streaming.job import Flow, fan_out
 
 ACTIVITY_COUNT = f"window_type STRING, group_key STRING, {schemas.BOUNDS}, event_count BIGINT, line STRING"
-ALL_USERS = "all"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -42,11 +42,12 @@ class ActivityCountsJob(ClockedJob):
         return [Flow("counts", counts, fan_out(self.table(spark).append, self._log))]
 
     def table(self, spark: SparkSession) -> AppendTable:
+        """The counts whose time is up."""
         return AppendTable(spark, self.table_path or f"{self.checkpoint}/counts", ACTIVITY_COUNT)
 
     def _count(self, actions: DataFrame, window: WindowKind) -> DataFrame:
         """Ticks have no offset, so they count for nothing, and no user, so they prolong nobody's session."""
-        key = F.expr(f"IF({IS_RECORD}, user_id, NULL)") if isinstance(window, Session) else F.lit(ALL_USERS)
+        key = F.expr(f"IF({IS_RECORD}, user_id, NULL)") if isinstance(window, Session) else F.lit(schemas.ALL_USERS)
         counts = aggregate_windows(
             actions.select(key.alias("group_key"), "arrived_at", "msg_offset"),
             window,
@@ -55,8 +56,7 @@ class ActivityCountsJob(ClockedJob):
             time="arrived_at",
             delay=self.clock.delay,
         )
-        line = count_line(window, "group_key", "event_count")
-        return counts.where("event_count > 0").select(F.lit(window.label).alias("window_type"), "*", line.alias("line"))
+        return with_count_lines(counts.where("event_count > 0"), window)
 
     def _log(self, counts: DataFrame, batch: Batch) -> None:
         log = self.log or TextLog(f"{self.checkpoint}/log")

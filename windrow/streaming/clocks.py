@@ -15,6 +15,7 @@ from windrow.functions.instants import END_MS
 from windrow.sources.commits import CommitFolder
 from windrow.sources.files import Files
 from windrow.streaming.job import Running, TopicJob
+from windrow.streaming.watermarks import Watermark
 
 IS_RECORD = "msg_offset IS NOT NULL"
 
@@ -65,7 +66,12 @@ class ClockedJob(TopicJob):
         """The records and ticks, with the clock's time as `arrived_at`."""
         spark = records.sparkSession
         final = spark.readStream.text(self._final_tick(spark).pattern)
-        return _with_ticks(self.clock.stamp(records), final.selectExpr("timestamp_millis(BIGINT(value)) AS arrived_at"))
+        final_ticks = final.select(F.timestamp_millis(F.col("value").cast("long")).alias("arrived_at"))
+        return _with_ticks(self.clock.stamp(records), final_ticks)
+
+    def _clock_after(self, earlier: Watermark, rows: DataFrame) -> Watermark:
+        """The clock's watermark after a micro-batch of records and ticks with `arrived_ms`."""
+        return earlier.following(rows.agg(F.max("arrived_ms")).first()[0], self.clock.delay)
 
     def _final_tick(self, spark: SparkSession) -> CommitFolder:
         return CommitFolder(spark, f"{self.checkpoint}/final_tick")

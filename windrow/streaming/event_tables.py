@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow import schemas
-from windrow.functions.measures import greatest, least, over_parts, over_rows
+from windrow.functions.measures import greatest, least, over_parts
 from windrow.operators import decode
 from windrow.operators.events import sum_and_count, usable_events
 from windrow.sources.commits import Batch
@@ -68,7 +68,7 @@ class UserStateJob(TopicJob):
             "latest": greatest(F.struct("event_at", "partition_id", "msg_offset", "event_value")),
         }
         self.table(decoded.sparkSession).merge(
-            events.groupBy("bucket", "user_id").agg(*over_rows(state)),
+            events.withColumns({name: measure.value for name, measure in state.items()}),
             lambda rows: rows.groupBy("bucket", "user_id").agg(*over_parts(state)),
             batch,
         )

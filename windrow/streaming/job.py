@@ -27,11 +27,12 @@ CHECKPOINT_INTERVAL = timedelta(seconds=10)
 _MORE_TASKS_THAN_ANY_BATCH = 1 << 24
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
-# Used unless the session chooses otherwise: keep state off the heap, upload only its changes, and merge
-# the sessions of a busy key in every task before the shuffle.
+# Used unless the session chooses otherwise: keep state off the heap, upload only its changes, don't look
+# each row up just to count it, and merge the sessions of a busy key in every task before the shuffle.
 _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -159,12 +160,6 @@ def fan_out(*sinks: Sink) -> Sink:
     return deliver
 
 
-def advanced(watermark_ms: int | None, greatest_ms: int | None, delay: timedelta) -> int | None:
-    """The watermark after a micro-batch whose greatest time is `greatest_ms`. It never moves back."""
-    proposed = None if greatest_ms is None else greatest_ms - to_millis(delay, allow_zero=True)
-    return max((mark for mark in (watermark_ms, proposed) if mark is not None), default=None)
-
-
 def _deliver(sink: Sink, rows: DataFrame, number: int) -> None:
     """The query's id names the writer: it survives restarts, and changes if the checkpoint is replaced."""
     batch = Batch(rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId"), number)

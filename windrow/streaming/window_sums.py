@@ -3,18 +3,18 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow import schemas
-from windrow.functions.measures import total
 from windrow.operators import decode
 from windrow.operators.encode import RESULT_LABEL, TimeForm, labelled, messages, result_json
 from windrow.operators.events import usable_events
-from windrow.operators.offsets import committed_offsets, end_offsets
+from windrow.operators.open_windows import OPEN_SUM, add_events, too_late
 from windrow.operators.results import as_results
-from windrow.operators.sessions import as_spans, has_closed, merge_spans
+from windrow.operators.sessions import has_closed
 from windrow.operators.windows import (
     DEFAULT_DELAY,
     STANDARD_WINDOWS,
@@ -28,52 +28,48 @@ from windrow.operators.windows import (
 from windrow.runtime import cached, side_by_side
 from windrow.sources.commits import Batch
 from windrow.sources.logs import Sink, TextLog
-from windrow.sources.tables import AppendTable, CarriedRows
+from windrow.sources.tables import AppendTable
 from windrow.sources.transport import Start, StartAt, Transport
-from windrow.streaming.job import Flow, TopicJob, advanced, fan_out
+from windrow.streaming.carried import CarriedRows
+from windrow.streaming.job import Flow, TopicJob, fan_out
+from windrow.streaming.reader_groups import ReaderGroup
+from windrow.streaming.watermarks import NewestEvent, WatermarkRule
 
-_OPEN_SESSION = "user_id STRING, span_start BIGINT, span_end BIGINT, total DOUBLE"
-
-
-@dataclass(frozen=True)
-class ReaderGroup:
-    """A named reader whose positions are kept in a table, for lag reports and for a successor to start from."""
-
-    name: str
-    path: str
-
-    def table(self, spark: SparkSession) -> AppendTable:
-        return AppendTable(spark, self.path, schemas.OFFSET_COMMIT)
-
-    def positions(self, spark: SparkSession, topic: str, inherited: DataFrame | None = None) -> DataFrame:
-        """Start offsets from the group's commits, and from `inherited` ones where it has none of its own."""
-        own = committed_offsets(self.table(spark).read(), self.name, topic)
-        if inherited is None:
-            return own
-        return own.unionByName(committed_offsets(inherited, self.name, topic).join(own, "partition_id", "anti"))
-
-    def commit(self, records: DataFrame, batch: Batch) -> None:
-        stamp = {"group_name": F.lit(self.name), "committed_at": F.current_timestamp()}
-        self.table(records.sparkSession).append(end_offsets(records).withColumns(stamp), batch)
+STORED_RESULT = f"result_key STRING, {schemas.BOUNDS}, total DOUBLE, window_date DATE"
+LATE_EVENT = f"{schemas.POSITION}, {schemas.EVENT}, watermark_at TIMESTAMP"
 
 
 @dataclass(frozen=True, kw_only=True)
 class WindowSumJob(TopicJob):
     """Sums each user's event values over tumbling, sliding or session windows of event time.
 
-    A window is published when the watermark, which follows the greatest event time by `delay`, reaches
-    its end. Events that come later no longer count in it. Invalid payloads are quarantined. Results are
-    also logged and, if `table_path` is given, kept in a table laid out by window type and date.
+    A window is published once, when the watermark reaches its end. Events that come later no longer count
+    in it. `window`, `follow` and whether there is a `late_path` must not change for a checkpoint.
+
+    Attributes:
+        window: The kind of window and its durations.
+        follow: Which event time the watermark follows.
+        delay: How far the watermark stays behind that time.
+        output_topic: By default the usual topic of the kind of window.
+        time_form: How published results spell their bounds.
+        strict: Fail at the first invalid payload instead of quarantining it.
+        log: Gets each result as a labelled `line`; by default they go to text files under `checkpoint`.
+        table_path: Also keep the results in this table, laid out by window type and date.
+        late_path: Keep the events that miss a window in this table, to backfill them later.
+        group: Also save the read positions under this group's name.
     """
 
     window: WindowKind = TUMBLING
+    follow: WatermarkRule = NewestEvent()
     delay: timedelta = DEFAULT_DELAY
     start_at: StartAt = Start.LATEST
     input_topic: str = schemas.EVENT_TOPIC
     output_topic: str | None = None
     time_form: TimeForm = TimeForm.ISO
+    strict: bool = False
     log: Sink | None = None
     table_path: str | None = None
+    late_path: str | None = None
     group: ReaderGroup | None = None
 
     @property
@@ -81,19 +77,24 @@ class WindowSumJob(TopicJob):
         return self.output_topic or schemas.RESULT_TOPICS[self.window.label]
 
     def flows(self, spark: SparkSession) -> list[Flow]:
+        """Spark's state store holds the open windows wherever its rules for lateness fit, and a table otherwise."""
         records = self._subscribe(spark, self.input_topic)
-        emit = fan_out(self._publish, self._log, *[self._store] if self.table_path else [])
-        if isinstance(self.window, Session):
-            decoded = decode.without_accepted_bytes(decode.decode_events(records))
-            flows = [Flow("sessions", decoded, self._session_sink(spark, emit))]
-        else:
-            events = decode.accepted(decode.decode_events(records))
-            sums = aggregate_windows(events, self.window, [F.sum("event_value").alias("total")], delay=self.delay)
-            flows = [
-                Flow("windows", self._encoded(sums), emit),
-                Flow("rejects", decode.rejected_events(records), self.quarantine(spark).append),
-            ]
-        return [*flows, Flow("positions", records, self.group.commit)] if self.group else flows
+        decoded = decode.decode_events(records)
+        if self.strict:
+            decoded = decode.failing_on_rejects(decoded)
+        if isinstance(self.window, Session) or self.follow != NewestEvent() or self.late_path:
+            state = CarriedRows(spark, f"{self.checkpoint}/open_windows", OPEN_SUM)
+            return [Flow("merge", decode.without_accepted_bytes(decoded), partial(self._merge, state))]
+
+        total = F.sum("event_value").alias("total")
+        sums = aggregate_windows(decode.accepted(decoded), self.window, [total], delay=self.delay)
+        flows = [
+            Flow("windows", sums, self._emit),
+            Flow("rejects", decode.rejected(decoded), self.quarantine(spark).append),
+        ]
+        if self.group:
+            flows.append(Flow("positions", records, self.group.commit))
+        return flows
 
     def published(self, spark: SparkSession) -> DataFrame:
         """The results in the output topic, decoded, with their records' columns."""
@@ -101,36 +102,35 @@ class WindowSumJob(TopicJob):
 
     def table(self, spark: SparkSession) -> AppendTable:
         """This job's part of the result table. Parts have their own commits, so jobs never wait for each other."""
-        schema = f"result_key STRING, {schemas.BOUNDS}, total DOUBLE, window_date DATE"
-        return AppendTable(spark, f"{self.table_path}/window_type={self.window.label}", schema, "window_date")
-
-    def _session_sink(self, spark: SparkSession, emit: Sink) -> Sink:
-        """Merge each micro-batch into the open sessions, and only then decide what is late.
-
-        Spark's `session_window` decides first, and so loses an old event that belongs to a session
-        which is still open.
-        """
-        gap = self.window.gap_ms
-        state = CarriedRows(spark, f"{self.checkpoint}/open_sessions", _OPEN_SESSION)
-
-        def merge(decoded: DataFrame, batch: Batch) -> None:
-            still_open, closed_until = state.before(batch)
-            events = usable_events(decode.accepted(decoded))
-            spans = as_spans(events, "event_ms", gap).withColumn("total", F.col("event_value")).select(*state.columns)
-            merged = merge_spans(spans.union(still_open), ["user_id"], gap, {"total": total("total")})
-            with cached(decoded), cached(merged.where(~has_closed(closed_until))) as sessions:
-                watermark = advanced(closed_until, events.agg(F.max("event_ms")).first()[0], self.delay)
-                side_by_side(
-                    decoded.sparkSession,
-                    lambda: emit(self._encoded(with_bounds(sessions.where(has_closed(watermark)))), batch),
-                    lambda: state.save(sessions.where(~has_closed(watermark)), watermark, batch),
-                    lambda: self._set_aside(decoded, batch),
-                )
-
-        return merge
-
-    def _encoded(self, sums: DataFrame) -> DataFrame:
-        return as_results(sums, self.window).withColumn("json", result_json(self.time_form))
+        path = f"{self.table_path}/window_type={self.window.label}"
+        return AppendTable(spark, path, STORED_RESULT, partition_by="window_date")
+
+    def late_events(self, spark: SparkSession) -> AppendTable:
+        """The events that missed a window, each with the watermark that it found."""
+        return AppendTable(spark, self.late_path, LATE_EVENT, compact=True)
+
+    def _merge(self, state: CarriedRows, decoded: DataFrame, batch: Batch) -> None:
+        """Add a micro-batch to the open windows, publish those that close, and hand on the rest."""
+        still_open, earlier = state.before(batch)
+        events = usable_events(decode.accepted(decoded))
+        with cached(decoded), cached(add_events(still_open, events, self.window)) as sums:
+            watermark = self.follow.advance(earlier, events, self.delay)
+            is_closed = has_closed(watermark.at_ms)
+            steps = [
+                partial(self._emit, with_bounds(sums.where(is_closed & ~has_closed(earlier.at_ms)))),
+                partial(state.save, sums.where(~is_closed), watermark),
+                partial(self._set_aside, decoded),
+            ]
+            if self.late_path and earlier.at_ms is not None:
+                late = too_late(events, sums, self.window, earlier.at_ms)
+                steps.append(partial(self._keep_late, late, earlier.at_ms))
+            side_by_side(decoded.sparkSession, *(partial(step, batch) for step in steps))
+            if self.group:
+                self.group.commit(decoded, batch)
+
+    def _emit(self, sums: DataFrame, batch: Batch) -> None:
+        sinks = [self._publish, self._log, self._store] if self.table_path else [self._publish, self._log]
+        fan_out(*sinks)(as_results(sums, self.window).withColumn("json", result_json(self.time_form)), batch)
 
     def _publish(self, results: DataFrame, batch: Batch) -> None:
         self.transport.publish(messages(results, F.col("json")), self.result_topic, batch)
@@ -143,6 +143,10 @@ class WindowSumJob(TopicJob):
     def _store(self, results: DataFrame, batch: Batch) -> None:
         self.table(results.sparkSession).append(with_window_date(results), batch)
 
+    def _keep_late(self, events: DataFrame, watermark_ms: int, batch: Batch) -> None:
+        marked = events.withColumn("watermark_at", F.timestamp_millis(F.lit(watermark_ms)))
+        self.late_events(events.sparkSession).append(marked, batch)
+
 
 def window_jobs(
     transport: Transport, checkpoint: str, windows: Sequence[WindowKind] = STANDARD_WINDOWS, **options

@@ -49,7 +49,7 @@ class DistinctSumJob(TopicJob):
         sums = distinct_sums(usable_events(decode.accepted(decode.decode_events(records))), self.window, self.delay)
         return [
             Flow("sums", sums, fan_out(self.table(spark).append)),
-            Flow("rejects", decode.rejected_events(records), self.quarantine(spark).append),
+            Flow("rejects", decode.rejected(decode.decode_events(records)), self.quarantine(spark).append),
         ]
 
     def table(self, spark: SparkSession) -> AppendTable:
