@@ -98,13 +98,15 @@ class _Tables:
 
     def event_payload(self, arrival: int) -> str:
         value = self.pick([1.5, 1.5, -2, "1.5", 0, -0.0, None])
-        return self.spell({"id": self.pick([*_USERS, 7]), "timestamp": self.stamp(self.event_time(arrival)), "value": value})
+        user = self.pick([*_USERS, 7])
+        return self.spell({"id": user, "timestamp": self.stamp(self.event_time(arrival)), "value": value})
 
     def action_payload(self, arrival: int) -> str:
         return self.spell({"userId": self.pick([*_USERS, None, 7]), "action": self.pick(_ACTIONS)})
 
     def result_payload(self, arrival: int) -> str:
-        start = self.pick([0, _MIDNIGHT]) + self.pick([0, 10, 15, 50, 80, -10, -120]) * _SECOND + self.pick([0, 0, 0, 1])
+        start = self.pick([0, _MIDNIGHT]) + self.pick([0, 10, 15, 50, 80, -10, -120]) * _SECOND
+        start += self.pick([0, 0, 0, 1])
         return self.spell(
             {
                 "key": self.pick(_USERS),
@@ -124,4 +126,5 @@ class _Tables:
         return self.pick([f"{at.isoformat()}Z", f"{(at + timedelta(hours=2)).isoformat()}+02:00", micros / _SECOND])
 
     def spell(self, fields: dict) -> str:
-        return json.dumps(fields, separators=self.pick([(",", ":")] * 3 + [None]), ensure_ascii=self.pick([True, False]))
+        separators = self.pick([(",", ":")] * 3 + [None])
+        return json.dumps(fields, separators=separators, ensure_ascii=self.pick([True, False]))

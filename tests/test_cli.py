@@ -2,9 +2,12 @@
 
 import pytest
 
-from tests.support import frame, tuples
+from tests.support import event_payload, frame, records, tuples
 from windrow import plans, schemas
 from windrow.cli import main
+from windrow.operators.windows import TUMBLING
+from windrow.sources.backfill import CorrectableWindows
+from windrow.sources.ingest import BadRecordError
 
 
 @pytest.fixture
@@ -17,9 +20,15 @@ def run(spark, tmp_path, capsys):
 
 
 @pytest.fixture
-def published_events(spark, tmp_path, run) -> None:
-    frame(spark, [("a", 1_000_000, 2.675), ("z", 99_000_000, 0.0)], schemas.EVENT).write.parquet(str(tmp_path / "events"))
-    run("publish-events", tmp_path / "events", "--unpublishable", tmp_path / "aside")
+def events_path(spark, tmp_path) -> str:
+    path = str(tmp_path / "events")
+    frame(spark, [("a", 1_000_000, 2.675), ("z", 99_000_000, 0.0)], schemas.EVENT).write.parquet(path)
+    return path
+
+
+@pytest.fixture
+def published_events(tmp_path, run, events_path) -> None:
+    run("publish-events", events_path, "--unpublishable", tmp_path / "aside")
 
 
 def once(checkpoint) -> list:
@@ -35,6 +44,13 @@ def test_all_windows_end_in_one_report(tmp_path, run, published_events):
     ]
 
 
+def test_the_slowest_partition_can_hold_a_window_open(spark, tmp_path, run, published_events):
+    homes = spark.read.parquet(str(tmp_path / "topics" / schemas.EVENT_TOPIC)).select("partition_id")
+    assert tuples(homes) == [(0,), (1,)]
+    for follow, results in [("newest", 1), ("slowest", 0)]:
+        assert len(run("window-sums", "session", *once(tmp_path / follow), "--follow", follow, "--show", 9)) == results
+
+
 def test_a_window_job_feeds_a_table_job(spark, tmp_path, run, published_events):
     run("window-sums", "tumbling", *once(tmp_path / "sums"), "--size", 60, "--group", "g", tmp_path / "positions")
     run("current-results", *once(tmp_path / "upsert"), "--table", tmp_path / "current")
@@ -58,6 +74,31 @@ def test_texts_are_counted(spark, tmp_path, run):
     ]
 
 
+def test_a_load_needs_a_quarantine_to_get_past_bad_records(spark, tmp_path):
+    dump, table, aside = (str(tmp_path / name) for name in ("dump", "table", "aside"))
+    records(spark, [event_payload("a", 0, 1), "not an event"]).write.parquet(dump)
+    with pytest.raises(BadRecordError):
+        main(["load-events", dump, "--table", table])
+    main(["load-events", dump, "--table", table, "--quarantine", aside])
+    assert [tuples(spark.read.parquet(path).select("msg_offset")) for path in (table, aside)] == [[(0,)], [(1,)]]
+
+
+def test_results_are_exported(spark, tmp_path, events_path):
+    main(["export-results", events_path, "--output", str(tmp_path / "json"), "--time-form", "epoch"])
+    lines = [line for (line,) in tuples(spark.read.text(str(tmp_path / "json")))]
+    assert len(lines) == 8
+    session = '{"key":"a","value":2.675,"windowStart":1.000000000,"windowEnd":31.000000000,"windowType":"Session"}'
+    assert session in lines
+
+
+def test_uploads_are_backfilled(spark, tmp_path, events_path):
+    upload, folder = str(tmp_path / "upload"), str(tmp_path / "sums")
+    frame(spark, [("a", 2_000_000, 1.0)], schemas.EVENT).write.parquet(upload)
+    main(["backfill", "tumbling", "--archive", events_path, "--folder", folder, "--uploads", upload])
+    windows = CorrectableWindows(spark.read.parquet(events_path), folder, TUMBLING)
+    assert tuples(windows.table.read().select("user_id", "event_count", "added_events")) == [("a", 2, 1), ("z", 1, 0)]
+
+
 def test_a_plan_is_written_whole(spark, data_dir, tmp_path):
     main(["plan", "session_gap_sweep", data_dir, "--output", str(tmp_path / "sweep")])
     assert spark.read.parquet(str(tmp_path / "sweep")).count() == 6

@@ -28,7 +28,8 @@ def test_active_users(spark, folder):
     statement = """
         SELECT start, start + INTERVAL 1 HOUR, count(*), count(DISTINCT user_id)
         FROM (SELECT user_id,
-                     time_bucket(INTERVAL 5 MINUTE, make_timestamp_ms(ms)) - to_minutes(unnest(range(0, 60, 5))) AS start
+                     time_bucket(INTERVAL 5 MINUTE, make_timestamp_ms(ms))
+                         - to_minutes(unnest(range(0, 60, 5))) AS start
               FROM ({{archive}}))
         WHERE epoch_ms(start + INTERVAL 1 HOUR) <= (SELECT max(ms) - 2000 FROM ({{archive}}))
         GROUP BY start"""

@@ -1,7 +1,9 @@
 """What the Kafka transport asks of the connector. These tests need neither the connector nor a broker."""
 
 import json
+from dataclasses import replace
 
+import pytest
 from pyspark.sql.types import StructType
 
 from tests.support import frame, tuples
@@ -24,6 +26,13 @@ def test_reader_options(spark):
     }
 
 
+def test_a_batch_limit_has_only_one_way_in(spark):
+    options = replace(TRANSPORT, batch_limit=500).read_options(spark, ["a"], Start.EARLIEST)
+    assert options["maxOffsetsPerTrigger"] == "500"
+    with pytest.raises(ValueError, match="batch_limit"):
+        replace(TRANSPORT, reader={"maxOffsetsPerTrigger": "500"})
+
+
 def test_partitions_without_a_start_offset_are_read_from_their_beginning(spark, monkeypatch):
     monkeypatch.setattr(KafkaTransport, "partitions", lambda self, spark, topics: {"a": 3})
     offsets = frame(spark, [("a", 1, 5_000_000_000), ("other", 0, 7)], schemas.START_OFFSET)
@@ -41,7 +50,8 @@ def test_writers_wait_for_all_replicas():
 
 
 def test_connector_rows_become_records(spark):
-    schema = "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, timestamp TIMESTAMP, timestampType INT"
+    schema = """key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT,
+        timestamp TIMESTAMP, timestampType INT"""
     records = as_records(frame(spark, [("é".encode(), b"\xff", "a", 1, 2, 3, 0)], schema))
     assert records.schema == StructType.fromDDL(schemas.RECORD)
     assert tuples(records) == [("a", 1, 2, 3, "é", b"\xff")]

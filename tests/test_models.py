@@ -65,7 +65,8 @@ def fitted_mixture(rows: list[tuple]) -> list[tuple]:
 
 
 def test_payment_probabilities(spark, folder):
-    assert_same_rows(actions.action_payment_probability(spark, folder), iterated_probabilities(logged_actions(spark, folder)))
+    expected = iterated_probabilities(logged_actions(spark, folder))
+    assert_same_rows(actions.action_payment_probability(spark, folder), expected)
 
 
 def test_a_chain_too_large_to_solve_directly_gives_the_same_answer(spark):
@@ -82,7 +83,8 @@ def test_gap_mixture(spark, folder):
 
 def test_equal_gaps_keep_the_least_variance(spark):
     fitted = fit_gap_mixture(events(spark, [("a", 1000 * step, 0) for step in range(5)]), iterations=3)
-    assert_same_rows(fitted.select("component", "log_sd", "typical_gap_seconds"), [("pause", 0.1, 1.0), ("break", 0.1, 1.0)])
+    expected = [("pause", 0.1, 1.0), ("break", 0.1, 1.0)]
+    assert_same_rows(fitted.select("component", "log_sd", "typical_gap_seconds"), expected)
 
 
 def test_segments_are_tight_and_sessions_lie_nearest_their_own(spark, folder):
@@ -152,7 +154,8 @@ def test_a_clear_pattern_of_two_actions_overrides_the_usual_successor(spark, tmp
     schema = "previous_action STRING, action STRING, next_action STRING"
     training = [(None, "view", "scroll")] * 50 + [("search", "view", "pay")] * 20 + [("login", "view", "pay")] * 2
     NextActionModel.fit(frame(spark, training, schema)).save(str(tmp_path / "model"))
-    asked = frame(spark, [(before, "view", None) for before in (None, "login", "search")] + [("x", "new", None)], schema)
+    views = [(before, "view", None) for before in (None, "login", "search")]
+    asked = frame(spark, [*views, ("x", "new", None)], schema)
     predicted = NextActionModel.load(spark, str(tmp_path / "model")).predict(asked)
     assert [row[-1] for row in tuples(predicted)] == ["scroll", "scroll", "pay", "unknown"]
 

@@ -16,9 +16,10 @@ from windrow.schemas import EVENT_TOPIC, TEXT_TOPIC
 from windrow.sources.logs import TextLog
 from windrow.sources.transport import Start
 from windrow.streaming.activity import ActivityCountsJob
+from windrow.streaming.attribution import AttributionJob
+from windrow.streaming.carts import AbandonedCartsJob
 from windrow.streaming.clocks import ArrivalClock, LiveClock
 from windrow.streaming.counter import MessageCounterJob
-from windrow.streaming.shoppers import AbandonedCartsJob, AttributionJob
 
 
 @pytest.fixture
@@ -37,7 +38,8 @@ def options(inbox, tmp_path) -> dict:
 
 
 def act(inbox: Inbox, *actions: tuple[str, int, str]) -> None:
-    inbox.deliver(TEXT_TOPIC, [(at_ms, json.dumps({"userId": user, "action": action})) for user, at_ms, action in actions])
+    arrivals = [(at_ms, json.dumps({"userId": user, "action": action})) for user, at_ms, action in actions]
+    inbox.deliver(TEXT_TOPIC, arrivals)
 
 
 def test_the_counter_publishes_each_count_once_across_a_crash(spark, inbox, tmp_path):
@@ -85,6 +87,15 @@ def test_activity_counts_wait_for_their_time_or_the_drain(spark, inbox, options)
     }
 
 
+def test_a_drain_waits_for_a_backlog_that_takes_several_batches(spark, inbox, options):
+    limited = replace(inbox.transport, batch_limit=1)
+    job = ActivityCountsJob(windows=[Tumbling()], **options | {"transport": limited})
+    for at_ms in (1_000, 2_000, 3_000, 4_000):
+        act(inbox, ("u1", at_ms, "view"))
+    job.drain(spark)
+    assert tuples(job.table(spark).read().select("event_count")) == [(4,)]
+
+
 def test_the_live_clock_closes_windows_while_the_topic_is_idle(spark, inbox, options):
     second = timedelta(seconds=1)
     job = ActivityCountsJob(clock=LiveClock(), windows=[Tumbling(second), Session(2 * second)], **options)
@@ -106,7 +117,7 @@ def test_live_counts_add_up_to_the_whole_log(spark, data_dir):
 
 def test_a_delayed_payment_covers_only_the_additions_before_it(spark, inbox, options):
     job = AbandonedCartsJob(**options)
-    act(inbox, ("a", 0, "add_to_cart"), ("a", 20_000, "add_to_cart"), ("a", 55_000, "add_to_cart"), ("b", 0, "add_to_cart"))
+    act(inbox, *(("a", at_ms, "add_to_cart") for at_ms in (0, 20_000, 55_000)), ("b", 0, "add_to_cart"))
     job.run(spark)
     assert tuples(job.table(spark).read()) == []
 

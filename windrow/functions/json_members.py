@@ -34,6 +34,8 @@ _MEMBER = pa.schema({"row": pa.int64(), "name": pa.string(), "type": pa.int8(),
 
 
 class JsonType(IntEnum):
+    """The types of JSON values, by the codes that the UDFs return."""
+
     STRING = 0
     NUMBER = 1
     BOOLEAN = 2

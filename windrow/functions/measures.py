@@ -21,18 +21,22 @@ class Measure:
 
 
 def total(value: Column | str) -> Measure:
+    """The sum of the values that aren't null."""
     return Measure(_column(value), F.sum, lambda left, right: F.coalesce(left + right, left, right))
 
 
 def count() -> Measure:
+    """The number of rows."""
     return total(F.lit(1))
 
 
 def least(value: Column | str) -> Measure:
+    """The minimum. Of a struct, it is the row that sorts first."""
     return Measure(_column(value), F.min, F.least)
 
 
 def greatest(value: Column | str) -> Measure:
+    """The maximum. Of a struct, it is the row that sorts last."""
     return Measure(_column(value), F.max, F.greatest)
 
 

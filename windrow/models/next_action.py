@@ -43,6 +43,7 @@ class NextActionModel:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "NextActionModel":
+        """Learn the rules from rows of `examples_of`. Of equally frequent successors, the smallest wins."""
         counts = materialize(examples.groupBy("previous_action", "action", "next_action").count())
         most_frequent = F.expr("min(struct(-count, next_action)).next_action")
         usual = (
@@ -66,18 +67,21 @@ class NextActionModel:
         return cls(exceptions.unionByName(usual, allowMissingColumns=True))
 
     def save(self, path: str) -> None:
+        """Write the rules to a new folder."""
         self.rules.write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "NextActionModel":
+        """Read a model that `save` wrote."""
         return cls(spark.read.schema(_RULE).parquet(path))
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Add `predicted_action`, which is 'unknown' after an action that training never saw."""
         is_usual = F.col("previous_action").isNull()
         usual = self.rules.where(is_usual).select("action", F.col("predicted_action").alias("usual"))
+        prediction = F.coalesce("predicted_action", "usual", F.lit(UNKNOWN))
         return (
             examples.join(self.rules.where(~is_usual), ["previous_action", "action"], "left")
             .join(usual, "action", "left")
-            .select(*examples.columns, F.coalesce("predicted_action", "usual", F.lit(UNKNOWN)).alias("predicted_action"))
+            .select(*examples.columns, prediction.alias("predicted_action"))
         )

@@ -17,4 +17,5 @@ class SavedAsJson:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str):
+        """Read a model that `save` wrote."""
         return cls(**json.loads(Files(spark, path).read_text(path)))

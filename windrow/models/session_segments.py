@@ -1,5 +1,6 @@
 """Kinds of session by size, length and value, found by k-means."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -28,18 +29,14 @@ class SessionSegments(SavedAsJson):
         cls, sessions: DataFrame, segments: int = 4, max_unexplained: float = 0.35, attempts: int = 8
     ) -> "SessionSegments":
         """Fit materialized sessions, from new starting points until little enough variance is unexplained."""
-        size, means, spreads = sessions.selectExpr(
-            "count(*)",
-            f"array({', '.join(f'coalesce(avg({feature}), 0)' for feature in FEATURES)})",
-            f"array({', '.join(f'coalesce(stddev_pop({feature}), 0)' for feature in FEATURES)})",
-        ).first()
+        size, means, spreads = sessions.agg(F.count("*"), _of_features(F.avg), _of_features(F.stddev_pop)).first()
         scales = [1 / spread if spread > _MIN_SPREAD else 0.0 for spread in spreads]
         single = cls(means, scales, [[0.0] * len(FEATURES)])
         variance = size * sum(scale > 0 for scale in scales)
         if not variance:
             return single
 
-        points = sessions.select(array_to_vector(F.array(*map(F.expr, single._standardized()))).alias("features"))
+        points = sessions.select(array_to_vector(F.array(*single._standardized())).alias("features"))
         outcomes = []
         for seed in range(attempts):
             model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3).fit(points)
@@ -51,12 +48,14 @@ class SessionSegments(SavedAsJson):
 
     def segment(self) -> Column:
         """The index of a session's nearest centre. Segments are numbered from the smallest sessions up."""
-        distances = [
-            " + ".join(f"pow({feature} - {at!r}D, 2)" for feature, at in zip(self._standardized(), centre))
-            for centre in self.centres
-        ]
-        ranked = ", ".join(f"struct({distance} AS distance, {index} AS id)" for index, distance in enumerate(distances))
-        return F.expr(f"array_min(array({ranked})).id")
-
-    def _standardized(self) -> list[str]:
-        return [f"({feature} - {mean!r}D) * {scale!r}D" for feature, mean, scale in zip(FEATURES, self.means, self.scales)]
+        point = self._standardized()
+        distances = F.array(*(sum((own - at) ** 2 for own, at in zip(point, centre)) for centre in self.centres))
+        return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+
+    def _standardized(self) -> list[Column]:
+        return [(F.expr(feature) - mean) * scale for feature, mean, scale in zip(FEATURES, self.means, self.scales)]
+
+
+def _of_features(aggregate: Callable[[Column], Column]) -> Column:
+    """An aggregate of each feature as one array, with zeros if there are no sessions."""
+    return F.array(*(F.coalesce(aggregate(F.expr(feature)), F.lit(0.0)) for feature in FEATURES))

@@ -39,6 +39,8 @@ def minute_features(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TrafficModel(SavedAsJson):
+    """A minute's expected count as a linear function of `FEATURES`."""
+
     intercept: float
     weights: dict[str, float]
 

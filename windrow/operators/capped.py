@@ -10,11 +10,12 @@ solved, every block knows where the chain really enters and lists its starts ind
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.instants import floor_to, to_millis
 from windrow.functions.measures import Measure, over_parts, over_rows
+from windrow.functions.numbers import constant_array
 from windrow.operators.sessions import attach_sessions
 from windrow.operators.windows import SESSION, Session, measure_windows
 from windrow.runtime import materialize
@@ -23,6 +24,7 @@ _RUN = ["user_id", "run_start"]
 
 # How many steps the chain takes through one block at most, and how much wider each level's blocks are.
 _STEPS_PER_BLOCK = 12
+_SEARCH_STRIDES = [1 << bit for bit in reversed(range(30))]
 
 
 def sessions_with_cap(
@@ -65,26 +67,41 @@ def _chain(steps: DataFrame, width: int, doorway: int, longest: int) -> DataFram
     )
     entered = blocks.where("block = 0").withColumn("at", F.lit(0).cast("long"))
     if longest >= width:
-        doors = f"filter(steps, door -> door.at = 0 OR (block > 0 AND door.at < block + {doorway}))"
-        hand_over = f"struct(door.at AS at, element_at({_walk('door.at', doorway)}, -1).deadline AS deadline)"
-        hand_overs = materialize(blocks.selectExpr(*_RUN, f"inline(transform({doors}, door -> {hand_over}))"))
+        hand_overs = materialize(blocks.select(*_RUN, F.inline(_hand_overs(doorway))))
         entries = _chain(hand_overs, width * _STEPS_PER_BLOCK, doorway, longest)
         entered = blocks.join(entries.withColumn("block", floor_to("at", width)), [*_RUN, "block"])
-    return entered.selectExpr(*_RUN, f"explode({_walk('at', doorway)}.at) AS at")
-
-
-def _walk(entry: str, doorway: int) -> str:
-    """SQL for the elements of the sorted array `steps` that the chain visits from `entry`, by binary search."""
-    bits = (_STEPS_PER_BLOCK * doorway).bit_length()
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(min(bits, 30))))
-    deadline = f"coalesce(try_element_at(path, -1).deadline, {entry})"
-    return f"""aggregate(
-        sequence(1, {_STEPS_PER_BLOCK}),
-        slice(steps, 1, 0),
-        (path, turn) -> aggregate(
-            array({strides}), 0,
-            (passed, stride) -> IF(get(steps, passed + stride - 1).at < {deadline}, passed + stride, passed),
-            passed -> concat(path, slice(steps, passed + 1, 1))))"""
+    return entered.select(*_RUN, F.explode(_walk(F.col("at"))["at"]).alias("at"))
+
+
+def _hand_overs(doorway: int) -> Column:
+    """For each of a block's `steps` at which the chain could enter, the deadline with which it would leave."""
+    block = F.col("block")
+    doors = F.filter("steps", lambda step: step["at"] < F.when(block == 0, 1).otherwise(block + doorway))
+
+    def hand_over(door: Column) -> Column:
+        last_step = F.element_at(_walk(door["at"]), -1)
+        return F.struct(door["at"].alias("at"), last_step["deadline"].alias("deadline"))
+
+    return F.transform(doors, hand_over)
+
+
+def _walk(entry: Column) -> Column:
+    """Those of a block's `steps` that the chain visits from `entry`."""
+
+    def step_on(path: Column, turn: Column) -> Column:
+        deadline = F.coalesce(F.try_element_at(path, F.lit(-1))["deadline"], entry)
+        return F.concat(path, F.slice("steps", _steps_before(deadline) + 1, 1))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_STEPS_PER_BLOCK)), F.slice("steps", 1, 0), step_on)
+
+
+def _steps_before(deadline: Column) -> Column:
+    """How many of a block's sorted `steps` lie before a deadline, by binary search."""
+
+    def try_stride(passed: Column, stride: Column) -> Column:
+        return F.when(F.get("steps", passed + stride - 1)["at"] < deadline, passed + stride).otherwise(passed)
+
+    return F.aggregate(constant_array(_SEARCH_STRIDES, "INT"), F.lit(0), try_stride)
 
 
 def _measure_pieces(instants: DataFrame, starts: DataFrame, measures: Mapping[str, Measure], cap_ms: int) -> DataFrame:

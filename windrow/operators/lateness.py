@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from windrow.functions.instants import floor_to, to_millis
+from windrow.functions.instants import SECOND_MS, floor_to, to_millis
 from windrow.functions.measures import greatest, least, total
 from windrow.operators.ordered import before, exact_quantiles, onward, scan, through
 from windrow.operators.sessions import sessions
@@ -85,23 +85,24 @@ def losses_by_delay(
     events: DataFrame, delay_seconds: Sequence[int] = CANDIDATE_DELAY_SECONDS, window: Tumbling = TUMBLING
 ) -> DataFrame:
     """For each candidate delay, the events, value and windows that a tumbling job would lose."""
-    overrun = with_high_mark(events).withColumn("overrun_ms", F.col("high_ms") - _end_ms(window))
-    per_window, outcomes = [F.count("*").alias("events")], []
-    for index, seconds in enumerate(delay_seconds):
-        is_lost = f"overrun_ms >= {seconds * 1000}"
-        per_window += [
-            F.expr(f"count_if({is_lost}) AS events_{index}"),
-            F.expr(f"sum(event_value) FILTER (WHERE {is_lost}) AS value_{index}"),
-        ]
-        outcomes.append(
-            f"""struct({seconds} AS delay_seconds,
-                       coalesce(sum(events_{index}), 0) AS dropped_events,
-                       coalesce(sum(value_{index}), 0) AS dropped_value,
-                       coalesce(sum(events_{index}) / sum(events), 0) AS dropped_share,
-                       count(value_{index}) AS affected_windows)"""
+    candidates = F.explode(F.lit(sorted(set(delay_seconds)))).alias("delay_seconds")
+    losses = (
+        with_high_mark(events)
+        .select("*", candidates)
+        .where(F.col("high_ms") - _end_ms(window) >= F.col("delay_seconds").cast("long") * SECOND_MS)
+        .groupBy("delay_seconds")
+        .agg(
+            F.count("*").alias("dropped_events"),
+            F.sum("event_value").alias("dropped_value"),
+            F.count_distinct("user_id", _end_ms(window)).alias("affected_windows"),
         )
-    windows = overrun.groupBy("user_id", _end_ms(window)).agg(*per_window)
-    return windows.agg(F.array(*map(F.expr, outcomes)).alias("outcomes")).select(F.inline("outcomes"))
+        .withColumn("dropped_share", F.col("dropped_events") / events.groupBy().count().scalar())
+    )
+    outcomes = ("dropped_events", "dropped_value", "dropped_share", "affected_windows")
+    every_delay = events.sparkSession.range(1, numPartitions=1).select(candidates)
+    return every_delay.join(losses, "delay_seconds", "left").select(
+        "delay_seconds", *(F.coalesce(name, F.lit(0)).alias(name) for name in outcomes)
+    )
 
 
 def close_latency(events: DataFrame, window: Tumbling = TUMBLING, delay: timedelta = DEFAULT_DELAY) -> DataFrame:

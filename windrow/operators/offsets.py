@@ -25,7 +25,8 @@ def from_offsets(records: DataFrame, offsets: DataFrame) -> DataFrame:
 def committed_offsets(commits: DataFrame, group: str, topic: str) -> DataFrame:
     """Where a reader group stands: its latest commit per partition, even if earlier ones were higher."""
     own = commits.where((F.col("group_name") == group) & (F.col("topic") == topic)).where("next_offset IS NOT NULL")
-    return own.groupBy(*PARTITION).agg(F.max(F.struct("committed_at", "next_offset"))["next_offset"].alias("next_offset"))
+    latest = F.max_by("next_offset", F.struct("committed_at", "next_offset"))
+    return own.groupBy(*PARTITION).agg(latest.alias("next_offset"))
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:

@@ -131,7 +131,8 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     axes = ["_group", *order] if keys else list(order)
     point_type = f"STRUCT<{grouped.select(*axes).schema.toNullable().toDDL()}>"
     cuts = _cuts(grouped.select(*axes))
-    placed = grouped.withColumns({"_point": F.struct(*axes).cast(point_type), "_cuts": constant_array(cuts, point_type)})
+    point = F.struct(*axes).cast(point_type)
+    placed = grouped.withColumns({"_point": point, "_cuts": constant_array(cuts, point_type)})
     sliced = placed.selectExpr("*", *_binary_search(axes[0], len(cuts))).select(*grouped.columns, "_slice")
     return sliced, F.col("_group").isin({cut["_group"] for cut in cuts}) if keys else F.lit(True)
 

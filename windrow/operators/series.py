@@ -79,9 +79,8 @@ def spikes(sums: DataFrame, baseline_windows: int = 20, min_z_score: float = 3.0
             "baseline_sd": F.stddev_samp("total").over(baseline),
         }
     ).withColumn("z_score", F.try_divide(F.col("total") - F.col("baseline_mean"), "baseline_sd"))
-    return judged.where(
-        (F.col("baseline_size") == baseline_windows) & (F.col("baseline_sd") > min_sd) & (F.col("z_score") > min_z_score)
-    ).drop("baseline_size")
+    has_baseline = (F.col("baseline_size") == baseline_windows) & (F.col("baseline_sd") > min_sd)
+    return judged.where(has_baseline & (F.col("z_score") > min_z_score)).drop("baseline_size")
 
 
 def fading_scores(sums: DataFrame, half_life: timedelta = timedelta(minutes=1)) -> DataFrame:

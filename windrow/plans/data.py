@@ -37,18 +37,22 @@ TABLES = (*LOGS, *_SCHEMAS)
 
 
 def path_of(data_dir: str, name: str) -> str:
+    """Where a table lies."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the typed tables, under its declared schema."""
     return spark.read.schema(_SCHEMAS[name]).parquet(path_of(data_dir, name))
 
 
 def records(spark: SparkSession, data_dir: str, log: str, *, for_decoding: bool = False) -> DataFrame:
+    """The records of one of the topic dumps. Say `for_decoding` if all their payloads will be parsed."""
     return read_dump(spark, path_of(data_dir, log), for_decoding=for_decoding)
 
 
 def archived_events(spark: SparkSession, data_dir: str, *, finite: bool = False) -> DataFrame:
+    """The `usable_events` of the archive."""
     return usable_events(table(spark, data_dir, "event_archive"), finite=finite)
 
 
@@ -63,6 +67,7 @@ def user_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the result log that hold a valid result, decoded."""
     return decode.accepted(decode.decode_results(records(spark, data_dir, "result_log", for_decoding=True)))
 
 

@@ -30,7 +30,8 @@ def event_ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the quarantine of the event log, and list each refused record with its reason and size."""
     rejects = quarantine(spark, f"{scratch_folder(spark)}/quarantine")
-    rejects.append(decode.rejected(decode.decode_events(data.records(spark, data_dir, "event_log", for_decoding=True))))
+    records = data.records(spark, data_dir, "event_log", for_decoding=True)
+    rejects.append(decode.rejected(decode.decode_events(records)))
     return rejects.read().selectExpr(
         "partition_id", "msg_offset", "reason", "BIGINT(coalesce(octet_length(payload), 0)) AS payload_bytes"
     )
@@ -45,7 +46,8 @@ def event_ingest_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     except ingest.BadRecordError as error:
         logger.warning("the load was abandoned: %s", error)
         load_failed = True
-    blocked = blocked_partitions(data.records(spark, data_dir, "event_log"), decode.rejected(decode.decode_events(records)))
+    rejects = decode.rejected(decode.decode_events(records))
+    blocked = blocked_partitions(data.records(spark, data_dir, "event_log"), rejects)
     return blocked.withColumn("load_failed", F.lit(load_failed))
 
 

@@ -75,7 +75,8 @@ def stream_dedup_window_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_window_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive's 10-second sums into minute, hour and day tables, and return their closed periods."""
     folder = scratch_folder(spark)
-    job = RollupJob(events=data.streamed_archive(spark, data_dir), checkpoint=f"{folder}/job", folder=f"{folder}/rollup")
+    events = data.streamed_archive(spark, data_dir)
+    job = RollupJob(events=events, checkpoint=f"{folder}/job", folder=f"{folder}/rollup")
     job.run(spark)
     return job.read(spark)
 

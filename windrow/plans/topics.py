@@ -15,6 +15,7 @@ from windrow.streaming.activity import ActivityCountsJob
 from windrow.streaming.clocks import LiveClock
 from windrow.streaming.counter import MessageCounterJob
 from windrow.streaming.event_tables import EventLandingJob
+from windrow.streaming.replay import run_day_by_day, with_run
 from windrow.streaming.results import ResultFeedJob
 
 
@@ -97,16 +98,10 @@ def message_counter_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart the running count for each day of arrivals: what each run read, and the total it published."""
     transport, folder, replay = data.stage_by_day(spark, data_dir, "action_log")
     job = MessageCounterJob(transport=transport, checkpoint=f"{folder}/job", per_record=False)
-    run = F.lit(None).cast("STRUCT<run_day DATE, new_messages BIGINT>")
-    for day in replay.deliveries():
-        first_offsets = F.lit(transport.end_offsets(spark, job.output_topic))
-        new_messages = F.lit(job.run(spark).records_read()).cast("long")
-        this_run = F.struct(F.lit(day).alias("run_day"), new_messages.alias("new_messages"))
-        run = F.when(F.col("msg_offset") >= first_offsets[F.col("partition_id")], this_run).otherwise(run)
+    runs = run_day_by_day(spark, job, replay, job.output_topic)
     return (
-        job.published(spark)
-        .withColumn("run", run)
-        .groupBy("run.run_day", "metric", "run.new_messages")
+        with_run(job.published(spark), runs)
+        .groupBy("run_day", "metric", F.col("records_read").alias("new_messages"))
         .agg(F.max("message_count").alias("message_count"))
     )
 

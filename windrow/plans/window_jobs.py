@@ -15,6 +15,7 @@ from windrow.schemas import EVENT_TOPIC
 from windrow.sources.transport import Start
 from windrow.streaming.job import run_jobs, start_jobs
 from windrow.streaming.reader_groups import ReaderGroup
+from windrow.streaming.replay import run_day_by_day, with_run
 from windrow.streaming.system import WindowSystem
 from windrow.streaming.watermarks import SlowestPartition
 from windrow.streaming.window_sums import WindowSumJob, window_jobs
@@ -140,12 +141,7 @@ def _published_in_one_run(spark: SparkSession, data_dir: str, window: WindowKind
 
 
 def _published_day_by_day(spark: SparkSession, data_dir: str, window: WindowKind, **options) -> DataFrame:
-    """A result was closed by the last run that began at or before its offset in the output topic."""
     transport, folder, replay = data.stage_by_day(spark, data_dir, "event_log")
     [job] = window_jobs(transport, folder, [window], start_at=Start.EARLIEST, **options)
-    closed_on = F.lit(None).cast("date")
-    for day in replay.deliveries():
-        first_offsets = F.lit(transport.end_offsets(spark, job.result_topic))
-        job.run(spark)
-        closed_on = F.when(F.col("msg_offset") >= first_offsets[F.col("partition_id")], day).otherwise(closed_on)
-    return job.published(spark).withColumn("closed_on", closed_on).selectExpr(*_SUM, "closed_on")
+    runs = run_day_by_day(spark, job, replay, job.result_topic)
+    return with_run(job.published(spark), runs).selectExpr(*_SUM, "run_day AS closed_on")

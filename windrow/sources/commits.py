@@ -54,6 +54,7 @@ class CommitFolder:
         self._written: list[int] = []
 
     def path_of(self, number: int) -> str:
+        """The folder of a commit. Numbers are padded, so that names sort like them."""
         return f"{self.path}/{COMMIT_COLUMN}={number:010d}"
 
     def get(self, number: int) -> Commit:

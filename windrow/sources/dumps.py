@@ -23,17 +23,18 @@ def read_dump(spark: SparkSession, path: str, *, for_decoding: bool = False) ->
     return _spread(records, path) if for_decoding else records
 
 
-def stream_dump(spark: SparkSession, path: str) -> DataFrame:
+def stream_dump(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A dump's records as a stream."""
-    return _spread(stream_files(spark, path, schemas.RECORD), path)
+    return _spread(stream_files(spark, path, schemas.RECORD, files_per_batch), path)
 
 
-def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A Parquet file or folder as a stream, including files that are added to the folder later."""
+def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files at or under a path or pattern as a stream, including those that are added later."""
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     parent, separator, name = path.rstrip("/").rpartition("/")
     pattern = f"{parent}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(pattern)
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(pattern)
 
 
 class DailyReplay:

@@ -12,7 +12,7 @@ from windrow.functions.numbers import constant_array
 from windrow.operators.offsets import end_offsets, from_offsets
 from windrow.runtime import cached
 from windrow.sources.commits import Batch, CommitFolder
-from windrow.sources.dumps import read_dump, stream_dump
+from windrow.sources.dumps import read_dump, stream_dump, stream_files
 from windrow.sources.tables import AppendTable, no_rows
 from windrow.sources.transport import Start, StartAt
 
@@ -25,12 +25,15 @@ class FolderTransport:
     """Each topic is a folder under `root`, and each publish is one atomic delivery to it.
 
     `dumps` names Parquet files or folders of records that stand in for topics, to be read in place.
+    `batch_limit` is the most files of each topic that one micro-batch takes.
     """
 
     root: str
     dumps: Mapping[str, str] = field(default_factory=dict)
+    batch_limit: int | None = None
 
     def create_topic(self, spark: SparkSession, topic: str, partitions: int = schemas.DEFAULT_PARTITIONS) -> None:
+        """Fix a topic's number of partitions, unless it exists."""
         if partitions < 1:
             raise ValueError("a topic needs at least one partition")
         deliveries = self._deliveries(spark, topic)
@@ -67,6 +70,7 @@ class FolderTransport:
         return _end_offsets(self._deliveries(spark, topic).head().note)
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """All records that the topics hold now."""
         dumps, folders = self._locate(spark, topics)
         parts = [read_dump(spark, dump) for dump in dumps]
         if filled := [folder.pattern for folder in folders if folder.head().number >= 0]:
@@ -74,9 +78,10 @@ class FolderTransport:
         return reduce(DataFrame.union, parts or [no_rows(spark, schemas.RECORD)])
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str], start: StartAt, checkpoint: str) -> DataFrame:
+        """The topics as one stream. Files have no offsets to seek to, so earlier records are filtered out."""
         dumps, folders = self._locate(spark, topics)
-        parts = [stream_dump(spark, dump) for dump in dumps]
-        parts += [spark.readStream.schema(schemas.RECORD).parquet(folder.pattern) for folder in folders]
+        parts = [stream_dump(spark, dump, self.batch_limit) for dump in dumps]
+        parts += [stream_files(spark, folder.pattern, schemas.RECORD, self.batch_limit) for folder in folders]
         records = reduce(DataFrame.union, parts)
         offsets = self._pinned_offsets(spark, topics, start, checkpoint)
         return records if offsets is None else from_offsets(records, offsets)

@@ -33,6 +33,7 @@ def result_table(spark: SparkSession, path: str) -> AppendTable:
 
 
 def with_event_date(events: DataFrame) -> DataFrame:
+    """Add `event_date`, by which `event_table` is laid out."""
     return events.withColumn("event_date", utc_date(F.unix_millis("event_time")))
 
 

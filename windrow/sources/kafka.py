@@ -13,22 +13,29 @@ from windrow.sources.commits import Batch
 from windrow.sources.transport import Start, StartAt
 
 _EARLIEST_OFFSET = -2
+_BATCH_LIMIT_OPTION = "maxOffsetsPerTrigger"
 
 
 @dataclass(frozen=True)
 class KafkaTransport:
     """Publishing is at least once: a micro-batch that is replayed after a crash is sent again.
 
-    `client` holds Kafka client properties, such as security settings. `reader` holds options of the
-    connector, such as `maxOffsetsPerTrigger`.
+    `client` holds Kafka client properties, such as security settings, and `reader` options of the connector,
+    such as `failOnDataLoss`. `batch_limit` is the most records that one micro-batch takes.
     """
 
     servers: str
     group_prefix: str = "windrow"
     client: Mapping[str, str] = field(default_factory=dict)
     reader: Mapping[str, str] = field(default_factory=dict)
+    batch_limit: int | None = None
+
+    def __post_init__(self):
+        if _BATCH_LIMIT_OPTION.lower() in map(str.lower, self.reader):
+            raise ValueError(f"set batch_limit in place of {_BATCH_LIMIT_OPTION}, so that jobs know about it")
 
     def create_topic(self, spark: SparkSession, topic: str, partitions: int = DEFAULT_PARTITIONS) -> None:
+        """Create a topic with the broker's default number of replicas, unless it exists."""
         java, kafka = spark._jvm.java, spark._jvm.org.apache.kafka
         with self._admin(spark) as admin:
             if topic not in admin.listTopics().names().get():
@@ -42,14 +49,17 @@ class KafkaTransport:
             return {topic: described[topic].partitions().size() for topic in topics}
 
     def publish(self, messages: DataFrame, topic: str, batch: Batch | None = None) -> None:
+        """Send messages from the executors, and return once the broker has acknowledged all of them."""
         rows = messages.selectExpr("CAST(msg_key AS BINARY) AS key", "payload AS value")
         rows.write.format("kafka").mode("append").options(**self.write_options(topic)).save()
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """All records that the topics hold now."""
         options = self.read_options(spark, topics, Start.EARLIEST)
         return as_records(spark.read.format("kafka").options(**options).load())
 
     def subscribe(self, spark: SparkSession, topics: Sequence[str], start: StartAt, checkpoint: str) -> DataFrame:
+        """The topics as one stream. The connector keeps the start offsets in the query's own checkpoint."""
         options = self.read_options(spark, topics, start)
         return as_records(spark.readStream.format("kafka").options(**options).load())
 
@@ -61,10 +71,12 @@ class KafkaTransport:
             "startingOffsets": start.value if isinstance(start, Start) else self._listed(spark, topics, start),
             "groupIdPrefix": self.group_prefix,
             "minPartitions": str(spark.sparkContext.defaultParallelism),
+            **({_BATCH_LIMIT_OPTION: str(self.batch_limit)} if self.batch_limit else {}),
             **self.reader,
         }
 
     def write_options(self, topic: str) -> dict[str, str]:
+        """A write counts only once all replicas have it, unless `client` says otherwise."""
         return {"kafka.acks": "all", **self._client_options(), "topic": topic}
 
     def _listed(self, spark: SparkSession, topics: Sequence[str], offsets: DataFrame) -> str:

@@ -29,6 +29,7 @@ class TextLog:
             logger.info("batch %d logged to %s", batch.number, commits.path_of(draft.number))
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """All lines so far."""
         commits = CommitFolder(spark, self.path)
         if commits.head().number < 0:
             return no_rows(spark, "line STRING")

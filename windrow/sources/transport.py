@@ -11,6 +11,8 @@ from windrow.sources.commits import Batch
 
 
 class Start(Enum):
+    """The two ends of a topic."""
+
     EARLIEST = "earliest"
     LATEST = "latest"
 
@@ -20,7 +22,12 @@ StartAt = Start | DataFrame
 
 
 class Transport(Protocol):
-    """Topics of `schemas.RECORD` rows."""
+    """Topics of `schemas.RECORD` rows.
+
+    Without a `batch_limit`, a micro-batch takes everything that has arrived since the one before.
+    """
+
+    batch_limit: int | None
 
     def create_topic(self, spark: SparkSession, topic: str, partitions: int = DEFAULT_PARTITIONS) -> None:
         """Create a topic unless it exists."""

@@ -32,6 +32,7 @@ class ArrivalClock:
     delay: timedelta = timedelta(minutes=1)
 
     def stamp(self, records: DataFrame) -> DataFrame:
+        """The records as they are, since `arrived_at` already holds this clock's time."""
         return records
 
 
@@ -42,6 +43,7 @@ class LiveClock:
     delay: ClassVar[timedelta] = timedelta(0)
 
     def stamp(self, records: DataFrame) -> DataFrame:
+        """The records and a tick per second, with the present as `arrived_at`."""
         seconds = records.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
         ticking = _with_ticks(records, seconds.select(F.col("timestamp").alias("arrived_at")))
         return ticking.withColumn("arrived_at", F.current_timestamp())
@@ -55,6 +57,9 @@ class ClockedJob(TopicJob):
 
     def drain(self, spark: SparkSession) -> Running:
         """Process what is left, then release everything that still waits. This ends the checkpoint's use."""
+        if self.transport.batch_limit:
+            # The final tick may share a micro-batch with the last records, but must not get ahead of any.
+            self.run(spark)
         ticks = self._final_tick(spark)
         head = ticks.head()
         if head.number < 0:

@@ -30,6 +30,7 @@ class EventLandingJob(TopicJob):
         return [Flow("landing", decoded, fan_out(self._land, self._set_aside))]
 
     def table(self, spark: SparkSession) -> AppendTable:
+        """The events that have landed."""
         return event_table(spark, self.table_path)
 
     def _land(self, decoded: DataFrame, batch: Batch) -> None:
@@ -53,6 +54,7 @@ class UserStateJob(TopicJob):
         return [Flow("state", decoded, fan_out(self._upsert, self._set_aside))]
 
     def table(self, spark: SparkSession) -> UpsertTable:
+        """One `USER_STATE` row per user."""
         return UpsertTable(spark, self.table_path, USER_STATE, "bucket")
 
     def _upsert(self, decoded: DataFrame, batch: Batch) -> None:

@@ -27,6 +27,7 @@ class HeavyKeysJob(TopicJob):
         return [Flow("days", days, fan_out(self._replace_days), mode="update")]
 
     def table(self, spark: SparkSession) -> UpsertTable:
+        """Each day's heavy keys as of its latest record."""
         return UpsertTable(spark, self.table_path, HEAVY_KEY, "arrival_day")
 
     def _replace_days(self, days: DataFrame, batch: Batch) -> None:

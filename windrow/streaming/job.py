@@ -79,6 +79,7 @@ class Running:
             query.processAllAvailable()
 
     def stop(self) -> None:
+        """Stop every query. A micro-batch that is cut short is repeated at the next start."""
         for query in self.queries:
             query.stop()
 
@@ -115,6 +116,7 @@ class TopicJob(Job):
     quarantine_path: str | None = None
 
     def quarantine(self, spark: SparkSession) -> AppendTable:
+        """The records that the job has refused."""
         return quarantine(spark, self.quarantine_path or f"{self.checkpoint}/quarantine")
 
     def _set_aside(self, decoded: DataFrame, batch: Batch) -> None:
@@ -131,11 +133,10 @@ def start_jobs(spark: SparkSession, jobs: Iterable[Job], every: timedelta | None
     with ExitStack() as on_failure:
         for job in jobs:
             for flow in job.flows(spark):
-                writer = flow.rows.writeStream.outputMode(flow.mode).trigger(**trigger)
+                location = f"{job.checkpoint}/queries/{flow.name}"
+                writer = flow.rows.writeStream.foreachBatch(partial(_deliver, flow.sink)).trigger(**trigger)
                 with _stream_settings(spark, job.checkpoint):
-                    query = writer.foreachBatch(partial(_deliver, flow.sink)).start(
-                        checkpointLocation=f"{job.checkpoint}/queries/{flow.name}"
-                    )
+                    query = writer.start(outputMode=flow.mode, queryName=location, checkpointLocation=location)
                 on_failure.callback(query.stop)
                 queries.append(query)
         on_failure.pop_all()
@@ -150,7 +151,11 @@ def run_jobs(spark: SparkSession, jobs: Iterable[Job]) -> Running:
 
 
 def fan_out(*sinks: Sink) -> Sink:
-    """One sink that computes a micro-batch once and, unless it is empty, hands it to all `sinks` at once."""
+    """One sink that computes a micro-batch once and, unless it is empty, hands it to all `sinks` at once.
+
+    A stateful query needs it even for a single sink: its state only advances if every row is computed, also
+    when the sink skips a replayed micro-batch.
+    """
 
     def deliver(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):

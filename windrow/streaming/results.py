@@ -37,6 +37,7 @@ class ResultFeedJob(TopicJob):
         return [Flow("feed", decoded, fan_out(self._report, self._set_aside))]
 
     def report(self, spark: SparkSession) -> AppendTable:
+        """The results that were accepted so far."""
         return AppendTable(spark, self.report_path, REPORT)
 
     def _report(self, decoded: DataFrame, batch: Batch) -> None:
@@ -61,6 +62,7 @@ class CurrentResultsJob(TopicJob):
         return [Flow("upsert", decoded, fan_out(self._upsert, self._set_aside))]
 
     def table(self, spark: SparkSession) -> UpsertTable:
+        """One `CURRENT_RESULT` row per result."""
         return UpsertTable(spark, self.table_path, CURRENT_RESULT, "window_date")
 
     def _upsert(self, decoded: DataFrame, batch: Batch) -> None:

@@ -7,12 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from windrow import schemas
-from windrow.operators.windows import STANDARD_WINDOWS, WindowKind
+from windrow.operators.windows import DEFAULT_DELAY, STANDARD_WINDOWS, WindowKind
 from windrow.sources.logs import Sink
 from windrow.sources.publish import publish_events
 from windrow.sources.transport import Start, StartAt, Transport
 from windrow.streaming.job import CHECKPOINT_INTERVAL, Running, run_jobs, start_jobs
 from windrow.streaming.results import ResultFeedJob
+from windrow.streaming.watermarks import NewestEvent, WatermarkRule
 from windrow.streaming.window_sums import WindowSumJob, window_jobs
 
 
@@ -23,13 +24,17 @@ class WindowSystem:
     transport: Transport
     folder: str
     windows: Sequence[WindowKind] = STANDARD_WINDOWS
+    follow: WatermarkRule = NewestEvent()
+    delay: timedelta = DEFAULT_DELAY
     start_at: StartAt = Start.EARLIEST
     partitions: int = schemas.DEFAULT_PARTITIONS
     log: Sink | None = None
 
     @property
     def jobs(self) -> list[WindowSumJob]:
-        return window_jobs(self.transport, self.folder, self.windows, start_at=self.start_at)
+        return window_jobs(
+            self.transport, self.folder, self.windows, follow=self.follow, delay=self.delay, start_at=self.start_at
+        )
 
     @property
     def feed(self) -> ResultFeedJob:

@@ -32,6 +32,7 @@ class AppendJob(Job):
         return [Flow("rows", self.rows, fan_out(self.table(spark).append))]
 
     def table(self, spark: SparkSession) -> AppendTable:
+        """The rows that the stream has emitted."""
         return AppendTable(spark, self.table_path, self.rows.schema.toNullable().toDDL())
 
 
@@ -53,6 +54,7 @@ class DistinctSumJob(TopicJob):
         ]
 
     def table(self, spark: SparkSession) -> AppendTable:
+        """The sums of the windows that have closed."""
         return AppendTable(spark, self.table_path, DISTINCT_SUM)
 
 
@@ -71,6 +73,7 @@ class RollupJob(Job):
         return [Flow("rollup", periods, fan_out(*(partial(self._store, grain) for grain in self.grains)))]
 
     def table(self, spark: SparkSession, grain: str) -> AppendTable:
+        """The closed periods of one grain."""
         return AppendTable(spark, f"{self.folder}/grain={grain}", ROLLUP)
 
     def read(self, spark: SparkSession) -> DataFrame:
