@@ -153,6 +153,14 @@ def test_a_crash_after_the_writes_repeats_nothing(spark, inbox, job, tmp_path, w
     assert tuples(rejects) == [(0, 0, b"not an event", "not_object")]
 
 
+def test_a_checkpoint_refuses_settings_that_would_misread_its_state(spark, job):
+    job.flows(spark)
+    replace(job, delay=timedelta(minutes=1), strict=True).flows(spark)
+    for change in ({"window": SLIDING}, {"follow": SlowestPartition()}):
+        with pytest.raises(ValueError, match="use a new checkpoint"):
+            replace(job, **change).run(spark)
+
+
 def test_the_latest_offsets_are_fixed_at_the_first_start(spark, inbox, job):
     job = replace(job, start_at=Start.LATEST)
     send(inbox, ("a", 1_000, 1))

@@ -150,13 +150,13 @@ def _cuts(points: DataFrame) -> list[dict]:
 def _binary_search(first_axis: str, cut_count: int) -> list[str]:
     """SQL columns that end in `_slice`, the number of `_cuts` at or before `_point`.
 
-    There is one column per step, because Spark compiles those but would interpret a loop. The first axis
-    decides most steps, which spares them the slower comparison of whole points.
+    There is one column per step, because Spark compiles those but would interpret a loop. Each step decides
+    one bit of the result, mostly by the first axis alone, which is faster than comparing whole points.
     """
     steps, passed = [], "0"
     for bit in reversed(range(cut_count.bit_length())):
-        further = f"{passed} + {1 << bit}"
-        on_axis, cut = f"get(_cuts.{first_axis}, {further} - 1)", f"get(_cuts, {further} - 1)"
+        further, last_skipped = f"{passed} | {1 << bit}", f"{passed} | {(1 << bit) - 1}"
+        on_axis, cut = f"get(_cuts.{first_axis}, {last_skipped})", f"get(_cuts, {last_skipped})"
         is_passed = f"IF({on_axis} != {first_axis}, {on_axis} < {first_axis}, {cut} <= _point)"
         steps.append(f"IF({is_passed}, {further}, {passed}) AS _step_{bit}")
         passed = f"_step_{bit}"

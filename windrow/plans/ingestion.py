@@ -40,15 +40,14 @@ def event_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_ingest_fail_fast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try a load of the event log that tolerates no bad record, and report where each partition is blocked."""
     records = data.records(spark, data_dir, "event_log", for_decoding=True)
-    load_failed = False
+    rejects = decode.rejected(decode.decode_events(records))
+    blocked = blocked_partitions(data.records(spark, data_dir, "event_log"), rejects)
     try:
         ingest.load_events_strictly(records, ingest.event_table(spark, f"{scratch_folder(spark)}/events"))
     except ingest.BadRecordError as error:
         logger.warning("the load was abandoned: %s", error)
-        load_failed = True
-    rejects = decode.rejected(decode.decode_events(records))
-    blocked = blocked_partitions(data.records(spark, data_dir, "event_log"), rejects)
-    return blocked.withColumn("load_failed", F.lit(load_failed))
+        return blocked.withColumn("load_failed", F.lit(True))
+    return blocked.withColumn("load_failed", F.lit(False))
 
 
 def action_extract(spark: SparkSession, data_dir: str) -> DataFrame:

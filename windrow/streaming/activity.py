@@ -37,6 +37,7 @@ class ActivityCountsJob(ClockedJob):
     table_path: str | None = None
 
     def flows(self, spark: SparkSession) -> list[Flow]:
+        self._pin(spark, windows=list(self.windows))
         actions = extract_actions(self._clocked(self._subscribe(spark, self.topic)))
         counts = reduce(DataFrame.union, (self._count(actions, window) for window in self.windows))
         return [Flow("counts", counts, fan_out(self.table(spark).append, self._log))]

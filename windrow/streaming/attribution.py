@@ -32,8 +32,7 @@ class AttributionJob(ClockedJob):
 
     An event waits until the action topic's clock has passed its time. Actions are kept in a table and not
     in memory, so an event finds its action however late it arrives. Spark's stream-stream join would pair
-    every event of a busy user with each of that user's recent actions. `within` must not change for a
-    checkpoint.
+    every event of a busy user with each of that user's recent actions.
     """
 
     table_path: str
@@ -42,6 +41,7 @@ class AttributionJob(ClockedJob):
     within: timedelta = timedelta(seconds=30)
 
     def flows(self, spark: SparkSession) -> list[Flow]:
+        self._pin(spark, within=self.within)
         state = CarriedRows(spark, f"{self.checkpoint}/waiting_events", _WAITING_EVENT)
         events = decode.without_accepted_bytes(decode.decode_events(self._subscribe(spark, self.event_topic)))
         actions = decode.timed_actions(self._clocked(self._subscribe(spark, self.action_topic)))

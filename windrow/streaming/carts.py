@@ -39,6 +39,7 @@ class AbandonedCartsJob(ClockedJob):
     window: Session = SESSION
 
     def flows(self, spark: SparkSession) -> list[Flow]:
+        self._pin(spark, window=self.window)
         state = CarriedRows(spark, f"{self.checkpoint}/open_sessions", _STRETCH)
         actions = timed_actions(self._clocked(self._subscribe(spark, self.topic)))
         return [Flow("carts", actions, partial(self._advance, state))]

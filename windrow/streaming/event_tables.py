@@ -42,7 +42,7 @@ class UserStateJob(TopicJob):
     """Keeps each user's count, sum, first time and latest event in a table of `buckets` hash buckets.
 
     The table is the job's only state. Nothing is late or expires, and an old event that arrives later
-    adds to the count and sum without becoming the latest. `buckets` must not change for a table.
+    adds to the count and sum without becoming the latest.
     """
 
     table_path: str
@@ -50,6 +50,7 @@ class UserStateJob(TopicJob):
     buckets: int = 8
 
     def flows(self, spark: SparkSession) -> list[Flow]:
+        self._pin(spark, buckets=self.buckets)
         decoded = decode.without_accepted_bytes(decode.decode_events(self._subscribe(spark, self.topic)))
         return [Flow("state", decoded, fan_out(self._upsert, self._set_aside))]
 

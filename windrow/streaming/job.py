@@ -1,10 +1,10 @@
 """What all streaming jobs share: how they start and stop, and how a micro-batch reaches several sinks."""
 
-import threading
+import math
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -14,33 +14,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from windrow.functions.instants import interval, to_millis
 from windrow.operators.decode import rejected
-from windrow.runtime import cached, parallelism, side_by_side
-from windrow.sources.commits import Batch
-from windrow.sources.files import Files
+from windrow.runtime import cached, side_by_side
+from windrow.sources.commits import Batch, CommitFolder
 from windrow.sources.logs import Sink
 from windrow.sources.tables import AppendTable, quarantine
 from windrow.sources.transport import Start, StartAt, Transport
+from windrow.streaming.settings import stream_settings
 
 # Spark saves offsets and state with every micro-batch, so this is also the time between micro-batches.
 CHECKPOINT_INTERVAL = timedelta(seconds=10)
 
+# A small micro-batch is written by few tasks, so that it doesn't leave a file for every state partition.
+_MIN_ROWS_PER_WRITER = 10_000
 _MORE_TASKS_THAN_ANY_BATCH = 1 << 24
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-
-# Used unless the session chooses otherwise: keep state off the heap, upload only its changes, don't look
-# each row up just to count it, and merge the sessions of a busy key in every task before the shuffle.
-_STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
-# On a local disk, Spark's default way to rename a checkpoint file starts several processes.
-_LOCAL_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
-}
-_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -106,6 +92,17 @@ class Job(ABC):
         """Process everything that has arrived since the last run, and stop."""
         return run_jobs(spark, [self])
 
+    def _pin(self, spark: SparkSession, **settings: object) -> None:
+        """Record the settings that give the job's state its meaning, and refuse other values after that."""
+        given = {name: repr(value) for name, value in settings.items()}
+        pinned = CommitFolder(spark, f"{self.checkpoint}/pinned_settings")
+        head = pinned.head()
+        if head.number < 0:
+            with pinned.draft(head) as draft:
+                draft.note.update(given)
+        elif head.note != given:
+            raise ValueError(f"{self.checkpoint} was made with {head.note}; use a new checkpoint for {given}")
+
 
 @dataclass(frozen=True, kw_only=True)
 class TopicJob(Job):
@@ -135,7 +132,7 @@ def start_jobs(spark: SparkSession, jobs: Iterable[Job], every: timedelta | None
             for flow in job.flows(spark):
                 location = f"{job.checkpoint}/queries/{flow.name}"
                 writer = flow.rows.writeStream.foreachBatch(partial(_deliver, flow.sink)).trigger(**trigger)
-                with _stream_settings(spark, job.checkpoint):
+                with stream_settings(spark, job.checkpoint):
                     query = writer.start(outputMode=flow.mode, queryName=location, checkpointLocation=location)
                 on_failure.callback(query.stop)
                 queries.append(query)
@@ -159,8 +156,9 @@ def fan_out(*sinks: Sink) -> Sink:
 
     def deliver(rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            if rows.count():
-                side_by_side(rows.sparkSession, *(partial(sink, rows, batch) for sink in sinks))
+            if size := rows.count():
+                gathered = rows.coalesce(math.ceil(size / _MIN_ROWS_PER_WRITER))
+                side_by_side(rows.sparkSession, *(partial(sink, gathered, batch) for sink in sinks))
 
     return deliver
 
@@ -171,17 +169,3 @@ def _deliver(sink: Sink, rows: DataFrame, number: int) -> None:
     # After a sort-based aggregate, Spark 4.1 describes a micro-batch as ordered by columns that it doesn't
     # have, and then fails to cache it. This coalesce moves no rows but clears that description.
     sink(rows.coalesce(_MORE_TASKS_THAN_ANY_BATCH), batch)
-
-
-@contextmanager
-def _stream_settings(spark: SparkSession, checkpoint: str) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so the session can be restored right after."""
-    wanted = {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
-    if Files(spark, checkpoint).is_local:
-        wanted |= _LOCAL_DISK_SETTINGS
-    with _settings_lock, ExitStack() as restore:
-        for name, value in wanted.items():
-            if spark.conf.get(name, None) is None:
-                spark.conf.set(name, value)
-                restore.callback(spark.conf.unset, name)
-        yield

@@ -44,7 +44,7 @@ class WindowSumJob(TopicJob):
     """Sums each user's event values over tumbling, sliding or session windows of event time.
 
     A window is published once, when the watermark reaches its end. Events that come later no longer count
-    in it. `window`, `follow` and whether there is a `late_path` must not change for a checkpoint.
+    in it. A change of `window`, or one that moves the state between Spark and a table, needs a new checkpoint.
 
     Attributes:
         window: The kind of window and its durations.
@@ -78,11 +78,13 @@ class WindowSumJob(TopicJob):
 
     def flows(self, spark: SparkSession) -> list[Flow]:
         """Spark's state store holds the open windows wherever its rules for lateness fit, and a table otherwise."""
+        keeps_own_state = isinstance(self.window, Session) or self.follow != NewestEvent() or bool(self.late_path)
+        self._pin(spark, window=self.window, keeps_own_state=keeps_own_state)
         records = self._subscribe(spark, self.input_topic)
         decoded = decode.decode_events(records)
         if self.strict:
             decoded = decode.failing_on_rejects(decoded)
-        if isinstance(self.window, Session) or self.follow != NewestEvent() or self.late_path:
+        if keeps_own_state:
             state = CarriedRows(spark, f"{self.checkpoint}/open_windows", OPEN_SUM)
             return [Flow("merge", decode.without_accepted_bytes(decoded), partial(self._merge, state))]
 

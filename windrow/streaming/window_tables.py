@@ -46,11 +46,12 @@ class DistinctSumJob(TopicJob):
     delay: timedelta = DEFAULT_DELAY
 
     def flows(self, spark: SparkSession) -> list[Flow]:
-        records = self._subscribe(spark, self.topic)
-        sums = distinct_sums(usable_events(decode.accepted(decode.decode_events(records))), self.window, self.delay)
+        self._pin(spark, window=self.window)
+        decoded = decode.decode_events(self._subscribe(spark, self.topic))
+        sums = distinct_sums(usable_events(decode.accepted(decoded)), self.window, self.delay)
         return [
             Flow("sums", sums, fan_out(self.table(spark).append)),
-            Flow("rejects", decode.rejected(decode.decode_events(records)), self.quarantine(spark).append),
+            Flow("rejects", decode.rejected(decoded), self.quarantine(spark).append),
         ]
 
     def table(self, spark: SparkSession) -> AppendTable:
@@ -69,6 +70,7 @@ class RollupJob(Job):
     delay: timedelta = DEFAULT_DELAY
 
     def flows(self, spark: SparkSession) -> list[Flow]:
+        self._pin(spark, base=self.base, grains=dict(self.grains))
         periods = roll_up(self.events, self.grains, self.base, self.delay)
         return [Flow("rollup", periods, fan_out(*(partial(self._store, grain) for grain in self.grains)))]
 
