@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import Inbox, crash_after, event_payload, tuples
+from windrow.functions.instants import FIRST_MS
 from windrow.operators.windows import Session, Tumbling
 from windrow.plans import data, topics
 from windrow.schemas import EVENT_TOPIC, TEXT_TOPIC
@@ -149,3 +150,12 @@ def test_events_wait_for_slow_actions_and_late_events_find_old_ones(spark, inbox
     job.drain(spark)
     assert attributed() == [(0, "pay"), (2, "view"), (3, "pay"), (4, None), (5, None)]
     assert job.quarantine(spark).read().count() == 1
+
+
+def test_an_event_from_the_first_instant_of_the_calendar_stops_nothing(spark, inbox, options):
+    job = AttributionJob(**options)
+    act(inbox, ("a", 0, "view"))
+    job.run(spark)
+    inbox.deliver(EVENT_TOPIC, [(0, event_payload("a", FIRST_MS, 1))])
+    job.drain(spark)
+    assert tuples(job.table(spark).read().select("event_time", "action")) == [(FIRST_MS * 1000, None)]

@@ -18,7 +18,7 @@ def end_offsets(records: DataFrame) -> DataFrame:
 
 def from_offsets(records: DataFrame, offsets: DataFrame) -> DataFrame:
     """The records at or after their partition's `next_offset`, and all those of partitions without one."""
-    joined = records.join(offsets, PARTITION, "left")
+    joined = records.join(broadcast_if_small(offsets), PARTITION, "left")
     return joined.where("next_offset IS NULL OR msg_offset >= next_offset").select(*records.columns)
 
 

@@ -186,7 +186,10 @@ def _local(output: Frame | Neighbour, within: WindowSpec, order: Sequence[str])
 
 
 def _carries(cut_rows: DataFrame, keys: Sequence[str], frames: Mapping[str, Frame]) -> DataFrame:
-    """For each slice of a key that is cut, what its other slices contribute to each frame."""
+    """For each slice of a key that is cut, what its other slices contribute to each frame.
+
+    The windows here run over at most `MAX_SLICES` summaries per key, however many rows there are.
+    """
     wanted = {name: frame.measure for name, frame in frames.items()}
     summaries = cut_rows.groupBy("_slice", *keys).agg(*measures.over_rows(wanted))
 

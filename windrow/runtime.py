@@ -19,6 +19,8 @@ def build_session(name: str = "windrow", settings: dict[str, str] | None = None)
     """A session for the library's jobs. Results never depend on these settings."""
     defaults = {
         "spark.sql.session.timeZone": "UTC",
+        # A few jobs side by side generate more classes than the default keeps, and would recompile them every batch.
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.enabled": "false",
     }

@@ -84,8 +84,8 @@ class AttributionJob(ClockedJob):
         width = to_millis(self.within)
         own_cell = floor_to("event_ms", width)
         cells = events.select("user_id", F.explode(F.array(own_cell - width, own_cell)).alias("cell"))
-        days = [day for (day,) in cells.select(utc_date("cell")).distinct().collect()]
-        nearby = history.read().where(F.col("cell_day").isin(days))
+        days = [day for (day,) in cells.select(F.unix_date(utc_date("cell"))).distinct().collect()]
+        nearby = history.read().where(F.unix_date("cell_day").isin(days))
         return nearby.join(broadcast_if_small(cells.distinct()), ["user_id", "cell"], "semi")
 
     def _release(self, events: DataFrame, actions: DataFrame, batch: Batch) -> None:
