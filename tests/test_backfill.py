@@ -52,3 +52,10 @@ def test_sessions_merge_across_midnight_and_other_dates_are_left_alone(spark, tm
         windows.apply(typed(spark, ("a", MIDNIGHT + 15, 8.0)))
         assert stored(windows) == [("a", MIDNIGHT - 10, 3, 1, 2, 11.0), ("a", 5 * MIDNIGHT, 1, 0, 1, 4.0)]
     assert len(first_folders & set(windows.table.current_folders())) == 1
+
+
+def test_a_session_that_would_store_only_milliseconds_is_refused(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MILLIS")
+    with pytest.raises(ValueError, match="must keep microseconds"):
+        CorrectableWindows(typed(session), str(tmp_path), TUMBLING)

@@ -11,6 +11,7 @@ from tests.support import event_payload, frame, records, tuples
 from windrow import schemas
 from windrow.sources import ingest
 from windrow.sources.commits import Batch, CommitFolder
+from windrow.sources.dumps import stream_table
 from windrow.sources.files import Files
 from windrow.sources.folder import FolderTransport
 from windrow.sources.publish import publish_events, publish_texts
@@ -107,6 +108,11 @@ def test_a_replayed_batch_starts_from_the_same_carried_rows(spark, tmp_path):
     assert len(os.listdir(tmp_path)) == 2
 
 
+def test_a_missing_table_is_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        stream_table(spark, str(tmp_path / "mistyped"), SCHEMA)
+
+
 def test_offsets_are_consecutive_and_keep_each_keys_order(spark, tmp_path):
     transport = FolderTransport(str(tmp_path))
     transport.create_topic(spark, "numbers", 3)

@@ -16,7 +16,7 @@ from windrow.functions.instants import DAY_MS, floor_to
 from windrow.operators import decode
 from windrow.operators.events import usable_events
 from windrow.runtime import materialize, scratch_folder
-from windrow.sources.dumps import DailyReplay, read_dump, stream_files
+from windrow.sources.dumps import DailyReplay, read_dump, stream_table
 from windrow.sources.folder import FolderTransport
 
 _SCHEMAS = {
@@ -58,7 +58,8 @@ def archived_events(spark: SparkSession, data_dir: str, *, finite: bool = False)
 
 def streamed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive as a stream of events with finite values."""
-    return usable_events(stream_files(spark, path_of(data_dir, "event_archive"), schemas.ARCHIVED_EVENT), finite=True)
+    archive = stream_table(spark, path_of(data_dir, "event_archive"), schemas.ARCHIVED_EVENT)
+    return usable_events(archive, finite=True)
 
 
 def user_actions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ CORRECTED_WINDOW = f"""user_id STRING, {schemas.BOUNDS}, total DOUBLE, event_cou
 _SAME_EVENT = ["user_id", "event_time", "event_value"]
 _SUMMED = ["total", "event_count", "added_events", "original_windows"]
 _ARCHIVE, _RECOVERED = "archive", "recovered"
+_TIMESTAMP_SETTING = "spark.sql.parquet.outputTimestampType"
 
 
 class CorrectableWindows:
@@ -37,6 +38,8 @@ class CorrectableWindows:
     """
 
     def __init__(self, archive: DataFrame, folder: str, window: WindowKind):
+        if archive.sparkSession.conf.get(_TIMESTAMP_SETTING).upper() == "TIMESTAMP_MILLIS":
+            raise ValueError(f"{_TIMESTAMP_SETTING} must keep microseconds, by which the ledger recognizes events")
         self.window = window
         self.table = UpsertTable(archive.sparkSession, f"{folder}/windows", CORRECTED_WINDOW, "window_date")
         self.ledger = AppendTable(archive.sparkSession, f"{folder}/recovered", schemas.EVENT)

@@ -25,14 +25,20 @@ def read_dump(spark: SparkSession, path: str, *, for_decoding: bool = False) ->
 
 def stream_dump(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A dump's records as a stream."""
-    return _spread(stream_files(spark, path, schemas.RECORD, files_per_batch), path)
+    return _spread(stream_table(spark, path, schemas.RECORD, files_per_batch), path)
 
 
-def stream_files(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files at or under a path or pattern as a stream, including those that are added later."""
+def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """A Parquet file or folder as a stream. It must exist, or a mistyped path would pass for a silent source."""
+    if not Files(spark, path).exists(path):
+        raise FileNotFoundError(path)
     # The file source refuses the path of a single file, but takes a pattern that matches one.
     parent, separator, name = path.rstrip("/").rpartition("/")
-    pattern = f"{parent}{separator}{{{name}}}"
+    return stream_files(spark, f"{parent}{separator}{{{name}}}", schema, files_per_batch)
+
+
+def stream_files(spark: SparkSession, pattern: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files at or under the matches of a pattern as a stream, including those that come later."""
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
     return spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(pattern)
 
