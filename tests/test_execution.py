@@ -93,6 +93,11 @@ def test_a_cluster_must_name_its_shared_folder():
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_cluster_that_is_still_starting_is_not_planned_for_two_cores():
+    context = SimpleNamespace(master="yarn", defaultParallelism=2)
+    assert runtime.parallelism(SimpleNamespace(sparkContext=context, conf={})) == 200
+
+
 def test_the_json_reader_loads_where_the_package_is_missing():
     load = "import pickle, sys; sys.modules['windrow'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(json_members.json_fields), check=True)

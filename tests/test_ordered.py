@@ -76,6 +76,14 @@ def test_one_key_at_one_instant_is_spread_over_tasks(spark):
     assert max(sizes) < 20_000 / 3
 
 
+def test_the_thousands_of_slices_of_a_large_cluster_can_be_planned(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1000")
+    many = session.range(20_000, numPartitions=2).selectExpr("id % 3 AS key", "id")
+    numbered = ordered.scan(many, ["key"], ["id"], place=ordered.position())
+    assert numbered.where("place = id DIV 3 + 1").count() == 20_000
+
+
 def test_exact_quantiles(spark):
     chance = random.Random(2)
     values = [("hot", chance.randrange(-50, 400)) for _ in range(2000)] + [("one", 7)] + [("few", n) for n in range(20)]

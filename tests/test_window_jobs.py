@@ -153,6 +153,22 @@ def test_a_crash_after_the_writes_repeats_nothing(spark, inbox, job, tmp_path, w
     assert tuples(rejects) == [(0, 0, b"not an event", "not_object")]
 
 
+@pytest.mark.parametrize("window", [TUMBLING, SESSION], ids=lambda window: window.label)
+def test_cached_rows_that_are_lost_within_a_batch_are_computed_again(spark, inbox, job, tmp_path, window):
+    log = TextLog(str(tmp_path / "log"))
+
+    def log_after_losing_the_cache(rows, batch) -> None:
+        spark.catalog.clearCache()
+        log(rows, batch)
+
+    job = replace(job, window=window, log=log_after_losing_the_cache)
+    for delivery in ([("a", 0, 1), ("b", 100_000, 2)], [("b", 100_001, 4), ("z", 200_000, 0)]):
+        send(inbox, *delivery)
+        job.run(spark)
+    assert [(user, total) for user, _, _, total in published(spark, job)] == [("a", 1.0), ("b", 6.0)]
+    assert log.read(spark).count() == 2
+
+
 def test_a_checkpoint_refuses_settings_that_would_misread_its_state(spark, job):
     job.flows(spark)
     replace(job, delay=timedelta(minutes=1), strict=True).flows(spark)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from windrow.functions import measures
+from windrow.functions.barrier import evaluated_once
 from windrow.functions.measures import Measure
 from windrow.functions.numbers import constant_array
 from windrow.runtime import materialize, parallelism
@@ -133,8 +134,13 @@ def _with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     cuts = _cuts(grouped.select(*axes))
     point = F.struct(*axes).cast(point_type)
     placed = grouped.withColumns({"_point": point, "_cuts": constant_array(cuts, point_type)})
-    sliced = placed.selectExpr("*", *_binary_search(axes[0], len(cuts))).select(*grouped.columns, "_slice")
-    return sliced, F.col("_group").isin({cut["_group"] for cut in cuts}) if keys else F.lit(True)
+    searched = placed.selectExpr("*", *_binary_search(len(cuts)))
+    # Without the barrier, planning a join on `_slice` expands the steps into an expression of exponential size.
+    sliced = searched.select(*grouped.columns, evaluated_once(_slice=F.col("_slice")))
+    if not keys or not cuts:
+        return sliced, F.lit(bool(cuts))
+    cut_groups = ", ".join(sorted({f"{cut['_group']}L" for cut in cuts}))
+    return sliced, F.expr(f"_group IN ({cut_groups})")
 
 
 def _cuts(points: DataFrame) -> list[dict]:
@@ -147,18 +153,15 @@ def _cuts(points: DataFrame) -> list[dict]:
     return json.loads(text)
 
 
-def _binary_search(first_axis: str, cut_count: int) -> list[str]:
+def _binary_search(cut_count: int) -> list[str]:
     """SQL columns that end in `_slice`, the number of `_cuts` at or before `_point`.
 
-    There is one column per step, because Spark compiles those but would interpret a loop. Each step decides
-    one bit of the result, mostly by the first axis alone, which is faster than comparing whole points.
+    Each step decides one bit of it. They are columns because Spark compiles those but would interpret a loop.
     """
     steps, passed = [], "0"
     for bit in reversed(range(cut_count.bit_length())):
         further, last_skipped = f"{passed} | {1 << bit}", f"{passed} | {(1 << bit) - 1}"
-        on_axis, cut = f"get(_cuts.{first_axis}, {last_skipped})", f"get(_cuts, {last_skipped})"
-        is_passed = f"IF({on_axis} != {first_axis}, {on_axis} < {first_axis}, {cut} <= _point)"
-        steps.append(f"IF({is_passed}, {further}, {passed}) AS _step_{bit}")
+        steps.append(f"IF(get(_cuts, {last_skipped}) <= _point, {further}, {passed}) AS _step_{bit}")
         passed = f"_step_{bit}"
     return [*steps, f"{passed} AS _slice"]
 

@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from windrow.functions.instants import MINUTE_MS, SECOND_MS, floor_to, utc_date
-from windrow.functions.measures import count
+from windrow.functions.measures import count, greatest, total
 from windrow.operators.events import sum_and_count
-from windrow.operators.ordered import exact_quantiles, position, previous, scan
-from windrow.operators.sessions import attach_sessions
+from windrow.operators.ordered import before, exact_quantiles, scan, through
 from windrow.operators.windows import SESSION, Session, measure_windows
 from windrow.runtime import materialize
 
@@ -24,17 +23,37 @@ def session_profiles(events: DataFrame, window: Session = SESSION) -> DataFrame:
 
 
 def label_events(events: DataFrame, window: Session = SESSION) -> DataFrame:
-    """Add each event's session (bounds and `session_number`), its `event_number` in it, and `gap_ms`."""
+    """Add each event's session (bounds and `session_number`), its `event_number` in it, and `gap_ms`.
+
+    Each session joins its user's time line just before its first event. All that it has to tell rises from
+    one session to the next, so running maxima hand it to the events without a join.
+    """
     in_time = Window.partitionBy("user_id").orderBy("span_start")
-    numbered = measure_windows(events, window, {"_size": count()}).withColumns(
-        {"session_number": F.count("*").over(in_time), "_before": F.sum("_size").over(in_time) - F.col("_size")}
+    facts = {
+        "session_number": F.count("*").over(in_time),
+        "span_start": F.col("span_start"),
+        "span_end": F.col("span_end"),
+        "_events_before": F.sum("size").over(in_time) - F.col("size"),
+    }
+    openings = measure_windows(events, window, {"size": count()}).select(
+        "user_id",
+        F.col("span_start").alias("event_ms"),
+        F.struct(*(fact.alias(name) for name, fact in facts.items())).alias("_opening"),
+    )
+    is_event = F.col("_opening").isNull()
+    timeline = scan(
+        events.unionByName(materialize(openings), allowMissingColumns=True),
+        ["user_id"],
+        ["event_ms", "record_id"],
+        _place=through(total(is_event.cast("long"))),
+        _last_ms=before(greatest("event_ms")),
+        **{name: through(greatest(f"_opening.{name}")) for name in facts},
     )
-    placed = scan(events, ["user_id"], ["event_ms", "record_id"], _place=position(), _last_ms=previous("event_ms"))
     return (
-        attach_sessions(placed, numbered, ["user_id"], "event_ms", window.gap_ms)
-        .withColumn("event_number", F.col("_place") - F.col("_before"))
-        .withColumn("gap_ms", F.expr("IF(event_number > 1, event_ms - _last_ms, NULL)"))
-        .drop("_size", "_before", "_place", "_last_ms")
+        timeline.where(is_event)
+        .withColumn("event_number", F.col("_place") - F.col("_events_before"))
+        .withColumn("gap_ms", F.when(F.col("event_number") > 1, F.col("event_ms") - F.col("_last_ms")))
+        .drop("_opening", "_events_before", "_place", "_last_ms")
     )
 
 

@@ -14,6 +14,9 @@ from windrow.sources.files import Files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 BROADCAST_BYTES = 32 << 20
 
+_WIDTH_SETTING = "spark.sql.shuffle.partitions"
+_DEFAULT_WIDTH = 200
+
 
 def build_session(name: str = "windrow", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Results never depend on these settings."""
@@ -32,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_one_machine(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="windrow-"))
         folder = context.getCheckpointDir()
@@ -46,9 +49,14 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The session's shuffle width if it sets one, otherwise the number of cores."""
-    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen) if chosen else spark.sparkContext.defaultParallelism
+    """The session's shuffle width if it sets one, otherwise the number of cores.
+
+    A cluster gets at least Spark's default width, because it may not have started most of its executors yet.
+    """
+    if chosen := spark.conf.get(_WIDTH_SETTING, None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_one_machine(spark) else max(cores, _DEFAULT_WIDTH)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -84,3 +92,7 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     for step in running:
         step.result()
+
+
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
