@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,9 @@ BROADCAST_BYTES = 32 << 20
 
 _WIDTH_SETTING = "spark.sql.shuffle.partitions"
 _DEFAULT_WIDTH = 200
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_materialized: WeakKeyDictionary[DataFrame, tuple[Files, str]] = WeakKeyDictionary()
 
 
 def build_session(name: str = "windrow", settings: dict[str, str] | None = None) -> SparkSession:
@@ -44,8 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts until the application ends."""
-    parent = shared_folder(spark)
-    return Files(spark, parent).new_temporary_folder(parent, prefix="windrow-")
+    return _new_scratch(spark)[1]
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -63,11 +66,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a table on shared storage, where they outlive any executor.
 
     Unlike a checkpoint, the table lets each later reader skip the columns and rows that it doesn't need.
+    The shuffle files that led to it are freed as soon as it is written.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    files, folder = _new_scratch(spark)
+    with _freeing_shuffles(spark):
+        rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _materialized[table] = files, folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned and that nothing will read again."""
+    for table in tables:
+        files, folder = _materialized.pop(table)
+        files.discard(folder)
 
 
 @contextmanager
@@ -94,5 +108,24 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
         step.result()
 
 
+def _new_scratch(spark: SparkSession) -> tuple[Files, str]:
+    parent = shared_folder(spark)
+    files = Files(spark, parent)
+    return files, files.new_temporary_folder(parent, prefix="windrow-")
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free an action's shuffle files when it ends, unless the session has made its own choice."""
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def _is_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
