@@ -38,7 +38,8 @@ def odd_rows(seed: int = 0) -> Rows:
     rng = random.Random(seed)
     twice, long = prose(rng, 60), prose(rng, 15_000)
     texts = [None, "", "", " \t\r\n", " \t\r\n", "x", "X", "one two three", "ONE two  three", "a" * 3000, "ab " * 400]
-    texts += ["\x00" * 250, "É é K İ ΟΔΟΣ é    \x1f 😀 漢字" * 9, long, f"{long[40_000:70_000]} end"]
+    texts += ["\x00" * 250, "É é \u212a İ ΟΔΟΣ e\u0301 \u00a0\u2028 \x1f 😀 漢字" * 9]
+    texts += [long, f"{long[40_000:70_000]} end"]
     rows = [*enumerate(texts, 9000), (9100, twice), (9100, twice), (9101, prose(rng, 70)), (9101, prose(rng, 80))]
     return [*rows, (None, twice), (None, prose(rng, 55)), (None, None), (-7, prose(rng, 9)), (2**62, twice)]
 
@@ -49,3 +50,20 @@ def documents(spark: SparkSession, rows: Rows) -> DataFrame:
 
 def with_clashes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.lit("mine") for name in CLASHING if name not in rows.columns})
+
+
+def labelled_texts(seed: int, count: int) -> list[tuple[int, str, int]]:
+    """Ids, texts and qualities. A quarter of the texts are deliberately corrupted, in one of four ways."""
+    rng = random.Random(seed)
+    corruptions = [
+        lambda words: " ".join(f"{word}###" for word in words),
+        lambda words: " | ".join(words),
+        lambda words: "!! ".join(words).upper(),
+        lambda words: " ".join(word for word in words[:12] for _ in range(10)),
+    ]
+    texts = enumerate(prose(rng, rng.randint(60, 300)) for _ in range(count))
+    return [(at, text, 1) if at % 4 else (at, rng.choice(corruptions)(text.split()), 0) for at, text in texts]
+
+
+def labels(spark: SparkSession, rows: list[tuple[int | None, int | None]]) -> DataFrame:
+    return frame(spark, rows, "doc_id BIGINT, quality INT")

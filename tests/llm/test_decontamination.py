@@ -17,7 +17,7 @@ def leaky_corpus() -> tuple[list, list]:
     rng = random.Random(1)
     texts = [prose(rng, size) for size in (4, 9, 10, 11, 25, 40, 40)]
     items = [*enumerate(texts), (20, "X"), (21, "two, THREE"), (22, "ab " * 12), (23, texts[5]), (3, texts[3])]
-    items += [(24, None), (25, "?!"), (None, "é   ")]
+    items += [(24, None), (25, "?!"), (None, "e\u0301 \u00a0\u2028")]
     quotes = [rng.choice([text, text.upper(), edited(rng, text, 1), text[15:]]) for text in rng.choices(texts, k=90)]
     rows = [f"{prose(rng, rng.choice([0, 30]))} {quote} - {prose(rng, rng.choice([0, 30]))}" for quote in quotes]
     return [*enumerate([*rows, " ".join(texts), *(prose(rng, 50) for _ in range(20))]), *odd_rows()], items

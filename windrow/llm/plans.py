@@ -9,11 +9,31 @@ conversations   conv_id, turn, role, text
 Texts, tokens and payloads are reported as lengths and digests, which makes two runs easy to compare.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.llm import decontamination, jaccard, repeats
+from windrow.llm import (
+    bpe,
+    chat,
+    context_model,
+    decontamination,
+    jaccard,
+    licenses,
+    quality_classifier,
+    quality_rules,
+    repeats,
+    unigrams,
+    warc,
+)
 from windrow.llm.columns import whole_text
+from windrow.llm.license_templates import COMMON_NAMES
+from windrow.llm.vocabulary import Vocabulary
+from windrow.runtime import scratch_folder
+
+DOCUMENT_TOKENIZER = "word_bpe_49k.json"
+CHAT_TOKENIZER = "byte_bpe_50k.json"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +41,22 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, where it names the most common licenses, all labels found, and the best similarity."""
+    scanned = licenses.with_licenses(table(spark, data_dir, "documents"))
+    common = F.filter("matches", lambda match: match["template"] < len(COMMON_NAMES))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(common).cast("long").alias("n_base"),
+        F.array_min(common["first_word"]).alias("first_word"),
+        F.array_max(common["first_word"]).alias("last_word"),
+        _listed(common["label"]).alias("base_labels"),
+        _listed(F.col("matches.label")).alias("labels"),
+        F.coalesce(F.array_max("matches.similarity"), F.lit(0.0)).alias("score"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many of its words lie in ten-word passages of the benchmark, and of which items."""
     found = decontamination.with_contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
@@ -34,12 +70,45 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Pack conversations into prefix trees, and report for each what can be read back from the packs."""
+    vocabulary = Vocabulary.load(turns.sparkSession, CHAT_TOKENIZER)
+    read_back = chat.unpack_conversations(chat.pack_conversations(turns, vocabulary), vocabulary)
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    learned = F.array_join("learned", "")
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to deduplicated WARC files, read these back, and resolve the revisits."""
+    folder = f"{scratch_folder(spark)}/archives"
+    warc.write_archives(table(spark, data_dir, "pages"), folder)
+    records = warc.resolve_revisits(warc.read_archives(spark, folder, payloads=False))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its group and its number of links at a Jaccard similarity of 0.8 on five-word shingles."""
     groups = jaccard.with_similarity_groups(table(spark, data_dir, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its counts, and whether the fixed rules and those learned from the labels keep it."""
+    docs = table(spark, data_dir, "documents")
+    rules = quality_rules.learn_quality_rules(docs, table(spark, data_dir, "labels"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = quality_rules.with_quality_verdict(docs, rules)
+    return judged.select("doc_id", *counts, "base_failed", "kept", "rejected_by")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, what is left without the passages of 100 bytes or more that occurred before."""
     return repeats.with_repeated_spans(table(spark, data_dir, "documents")).select(
@@ -51,6 +120,56 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its token ids and the text that they decode to."""
+    vocabulary = Vocabulary.load(spark, DOCUMENT_TOKENIZER)
+    encoded = bpe.with_token_ids(table(spark, data_dir, "documents"), vocabulary)
+    return bpe.with_decoded_text(encoded, vocabulary).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the chance that it is good. The labels of a quarter of them are held out."""
+    model = quality_model(spark, data_dir)
+    return quality_classifier.with_quality_score(table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        _in_fold(2, of=4).alias("held_out"),
+        "score",
+        (F.col("score") >= quality_classifier.MIN_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality_classifier.QualityModel:
+    """The classifier of `quality_scores`."""
+    labels = table(spark, data_dir, "labels").where(~_in_fold(2, of=4))
+    return quality_classifier.fit_quality_model(table(spark, data_dir, "documents"), labels)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its log10 probability by unigrams and by context mixing. A tenth of them are held out."""
+    docs, held_out = table(spark, data_dir, "documents"), _in_fold(0, of=10)
+    scored = context_model.with_code_length(docs, context_model.train_context_model(docs.where(~held_out)))
+    return unigrams.with_unigram_score(scored, ~held_out).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("unigram_score").alias("base_score"),
+        (F.col("bits") * -math.log10(2)).alias("score"),
+        "bits_per_byte",
+    )
+
+
+def _in_fold(fold: int, *, of: int) -> Column:
+    """A split by a checksum of the id that is the same in every run. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
 def _total_length(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
