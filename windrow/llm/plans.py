@@ -122,10 +122,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its token ids and the text that they decode to."""
-    vocabulary = Vocabulary.load(spark, DOCUMENT_TOKENIZER)
-    encoded = bpe.with_token_ids(table(spark, data_dir, "documents"), vocabulary)
-    return bpe.with_decoded_text(encoded, vocabulary).select(
+    return tokenized(table(spark, data_dir, "documents")).drop("token_ids")
+
+
+def tokenized(docs: DataFrame) -> DataFrame:
+    """Each document's `token_ids`, with digests of these and of the text that they decode to."""
+    vocabulary = Vocabulary.load(docs.sparkSession, DOCUMENT_TOKENIZER)
+    return bpe.with_decoded_text(bpe.with_token_ids(docs, vocabulary), vocabulary).select(
         "doc_id",
+        "token_ids",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
