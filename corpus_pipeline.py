@@ -8,9 +8,8 @@ empty and repeated rows follow the rules of each stage's operator, and an empty
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.llm import bpe, decontamination, jaccard, plans, quality_classifier, repeats
+from windrow.llm import decontamination, jaccard, plans, quality_classifier, repeats
 from windrow.llm.columns import SPACED_WORD
-from windrow.llm.vocabulary import Vocabulary
 from windrow.runtime import materialize, release
 
 
@@ -38,9 +37,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's `doc_id`, `token_ids` (little-endian unsigned 32-bit integers) and `n_tokens`."""
-    encoded = bpe.with_token_ids(docs, Vocabulary.load(spark, plans.DOCUMENT_TOKENIZER))
-    return encoded.select("doc_id", "token_ids", "n_tokens")
+    """Encode each document as `token_ids`, little-endian unsigned 32-bit integers, and decode them as a check."""
+    return plans.tokenized(docs)
 
 
 STAGES = [
