@@ -53,11 +53,14 @@ def micros(value) -> int | None:
     if isinstance(value, Number):
         found = math.floor(Decimal(value) * 10**6) if abs(float(value)) < 1e12 else None
     elif isinstance(value, str) and _STAMP.fullmatch(value.upper()):
+        is_leap_second = value[17:19] == "60"
         try:
-            stamp = datetime.fromisoformat(value.upper())
+            stamp = datetime.fromisoformat((f"{value[:17]}59{value[19:]}" if is_leap_second else value).upper())
         except ValueError:
             return None
-        found = (stamp - _EPOCH) // timedelta(microseconds=1) if abs(stamp.utcoffset()) <= timedelta(hours=18) else None
+        found = (stamp - _EPOCH) // timedelta(microseconds=1)
+        if is_leap_second and (stamp - _EPOCH).seconds != 86_399:
+            return None
     else:
         return None
     return found if found is not None and -62135596800 * 10**6 <= found < 253402300800 * 10**6 else None

@@ -30,6 +30,10 @@ EVENT_CASES = [
     (event(), ("a", NOON_US, 1.5)),
     (event(stamp='"2026-04-01T12:00:00.123456789Z"'), ("a", NOON_US + 123_456, 1.5)),
     (event(stamp='"2026-04-01t14:00:00+02:00"'), ("a", NOON_US, 1.5)),
+    (event(stamp='"2026-04-02t07:00:00.5+19:00"'), ("a", NOON_US + 500_000, 1.5)),
+    (event(stamp='"2026-03-31T12:01:00-23:59"'), ("a", NOON_US, 1.5)),
+    (event(stamp='"2016-12-31T23:59:60.25Z"'), ("a", 1_483_228_799_250_000, 1.5)),
+    (event(stamp='"2016-12-31T23:29:60-00:30"'), ("a", 1_483_228_799_000_000, 1.5)),
     (event(stamp="1775044800.999999999"), ("a", NOON_US + 999_999, 1.5)),
     (event(stamp="1.7750448e9"), ("a", NOON_US, 1.5)),
     (event(stamp="-0.0000001"), ("a", -1, 1.5)),
@@ -63,6 +67,9 @@ EVENT_CASES = [
     (event(stamp='"2026-02-29T12:00:00Z"'), "bad_timestamp"),
     (event(stamp='"2026-04-31T12:00:00Z"'), "bad_timestamp"),
     (event(stamp='"2026-04-01T24:00:00Z"'), "bad_timestamp"),
+    (event(stamp='"2026-04-01T12:00:60Z"'), "bad_timestamp"),
+    (event(stamp='"2016-12-31T23:59:61Z"'), "bad_timestamp"),
+    (event(stamp='"2026-04-01T12:00:00+24:00"'), "bad_timestamp"),
     (event(stamp='"1775044800"'), "bad_timestamp"),
     (event(stamp="253402300800"), "bad_timestamp"),
     (event(stamp="1e400"), "bad_timestamp"),
@@ -163,6 +170,21 @@ def test_damaged_payloads_agree_with_a_plain_parser(spark, kind):
     assert [(payload, one) for payload, one in zip(payloads, found, strict=True) if one != expected(payload)] == []
 
 
+def test_every_fallback_to_unknown_has_its_reason(spark):
+    cases = {
+        "empty": [None, "", " \t\r\n"],
+        "other_json": ["7", " null ", '"text"', '[{"userId":"a"}]', "-1.5e3", "true"],
+        "unparseable": ["hello", "7 up", "nullable", "NaN", "[1,]", "\x0b", '{"userId":"a"', b"\xff{}"],
+        "no_fields": ["{}", '{"x":{"userId":"a","action":"b"}} junk'],
+        "no_user": ['{"userid":"a","action":null}'],
+        "no_action": ['{"userId":"unknown"}'],
+        None: ['{"userId":null,"action":"unknown"}'],
+    }
+    audited = decode.audited_actions(records(spark, [payload for some in cases.values() for payload in some]))
+    reasons = [reason for _, reason in tuples(audited.select("msg_offset", "reason"))]
+    assert reasons == [reason for reason, some in cases.items() for _ in some]
+
+
 def test_tiny_exponents_are_floored_without_expanding_them(spark):
     payloads = [event(stamp="1e-999999999"), event(stamp="-1e-999999999"), event(stamp="0e999999999")]
     assert [at for _, at, _ in decoded_events(spark, payloads)] == [0, -1, 0]

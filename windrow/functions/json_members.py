@@ -29,6 +29,7 @@ _FLAT_NAME = r'"[^"\\\x00-\x1f,:]*"'
 _FLAT_VALUE = rf'(?:"[^"\\\x00-\x1f,]*"|{NUMBER}|true|false|null)'
 _FLAT_MEMBER = f"[{_BLANKS}]*".join(["", _FLAT_NAME, ":", _FLAT_VALUE, ""])
 _FLAT_OBJECT = rf"\A[{_BLANKS}]*\{{{_FLAT_MEMBER}(?:,{_FLAT_MEMBER})*\}}[{_BLANKS}]*\z"
+_OTHER_VALUE_START = rf'\A[{_BLANKS}]*(?:[\["\d-]|true|false|null)'
 
 _MEMBER = pa.schema({"row": pa.int64(), "name": pa.string(), "type": pa.int8(), "text": pa.string()})
 
@@ -53,15 +54,17 @@ def json_fields(text: Column, patterns: Mapping[str, str | None], *, allow_trail
     Each field has the number of `uses` of its name, and the `type` and `text` of the last use. The text is a
     string's content or any other scalar as written. It is null for objects and arrays, and for a string that
     doesn't match the name's pattern, if it has one. With `allow_trailing`, anything may follow the object.
+    `is_other_value` says that the text is exactly one JSON value, but no object.
     """
     fields = ", ".join(f"`{name}` STRUCT<uses INT, type TINYINT, text STRING>" for name in patterns)
 
-    @F.arrow_udf(f"member_count INT, {fields}")
+    @F.arrow_udf(f"member_count INT, is_other_value BOOLEAN, {fields}")
     def read_fields(texts: pa.Array) -> pa.Array:
         members, is_object = _members(texts, allow_trailing)
         counts = pa.array(np.bincount(members["row"], minlength=len(texts)), pa.int32(), mask=~is_object)
         found = [_last_use(members, name, pattern, len(texts)) for name, pattern in patterns.items()]
-        return pa.StructArray.from_arrays([counts, *found], ["member_count", *patterns])
+        others = _are_other_values(texts, ~is_object)
+        return pa.StructArray.from_arrays([counts, others, *found], ["member_count", "is_other_value", *patterns])
 
     return read_fields(text)
 
@@ -94,6 +97,15 @@ def _members(texts: pa.Array, allow_trailing: bool) -> tuple[pa.RecordBatch, np.
     return pa.concat_batches([_split_flat(texts, np.flatnonzero(is_flat)), rest]), is_object
 
 
+def _are_other_values(texts: pa.Array, is_no_object: np.ndarray) -> pa.Array:
+    """Which texts are one array or scalar. Only those that begin like one are parsed."""
+    rows, found = np.flatnonzero(is_no_object), np.zeros(len(texts), bool)
+    rows = rows[np.array(pc.match_substring_regex(texts.take(rows), _OTHER_VALUE_START).fill_null(False))]
+    parser = _ObjectParser(allow_trailing=False)
+    found[rows] = [parser.is_value(text) for text in texts.take(rows).to_pylist()]
+    return pa.array(found)
+
+
 def _split_flat(texts: pa.Array, rows: np.ndarray) -> pa.RecordBatch:
     """The members of the given rows, which must match `_FLAT_OBJECT`."""
     members = pc.split_pattern(pc.ascii_trim(texts.take(rows), _BLANKS + "{}"), ",")
@@ -141,6 +153,14 @@ class _ObjectParser(json.JSONDecoder):
             return None
         return [(name.encode(errors="replace"), *self._describe(value)) for name, value in pairs]
 
+    def is_value(self, text: str) -> bool:
+        """Whether a text is exactly one JSON value."""
+        try:
+            self.decode(text)
+        except (ValueError, RecursionError):
+            return False
+        return True
+
     @staticmethod
     def _describe(value: object) -> tuple[JsonType, bytes | None]:
         match value:

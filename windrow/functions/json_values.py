@@ -3,10 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from windrow.functions.instants import END_MS, FIRST_MS
+from windrow.functions.instants import DAY_MS, END_MS, FIRST_MS
 from windrow.functions.json_members import JsonType
 
-RFC_3339 = r"\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(?:\.\d+)?(?:[Zz]|[+-]\d\d:\d\d)"
+_LOCAL_TIME = r"\d{4}-\d\d-\d\d[Tt]\d\d:\d\d:\d\d(?:\.\d+)?"
+_ZONE = r"(?:[Zz]|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
+RFC_3339 = _LOCAL_TIME + _ZONE
+ZONE_OPTIONAL = f"{RFC_3339}?"
 
 _MICROS_PER_SECOND = 1_000_000
 
@@ -22,19 +25,40 @@ def text_of(field: Column, *types: JsonType) -> Column:
 
 
 def instant_of(field: Column) -> Column:
-    """An `RFC_3339` string that names a real instant, or a number of epoch seconds, floored to microseconds."""
+    """An `RFC_3339` string that names a real instant, or a number of epoch seconds, floored to microseconds.
+
+    Timestamps have no leap seconds. So one, which can only be 23:59:60 in UTC, repeats the second before it.
+    """
     text = field["text"]
     in_capitals = F.replace(F.replace(text, F.lit("t"), F.lit("T")), F.lit("z"), F.lit("Z"))
-    return F.when(is_a(field, JsonType.STRING), in_capitals.try_cast("timestamp")).when(
+    spelled = F.coalesce(in_capitals.try_cast("timestamp"), _beyond_the_cast(text))
+    return F.when(is_a(field, JsonType.STRING), spelled).when(
         is_a(field, JsonType.NUMBER), F.timestamp_micros(_floored_micros(text))
     )
 
 
+def utc_unless_zoned(field: Column) -> Column:
+    """A field that matches `ZONE_OPTIONAL`, with a Z added if it is a string without a zone."""
+    return field.withField("text", F.regexp_replace(field["text"], rf"\A{_LOCAL_TIME}\z", "$0Z"))
+
+
 def is_in_calendar(instant: Column | str) -> Column:
     """Whether there is an instant, and it lies within the years 1 to 9999."""
     return F.unix_millis(instant).between(FIRST_MS, END_MS - 1).eqNullSafe(True)
 
 
+def _beyond_the_cast(text: Column) -> Column:
+    """What Spark's cast refuses, although RFC 3339 allows it: offsets of over 18 hours, and leap seconds."""
+    second, fraction, hours, minutes = (
+        F.regexp_extract(text, r":(\d\d)(\.\d+)?(?:[Zz]|([+-]\d\d):(\d\d))\z", group) for group in (1, 2, 3, 4)
+    )
+    parts = [text.substr(1, 10), F.lit("T"), text.substr(12, 6), F.least(second, F.lit("59")), fraction, F.lit("Z")]
+    offset = F.coalesce(hours.try_cast("long") * 60 + F.concat(hours.substr(1, 1), minutes).try_cast("long"), F.lit(0))
+    micros = F.unix_micros(F.concat(*parts).try_cast("timestamp")) - offset * 60 * _MICROS_PER_SECOND
+    ends_a_day = F.pmod(micros + _MICROS_PER_SECOND, F.lit(DAY_MS * 1000)) < _MICROS_PER_SECOND
+    return F.when((second < "60") | (second == "60") & ends_a_day, F.timestamp_micros(micros))
+
+
 def _floored_micros(seconds: Column) -> Column:
     """Decimals keep the microseconds that a double loses, but would spell out all zeros of 1e-999999999."""
     exact = F.floor(seconds.try_cast("decimal(38, 26)"), 6) * _MICROS_PER_SECOND

@@ -3,11 +3,12 @@
 import json
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LIMB_DIGITS = 18
+_LIMBS_OF_LARGEST_DOUBLE = 18
+
 
 def finite_or_null(value: Column | str) -> Column:
     """The value, or null in place of NaN and the infinities."""
@@ -21,15 +22,36 @@ def constant_array(values: Sequence, element_type: str) -> Column:
 
 
 def two_decimals(value: Column | str) -> Column:
-    """The exact binary value of a double to two decimals, ties to even, sign kept.
+    """The exact binary value of a double to two decimals, ties to even, sign kept; null unless finite.
 
     Spark's own formats start from the shortest decimal that identifies the double, so they pad large
     values with zeros in place of their true digits.
     """
-
-    @F.arrow_udf("string")
-    def spell(values: pa.Array) -> pa.Array:
-        texts = np.char.mod("%.2f", values.to_numpy(zero_copy_only=False))
-        return pa.array(texts, pa.string(), mask=np.array(values.is_null()))
-
-    return spell(value)
+    value = F.col(value) if isinstance(value, str) else value
+    size = F.abs(finite_or_null(value))
+    # A fraction that is large enough to matter is a whole number of 2^-60ths, which decimals hold exactly.
+    hundredths = (size % 1 * 2.0**60).cast("long").cast("decimal(19, 0)") * 100
+    rest = (hundredths % 2**60).cast("long")
+    below = F.call_function("div", hundredths, F.lit(2**60))
+    cents = below + (rest + below % 2 > 2**59).cast("long")
+    whole = F.when(size < 2.0**62, (size.cast("long") + (cents == 100).cast("long")).cast("string"))
+    sign = F.when((value < 0) | (F.pow(value, -1) < 0), "-").otherwise("")
+    decimals = F.lpad((cents % 100).cast("string"), 2, "0")
+    return F.concat(sign, whole.when(size.isNotNull(), _all_digits(size)), F.lit("."), decimals)
+
+
+def _all_digits(size: Column) -> Column:
+    """A double that is too large for a long, spelled by doubling its mantissa in an array of decimal limbs."""
+    limb, doublings = 10**_LIMB_DIGITS, F.log2(size).cast("int") - 54
+    mantissa = (size / F.pow(2.0, doublings)).cast("long")
+
+    def doubled(limbs: Column, turn: Column) -> Column:
+        def carry(place: Column) -> Column:
+            return F.when(F.get(limbs, place + 1) >= limb // 2, 1).otherwise(0)
+
+        return F.transform(limbs, lambda part, place: part * 2 % limb + carry(place))
+
+    start = F.array_append(F.array_repeat(F.lit(0).cast("long"), _LIMBS_OF_LARGEST_DOUBLE - 1), mantissa)
+    limbs = F.aggregate(F.sequence(F.lit(1), doublings), start, doubled)
+    padded = F.transform(limbs, lambda part: F.lpad(part.cast("string"), _LIMB_DIGITS, "0"))
+    return F.ltrim(F.array_join(padded, ""), F.lit("0"))

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from windrow.functions.barrier import evaluated_once
 from windrow.functions.json_members import NUMBER, JsonType, json_fields
-from windrow.functions.json_values import RFC_3339, instant_of, is_a, is_in_calendar, text_of
+from windrow.functions.json_values import (
+    RFC_3339,
+    ZONE_OPTIONAL,
+    instant_of,
+    is_a,
+    is_in_calendar,
+    text_of,
+    utc_unless_zoned,
+)
 from windrow.functions.numbers import finite_or_null
 from windrow.schemas import UNKNOWN
 
@@ -24,28 +32,32 @@ _METRIC_FIELDS = {"metric": None, "count": None, "timestamp": RFC_3339}
 _ACTION_FIELDS = {"userId": None, "action": None}
 
 
-def decode_events(records: DataFrame) -> DataFrame:
+def decode_events(records: DataFrame, *, repair: bool = False) -> DataFrame:
     """Add `user_id`, `event_time`, `event_value` and `reason` under the strict event schema.
 
     An event is a JSON object with a scalar `id`, a `timestamp` (RFC 3339 with a zone, or epoch seconds),
     optionally a finite `value` (bare or quoted; absent or null is 0), and no other field. Text after the
     object is ignored, and of repeated names the last counts.
+
+    With `repair`, other fields are ignored and a timestamp that lacks only its zone is taken as UTC.
     """
+    patterns = _EVENT_FIELDS | {"timestamp": ZONE_OPTIONAL} if repair else _EVENT_FIELDS
     user, time, value = map(_field, _EVENT_FIELDS)
     number = text_of(value, JsonType.NUMBER, JsonType.STRING).cast("double")
+    known_members = user["uses"] + time["uses"] + value["uses"]
     return _validated(
         records,
-        json_fields(payload_text(), _EVENT_FIELDS, allow_trailing=True),
+        json_fields(payload_text(), patterns, allow_trailing=True),
         values={
             "user_id": text_of(user, JsonType.STRING, JsonType.NUMBER, JsonType.BOOLEAN),
-            "event_time": instant_of(time),
+            "event_time": instant_of(utc_unless_zoned(time) if repair else time),
             "event_value": F.when(~is_a(value, JsonType.NULL), number).otherwise(0.0),
         },
         faults={
             "empty": F.col("payload").isNull() | (F.octet_length("payload") == 0),
             "bad_utf8": F.col("_json.member_count").isNull() & (payload_text() == ""),
             "not_object": F.col("_json.member_count").isNull(),
-            "unknown_field": F.col("_json.member_count") > user["uses"] + time["uses"] + value["uses"],
+            "unknown_field": F.lit(False) if repair else F.col("_json.member_count") > known_members,
             "bad_id": F.col("user_id").isNull(),
             "bad_timestamp": ~is_in_calendar("event_time"),
             "bad_value": finite_or_null("event_value").isNull(),
@@ -105,12 +117,30 @@ def extract_actions(records: DataFrame) -> DataFrame:
     An absent field or unparseable payload gives 'unknown', JSON null gives 'null', an object or array
     the empty string, and any other value its text. Malformed UTF-8 is repaired first.
     """
-    user, action = (
-        F.when(field["uses"] == 0, UNKNOWN).otherwise(F.coalesce(field["text"], F.lit("")))
-        for field in map(_field, _ACTION_FIELDS)
+    return _with_action_fields(records).withColumns(_action_values()).drop("_json")
+
+
+def audited_actions(records: DataFrame) -> DataFrame:
+    """Each record's position, `arrived_ms`, `user_id` and `action`, and the `reason` if one of the two fell back.
+
+    Such records keep their `payload_text`. A field counts as present whatever its value.
+    """
+    has_user, has_action = (_field(name)["uses"] > 0 for name in _ACTION_FIELDS)
+    is_no_object = F.col("_json.member_count").isNull()
+    reason = _first_fault(
+        {
+            "empty": is_no_object & (F.btrim(repaired_text(), F.lit(" \t\r\n")) == ""),
+            "other_json": F.col("_json.is_other_value"),
+            "unparseable": is_no_object,
+            "no_fields": ~has_user & ~has_action,
+            "no_user": ~has_user,
+            "no_action": ~has_action,
+        }
     )
-    fields = json_fields(F.make_valid_utf8(F.col("payload").cast("string")), _ACTION_FIELDS, allow_trailing=True)
-    return records.withColumn("_json", fields).select(*records.columns, user.alias("user_id"), action.alias("action"))
+    audited = _with_action_fields(records).select(*records.columns, evaluated_once(**_action_values(), reason=reason))
+    text = F.when(F.col("reason").isNotNull(), repaired_text())
+    derived = {"arrived_ms": F.unix_millis("arrived_at"), "payload_text": text}
+    return audited.withColumns(derived).drop("msg_key", "payload")
 
 
 def timed_actions(records: DataFrame) -> DataFrame:
@@ -159,6 +189,26 @@ def payload_text() -> Column:
     return F.coalesce(F.try_validate_utf8(F.col("payload").cast("string")), F.lit(""))
 
 
+def repaired_text() -> Column:
+    """The payload as text, with U+FFFD for each malformed sequence; empty if it is absent."""
+    return F.coalesce(F.make_valid_utf8(F.col("payload").cast("string")), F.lit(""))
+
+
+def _with_action_fields(records: DataFrame) -> DataFrame:
+    return records.withColumn("_json", json_fields(repaired_text(), _ACTION_FIELDS, allow_trailing=True))
+
+
+def _action_values() -> dict[str, Column]:
+    return {
+        name: F.when(field["uses"] == 0, UNKNOWN).otherwise(F.coalesce(field["text"], F.lit("")))
+        for name, field in zip(("user_id", "action"), map(_field, _ACTION_FIELDS))
+    }
+
+
+def _first_fault(faults: Mapping[str, Column]) -> Column:
+    return F.coalesce(*(F.when(applies, name) for name, applies in faults.items()))
+
+
 def _field(name: str) -> Column:
     return F.col(f"_json.{name}")
 
@@ -167,6 +217,5 @@ def _validated(
     records: DataFrame, fields: Column, values: Mapping[str, Column], faults: Mapping[str, Column]
 ) -> DataFrame:
     """Add `values`, and as `reason` the name of the first fault that applies. Both see `fields` as `_json`."""
-    reason = F.coalesce(*(F.when(applies, name) for name, applies in faults.items()))
-    decoded = evaluated_once(**{name: F.col(name) for name in values}, reason=reason)
+    decoded = evaluated_once(**{name: F.col(name) for name in values}, reason=_first_fault(faults))
     return records.withColumn("_json", fields).withColumns(values).select(*records.columns, decoded)

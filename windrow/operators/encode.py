@@ -19,6 +19,8 @@ SESSION_COUNT_LINE = "SESSION [%1$s, gap={gap}]: events = %2$s"
 RUNNING_COUNT_LINE = "Analytics Result: count=%s"
 RESULT_LABEL = "{window_type} Window Result"
 REPORT_LINE = "[%s] Type: %s, Key: %s, Value: %s, Window: %s"
+REFUSAL_LINE = "[%s] Refused: %s, Payload: %s"
+UNPARSEABLE_LINE = "Failed to parse JSON: %s"
 
 
 class TimeForm(Enum):
@@ -95,3 +97,18 @@ def result_report(results: DataFrame) -> DataFrame:
 def report_line() -> Column:
     """A row of `result_report` as one line."""
     return F.format_string(REPORT_LINE, "topic", "window_type", "result_key", "value_text", "window_text")
+
+
+def refusal_line(payload: Column) -> Column:
+    """A refused record's topic, `reason` and payload as one line."""
+    return F.format_string(REFUSAL_LINE, "topic", "reason", _on_one_line(payload))
+
+
+def unparseable_line() -> Column:
+    """The complaint about a `payload_text` that isn't JSON."""
+    return F.format_string(UNPARSEABLE_LINE, _on_one_line(F.col("payload_text")))
+
+
+def _on_one_line(text: Column) -> Column:
+    """Line breaks are spelled out, so that a payload can't pass for further lines of the log."""
+    return F.replace(F.replace(text, F.lit("\n"), F.lit(r"\n")), F.lit("\r"), F.lit(r"\r"))
