@@ -129,7 +129,7 @@ def test_spans_of_any_length_merge_where_they_overlap_or_touch(spark):
 
 
 @pytest.mark.parametrize("gap, cap", [(3, 10), (30, 2), (5, 100_000)])
-def test_capped_sessions_follow_the_chain_through_several_levels_of_blocks(spark, gap, cap):
+def test_capped_sessions_follow_the_chain_of_deadlines(spark, gap, cap):
     chance, rows = random.Random(gap), []
     for user, size, longest_step in [("restless", 2500, gap), ("calm", 600, gap + 1), ("once", 1, gap)]:
         at = -777

@@ -1,30 +1,26 @@
 """Sessions with a greatest length, so that users who never pause still get results.
 
-Within an unbroken run of activity, a session starts at the first event at or after the previous
-session's deadline. Each start depends on the one before, yet a run may hold a third of all events. So
-the run is cut into blocks, and each block works out the deadline it would hand on for every event at
-which the chain could enter it. Those hand-overs are a shorter problem of the same kind. Once that is
-solved, every block knows where the chain really enters and lists its starts independently.
+Within an unbroken run of activity, a session starts at the first event at or after the previous session's
+deadline. Each start depends on the one before, yet a run may hold a third of all events. But the starts depend
+only on which milliseconds have an event. So a run is reduced, before the shuffle, to one bit per millisecond,
+which the calendar bounds. One pass over these bits jumps from start to start, and the events are then measured
+in parallel.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from datetime import timedelta
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.instants import floor_to, to_millis
-from windrow.functions.measures import Measure, over_parts, over_rows
-from windrow.functions.numbers import constant_array
+from windrow.functions.measures import Measure, over_rows
 from windrow.operators.sessions import attach_sessions
 from windrow.operators.windows import SESSION, Session, measure_windows
-from windrow.runtime import materialize
-
-_RUN = ["user_id", "run_start"]
-
-# How many steps the chain takes through one block at most, and how much wider each level's blocks are.
-_STEPS_PER_BLOCK = 12
-_SEARCH_STRIDES = [1 << bit for bit in reversed(range(30))]
+from windrow.runtime import broadcast_if_small, materialize
 
 
 def sessions_with_cap(
@@ -35,86 +31,52 @@ def sessions_with_cap(
 ) -> DataFrame:
     """Per session: `user_id`, `first_ms`, `last_ms`, the measures, and whether the user `continued` after it."""
     gap, cap_ms = window.gap_ms, to_millis(cap)
-    runs = materialize(
-        measure_windows(events, window, measures).withColumn("length", F.col("span_end") - F.col("span_start") - gap)
-    )
-    whole = runs.where(F.col("length") < cap_ms).selectExpr(
-        "user_id", "span_start AS first_ms", "span_start + length AS last_ms", *measures, "false AS continued"
+    runs = materialize(measure_windows(events, window, measures).withColumn("run_last", F.col("span_end") - gap))
+    is_long = F.col("run_last") - F.col("span_start") >= cap_ms
+    whole = runs.where(~is_long).selectExpr(
+        "user_id", "span_start AS first_ms", "run_last AS last_ms", *measures, "false AS continued"
     )
-    longest = runs.agg(F.max("length")).first()[0] or 0
-    if longest < cap_ms:
-        return whole
-
-    long_runs = runs.where(F.col("length") >= cap_ms).select("user_id", "span_start", "span_end")
-    instants = materialize(
-        attach_sessions(events, long_runs, ["user_id"], "event_ms", gap)
-        .groupBy("user_id", F.expr("span_start AS run_start"), F.expr("event_ms - span_start AS at"))
-        .agg(*over_rows(measures))
+    long_runs = runs.where(is_long).select("user_id", "span_start", "span_end", "run_last")
+    starts = _starts(attach_sessions(events, long_runs, ["user_id"], "event_ms", gap), cap_ms)
+
+    # A session reaches into two cap-wide cells at most, and a cell holds parts of three at most.
+    first_cell = floor_to("first_ms", cap_ms)
+    cells = materialize(starts.withColumn("cell", F.explode(F.array(first_cell, first_cell + cap_ms))))
+    pieces = (
+        events.withColumn("cell", floor_to("event_ms", cap_ms))
+        .join(broadcast_if_small(cells), ["user_id", "cell"])
+        .where(f"event_ms BETWEEN first_ms AND least(run_last, first_ms + {cap_ms - 1})")
+        .groupBy("user_id", "first_ms", F.expr(f"run_last >= first_ms + {cap_ms} AS continued"))
+        .agg(F.max("event_ms").alias("last_ms"), *over_rows(measures))
     )
-    steps = instants.selectExpr(*_RUN, "at", f"at + {cap_ms} AS deadline")
-    starts = _chain(steps, _STEPS_PER_BLOCK * cap_ms, cap_ms + gap, longest)
-    return whole.unionByName(_measure_pieces(instants, starts, measures, cap_ms))
-
-
-def _chain(steps: DataFrame, width: int, doorway: int, longest: int) -> DataFrame:
-    """The steps visited from `at` 0 by always going on to the first step at or after the current deadline.
-
-    `at` counts from the start of the run, so a block holds at most `width` steps. The chain enters a
-    block within its first `doorway` milliseconds, so higher levels hold no more than that per lower block.
-    """
-    blocks = steps.groupBy(*_RUN, floor_to("at", width).alias("block")).agg(
-        F.sort_array(F.collect_list(F.struct("at", "deadline"))).alias("steps")
-    )
-    entered = blocks.where("block = 0").withColumn("at", F.lit(0).cast("long"))
-    if longest >= width:
-        hand_overs = materialize(blocks.select(*_RUN, F.inline(_hand_overs(doorway))))
-        entries = _chain(hand_overs, width * _STEPS_PER_BLOCK, doorway, longest)
-        entered = blocks.join(entries.withColumn("block", floor_to("at", width)), [*_RUN, "block"])
-    return entered.select(*_RUN, F.explode(_walk(F.col("at"))["at"]).alias("at"))
-
-
-def _hand_overs(doorway: int) -> Column:
-    """For each of a block's `steps` at which the chain could enter, the deadline with which it would leave."""
-    block = F.col("block")
-    doors = F.filter("steps", lambda step: step["at"] < F.when(block == 0, 1).otherwise(block + doorway))
-
-    def hand_over(door: Column) -> Column:
-        last_step = F.element_at(_walk(door["at"]), -1)
-        return F.struct(door["at"].alias("at"), last_step["deadline"].alias("deadline"))
+    return whole.unionByName(pieces)
+
+
+def _starts(in_runs: DataFrame, cap_ms: int) -> DataFrame:
+    """The `first_ms` of every session, from events with their run's `span_start` and `run_last`."""
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        deadline = 0
+        for words in batches:
+            base, last, bits = (words[name].to_numpy() for name in ("base", "last", "bits"))
+            rows, starts = [], []
+            for first, end in pairwise(np.union1d(np.flatnonzero(base == 0), [0, len(words)]).tolist()):
+                deadline = deadline if base[first] else 0
+                while (row := first + np.searchsorted(last[first:end], deadline)) < end:
+                    earliest = max(deadline, int(base[row]))
+                    ahead = int(bits[row]) >> earliest % 64
+                    rows.append(row)
+                    starts.append(earliest + (ahead & -ahead).bit_length() - 1)
+                    deadline = starts[-1] + cap_ms
+            found = words.select(["user_id", "span_start", "run_last"]).take(pa.array(rows, pa.int64()))
+            yield found.append_column("at", pa.array(starts, pa.int64()))
 
-    return F.transform(doors, hand_over)
-
-
-def _walk(entry: Column) -> Column:
-    """Those of a block's `steps` that the chain visits from `entry`."""
-
-    def step_on(path: Column, turn: Column) -> Column:
-        deadline = F.coalesce(F.try_element_at(path, F.lit(-1))["deadline"], entry)
-        return F.concat(path, F.slice("steps", _steps_before(deadline) + 1, 1))
-
-    return F.aggregate(F.sequence(F.lit(1), F.lit(_STEPS_PER_BLOCK)), F.slice("steps", 1, 0), step_on)
-
-
-def _steps_before(deadline: Column) -> Column:
-    """How many of a block's sorted `steps` lie before a deadline, by binary search."""
-
-    def try_stride(passed: Column, stride: Column) -> Column:
-        return F.when(F.get("steps", passed + stride - 1)["at"] < deadline, passed + stride).otherwise(passed)
-
-    return F.aggregate(constant_array(_SEARCH_STRIDES, "INT"), F.lit(0), try_stride)
-
-
-def _measure_pieces(instants: DataFrame, starts: DataFrame, measures: Mapping[str, Measure], cap_ms: int) -> DataFrame:
-    """Combine the instants of each session. A session reaches into two cap-wide cells at most."""
-    has_successor = F.lead("at").over(Window.partitionBy(*_RUN).orderBy("at")).isNotNull()
-    cell = floor_to("at", cap_ms)
-    pieces = starts.withColumn("continued", has_successor).select(
-        *_RUN, "continued", F.col("at").alias("start"), F.explode(F.array(cell, cell + cap_ms)).alias("cell")
-    )
     return (
-        instants.withColumn("cell", cell)
-        .join(pieces, [*_RUN, "cell"])
-        .where(f"at >= start AND at < start + {cap_ms}")
-        .groupBy("user_id", F.expr("run_start + start AS first_ms"), "continued")
-        .agg(F.expr("max(run_start + at) AS last_ms"), *over_parts(measures))
+        in_runs.withColumn("at", F.col("event_ms") - F.col("span_start"))
+        .groupBy("user_id", "span_start", "run_last", floor_to("at", 64).alias("base"))
+        .agg(F.expr("bit_or(shiftleft(1L, INT(at % 64))) AS bits"), F.max("at").alias("last"))
+        .repartition("user_id", "span_start")
+        .sortWithinPartitions("user_id", "span_start", "base")
+        .mapInArrow(walk, f"{in_runs.select('user_id', 'span_start', 'run_last').schema.toDDL()}, at BIGINT")
+        .selectExpr("user_id", "run_last", "span_start + at AS first_ms")
     )
