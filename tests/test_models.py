@@ -16,7 +16,7 @@ from windrow.models.conversion import goal_probabilities
 from windrow.models.gap_mixture import fit_gap_mixture
 from windrow.models.next_action import NextActionModel
 from windrow.models.session_segments import SessionSegments
-from windrow.models.traffic import minute_features
+from windrow.models.traffic import TrafficModel, minute_features
 from windrow.plans import actions, data, estimates, sessions
 
 USER_ACTION = "user_id STRING, arrived_ms BIGINT, partition_id BIGINT, msg_offset BIGINT, action STRING"
@@ -69,11 +69,15 @@ def test_payment_probabilities(spark, folder):
     assert_same_rows(actions.action_payment_probability(spark, folder), expected)
 
 
-def test_a_chain_too_large_to_solve_directly_gives_the_same_answer(spark):
+def test_a_chain_of_many_actions_with_loops_and_dead_ends(spark):
+    chance, pages = random.Random(5), [f"page{number}" for number in range(600)]
     trails = [["view", "view", "cart", "pay", "view"], ["cart", "view"], ["help", "help"], *[["view"], ["cart"]] * 20]
+    trails += [["ping", "pong"] * 30, ["left", "right"] * 30 + ["pay"]]
+    trails += [[page, *chance.choices([*pages, *["pay"] * 60], k=2)] for page in pages]
     rows = [(f"u{user}", at, 0, at, action) for user, trail in enumerate(trails) for at, action in enumerate(trail)]
-    found = goal_probabilities(frame(spark, rows, USER_ACTION), max_direct_actions=0)
+    found = goal_probabilities(frame(spark, rows, USER_ACTION))
     assert_same_rows(found, iterated_probabilities(rows))
+    assert tuples(found.where("action IN ('help', 'ping')").select("probability")) == [(0.0,), (0.0,)]
 
 
 def test_gap_mixture(spark, folder):
@@ -121,6 +125,15 @@ def test_the_forecast_beats_both_baselines(spark, data_root, scale):
     assert error < sum((counts[minute] - mean) ** 2 for minute in held_out)
 
 
+@pytest.mark.parametrize("training_minutes", [1, 60, 300])
+def test_a_rising_load_is_followed_however_short_the_training(spark, training_minutes):
+    arrivals = [(minute * MINUTE_MS * 1000,) for minute in range(training_minutes + 100) for _ in range(minute + 50)]
+    minutes = minute_features(frame(spark, arrivals, "arrived_at TIMESTAMP"))
+    is_held_out = F.col("span_start") >= training_minutes * MINUTE_MS
+    error = TrafficModel.fit(minutes.where(~is_held_out)).forecast() - F.col("event_count")
+    assert minutes.where(is_held_out).agg(F.avg(error * error)).first()[0] <= 1.05
+
+
 def test_a_minutes_features_use_only_earlier_minutes(spark):
     chance = random.Random(4)
     arrivals = [(chance.randrange(200 * MINUTE_MS) * 1000,) for _ in range(500)]

@@ -1,74 +1,75 @@
-"""Each action's chance of leading to a goal before the session ends, from a Markov chain of actions."""
+"""Each action's chance of leading to a goal before the session ends, from a Markov chain of actions.
+
+The chances are the fixed point of looking one step ahead, which is a join and an aggregate. A round takes
+several such steps in one job, and the next round starts from the blend of their results that is nearest to
+being fixed (Anderson acceleration). Only a small matrix of sums reaches the driver, however many actions there are.
+"""
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.numbers import constant_array
 from windrow.operators.actions import PAY, with_neighbours
 from windrow.operators.windows import SESSION, Session
-from windrow.runtime import materialize
+from windrow.runtime import materialize, release
+
+# The most that one more step may change any chance.
+TOLERANCE = 1e-12
 
-# Chains with up to this many actions are solved as one linear system, larger ones by repeated joins.
-MAX_DIRECT_ACTIONS = 500
-TOLERANCE = 1e-10
+_STEPS_PER_ROUND = 8
 
 
-def goal_probabilities(
-    actions: DataFrame, goal: str = PAY, window: Session = SESSION, max_direct_actions: int = MAX_DIRECT_ACTIONS
-) -> DataFrame:
+def goal_probabilities(actions: DataFrame, goal: str = PAY, window: Session = SESSION) -> DataFrame:
     """Per action of materialized `user_actions`: `record_count` and `probability` of reaching `goal`.
 
     Every observed session ends, so the chain can be left from any action and the solution is unique.
     """
-    pairs = materialize(with_neighbours(actions, window).groupBy("action", F.expr("next.action AS successor")).count())
-    states = materialize(pairs.groupBy("action").agg(F.sum("count").alias("record_count")))
-    moves = (
-        pairs.where((F.col("action") != goal) & F.col("successor").isNotNull())
-        .join(states, "action")
-        .selectExpr("action", "successor", "count / record_count AS chance")
-    )
-    solve = _solve_directly if states.count() <= max_direct_actions else _solve_by_joins
-    return solve(states, moves, goal)
+    moves = materialize(_moves(actions, goal, window))
+    steps = materialize(_look_ahead(moves, moves.where("action = successor").selectExpr("action", "reward AS step_0")))
+    changes = [F.col(f"step_{step + 1}") - F.col(f"step_{step}") for step in range(_STEPS_PER_ROUND)]
+    # Weighted by record counts, a step never enlarges an error, so a blend does at least as well as the last step.
+    directions = [changes[-1], *(change - changes[-1] for change in changes[:-1])]
+    products = [F.array(*(F.sum(F.col("record_count") * one * other) for other in directions)) for one in directions]
+    while (steps.agg(F.max(F.abs(changes[-1]))).first()[0] or 0) > TOLERANCE:
+        weights = _blend(np.array(steps.agg(*products).first()))
+        blended = sum(F.col(f"step_{step + 1}") * weight for step, weight in enumerate(weights))
+        steps, superseded = materialize(_look_ahead(moves, steps.select("action", blended.alias("step_0")))), steps
+        release(superseded)
+    release(moves)
+    return steps.selectExpr("action", "record_count", f"least(greatest(step_{_STEPS_PER_ROUND}, 0), 1) AS probability")
 
 
-def _solve_directly(states: DataFrame, moves: DataFrame, goal: str) -> DataFrame:
-    names = [row.action for row in states.collect()]
-    index = {name: place for place, name in enumerate(names)}
-    system = np.identity(len(names))
-    for action, successor, chance in moves.collect():
-        system[index[action], index[successor]] -= chance
-    is_goal = np.array([name == goal for name in names], dtype=bool)
+def _moves(actions: DataFrame, goal: str, window: Session) -> DataFrame:
+    """Each action's `chance` of each other `successor`, and a row of chance 0 to itself.
 
-    can_reach = is_goal
-    for _ in names:
-        can_reach = can_reach | (system[:, can_reach] < 0).any(axis=1)
-    solution = np.where(can_reach, np.linalg.solve(system, is_goal.astype(float)).clip(0, 1), 0.0)
-
-    lookup = F.map_from_arrays(constant_array(names, "STRING"), constant_array(solution.tolist(), "DOUBLE"))
-    return states.withColumn("probability", lookup[F.col("action")])
+    An action that repeats itself only postpones its outcome, so that move is folded into the others.
+    """
+    pairs = materialize(with_neighbours(actions, window).groupBy("action", F.expr("next.action AS successor")).count())
+    states = pairs.groupBy("action").agg(
+        F.sum("count").alias("record_count"), F.expr("sum(count) FILTER (WHERE NOT action <=> successor) AS leaving")
+    )
+    onward = pairs.where((F.col("action") != goal) & (F.col("action") != F.col("successor"))).join(states, "action")
+    return (
+        onward.selectExpr("action", "record_count", "successor", "count / leaving AS chance")
+        .union(states.selectExpr("action", "record_count", "action", "0D"))
+        .withColumn("reward", (F.col("action") == goal).cast("double"))
+    )
 
 
-def _solve_by_joins(states: DataFrame, moves: DataFrame, goal: str) -> DataFrame:
-    """Look one step further each time. `undecided`, the chance of still being under way, bounds the error."""
-    is_goal = (F.col("action") == goal).cast("double")
-    # An action that repeats itself only postpones its outcome, so that move is folded into the others.
-    staying = moves.where("action = successor").selectExpr("action", "chance AS staying")
-    leaving = materialize(
-        moves.where("action != successor")
-        .join(staying, "action", "left")
-        .selectExpr("action", "successor", "chance / (1 - coalesce(staying, 0)) AS chance")
-    )
-    estimate = states.withColumns({"probability": is_goal, "undecided": 1 - is_goal})
-    while (estimate.agg(F.max("undecided")).first()[0] or 0) > TOLERANCE:
-        ahead = (
-            leaving.join(estimate.withColumnRenamed("action", "successor"), "successor")
-            .groupBy("action")
-            .agg(F.expr("sum(chance * probability) AS probability"), F.expr("sum(chance * undecided) AS undecided"))
+def _look_ahead(moves: DataFrame, estimates: DataFrame) -> DataFrame:
+    """From `step_0` of each action, `step_1` and the further steps of a round."""
+    for taken in range(_STEPS_PER_ROUND):
+        further = [f"max(reward) + sum(chance * step_{step}) AS step_{step + 1}" for step in range(taken + 1)]
+        estimates = (
+            moves.join(estimates.drop("record_count").withColumnRenamed("action", "successor"), "successor")
+            .groupBy("action", "record_count")
+            .agg(F.expr("max(step_0) FILTER (WHERE action = successor) AS step_0"), *map(F.expr, further))
         )
-        estimate = materialize(
-            states.join(ahead, "action", "left").withColumns(
-                {"probability": F.coalesce("probability", is_goal), "undecided": F.coalesce("undecided", F.lit(0.0))}
-            )
-        )
-    return estimate.drop("undecided")
+    return estimates
+
+
+def _blend(products: np.ndarray) -> list[float]:
+    """Weights that add up to one and make the steps' changes cancel as far as they can."""
+    scale = np.sqrt(products.diagonal()[1:]).clip(min=TOLERANCE**2)
+    weights = np.linalg.lstsq(products[1:, 1:] / np.outer(scale, scale), -products[0, 1:] / scale, 1e-13)[0] / scale
+    return [*weights.tolist(), float(1 - weights.sum())]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from windrow.operators.actions import with_neighbours
 from windrow.operators.windows import SESSION, Session
-from windrow.runtime import materialize
+from windrow.runtime import broadcast_if_small, materialize
 from windrow.schemas import UNKNOWN
 
 _RULE = "previous_action STRING, action STRING, predicted_action STRING"
@@ -81,7 +81,7 @@ class NextActionModel:
         usual = self.rules.where(is_usual).select("action", F.col("predicted_action").alias("usual"))
         prediction = F.coalesce("predicted_action", "usual", F.lit(UNKNOWN))
         return (
-            examples.join(self.rules.where(~is_usual), ["previous_action", "action"], "left")
-            .join(usual, "action", "left")
+            examples.join(broadcast_if_small(self.rules.where(~is_usual)), ["previous_action", "action"], "left")
+            .join(broadcast_if_small(usual), "action", "left")
             .select(*examples.columns, prediction.alias("predicted_action"))
         )

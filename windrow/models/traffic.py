@@ -1,39 +1,40 @@
-"""Forecasting a topic's records per minute, one minute ahead, by linear regression."""
+"""Forecasting a topic's records per minute, one minute ahead, as a blend of means over shorter and longer pasts.
+
+The blend's weights are non-negative and add up to one. It can thus always fall back on the previous minute or on
+the overall mean, and even a few minutes of training can't lead it far astray.
+"""
 
-import math
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import combinations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.functions.instants import DAY_MS, MINUTE_MS
+from windrow.functions.instants import MINUTE_MS
+from windrow.functions.measures import count, total
 from windrow.models.saved import SavedAsJson
+from windrow.operators.ordered import before, scan
 from windrow.operators.series import unbroken_counts
 from windrow.operators.windows import Tumbling
 
 _MEMORIES_IN_MINUTES = (1, 2, 5, 15, 60)
-_DAY_ANGLE = f"pmod(span_start, {DAY_MS}) * {2 * math.pi / DAY_MS!r}D"
-FEATURES = (*(f"mean_of_{minutes}" for minutes in _MEMORIES_IN_MINUTES), "day_sine", "day_cosine")
-
-_MIN_MINUTES_PER_FEATURE = 10
+FEATURES = tuple(f"mean_of_{minutes}" for minutes in _MEMORIES_IN_MINUTES)
 
 
 def minute_features(records: DataFrame) -> DataFrame:
-    """Every minute's `span_start` and `event_count`, with `FEATURES` from earlier minutes and the time of day."""
+    """Every minute's `span_start` and `event_count`, with `FEATURES` from earlier minutes; null for the first."""
     counts = unbroken_counts(records, Tumbling(timedelta(minutes=1)))
     recalled = counts.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(_MEMORIES_IN_MINUTES)))))
     means = [
-        F.expr(f"coalesce(avg(event_count) FILTER (WHERE age BETWEEN 1 AND {minutes}), 0) AS mean_of_{minutes}")
-        for minutes in _MEMORIES_IN_MINUTES
+        F.expr(f"avg(event_count) FILTER (WHERE age BETWEEN 1 AND {minutes}) AS {name}")
+        for minutes, name in zip(_MEMORIES_IN_MINUTES, FEATURES)
     ]
     return (
         recalled.groupBy(F.expr(f"span_start + age * {MINUTE_MS} AS span_start"))
         .agg(F.expr("max(event_count) FILTER (WHERE age = 0) AS event_count"), *means)
         .where("event_count IS NOT NULL")
-        .selectExpr("*", f"sin({_DAY_ANGLE}) AS day_sine", f"cos({_DAY_ANGLE}) AS day_cosine")
     )
 
 
@@ -46,17 +47,30 @@ class TrafficModel(SavedAsJson):
 
     @classmethod
     def fit(cls, minutes: DataFrame) -> "TrafficModel | None":
-        """Fit rows of `minute_features`; None if there are none. Too short or flat a history predicts its mean."""
-        size, mean, spread = minutes.selectExpr("count(*)", "avg(event_count)", "stddev_pop(event_count)").first()
-        if not size:
+        """The blend with the least squared error on rows of `minute_features`; None if there are none."""
+        [mean] = minutes.agg(F.avg("event_count")).first()
+        if mean is None:
             return None
-        if size < _MIN_MINUTES_PER_FEATURE * len(FEATURES) or not spread:
-            return cls(mean, {})
-        examples = minutes.select(array_to_vector(F.array(*FEATURES)).alias("features"), "event_count")
-        regression = LinearRegression(labelCol="event_count", solver="normal", regParam=1e-4 * spread).fit(examples)
-        return cls(regression.intercept, dict(zip(FEATURES, regression.coefficients.tolist())))
+        # The overall mean is judged as it stood before each minute, or hindsight would flatter it on a trend.
+        known = scan(minutes, [], ["span_start"], so_far=before(total("event_count")), age=before(count()))
+        forecasts = [*map(F.col, FEATURES), F.col("so_far") / F.col("age")]
+        errors = [forecast - F.col("event_count") for forecast in forecasts]
+        products = [F.coalesce(F.avg(one * other), F.lit(0.0)) for one in errors for other in errors]
+        moments = np.reshape(known.agg(*products).first(), (len(errors), len(errors)))
+        *weights, of_mean = _best_blend(moments).tolist()
+        return cls(of_mean * mean, dict(zip(FEATURES, weights)))
 
     def forecast(self) -> Column:
         """The expected count of a row of `minute_features`, never negative."""
-        expected = sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
-        return F.greatest(expected, F.lit(0.0))
+        return sum((F.col(name) * weight for name, weight in self.weights.items()), F.lit(self.intercept))
+
+
+def _best_blend(moments: np.ndarray) -> np.ndarray:
+    """Minimize w'Mw over weights w. The best blend is the unconstrained one of some subset; ties go to the first."""
+    size, blends = len(moments), []
+    for members in (list(some) for many in range(1, size + 1) for some in combinations(range(size), many)):
+        blend, ridge = np.zeros(size), 1e-12 * (moments.trace() + 1) * np.identity(len(members))
+        blend[members] = np.linalg.solve(moments[np.ix_(members, members)] + ridge, np.ones(len(members)))
+        if (blend >= 0).all():
+            blends.append(blend / blend.sum())
+    return min(blends, key=lambda blend: blend @ moments @ blend)
