@@ -37,6 +37,12 @@ def write_data_folder(folder: Path, size: int, seed: int = 0) -> str:
     return str(folder)
 
 
+def _is_relayed(record: tuple) -> bool:
+    """Partition 5 starts on the second day, and partition 1 stops before the last."""
+    _, partition, _, arrival, *_ = record
+    return {1: arrival < _MIDNIGHT + _DAY, 5: arrival >= _MIDNIGHT}.get(partition, True)
+
+
 class _Tables:
     def __init__(self, size: int, seed: int):
         self.rows = range(size)
@@ -57,6 +63,7 @@ class _Tables:
             "event_backfill": [(*self.pick(uploads), self.arrival()) for _ in self.rows],
             "event_outbox": [self.event(self.arrival()) for _ in self.rows],
             "events": [self.site_event() for _ in self.rows],
+            "relay_log": list(filter(_is_relayed, self.log([schemas.EVENT_TOPIC], self.event_payload))),
         }
 
     def arrival(self) -> int:

@@ -19,6 +19,7 @@ from windrow.runtime import materialize
 from windrow.sources.commits import Batch
 from windrow.sources.folder import FolderTransport
 from windrow.sources.logs import Sink
+from windrow.streaming.job import Running
 
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -55,13 +56,13 @@ def event_payload(user: str, at_ms: int, value: float) -> str:
 class Inbox:
     """Input topics that a test fills by hand, with the arrival times that it chooses."""
 
-    def __init__(self, folder: Path):
+    def __init__(self, folder: Path, partitions: Sequence[int] = (0,)):
         self._folders = {topic: folder / "inbox" / topic for topic in (schemas.EVENT_TOPIC, schemas.TEXT_TOPIC)}
         self._next_offset = dict.fromkeys(self._folders, 0)
         for path in self._folders.values():
             path.mkdir(parents=True)
         dumps = {topic: str(path) for topic, path in self._folders.items()}
-        self.transport = FolderTransport(str(folder / "topics"), dumps)
+        self.transport = FolderTransport(str(folder / "topics"), dumps, dict.fromkeys(dumps, partitions))
 
     def deliver(self, topic: str, arrivals: Sequence[tuple[int, str | bytes | None]], partition: int = 0) -> None:
         """Add one record for each arrival time in milliseconds and payload."""
@@ -76,6 +77,11 @@ class Inbox:
         self._next_offset[topic] += len(rows)
 
 
+def records_read(run: Running) -> int:
+    """The rows that all queries of a short run took from their sources."""
+    return sum(progress.numInputRows for query in run.queries for progress in query.recentProgress)
+
+
 def crash_after(sink: Sink) -> Sink:
     """A sink that does its work and then fails, before Spark can note the micro-batch as done."""
 

@@ -8,6 +8,7 @@ from windrow.cli import main
 from windrow.operators.windows import TUMBLING
 from windrow.sources.backfill import CorrectableWindows
 from windrow.sources.ingest import BadRecordError
+from windrow.sources.logs import TextLog
 
 
 @pytest.fixture
@@ -66,7 +67,9 @@ def test_texts_are_counted(spark, tmp_path, run):
         "Analytics Result: count=1",
         "Analytics Result: count=2",
     ]
+    assert TextLog(str(tmp_path / "counter" / "log")).read(spark).count() == 3
     assert run("activity-counts", *once(tmp_path / "activity"), "--drain", "--show", 9) == [
+        *(f"Failed to parse JSON: {text}" for text in "abc"),
         "Session> SESSION [unknown, gap=30s]: events = 3",
         "Sliding> SLIDING [10s/5s]: Total events = 3",
         "Sliding> SLIDING [10s/5s]: Total events = 3",
@@ -104,6 +107,23 @@ def test_a_plan_is_written_whole(spark, data_dir, tmp_path):
     assert spark.read.parquet(str(tmp_path / "sweep")).count() == 6
 
 
+def test_a_plan_is_printed_whole(spark, data_dir, capsys):
+    main(["plan", "session_sum_batch", data_dir])
+    assert capsys.readouterr().out.count("\n") == plans.history.session_sum_batch(spark, data_dir).count() > 20
+
+
+def test_a_redriven_event_joins_the_windows_of_a_history(spark, tmp_path, run, events_path):
+    dump, aside = str(tmp_path / "dump"), str(tmp_path / "aside")
+    records(spark, [f'{{"id":"z","timestamp":{at},"value":5,"extra":1}}' for at in (98, 200)]).write.parquet(dump)
+    main(["load-events", dump, "--table", str(tmp_path / "table"), "--quarantine", aside])
+    run("redrive", aside, "--folder", tmp_path / "redrive")
+    lines = run("window-sums", "tumbling", *once(tmp_path / "sums"), "--history", events_path, "--show", 9)
+    assert [line.partition(',"windowStart"')[0] for line in lines] == [
+        'Tumbling Window Result> {"key":"a","value":2.675',
+        'Tumbling Window Result> {"key":"z","value":5.0',
+    ]
+
+
 def test_the_help_lists_every_plan(capsys):
     with pytest.raises(SystemExit):
         main(["plan", "--help"])

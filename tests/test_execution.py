@@ -1,5 +1,6 @@
 """How plans run: what they read, shuffle and broadcast, and what executors need for them."""
 
+import os
 import re
 import subprocess
 import sys
@@ -8,11 +9,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark import cloudpickle
 
-from tests.support import tuples
-from windrow import runtime
+from tests.support import frame, tuples
+from windrow import runtime, schemas
 from windrow.functions import json_members
 from windrow.functions.measures import count
 from windrow.operators import decode
+from windrow.operators.offsets import from_offsets
 from windrow.operators.sessions import sessions
 from windrow.plans import audits, data, history, lateness, topics
 from windrow.plans import sessions as session_plans
@@ -71,6 +73,23 @@ def test_counts_over_all_users_read_no_payload(spark, data_dir, physical_plan):
     assert text.count("ReadSchema: struct<arrived_at:timestamp>") == 2
 
 
+def test_start_offsets_reach_the_scan(spark, data_dir, physical_plan):
+    offsets = frame(spark, [("t", 0, 1234567)], schemas.START_OFFSET)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    text = physical_plan(from_offsets(data.records(spark, data_dir, "event_log"), offsets))
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(msg_offset,1234567\)", text)
+
+
+@pytest.mark.parametrize("partitions", [5, 300])
+def test_the_pushed_filter_loses_no_unread_record(spark, partitions):
+    starts = {("a", partition): 1 + partition % 3 for partition in range(1, partitions - 1) if partition % 50 != 2}
+    positions = [(topic, partition, at) for topic in "ab" for partition in range(partitions) for at in range(4)]
+    offsets = frame(spark, [(*partition, start) for partition, start in starts.items()], schemas.START_OFFSET)
+    unread = from_offsets(frame(spark, positions, "topic STRING, partition_id BIGINT, msg_offset BIGINT"), offsets)
+    assert tuples(unread) == [position for position in positions if position[2] >= starts.get(position[:2], 0)]
+
+
 def test_only_a_side_within_the_bound_is_broadcast(spark, physical_plan):
     def join_with(max_bytes: int) -> str:
         return physical_plan(spark.range(1_000).join(runtime.broadcast_if_small(spark.range(100), max_bytes), "id"))
@@ -85,6 +104,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert stored.inputFiles() and all(shared in path for path in stored.inputFiles())
 
 
+def test_a_released_result_is_removed(spark):
+    stored = runtime.materialize(spark.range(10))
+    paths = [path.removeprefix("file://") for path in stored.inputFiles()]
+    assert all(map(os.path.exists, paths))
+    runtime.release(stored)
+    assert not any(map(os.path.exists, paths))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     configured = SimpleNamespace(sparkContext=context, conf={runtime.SHARED_FOLDER_SETTING: "hdfs:///scratch/"})

@@ -7,15 +7,18 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support import event_payload, frame, records, tuples
+from tests.support import as_bytes, assert_same_rows, duckdb_over, event_payload, frame, records, tuples
 from windrow import schemas
+from windrow.operators.decode import decode_events
+from windrow.plans import data, lateness, topics
 from windrow.sources import ingest
 from windrow.sources.commits import Batch, CommitFolder
 from windrow.sources.dumps import stream_table
 from windrow.sources.files import Files
 from windrow.sources.folder import FolderTransport
 from windrow.sources.publish import publish_events, publish_texts
-from windrow.sources.tables import AppendTable, UpsertTable
+from windrow.sources.redrive import Redrive
+from windrow.sources.tables import AppendTable, ChangeTable, IndexedTable, UpsertTable
 from windrow.streaming.carried import CarriedRows
 from windrow.streaming.watermarks import Watermark
 
@@ -75,6 +78,35 @@ def test_a_rewrite_may_empty_a_partition_but_not_replace_an_unread_one(spark, tm
     assert tuples(table.read()) == [(1, 1), (1, 2)]
 
 
+def test_changes_are_folded_so_that_few_folders_hold_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ChangeTable, "_FOLDED_AT_ONCE", 3)
+    table, rows, folders = ChangeTable(spark, str(tmp_path), SCHEMA, add_up), frame(spark, [(1, 1)], SCHEMA), []
+    for number in (*range(10), 9):
+        table.add(rows, Batch("job", number))
+        folders.append(len(table.current_folders()))
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 2]
+    assert tuples(table.read()) == [(1, 10)]
+
+
+def test_a_write_does_not_list_the_earlier_commits(spark, tmp_path, monkeypatch):
+    rows = frame(spark, [(1, 5)], SCHEMA)
+    for _ in range(2):
+        AppendTable(spark, str(tmp_path), SCHEMA).append(rows)
+    monkeypatch.delattr(Files, "last_name")
+    for _ in range(2):
+        AppendTable(spark, str(tmp_path), SCHEMA).append(rows)
+    assert tuples(AppendTable(spark, str(tmp_path), SCHEMA).read()) == [(1, 5)] * 4
+
+
+def test_an_indexed_table_opens_only_the_files_of_the_wanted_partitions(spark, tmp_path):
+    table = IndexedTable(spark, str(tmp_path), SCHEMA, "day")
+    for number, days in enumerate([(-1, 2), (2,), (3,), (2, 3)]):
+        table.append(frame(spark, [(day, number) for day in days], SCHEMA))
+    assert table.partitions() == {-1: [[0, 0]], 2: [[0, 1], [3, 3]], 3: [[2, 3]]}
+    some = table.read_partitions([-1, 3, 9])
+    assert (tuples(some), len(some.inputFiles())) == ([(-1, 0), (3, 2), (3, 3)], 3)
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     folder = CommitFolder(spark, str(tmp_path))
     base = folder.head()
@@ -146,6 +178,47 @@ def test_events_without_user_or_time_are_set_aside(spark, tmp_path):
     assert tuples(AppendTable(spark, aside, schemas.EVENT).read()) == [(None, 2, 2.0), ("c", None, 3.0)]
 
 
+def test_the_whole_outbox_is_published_and_equal_keys_share_a_partition(spark, data_dir):
+    published = topics.event_publish_job(spark, data_dir)
+    outbox = """SELECT user_id AS msg_key, user_id, event_time, if(isfinite(event_value), event_value, NULL)
+        FROM event_outbox WHERE user_id IS NOT NULL AND event_time IS NOT NULL"""
+    expected = tuples(duckdb_over(data_dir).sql(outbox).to_arrow_table())
+    assert_same_rows(published.select("msg_key", "user_id", "event_time", "event_value"), expected)
+    homes = tuples(published.select("msg_key", "partition_id").distinct())
+    assert len(homes) == len(dict(homes)) and set(dict(homes).values()) == {0, 1}
+
+
+def test_repairable_events_are_published_once_across_a_crash(spark, tmp_path, monkeypatch):
+    # Made-up payloads: one with an extra field, one without a zone, and two that stay broken.
+    payloads = [
+        '{"id":7,"timestamp":1,"value":"2.5","Value":[]} junk',
+        '{"id":"b","timestamp":"1970-01-01t00:00:02.0000019"}',
+        '{"id":"c","timestamp":"1970-01-01 00:00:02"}',
+        b"\xff",
+    ]
+    quarantined, redrive = records(spark, payloads), Redrive(FolderTransport(str(tmp_path)), str(tmp_path / "redrive"))
+    with monkeypatch.context() as broken, pytest.raises(AttributeError):
+        broken.delattr(FolderTransport, "publish")
+        redrive.run(quarantined.where("msg_offset = 0"))
+    for _ in range(2):
+        redrive.run(quarantined.union(quarantined))
+    republished = decode_events(redrive.transport.read(spark, [schemas.EVENT_TOPIC]))
+    assert tuples(republished.select("msg_key", "user_id", "event_time", "reason", "event_value")) == [
+        ("7", "7", 1_000_000, None, 2.5),
+        ("b", "b", 2_000_001, None, 0.0),
+    ]
+    outcomes = redrive.ledger(spark).read().select("msg_offset", "recovered", "payload")
+    assert tuples(outcomes) == [(at, at < 2, as_bytes(payload)) for at, payload in enumerate(payloads)]
+
+
+def test_the_lateness_audit_keeps_the_dropped_events(spark, data_dir, tmp_path):
+    late = lateness.late_event_audit(spark, data_dir, dropped_path=str(tmp_path))
+    dropped = late.where("tumbling_dropped OR sliding_dropped > 0")
+    expected = data.archived_events(spark, data_dir).join(dropped, "record_id", "semi")
+    columns = ["record_id", "user_id", "event_time", "event_value"]
+    assert tuples(spark.read.parquet(str(tmp_path)).select(columns)) == tuples(expected.select(columns)) != []
+
+
 def test_equal_texts_each_get_their_own_number(spark, tmp_path):
     transport = FolderTransport(str(tmp_path))
     rows = frame(spark, [(2, "b")] * 300 + [(2, None), (1, "z")], "at TIMESTAMP, text STRING")

@@ -13,7 +13,8 @@ from windrow.sources.folder import FolderTransport
 from windrow.streaming.event_tables import EventLandingJob, UserStateJob
 from windrow.streaming.heavy_keys import HeavyKeysJob
 from windrow.streaming.job import Flow, Job
-from windrow.streaming.results import CurrentResultsJob
+from windrow.streaming.reader_groups import ReaderGroup
+from windrow.streaming.results import CurrentResultsJob, ResultFeedJob
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -67,6 +68,35 @@ def test_an_old_event_adds_to_a_user_without_becoming_the_latest(spark, inbox, p
     assert tuples(users) == [("a", 2, 5.0, 1_000_000, 1.0), ("b", 1, 2.0, 5_000_000, 2.0)]
 
 
+def test_an_update_writes_only_the_users_that_it_changes(spark, inbox, paths):
+    job = UserStateJob(transport=inbox.transport, **paths)
+    for users in (20_000, 40):
+        send(inbox, *((f"u{user}", 0, 1) for user in range(users)))
+        job.run(spark)
+    assert spark.read.parquet(job.table(spark).commits.head().path).count() == 40
+    assert tuples(job.table(spark).read().groupBy("event_count").count()) == [(1, 19_960), (2, 40)]
+
+
+def test_the_feed_reports_and_logs_each_record_once_across_a_crash(spark, tmp_path):
+    transport, group = FolderTransport(str(tmp_path / "topics")), ReaderGroup("feed", str(tmp_path / "positions"))
+    job = ResultFeedJob(transport=transport, checkpoint=f"{tmp_path}/job", report_path=f"{tmp_path}/out", group=group)
+
+    def publish(key: str) -> None:
+        result = frame(spark, [("Tumbling", key, 0, 10_000_000, 1.0)], schemas.WINDOW_RESULT)
+        transport.publish(messages(result, result_json()).union(messages(result, result.result_key)), job.topics[0])
+
+    publish("a")
+    crash(spark, job)
+    publish("b")
+    job.run(spark)
+    assert tuples(job.report(spark).read().select("result_key")) == [("a",), ("b",)]
+    assert [line.partition(", Value")[0] for (line,) in tuples(job.full_log.read(spark))] == [
+        *(f"[tumbling_window_out] Refused: not_object, Payload: {key}" for key in "ab"),
+        *(f"[tumbling_window_out] Type: Tumbling, Key: {key}" for key in "ab"),
+    ]
+    assert sum(offset for *_, offset in tuples(group.positions(spark))) == 4
+
+
 def test_a_revised_result_replaces_the_stored_one(spark, tmp_path, paths):
     job = CurrentResultsJob(transport=FolderTransport(str(tmp_path / "topics")), **paths)
 

@@ -9,9 +9,9 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Inbox, crash_after, event_payload, tuples
+from tests.support import Inbox, crash_after, event_payload, records_read, tuples
 from windrow.functions.instants import FIRST_MS
-from windrow.operators.windows import Session, Tumbling
+from windrow.operators.windows import Session, Sliding, Tumbling
 from windrow.plans import data, topics
 from windrow.schemas import EVENT_TOPIC, TEXT_TOPIC
 from windrow.sources.logs import TextLog
@@ -21,6 +21,8 @@ from windrow.streaming.attribution import AttributionJob
 from windrow.streaming.carts import AbandonedCartsJob
 from windrow.streaming.clocks import ArrivalClock, LiveClock
 from windrow.streaming.counter import MessageCounterJob
+from windrow.streaming.job import run_jobs
+from windrow.streaming.reader_groups import ReaderGroup
 
 
 @pytest.fixture
@@ -38,9 +40,9 @@ def options(inbox, tmp_path) -> dict:
     }
 
 
-def act(inbox: Inbox, *actions: tuple[str, int, str]) -> None:
+def act(inbox: Inbox, *actions: tuple[str, int, str], partition: int = 0) -> None:
     arrivals = [(at_ms, json.dumps({"userId": user, "action": action})) for user, at_ms, action in actions]
-    inbox.deliver(TEXT_TOPIC, arrivals)
+    inbox.deliver(TEXT_TOPIC, arrivals, partition)
 
 
 def test_the_counter_publishes_each_count_once_across_a_crash(spark, inbox, tmp_path):
@@ -88,6 +90,51 @@ def test_activity_counts_wait_for_their_time_or_the_drain(spark, inbox, options)
     }
 
 
+def test_records_far_behind_the_clock_are_folded_into_their_stored_windows(spark, inbox, options, tmp_path):
+    job = ActivityCountsJob(group=ReaderGroup("activity", str(tmp_path / "positions")), **options)
+    act(inbox, ("a", 1_000, "view"), ("a", 39_000, "view"), ("b", 300_000, "view"))
+    assert records_read(job.run(spark)) == 3
+    inbox.deliver(TEXT_TOPIC, [(9_000, '{"userId":"a"}'), (9_500, "two\nlines")], partition=1)
+    job.run(spark)
+
+    closed = job.table(spark).read().where("window_type != 'Sliding'")
+    assert tuples(closed.selectExpr("group_key", "unix_millis(window_start)", "event_count")) == [
+        ("a", 1_000, 3),
+        ("all", 0, 3),
+        ("all", 30_000, 1),
+        ("unknown", 9_500, 1),
+    ]
+    totals = job.all_counts(spark).groupBy("window_type").sum("event_count")
+    assert tuples(totals) == [("Session", 5), ("Sliding", 10), ("Tumbling", 5)]
+    assert tuples(job.parse_report(spark).read().select("reason")) == [("no_action",), ("unparseable",)]
+    assert ("Failed to parse JSON: two\\nlines",) in tuples(job.full_log.read(spark))
+    assert tuples(job.group.positions(spark)) == [(TEXT_TOPIC, 0, 3), (TEXT_TOPIC, 1, 5)]
+
+
+@pytest.mark.parametrize("job_class", [ActivityCountsJob, AbandonedCartsJob, AttributionJob])
+def test_a_drained_checkpoint_refuses_more_records(spark, inbox, options, job_class):
+    job = job_class(**options)
+    job.drain(spark)
+    act(inbox, ("a", 0, "view"))
+    with pytest.raises(StreamingQueryException, match="was drained"):
+        job.run(spark)
+
+
+def test_carts_and_attribution_wait_for_a_partition_five_minutes_behind(spark, tmp_path):
+    inbox = Inbox(tmp_path, partitions=(0, 1))
+    carts, attribution = jobs = [
+        job_class(transport=inbox.transport, checkpoint=f"{tmp_path}/job{at}", table_path=f"{tmp_path}/table{at}")
+        for at, job_class in enumerate([AbandonedCartsJob, AttributionJob])
+    ]
+    inbox.deliver(EVENT_TOPIC, [(0, event_payload("a", 6_000, 1))])
+    act(inbox, ("a", 0, "add_to_cart"), ("b", 0, "add_to_cart"), ("c", 300_000, "view"))
+    run_jobs(spark, jobs)
+    act(inbox, ("a", 5_000, "pay"), ("c", 300_000, "view"), partition=1)
+    run_jobs(spark, jobs)
+    assert tuples(carts.table(spark).read().select("user_id")) == [("b",)]
+    assert tuples(attribution.table(spark).read().select("action")) == [("pay",)]
+
+
 def test_a_drain_waits_for_a_backlog_that_takes_several_batches(spark, inbox, options):
     limited = replace(inbox.transport, batch_limit=1)
     job = ActivityCountsJob(windows=[Tumbling()], **options | {"transport": limited})
@@ -112,7 +159,9 @@ def test_the_live_clock_closes_windows_while_the_topic_is_idle(spark, inbox, opt
 
 def test_live_counts_add_up_to_the_whole_log(spark, data_dir):
     size = data.records(spark, data_dir, "action_log").count()
-    totals = topics.live_clock_activity_counts(spark, data_dir).groupBy("window_type").sum("event_count")
+    second = timedelta(seconds=1)
+    windows = [Tumbling(second), Sliding(second, second / 2), Session(3 * second)]
+    totals = topics.live_clock_activity_counts(spark, data_dir, windows).groupBy("window_type").sum("event_count")
     assert tuples(totals) == [("Session", size), ("Sliding", 2 * size), ("Tumbling", size)]
 
 

@@ -6,13 +6,14 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import Inbox, assert_same_rows, crash_after, duckdb_over, event_payload, tuples
+from tests.support import Inbox, assert_same_rows, crash_after, duckdb_over, event_payload, events, records_read, tuples
 from windrow import schemas
 from windrow.operators.decode import accepted, decode_events
 from windrow.operators.encode import TimeForm
 from windrow.operators.events import usable_events
 from windrow.operators.windows import SESSION, SLIDING, TUMBLING, Sliding
 from windrow.plans import sql, window_jobs
+from windrow.sources.folder import FolderTransport
 from windrow.sources.logs import TextLog
 from windrow.sources.transport import Start
 from windrow.streaming.reader_groups import ReaderGroup
@@ -71,8 +72,8 @@ def job(inbox, tmp_path) -> WindowSumJob:
     return WindowSumJob(transport=inbox.transport, checkpoint=str(tmp_path / "job"), start_at=Start.EARLIEST)
 
 
-def send(inbox: Inbox, *events: tuple, partition: int = 0, arrived_ms: int = 0) -> None:
-    inbox.deliver(schemas.EVENT_TOPIC, [(arrived_ms, event_payload(*event)) for event in events], partition)
+def send(inbox: Inbox, *delivery: tuple, partition: int = 0, arrived_ms: int = 0) -> None:
+    inbox.deliver(schemas.EVENT_TOPIC, [(arrived_ms, event_payload(*event)) for event in delivery], partition)
 
 
 def published(spark, job: WindowSumJob) -> list[tuple]:
@@ -88,7 +89,7 @@ def test_late_events_across_restarts(spark, inbox, job, case):
         send(inbox, *delivery)
         job.run(spark)
     assert published(spark, job) == expected
-    assert job.run(spark).records_read() == 0
+    assert records_read(job.run(spark)) == 0
     assert published(spark, job) == expected
 
 
@@ -122,6 +123,49 @@ def test_a_lagging_partition_holds_windows_open_until_it_is_idle(spark, inbox, j
     assert published(spark, job) == [("a", 0, 10_000, total)]
 
 
+@pytest.mark.parametrize(("idle_after", "total"), [(None, 7.0), (timedelta(minutes=1), 3.0)])
+def test_a_partition_that_has_not_started_is_awaited_until_it_is_idle(spark, job, tmp_path, idle_after, total):
+    inbox = Inbox(tmp_path / "two", partitions=(0, 1))
+    job = replace(job, transport=inbox.transport, follow=SlowestPartition(idle_after))
+    for arrived_ms, value in (0, 1), (60_001, 2):
+        send(inbox, ("a", 1_000, value), ("z", 90_000, 0), arrived_ms=arrived_ms)
+        job.run(spark)
+    send(inbox, ("a", 3_000, 4), ("z", 91_000, 0), partition=1, arrived_ms=91_000)
+    job.run(spark)
+    assert published(spark, job) == [("a", 0, 10_000, total)]
+
+
+def test_jobs_with_a_watermark_read_each_record_once_and_refuse_a_batch_limit(spark, inbox, job, tmp_path):
+    send(inbox, ("a", 0, 1), ("z", 100_000, 0))
+    job = replace(job, group=ReaderGroup("sums", str(tmp_path / "positions")))
+    distinct = DistinctSumJob(transport=job.transport, checkpoint=str(tmp_path / "d"), table_path=str(tmp_path / "t"))
+    for one in job, distinct:
+        with pytest.raises(ValueError, match="batch_limit"):
+            replace(one, transport=replace(one.transport, batch_limit=1)).run(spark)
+        assert records_read(one.run(spark)) == 2
+        assert one.quarantine(spark).commits.head().number < 0
+
+
+def test_a_sum_that_overflows_is_set_aside(spark, inbox, job):
+    send(inbox, ("a", 0, 1e308), ("a", 1, 1e308), ("b", 0, 1), ("z", 100_000, 0))
+    job.run(spark)
+    assert published(spark, job) == [("b", 0, 10_000, 1.0)]
+    assert tuples(job.unpublishable(spark).read().select("result_key", "reason")) == [("a", "not_finite")]
+
+
+def test_history_is_taken_over_once_and_only_before_the_stream(spark, inbox, job, tmp_path):
+    job, history = replace(job, window=SESSION), events(spark, [("a", 0, 1), ("a", 50_000, 2)])
+    send(inbox, ("a", 60_000, 4), ("b", 1_000, 8), ("z", 200_000, 0))
+    for _ in range(2):
+        job.take_over(history)
+        job.run(spark)
+    assert published(spark, job) == [("a", 0, 30_000, 1.0), ("a", 50_000, 90_000, 6.0)]
+    started = replace(job, checkpoint=str(tmp_path / "started"))
+    started.run(spark)
+    with pytest.raises(ValueError, match="already streamed"):
+        started.take_over(history)
+
+
 @pytest.mark.parametrize("window", [TUMBLING, SESSION], ids=lambda window: window.label)
 def test_a_strict_job_stops_at_a_bad_record_and_publishes_nothing(spark, inbox, job, window):
     job = replace(job, window=window, strict=True)
@@ -201,6 +245,18 @@ def test_a_successor_starts_from_the_saved_positions(spark, inbox, job, tmp_path
     assert tuples(group.positions(spark, schemas.EVENT_TOPIC)) == [(schemas.EVENT_TOPIC, 0, 4)]
 
 
+def test_a_failed_publish_leaves_the_position_for_the_successor(spark, inbox, job, tmp_path, monkeypatch):
+    job = replace(job, group=ReaderGroup("sums", str(tmp_path / "positions")))
+    send(inbox, ("a", 1_000, 1), ("z", 20_000, 0))
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
+        broken.delattr(FolderTransport, "publish")
+        job.run(spark)
+    positions = job.group.positions(spark, schemas.EVENT_TOPIC)
+    assert tuples(positions) == []
+    replace(job, checkpoint=str(tmp_path / "successor"), start_at=positions).run(spark)
+    assert published(spark, job) == [("a", 0, 10_000, 1.0)]
+
+
 def test_resent_events_are_remembered_until_their_window_closes(spark, inbox, tmp_path):
     job = DistinctSumJob(transport=inbox.transport, checkpoint=str(tmp_path / "job"), table_path=str(tmp_path / "sums"))
     send(inbox, ("a", 1_000, 1), ("a", 1_000, 1), ("a", 9_000, 2))
@@ -212,8 +268,8 @@ def test_resent_events_are_remembered_until_their_window_closes(spark, inbox, tm
 
 def test_open_periods_of_a_rollup_survive_a_restart(spark, inbox, tmp_path):
     records = inbox.transport.subscribe(spark, [schemas.EVENT_TOPIC], Start.EARLIEST, str(tmp_path / "start"))
-    events = usable_events(accepted(decode_events(records)))
-    job = RollupJob(events=events, checkpoint=str(tmp_path / "job"), folder=str(tmp_path / "rollup"))
+    stream = usable_events(accepted(decode_events(records)))
+    job = RollupJob(events=stream, checkpoint=str(tmp_path / "job"), folder=str(tmp_path / "rollup"))
 
     def closed_after(*delivery: tuple) -> list[tuple]:
         send(inbox, *delivery)
@@ -231,21 +287,18 @@ def test_open_periods_of_a_rollup_survive_a_restart(spark, inbox, tmp_path):
 
 def test_live_jobs_skip_what_was_there_and_close_windows_as_events_arrive(spark, data_dir):
     after_first_day = """
-        WITH decoded AS ({{decoded_events}}),
-        ev AS (
-            SELECT * FROM decoded
-            QUALIFY reason IS NULL AND msg_offset > coalesce(
-                max(msg_offset) FILTER (arrival_day = (SELECT min(arrival_day) FROM decoded))
-                    OVER (PARTITION BY partition_id), -1)
-        ),
-        placed AS (SELECT *, ms - (ms % 10000 + 10000) % 10000 AS start_ms FROM ev)
-        SELECT * EXCLUDE (closed_on) FROM ({{sums_closed_by_day}})"""
-    results = window_jobs.live_window_jobs(spark, data_dir)
+        CREATE TABLE later AS SELECT * FROM event_log
+        QUALIFY msg_offset > coalesce(max(msg_offset) FILTER (
+            epoch_us(arrived_at) // 86400000000 = (SELECT min(epoch_us(arrived_at)) // 86400000000 FROM event_log)
+        ) OVER (PARTITION BY partition_id), -1);
+        CREATE OR REPLACE VIEW event_log AS SELECT * FROM later"""
+    database = duckdb_over(data_dir).execute(after_first_day)
+    results = window_jobs.live_window_jobs(spark, data_dir, every=timedelta(seconds=0.5))
     assert tuples(results.select("window_type", "topic").distinct()) == sorted(schemas.RESULT_TOPICS.items())
-    assert_same_rows(
-        results.where("window_type = 'Tumbling'").drop("topic", "window_type"),
-        duckdb_over(data_dir).sql(sql.expand(after_first_day)).to_arrow_table(),
-    )
+    for kind in schemas.RESULT_TOPICS:
+        expected = database.sql(sql.statement(f"{kind.lower()}_job_restart")).to_arrow_table()
+        found = results.where(results.window_type == kind).drop("topic", "window_type")
+        assert_same_rows(found, expected.drop_columns("closed_on"))
     assert not spark.streams.active
 
 

@@ -3,6 +3,7 @@
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from windrow import plans, schemas
 from windrow.operators.events import usable_events
@@ -13,6 +14,7 @@ from windrow.sources.backfill import CorrectableWindows
 from windrow.sources.dumps import read_dump
 from windrow.sources.folder import FolderTransport
 from windrow.sources.kafka import KafkaTransport
+from windrow.sources.redrive import Redrive
 from windrow.sources.tables import quarantine
 from windrow.sources.transport import Start, Transport
 from windrow.streaming.activity import ActivityCountsJob
@@ -30,10 +32,6 @@ WINDOW_NAMES = ("tumbling", "sliding", "session")
 
 def window_sums(spark: SparkSession, args: Namespace) -> None:
     """Sum each user's events per window, and publish each window once it closes."""
-    options = _job_options(args)
-    if args.group:
-        group = ReaderGroup(*args.group)
-        options |= {"group": group, "start_at": group.positions(spark, args.input_topic)}
     job = WindowSumJob(
         window=_window(args.window, args),
         follow=_watermark_rule(args),
@@ -45,15 +43,21 @@ def window_sums(spark: SparkSession, args: Namespace) -> None:
         table_path=args.table,
         late_path=args.late,
         log=args.log,
-        **options,
+        **_job_options(spark, args),
     )
+    if args.history:
+        job.take_over(usable_events(spark.read.schema(schemas.EVENT).parquet(args.history), finite=True))
     _launch(spark, job, args)
 
 
 def activity_counts(spark: SparkSession, args: Namespace) -> None:
     """Count messages by processing time, in tumbling and sliding windows and in each user's sessions."""
     job = ActivityCountsJob(
-        windows=_all_windows(args), topic=args.input_topic, table_path=args.table, log=args.log, **_job_options(args)
+        windows=_all_windows(args),
+        topic=args.input_topic,
+        table_path=args.table,
+        log=args.log,
+        **_job_options(spark, args),
     )
     _launch(spark, job, args)
 
@@ -65,14 +69,14 @@ def message_counter(spark: SparkSession, args: Namespace) -> None:
         output_topic=args.output_topic,
         per_record=not args.totals_only,
         on_counts=args.log,
-        **_job_options(args),
+        **_job_options(spark, args),
     )
     _launch(spark, job, args)
 
 
 def result_feed(spark: SparkSession, args: Namespace) -> None:
     """Validate the result topics and write one readable report."""
-    job = ResultFeedJob(topics=args.topics, report_path=args.report, log=args.log, **_job_options(args))
+    job = ResultFeedJob(topics=args.topics, report_path=args.report, log=args.log, **_job_options(spark, args))
     _launch(spark, job, args)
 
 
@@ -93,7 +97,7 @@ def all_windows(spark: SparkSession, args: Namespace) -> None:
 
 def table_job(job_class: type[TopicJob], spark: SparkSession, args: Namespace) -> None:
     """Run a job that keeps one table up to date."""
-    _launch(spark, job_class(table_path=args.table, **_job_options(args)), args)
+    _launch(spark, job_class(table_path=args.table, **_job_options(spark, args)), args)
 
 
 def publish_events(spark: SparkSession, args: Namespace) -> None:
@@ -118,6 +122,11 @@ def load_events(spark: SparkSession, args: Namespace) -> None:
         ingest.load_events_strictly(records, events)
 
 
+def redrive(spark: SparkSession, args: Namespace) -> None:
+    """Publish again, once, the quarantined events that failed only for extra fields or a missing time zone."""
+    Redrive(_transport(args), args.folder, args.topic).run(quarantine(spark, args.quarantine).read())
+
+
 def export_results(spark: SparkSession, args: Namespace) -> None:
     """Export the tumbling, sliding and session sums of a Parquet table of typed events as JSON lines."""
     events = usable_events(spark.read.schema(schemas.EVENT).parquet(args.source))
@@ -139,7 +148,8 @@ def plan(spark: SparkSession, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(truncate=False)
+        for (line,) in result.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+            print(line)
 
 
 def _window(name: str, args: Namespace) -> WindowKind:
@@ -163,11 +173,15 @@ def _transport(args: Namespace) -> Transport:
     return KafkaTransport(args.brokers, client=dict(args.client), batch_limit=limit)
 
 
-def _job_options(args: Namespace) -> dict:
+def _job_options(spark: SparkSession, args: Namespace) -> dict:
     """What every topic job takes. Options that weren't given keep the job's own default."""
     given = {"start_at": args.start, "quarantine_path": getattr(args, "quarantine", None)}
     if "live_clock" in args:
-        given["clock"] = LiveClock() if args.live_clock else ArrivalClock(args.arrival_delay)
+        by_arrival = ArrivalClock(args.arrival_delay, getattr(args, "idle_after", None))
+        given["clock"] = LiveClock() if args.live_clock else by_arrival
+    if getattr(args, "group", None):
+        group = ReaderGroup(*args.group)
+        given |= {"group": group, "start_at": group.positions(spark)}
     chosen = {name: value for name, value in given.items() if value is not None}
     return {"transport": _transport(args), "checkpoint": args.checkpoint, **chosen}
 

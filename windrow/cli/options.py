@@ -56,16 +56,17 @@ def build_parser(description: str) -> ArgumentParser:
 
 
 def _add_window_jobs(add: _AddCommand) -> None:
-    sums = add("window-sums", commands.window_sums, _job, _durations, _watermark, _time_form, _quarantine, _preview)
+    sum_options = _job, _group, _durations, _watermark, _time_form, _quarantine, _preview
+    sums = add("window-sums", commands.window_sums, *sum_options)
     sums.add_argument("window", choices=commands.WINDOW_NAMES)
     sums.add_argument("--input-topic", default=schemas.EVENT_TOPIC)
     sums.add_argument("--output-topic", help="default: <window>_window_out")
     sums.add_argument("--strict", action="store_true", help="fail at the first invalid payload")
     sums.add_argument("--table", help="also keep the results in this table")
     sums.add_argument("--late", help="keep the events that miss a window in this table")
-    sums.add_argument("--group", nargs=2, metavar=("NAME", "TABLE"), help="start from and save this group's positions")
+    sums.add_argument("--history", help="first publish this Parquet table of typed events, and go on from there")
 
-    feed = add("result-feed", commands.result_feed, _job, _quarantine, _preview)
+    feed = add("result-feed", commands.result_feed, _job, _group, _quarantine, _preview)
     feed.add_argument("--topics", nargs="+", default=list(schemas.RESULT_TOPICS.values()))
     feed.add_argument("--report", required=True, help="table for the accepted results")
 
@@ -73,18 +74,20 @@ def _add_window_jobs(add: _AddCommand) -> None:
 
 
 def _add_other_jobs(add: _AddCommand) -> None:
-    activity = add("activity-counts", commands.activity_counts, _job, _durations, _clock, _preview)
+    activity = add("activity-counts", commands.activity_counts, _job, _group, _durations, _clock, _preview)
     activity.add_argument("--input-topic", default=schemas.TEXT_TOPIC)
     activity.add_argument("--table", help="default: under the checkpoint")
 
-    counter = add("message-counter", commands.message_counter, _job, _preview)
+    counter = add("message-counter", commands.message_counter, _job, _group, _preview)
     counter.add_argument("--input-topic", default=schemas.TEXT_TOPIC)
     counter.add_argument("--output-topic", default=schemas.METRIC_TOPIC)
     counter.add_argument("--totals-only", action="store_true", help="one message per micro-batch, not per record")
 
     for name, job_class in _TABLE_JOBS.items():
-        clock = [_clock] if issubclass(job_class, ClockedJob) else []
-        table_job = add(name, partial(commands.table_job, job_class), _job, _quarantine, *clock, about=job_class)
+        options = [_job, _quarantine]
+        options += [_clock, _idle_after] if issubclass(job_class, ClockedJob) else []
+        options += [] if job_class is HeavyKeysJob else [_group]
+        table_job = add(name, partial(commands.table_job, job_class), *options, about=job_class)
         table_job.add_argument("--table", required=True)
 
 
@@ -105,6 +108,11 @@ def _add_batch_commands(add: _AddCommand) -> None:
     load.add_argument("--table", required=True)
     load.add_argument("--quarantine", help="table for refused records; without it, one bad record fails the load")
 
+    redrive = add("redrive", commands.redrive, _transport)
+    redrive.add_argument("quarantine")
+    redrive.add_argument("--folder", required=True, help="remembers which records were tried")
+    redrive.add_argument("--topic", default=schemas.EVENT_TOPIC)
+
     export = add("export-results", commands.export_results, _durations, _time_form)
     export.add_argument("source")
     export.add_argument("--output", required=True, help="a new folder")
@@ -121,7 +129,7 @@ def _add_plans(add: _AddCommand) -> None:
     for name, plan in plans.catalog().items():
         subparser = subparsers.add_parser(name, help=_summary(plan), description=plan.__doc__)
         subparser.add_argument("data_dir")
-        subparser.add_argument("--output", help="a new folder for the whole result; default: show its first rows")
+        subparser.add_argument("--output", help="a new folder for the result; default: print it as JSON lines")
 
 
 def _summary(documented: object) -> str:
@@ -149,10 +157,18 @@ def _job(parser: ArgumentParser) -> None:
     parser.add_argument("--checkpoint", required=True, help="the job's folder on shared storage")
     parser.add_argument("--start", type=Start, metavar="{earliest,latest}", help="where a new checkpoint starts")
     parser.add_argument("--once", action="store_true", help="process what has arrived, then stop")
-    parser.add_argument("--batch-limit", type=int, help="most Kafka records, or topic files, in one micro-batch")
+    parser.add_argument(
+        "--batch-limit",
+        type=int,
+        help="most Kafka records, or topic files, in one micro-batch; refused by jobs that could lose records by it",
+    )
     _add_seconds(parser, "--every", CHECKPOINT_INTERVAL, "time between micro-batches and checkpoints")
 
 
+def _group(parser: ArgumentParser) -> None:
+    parser.add_argument("--group", nargs=2, metavar=("NAME", "TABLE"), help="start from and save its positions")
+
+
 def _durations(parser: ArgumentParser) -> None:
     _add_seconds(parser, "--size", SLIDING.size, "length of tumbling and sliding windows")
     _add_seconds(parser, "--slide", SLIDING.slide, "time between sliding windows")
@@ -167,6 +183,10 @@ def _watermark(parser: ArgumentParser) -> None:
         help="let the watermark follow the newest event (default) or the slowest partition",
     )
     _add_seconds(parser, "--delay", DEFAULT_DELAY, "how far the watermark stays behind")
+    _idle_after(parser)
+
+
+def _idle_after(parser: ArgumentParser) -> None:
     _add_seconds(parser, "--idle-after", None, "stop waiting for a partition that is silent for this long")
 
 
@@ -194,4 +214,4 @@ def _preview(parser: ArgumentParser) -> None:
     def lines(text: str) -> ConsolePreview:
         return ConsolePreview(int(text))
 
-    parser.add_argument("--show", dest="log", type=lines, metavar="LINES", help="print this many lines per micro-batch")
+    parser.add_argument("--show", dest="log", type=lines, metavar="LINES", help="also print some of each batch's log")

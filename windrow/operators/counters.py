@@ -7,11 +7,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.instants import HOUR_MS, floor_to
-from windrow.functions.measures import count
+from windrow.functions.measures import count, greatest, over_parts, total
 from windrow.operators.decode import decode_metrics, extract_actions
 from windrow.operators.encode import count_line, metric_json
 from windrow.operators.ordered import position, previous, scan
-from windrow.operators.windows import STANDARD_WINDOWS, Session, WindowKind, measure_windows, with_bounds
+from windrow.operators.sessions import as_spans, merge_spans
+from windrow.operators.windows import (
+    STANDARD_WINDOWS,
+    Session,
+    WindowKind,
+    in_each_window,
+    measure_windows,
+    with_bounds,
+    with_spans,
+)
 from windrow.runtime import materialize
 from windrow.schemas import ALL_USERS, TOTAL_MESSAGES
 
@@ -31,6 +40,34 @@ def activity_counts(records: DataFrame, windows: Sequence[WindowKind] = STANDARD
     return reduce(DataFrame.union, map(counted, windows))
 
 
+def single_counts(actions: DataFrame, windows: Sequence[WindowKind]) -> DataFrame:
+    """Each action with `arrived_ms` as a count of 1 in each of its windows, for `combine_counts`."""
+
+    def placed(window: WindowKind) -> DataFrame:
+        if isinstance(window, Session):
+            spans = as_spans(actions, "arrived_ms", window.gap_ms).withColumnRenamed("user_id", "group_key")
+        else:
+            spans = in_each_window(actions, window, "arrived_ms").withColumn("group_key", F.lit(ALL_USERS))
+        return spans.select(F.lit(window.label).alias("window_type"), "group_key", "span_start", "span_end")
+
+    return with_bounds(reduce(DataFrame.union, map(placed, windows))).withColumn("event_count", F.lit(1))
+
+
+def combine_counts(counts: DataFrame, windows: Sequence[WindowKind]) -> DataFrame:
+    """Add up the counts of equal windows and of sessions that overlap or touch, keeping the last `updated_on`."""
+    measures = {"event_count": total("event_count"), "updated_on": greatest("updated_on")}
+
+    def combined(window: WindowKind) -> DataFrame:
+        own = with_spans(counts.where(F.col("window_type") == window.label))
+        if isinstance(window, Session):
+            merged = merge_spans(own, ["group_key"], window.gap_ms, measures)
+        else:
+            merged = own.groupBy("group_key", "span_start", "span_end").agg(*over_parts(measures))
+        return with_count_lines(with_bounds(merged), window)
+
+    return reduce(DataFrame.unionByName, map(combined, windows))
+
+
 def with_count_lines(counts: DataFrame, window: WindowKind) -> DataFrame:
     """Add the `window_type` and the summary `line` to rows with a `group_key` and an `event_count`."""
     line = count_line(window, "group_key", "event_count")

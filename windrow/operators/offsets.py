@@ -1,6 +1,11 @@
 """Positions in topics: where readers start, how far behind they are, and which records are missing."""
 
-from pyspark.sql import DataFrame
+import math
+import operator
+from collections import defaultdict
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.functions.instants import floor_to
@@ -10,6 +15,9 @@ from windrow.runtime import broadcast_if_small, materialize
 
 PARTITION = ["topic", "partition_id"]
 
+# A scan's filter tells this many ranges of partitions per topic apart.
+_PUSHED_RANGES = 64
+
 
 def end_offsets(records: DataFrame) -> DataFrame:
     """For each partition, `next_offset`: the one just after its greatest."""
@@ -17,14 +25,18 @@ def end_offsets(records: DataFrame) -> DataFrame:
 
 
 def from_offsets(records: DataFrame, offsets: DataFrame) -> DataFrame:
-    """The records at or after their partition's `next_offset`, and all those of partitions without one."""
-    joined = records.join(broadcast_if_small(offsets), PARTITION, "left")
+    """The records at or after their partition's `next_offset`, and all those of partitions without one.
+
+    The offsets, one per partition, are also collected into a filter by which a scan skips what was read before.
+    """
+    joined = records.where(_maybe_unread(offsets)).join(broadcast_if_small(offsets), PARTITION, "left")
     return joined.where("next_offset IS NULL OR msg_offset >= next_offset").select(*records.columns)
 
 
-def committed_offsets(commits: DataFrame, group: str, topic: str) -> DataFrame:
-    """Where a reader group stands: its latest commit per partition, even if earlier ones were higher."""
-    own = commits.where((F.col("group_name") == group) & (F.col("topic") == topic)).where("next_offset IS NOT NULL")
+def committed_offsets(commits: DataFrame, group: str, *topics: str) -> DataFrame:
+    """Where a reader group stands in some topics or in all: its latest commits, even if earlier ones were higher."""
+    own = commits.where((F.col("group_name") == group) & F.col("next_offset").isNotNull())
+    own = own.where(F.col("topic").isin(*topics)) if topics else own
     latest = F.max_by("next_offset", F.struct("committed_at", "next_offset"))
     return own.groupBy(*PARTITION).agg(latest.alias("next_offset"))
 
@@ -103,3 +115,24 @@ def blocked_partitions(records: DataFrame, rejects: DataFrame) -> DataFrame:
             F.coalesce(F.max("bad_records"), F.lit(0)).alias("bad_records"),
         )
     )
+
+
+def _maybe_unread(offsets: DataFrame) -> Column:
+    """A filter of plain comparisons that all unread records pass: the least offset for each range of partitions."""
+    by_topic = defaultdict(list)
+    for topic, *position in sorted(offsets.select(*PARTITION, "next_offset").dropna().collect()):
+        by_topic[topic].append(position)
+
+    def within(positions: list[list[int]]) -> Column:
+        step = math.ceil(len(positions) / _PUSHED_RANGES)
+        ranges = [f"partition_id < {positions[0][0]} OR partition_id > {positions[-1][0]}"]
+        for at in range(0, len(positions), step):
+            partitions, starts = zip(*positions[at : at + step])
+            last = positions[at + step][0] - 1 if at + step < len(positions) else partitions[-1]
+            all_have_one = last - partitions[0] + 1 == len(partitions)
+            bound = f" AND msg_offset >= {min(starts)}" if all_have_one else ""
+            ranges.append(f"partition_id >= {partitions[0]} AND partition_id <= {last}{bound}")
+        return F.expr(" OR ".join(ranges))
+
+    listed = ((F.col("topic") == topic) & within(positions) for topic, positions in by_topic.items())
+    return reduce(operator.or_, listed, ~F.col("topic").isin(*by_topic))

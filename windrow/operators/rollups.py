@@ -1,6 +1,6 @@
-"""Streams that aggregate twice: distinct events into windows, and windows into longer periods.
+"""Streams that aggregate twice: `usable_events` into windows, and windows into longer periods.
 
-Both take a stream of `usable_events`, and emit each result once, when the watermark reaches its end.
+Each result is emitted once, when the watermark reaches its end.
 """
 
 from collections.abc import Mapping
@@ -18,19 +18,6 @@ from windrow.operators.windows import DEFAULT_DELAY, TUMBLING, Tumbling
 GRAINS = {"minute": timedelta(minutes=1), "hour": timedelta(hours=1), "day": timedelta(days=1)}
 
 
-def distinct_sums(events: DataFrame, window: Tumbling = TUMBLING, delay: timedelta = DEFAULT_DELAY) -> DataFrame:
-    """Each user's sum and count per window, over events that differ in time (to the microsecond) or value.
-
-    An event is remembered until its window closes, after which a copy of it is late anyway. Copies are
-    removed by an aggregation, which unlike `dropDuplicates` starts before the shuffle, so a storm of
-    retries doesn't land on one task.
-    """
-    timed = stream_time.watermarked(events, "event_ms", delay)
-    distinct = timed.groupBy("user_id", stream_time.window(window.size_ms), "event_time", "event_value").count()
-    sums = distinct.groupBy("user_id", "window").agg(*over_rows(sum_and_count()))
-    return sums.select("user_id", *stream_time.bounds(), "total", "event_count")
-
-
 def roll_up(
     events: DataFrame,
     grains: Mapping[str, timedelta] = GRAINS,

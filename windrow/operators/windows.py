@@ -147,6 +147,11 @@ def with_bounds(windows: DataFrame) -> DataFrame:
     return windows.select(*(bounds.get(name, f"`{name}`") for name in windows.columns))
 
 
+def with_spans(windows: DataFrame) -> DataFrame:
+    """Add `span_start` and `span_end`, the epoch milliseconds of `window_start` and `window_end`."""
+    return windows.withColumns({"span_start": F.unix_millis("window_start"), "span_end": F.unix_millis("window_end")})
+
+
 def with_window_date(windows: DataFrame) -> DataFrame:
     """Add `window_date`, the UTC date of `window_start`, by which tables of windows are laid out."""
     return windows.withColumn("window_date", utc_date(F.unix_millis("window_start")))

@@ -1,6 +1,7 @@
 """The tables of a data folder, each a Parquet file or folder called `<name>.parquet`.
 
 event_log, action_log, result_log, metric_log   dumps of the event, text, result and metric topics
+relay_log                                       a dump of an event topic whose partitions don't keep pace
 offset_commits                                  the positions that reader groups saved
 event_archive                                   decoded events, with their arrival
 event_backfill                                  events recovered afterwards, by upload
@@ -8,7 +9,7 @@ event_outbox                                    events waiting to be published
 events                                          site events, with a type and a text
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow import schemas
@@ -31,6 +32,7 @@ _TOPICS = {
     "action_log": [schemas.TEXT_TOPIC],
     "result_log": list(schemas.RESULT_TOPICS.values()),
     "metric_log": [schemas.METRIC_TOPIC],
+    "relay_log": [schemas.EVENT_TOPIC],
 }
 LOGS = tuple(_TOPICS)
 TABLES = (*LOGS, *_SCHEMAS)
@@ -84,8 +86,16 @@ def stage(spark: SparkSession, data_dir: str, *logs: str) -> tuple[FolderTranspo
     return FolderTransport(f"{folder}/topics", dumps), folder
 
 
-def stage_by_day(spark: SparkSession, data_dir: str, log: str) -> tuple[FolderTransport, str, DailyReplay]:
-    """Like `stage`, but the log's topics start empty and fill as the replay delivers each day."""
+def partition_ids(spark: SparkSession, data_dir: str, log: str) -> list[int]:
+    """The partitions of one of the topic dumps, in ascending order."""
+    return sorted(records(spark, data_dir, log).agg(F.collect_set("partition_id")).first()[0])
+
+
+def stage_by_day(
+    spark: SparkSession, data_dir: str, log: str, read_at: Column | str = "arrived_at"
+) -> tuple[FolderTransport, str, DailyReplay]:
+    """Like `stage`, but the log's topics start with empty partitions and fill as the replay delivers each day."""
     folder = scratch_folder(spark)
-    replay = DailyReplay(spark, path_of(data_dir, log), f"{folder}/replay")
-    return FolderTransport(f"{folder}/topics", dict.fromkeys(_TOPICS[log], replay.inbox)), folder, replay
+    replay = DailyReplay(spark, path_of(data_dir, log), f"{folder}/replay", read_at)
+    partitions = dict.fromkeys(_TOPICS[log], partition_ids(spark, data_dir, log))
+    return FolderTransport(f"{folder}/topics", dict.fromkeys(_TOPICS[log], replay.inbox), partitions), folder, replay

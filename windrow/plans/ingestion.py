@@ -13,6 +13,7 @@ from windrow.plans import data
 from windrow.runtime import materialize, scratch_folder, side_by_side
 from windrow.sources import ingest
 from windrow.sources.exports import export_results, read_export
+from windrow.sources.redrive import Redrive
 from windrow.sources.tables import quarantine
 
 logger = logging.getLogger("windrow")
@@ -78,12 +79,24 @@ def result_export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     iso = read_export(spark, f"{folder}/iso", TimeForm.ISO).alias("iso")
     epoch = read_export(spark, f"{folder}/epoch", TimeForm.EPOCH).alias("epoch")
-    return iso.join(epoch, [*IDENTITY, "total"]).selectExpr(
+    agreed = F.when(F.col("iso.total") == F.col("epoch.total"), F.col("iso.total"))
+    return iso.join(epoch, IDENTITY, "full").select(
         "window_type",
-        "result_key AS user_id",
-        "iso.start_text AS start_iso",
-        "iso.end_text AS end_iso",
-        "epoch.start_text AS start_epoch",
-        "epoch.end_text AS end_epoch",
-        "total",
+        F.col("result_key").alias("user_id"),
+        F.col("iso.start_text").alias("start_iso"),
+        F.col("iso.end_text").alias("end_iso"),
+        F.col("epoch.start_text").alias("start_epoch"),
+        F.col("epoch.end_text").alias("end_epoch"),
+        agreed.otherwise(F.raise_error("the two exports of a result differ")).alias("total"),
     )
+
+
+def quarantine_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the event log's bad records, publish again those that can be repaired, and list each one's outcome."""
+    transport, folder = data.stage(spark, data_dir)
+    rejects, redrive = quarantine(spark, f"{folder}/quarantine"), Redrive(transport, f"{folder}/redrive")
+    records = data.records(spark, data_dir, "event_log", for_decoding=True)
+    rejects.append(decode.rejected(decode.decode_events(records)))
+    redrive.run(rejects.read())
+    outcomes = redrive.ledger(spark).read()
+    return outcomes.select("partition_id", "msg_offset", "recovered", "user_id", "event_time", "event_value")

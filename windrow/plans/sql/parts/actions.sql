@@ -1,15 +1,2 @@
--- Every record of the action log with its user and action. DuckDB repairs each bad byte as '?'.
-WITH texts AS (
-    SELECT *, coalesce(try(decode(payload)), replace(decode(payload, 'replace'), '?', chr(65533))) AS text
-    FROM action_log
-),
-picked AS MATERIALIZED (
-    SELECT partition_id, msg_offset, epoch_us(arrived_at) // 1000 AS ms,
-        list_filter(fields, lambda field: field.name = 'userId')[-1] AS who,
-        list_filter(fields, lambda field: field.name = 'action')[-1] AS what
-    FROM ({{json_fields}})
-)
-SELECT partition_id, msg_offset, ms,
-    if(who.kind IN ('object', 'array'), '', coalesce(who.text, 'unknown')) AS user_id,
-    if(what.kind IN ('object', 'array'), '', coalesce(what.text, 'unknown')) AS action
-FROM picked
+-- Every record of the action log with its user and action.
+SELECT partition_id, msg_offset, ms, user_id, action FROM ({{audited_actions}})

@@ -1,16 +1,5 @@
 WITH ev AS ({{valid_events}}),
 placed AS (SELECT *, ms - (ms % 10000 + 10000) % 10000 AS start_ms FROM ev),
-daily AS (SELECT arrival_day, partition_id, max(ms) AS ms FROM ev GROUP BY ALL),
-marks AS (
-    SELECT days.arrival_day, partition_id, max(ms) - 2000 AS mark_ms
-    FROM (SELECT DISTINCT arrival_day FROM daily) days JOIN daily ON daily.arrival_day <= days.arrival_day
-    GROUP BY ALL
-),
-runs AS (
-    SELECT arrival_day,
-        max(min(mark_ms)) OVER days AS after_ms,
-        max(min(mark_ms)) OVER (days ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_ms
-    FROM marks GROUP BY arrival_day
-    WINDOW days AS (ORDER BY arrival_day)
-)
+marks AS ({{partition_marks}}),
+runs AS ({{slowest_watermarks}})
 SELECT * FROM ({{sums_closed_by_runs}})

@@ -1,23 +1,31 @@
 """Publishing to topics, and the jobs that count and report what topics carry."""
 
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from windrow.functions.instants import utc_date
 from windrow.operators.counters import activity_counts, running_message_count
-from windrow.operators.windows import Session, Sliding, Tumbling
+from windrow.operators.windows import STANDARD_WINDOWS, Session, WindowKind
 from windrow.plans import data
 from windrow.schemas import EVENT_TOPIC, TEXT_TOPIC
+from windrow.sources.dumps import DailyReplay
 from windrow.sources.publish import publish_events, publish_texts
 from windrow.sources.transport import Start
 from windrow.streaming.activity import ActivityCountsJob
 from windrow.streaming.clocks import LiveClock
 from windrow.streaming.counter import MessageCounterJob
 from windrow.streaming.event_tables import EventLandingJob
-from windrow.streaming.replay import run_day_by_day, with_run
+from windrow.streaming.job import TopicJob, run_jobs
+from windrow.streaming.reader_groups import ReaderGroup
+from windrow.streaming.replay import trace_runs, with_run
 from windrow.streaming.results import ResultFeedJob
 
+_LIVE_TICK = timedelta(seconds=1)
+
 
 def event_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the outbox as JSON records keyed by user, and read the records back with their fields."""
@@ -51,7 +59,26 @@ def activity_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     transport, folder = data.stage(spark, data_dir, "action_log")
     job = ActivityCountsJob(transport=transport, checkpoint=f"{folder}/job", start_at=Start.EARLIEST)
     job.drain(spark)
-    return job.table(spark).read()
+    return job.table(spark).read().drop("updated_on")
+
+
+def action_parse_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that the activity job could read only as 'unknown', telling broken payloads from absent fields."""
+    transport, folder = data.stage(spark, data_dir, "action_log")
+    job = ActivityCountsJob(transport=transport, checkpoint=f"{folder}/job", start_at=Start.EARLIEST)
+    job.run(spark)
+    return job.parse_report(spark).read().drop("topic", "arrived_at")
+
+
+def activity_counts_catch_up(spark: SparkSession, data_dir: str, lag: timedelta = timedelta(minutes=5)) -> DataFrame:
+    """Restart the activity job for each day while all partitions but the first lag, and return its stored counts."""
+    is_on_time = F.col("partition_id").isin(data.partition_ids(spark, data_dir, "action_log")[:1])
+    read_at = F.when(is_on_time, F.col("arrived_at")).otherwise(F.col("arrived_at") + lag)
+    transport, folder, replay = data.stage_by_day(spark, data_dir, "action_log", read_at)
+    options = {"transport": transport, "checkpoint": f"{folder}/job", "start_at": Start.EARLIEST}
+    for day in replay.deliveries():
+        ActivityCountsJob(run_day=day, **options).run(spark)
+    return ActivityCountsJob(**options).all_counts(spark).drop("line")
 
 
 def activity_counts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,19 +87,12 @@ def activity_counts_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_clock_activity_counts(
-    spark: SparkSession, data_dir: str, unit: timedelta = timedelta(milliseconds=100)
+    spark: SparkSession, data_dir: str, windows: Sequence[WindowKind] = STANDARD_WINDOWS
 ) -> DataFrame:
-    """Count the action log on the live clock, and wait while idle until every window's time is up.
-
-    Windows last 10 units and slide by 5, and the session gap is 30. A short unit shortens the wait.
-    """
+    """Count the action log on the live clock, and wait while idle until the last session's time is up."""
     transport, folder = data.stage(spark, data_dir, "action_log")
     job = ActivityCountsJob(
-        transport=transport,
-        checkpoint=f"{folder}/job",
-        start_at=Start.EARLIEST,
-        clock=LiveClock(),
-        windows=[Tumbling(10 * unit), Sliding(10 * unit, 5 * unit), Session(30 * unit)],
+        transport=transport, checkpoint=f"{folder}/job", start_at=Start.EARLIEST, clock=LiveClock(), windows=windows
     )
     waiting = transport.read(spark, [TEXT_TOPIC]).count()
 
@@ -80,10 +100,10 @@ def live_clock_activity_counts(
         sessions = job.table(spark).read().where(F.col("window_type") == Session.label)
         return sessions.agg(F.sum("event_count")).first()[0] or 0
 
-    with job.start(spark, every=unit) as running:
-        while counted_in_sessions() < waiting and not running.wait(5 * unit):
+    with job.start(spark, every=_LIVE_TICK) as running:
+        while counted_in_sessions() < waiting and not running.wait(_LIVE_TICK):
             continue
-    return job.table(spark).read()
+    return job.table(spark).read().drop("updated_on")
 
 
 def message_counter_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,12 +118,16 @@ def message_counter_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart the running count for each day of arrivals: what each run read, and the total it published."""
     transport, folder, replay = data.stage_by_day(spark, data_dir, "action_log")
     job = MessageCounterJob(transport=transport, checkpoint=f"{folder}/job", per_record=False)
-    runs = run_day_by_day(spark, job, replay, job.output_topic)
-    return (
-        with_run(job.published(spark), runs)
-        .groupBy("run_day", "metric", F.col("records_read").alias("new_messages"))
-        .agg(F.max("message_count").alias("message_count"))
-    )
+
+    def daily_runs() -> Iterator[tuple]:
+        for day in replay.deliveries():
+            earlier = job.total(spark)
+            job.run(spark)
+            yield day, job.total(spark) - earlier
+
+    runs = trace_runs(spark, transport, [job.output_topic], daily_runs(), "run_day DATE, new_messages BIGINT")
+    published = with_run(job.published(spark), runs)
+    return published.groupBy("run_day", "metric", "new_messages").agg(F.max("message_count").alias("message_count"))
 
 
 def message_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,6 +148,37 @@ def result_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.unionByName(rejects, allowMissingColumns=True)
 
 
+def reader_group_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the activity, counter and feed jobs daily under reader groups: what each run read, refused and saved."""
+    texts, folder, text_replay = data.stage_by_day(spark, data_dir, "action_log")
+    results, _, result_replay = data.stage_by_day(spark, data_dir, "result_log")
+
+    def named(name: str) -> dict:
+        return {"checkpoint": f"{folder}/{name}", "group": ReaderGroup(name, f"{folder}/positions/{name}")}
+
+    activity = ActivityCountsJob(transport=texts, start_at=Start.EARLIEST, **named("activity"))
+    counter = MessageCounterJob(transport=texts, **named("counter"))
+    feed = ResultFeedJob(transport=results, report_path=f"{folder}/report", **named("feed"))
+    saved = _daily_positions(spark, text_replay, activity, counter).union(_daily_positions(spark, result_replay, feed))
+
+    def by_run(job: TopicJob, bad: DataFrame) -> DataFrame:
+        day = utc_date(F.unix_millis("arrived_at")).alias("run_day")
+        return bad.select(F.lit(job.group.name).alias("group_name"), "topic", "partition_id", day)
+
+    unparseable = activity.parse_report(spark).read().where("reason = 'unparseable'")
+    logged = by_run(activity, unparseable).union(by_run(feed, feed.quarantine(spark).read()))
+    return (
+        saved.unionByName(logged, allowMissingColumns=True)
+        .groupBy(*logged.columns)
+        .agg(
+            F.sum("records_read").alias("records_read"),
+            F.count_if(F.col("next_offset").isNull()).alias("bad_records"),
+            F.max("next_offset").alias("next_offset"),
+        )
+        .where("records_read > 0")
+    )
+
+
 def tail_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start a reader after the event log's first day, restart it once the rest has come, and show what it read."""
     transport, folder, replay = data.stage_by_day(spark, data_dir, "event_log")
@@ -147,3 +202,14 @@ def tail_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce(F.sum("event_value"), F.lit(0.0)).alias("total"),
         )
     )
+
+
+def _daily_positions(spark: SparkSession, replay: DailyReplay, *jobs: TopicJob) -> DataFrame:
+    """Run new jobs side by side after each delivery, and read back what their groups saved, with the `run_day`."""
+    tables = [job.group.table(spark) for job in jobs]
+    parts = [tables[0].read().withColumn("run_day", F.lit(None).cast("date"))]
+    for day in replay.deliveries():
+        heads = [table.commits.head().number for table in tables]
+        run_jobs(spark, jobs)
+        parts += [table.read(head).withColumn("run_day", F.lit(day)) for table, head in zip(tables, heads)]
+    return reduce(DataFrame.union, parts)

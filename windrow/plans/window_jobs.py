@@ -1,21 +1,23 @@
 """Runs of the window jobs over the event log: in one go, across restarts, from saved positions, and live."""
 
+from collections.abc import Iterator
 from datetime import timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from windrow.operators.decode import accepted, decode_events, decode_results
+from windrow.operators.decode import accepted, decode_events
 from windrow.operators.events import usable_events
 from windrow.operators.results import reconcile
 from windrow.operators.windows import SESSION, SLIDING, TUMBLING, WindowKind
 from windrow.plans import data
+from windrow.runtime import side_by_side
 from windrow.schemas import EVENT_TOPIC
 from windrow.sources.transport import Start
-from windrow.streaming.job import run_jobs, start_jobs
+from windrow.streaming.job import CHECKPOINT_INTERVAL, run_jobs, start_jobs
 from windrow.streaming.reader_groups import ReaderGroup
-from windrow.streaming.replay import run_day_by_day, with_run
+from windrow.streaming.replay import trace_runs, with_run
 from windrow.streaming.system import WindowSystem
 from windrow.streaming.watermarks import SlowestPartition
 from windrow.streaming.window_sums import WindowSumJob, window_jobs
@@ -58,6 +60,11 @@ def slowest_partition_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published_day_by_day(spark, data_dir, TUMBLING, follow=SlowestPartition())
 
 
+def idle_timeout_job(spark: SparkSession, data_dir: str, idle_after: timedelta = timedelta(seconds=60)) -> DataFrame:
+    """Restart the tumbling job daily on the relay log, waiting for slow partitions but not for silent ones."""
+    return _published_day_by_day(spark, data_dir, TUMBLING, "relay_log", follow=SlowestPartition(idle_after))
+
+
 def late_event_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restart the sliding job for each day of arrivals, and return the events that it kept aside as too late."""
     transport, folder, replay = data.stage_by_day(spark, data_dir, "event_log")
@@ -118,7 +125,7 @@ def end_to_end_window_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.selectExpr("topic", "window_type", *_SUM)
 
 
-def live_window_jobs(spark: SparkSession, data_dir: str, every: timedelta = timedelta(seconds=0.5)) -> DataFrame:
+def live_window_jobs(spark: SparkSession, data_dir: str, every: timedelta = CHECKPOINT_INTERVAL) -> DataFrame:
     """Start the three window jobs from the latest offsets, feed them while they run, and return their results.
 
     The topic holds the log's first day when they start, so they skip it. The other days arrive afterwards.
@@ -129,8 +136,27 @@ def live_window_jobs(spark: SparkSession, data_dir: str, every: timedelta = time
     with start_jobs(spark, jobs, every) as running:
         for _ in replay.deliveries():
             running.catch_up()
-    published = accepted(decode_results(transport.read(spark, [job.result_topic for job in jobs])))
-    return published.selectExpr("topic", "window_type", *_SUM)
+    return _published_by(spark, jobs).selectExpr("topic", "window_type", *_SUM)
+
+
+def archive_to_live_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the three result topics from the archive, then let the window jobs stream on from its open windows."""
+    transport, folder = data.stage(spark, data_dir, "event_log")
+    jobs = window_jobs(transport, folder, start_at=Start.EARLIEST)
+    history = data.archived_events(spark, data_dir, finite=True)
+
+    def phases() -> Iterator[tuple]:
+        side_by_side(spark, *(partial(job.take_over, history) for job in jobs))
+        yield ("history",)
+        run_jobs(spark, jobs)
+        yield ("live",)
+
+    runs = trace_runs(spark, transport, [job.result_topic for job in jobs], phases(), "phase STRING")
+    return with_run(_published_by(spark, jobs), runs).selectExpr("window_type", *_SUM, "phase")
+
+
+def _published_by(spark: SparkSession, jobs: list[WindowSumJob]) -> DataFrame:
+    return reduce(DataFrame.union, (job.published(spark) for job in jobs))
 
 
 def _published_in_one_run(spark: SparkSession, data_dir: str, window: WindowKind) -> DataFrame:
@@ -140,8 +166,16 @@ def _published_in_one_run(spark: SparkSession, data_dir: str, window: WindowKind
     return job.published(spark).selectExpr(*_SUM, "window_type")
 
 
-def _published_day_by_day(spark: SparkSession, data_dir: str, window: WindowKind, **options) -> DataFrame:
-    transport, folder, replay = data.stage_by_day(spark, data_dir, "event_log")
+def _published_day_by_day(
+    spark: SparkSession, data_dir: str, window: WindowKind, log: str = "event_log", **options
+) -> DataFrame:
+    transport, folder, replay = data.stage_by_day(spark, data_dir, log)
     [job] = window_jobs(transport, folder, [window], start_at=Start.EARLIEST, **options)
-    runs = run_day_by_day(spark, job, replay, job.result_topic)
-    return with_run(job.published(spark), runs).selectExpr(*_SUM, "run_day AS closed_on")
+
+    def daily_runs() -> Iterator[tuple]:
+        for day in replay.deliveries():
+            job.run(spark)
+            yield (day,)
+
+    runs = trace_runs(spark, transport, [job.result_topic], daily_runs(), "closed_on DATE")
+    return with_run(job.published(spark), runs).selectExpr(*_SUM, "closed_on")

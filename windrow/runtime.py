@@ -86,7 +86,10 @@ def release(*tables: DataFrame) -> None:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of a block. Lost parts are recomputed."""
+    """Keep rows on the executors for the length of a block, unless they already are. Lost parts are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

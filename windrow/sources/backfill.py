@@ -14,6 +14,7 @@ from windrow.operators.windows import (
     in_each_window,
     measure_windows,
     with_bounds,
+    with_spans,
     with_window_date,
 )
 from windrow.runtime import broadcast_if_small
@@ -61,7 +62,7 @@ class CorrectableWindows:
         changes = self._as_windows(usable_events(self.ledger.read(after_commit=included)))
         self.table.rewrite(
             self._touched_dates(changes),
-            lambda stored: self._combine(_with_spans(stored).select(*changes.columns).union(changes)),
+            lambda stored: self._combine(with_spans(stored).select(*changes.columns).union(changes)),
             Batch(_RECOVERED, self.ledger.commits.head().number),
         )
 
@@ -93,7 +94,7 @@ class CorrectableWindows:
         touched = changes.withColumn("window_date", utc_date("span_start"))
         if isinstance(self.window, Session):
             new_days = _days_covered(touched)
-            stored_days = _days_covered(_with_spans(self.table.read()))
+            stored_days = _days_covered(with_spans(self.table.read()))
             touched = stored_days.join(new_days, "day", "semi").unionByName(new_days)
         return self.table.partitions_of(touched)
 
@@ -107,10 +108,6 @@ class CorrectableWindows:
         return with_window_date(with_bounds(combined))
 
 
-def _with_spans(windows: DataFrame) -> DataFrame:
-    return windows.withColumns({"span_start": F.unix_millis("window_start"), "span_end": F.unix_millis("window_end")})
-
-
 def _days_covered(sessions: DataFrame) -> DataFrame:
     days = F.sequence(floor_to("span_start", DAY_MS), "span_end", F.lit(DAY_MS))
     return sessions.select("window_date", F.explode(days).alias("day")).distinct()

@@ -18,6 +18,9 @@ from windrow.sources.files import Files
 COMMIT_COLUMN = "commit"
 _NOTE = "_note.json"
 
+# The latest commit that this process has seen in each folder, from which it looks for newer ones.
+_seen_heads: dict[str, int] = {}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -63,9 +66,19 @@ class CommitFolder:
         return Commit(number, path, json.loads(self._files.read_text(f"{path}/{_NOTE}")) if number >= 0 else {})
 
     def head(self) -> Commit:
-        """The latest commit."""
-        name = self._files.last_name(self.pattern)
-        return self.get(int(name.partition("=")[2]) if name else -1)
+        """The latest commit. The folder is listed only the first time, so this doesn't slow down as it grows."""
+        number = _seen_heads.get(self.path, -1)
+        if number < 0 or not self._files.exists(self.path_of(number)):
+            name = self._files.last_name(self.pattern)
+            number = int(name.partition("=")[2]) if name else -1
+        while self._files.exists(self.path_of(number + 1)):
+            number += 1
+        _seen_heads[self.path] = number
+        return self.get(number)
+
+    def forget_head(self) -> None:
+        """List the folder again next time, as is needed if another process may have discarded commits in it."""
+        _seen_heads.pop(self.path, None)
 
     def before(self, batch: Batch) -> Commit:
         """The state that `batch` starts from, also when it is replayed, in a folder that has one writer."""

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow import schemas
@@ -44,13 +44,13 @@ def stream_files(spark: SparkSession, pattern: str, schema: str, files_per_batch
 
 
 class DailyReplay:
-    """Lets a dump's records arrive again in the folder `inbox`, one UTC day of `arrived_at` at a time."""
+    """Lets a dump's records arrive again in the folder `inbox`, one UTC day of `read_at` at a time."""
 
-    def __init__(self, spark: SparkSession, dump: str, folder: str):
+    def __init__(self, spark: SparkSession, dump: str, folder: str, read_at: Column | str = "arrived_at"):
         self.inbox = f"{folder}/inbox"
         self._held = f"{folder}/held"
         self._files = Files(spark, folder)
-        day = F.unix_date(utc_date(F.unix_millis("arrived_at")))
+        day = F.unix_date(utc_date(F.unix_millis(read_at)))
         read_dump(spark, dump, for_decoding=True).withColumn("day", day).write.partitionBy("day").parquet(self._held)
         self._files.make_folder(self.inbox)
         self._waiting = sorted(int(name.partition("=")[2]) for name in self._files.names(f"{self._held}/day=*"))

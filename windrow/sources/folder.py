@@ -14,7 +14,7 @@ from windrow.runtime import cached
 from windrow.sources.commits import Batch, CommitFolder
 from windrow.sources.dumps import read_dump, stream_dump, stream_files
 from windrow.sources.tables import AppendTable, no_rows
-from windrow.sources.transport import Start, StartAt
+from windrow.sources.transport import Start, StartAt, check_batch_limit
 
 # Bounds the table of first offsets, which has one entry per writing task and topic partition.
 _MAX_OFFSET_RANGES = 1 << 20
@@ -25,11 +25,13 @@ class FolderTransport:
     """Each topic is a folder under `root`, and each publish is one atomic delivery to it.
 
     `dumps` names Parquet files or folders of records that stand in for topics, to be read in place.
+    `dump_partitions` names the partitions of such topics; otherwise one is unknown until it has delivered.
     `batch_limit` is the most files of each topic that one micro-batch takes.
     """
 
     root: str
     dumps: Mapping[str, str] = field(default_factory=dict)
+    dump_partitions: Mapping[str, Sequence[int]] = field(default_factory=dict)
     batch_limit: int | None = None
 
     def create_topic(self, spark: SparkSession, topic: str, partitions: int = schemas.DEFAULT_PARTITIONS) -> None:
@@ -69,6 +71,12 @@ class FolderTransport:
         """For each partition of a published topic, the offset that its next record will get."""
         return _end_offsets(self._deliveries(spark, topic).head().note)
 
+    def partition_ids(self, spark: SparkSession, topic: str) -> Sequence[int]:
+        """The partitions that a topic was created with, or that were named for its dump."""
+        if topic in self.dumps:
+            return self.dump_partitions.get(topic, ())
+        return range(len(self.end_offsets(spark, topic)))
+
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """All records that the topics hold now."""
         dumps, folders = self._locate(spark, topics)
@@ -77,8 +85,11 @@ class FolderTransport:
             parts.append(spark.read.schema(schemas.RECORD).parquet(*filled))
         return reduce(DataFrame.union, parts or [no_rows(spark, schemas.RECORD)])
 
-    def subscribe(self, spark: SparkSession, topics: Sequence[str], start: StartAt, checkpoint: str) -> DataFrame:
+    def subscribe(
+        self, spark: SparkSession, topics: Sequence[str], start: StartAt, checkpoint: str, *, any_order: bool = False
+    ) -> DataFrame:
         """The topics as one stream. Files have no offsets to seek to, so earlier records are filtered out."""
+        check_batch_limit(self.batch_limit, any_order)
         dumps, folders = self._locate(spark, topics)
         parts = [stream_dump(spark, dump, self.batch_limit) for dump in dumps]
         parts += [stream_files(spark, folder.pattern, schemas.RECORD, self.batch_limit) for folder in folders]

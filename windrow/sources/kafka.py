@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from windrow.schemas import DEFAULT_PARTITIONS
 from windrow.sources.commits import Batch
-from windrow.sources.transport import Start, StartAt
+from windrow.sources.transport import Start, StartAt, check_batch_limit
 
 _EARLIEST_OFFSET = -2
 _BATCH_LIMIT_OPTION = "maxOffsetsPerTrigger"
@@ -48,6 +48,10 @@ class KafkaTransport:
             described = admin.describeTopics(list(topics)).allTopicNames().get()
             return {topic: described[topic].partitions().size() for topic in topics}
 
+    def partition_ids(self, spark: SparkSession, topic: str) -> Sequence[int]:
+        """The partitions that the broker has for a topic now."""
+        return range(self.partitions(spark, [topic])[topic])
+
     def publish(self, messages: DataFrame, topic: str, batch: Batch | None = None) -> None:
         """Send messages from the executors, and return once the broker has acknowledged all of them."""
         rows = messages.selectExpr("CAST(msg_key AS BINARY) AS key", "payload AS value")
@@ -58,8 +62,11 @@ class KafkaTransport:
         options = self.read_options(spark, topics, Start.EARLIEST)
         return as_records(spark.read.format("kafka").options(**options).load())
 
-    def subscribe(self, spark: SparkSession, topics: Sequence[str], start: StartAt, checkpoint: str) -> DataFrame:
+    def subscribe(
+        self, spark: SparkSession, topics: Sequence[str], start: StartAt, checkpoint: str, *, any_order: bool = False
+    ) -> DataFrame:
         """The topics as one stream. The connector keeps the start offsets in the query's own checkpoint."""
+        check_batch_limit(self.batch_limit, any_order)
         options = self.read_options(spark, topics, start)
         return as_records(spark.readStream.format("kafka").options(**options).load())
 

@@ -57,14 +57,101 @@ class AppendTable(Table):
         head = self.commits.head()
         if not head.includes(batch):
             with self.commits.draft(head, batch) as draft:
-                self._write(self._conform(rows), draft.path, self.partition_by)
+                self._fill(draft, rows)
 
     def read(self, after_commit: int = -1) -> DataFrame:
         """The rows of all commits so far, or of those after a given one."""
-        if self.commits.head().number <= after_commit:
+        numbers = range(after_commit + 1, self.commits.head().number + 1)
+        everything = numbers and after_commit < 0
+        return self._read_within([self.commits.path] if everything else list(map(self.commits.path_of, numbers)))
+
+    def _fill(self, draft: Commit, rows: DataFrame) -> None:
+        self._write(self._conform(rows), draft.path, self.partition_by)
+
+    def _read_within(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, {COMMIT_COLUMN} BIGINT")
-        return reader.parquet(self.commits.path).where(F.col(COMMIT_COLUMN) > after_commit).select(*self.columns)
+        reader = self.spark.read.schema(f"{self.schema}, {COMMIT_COLUMN} BIGINT").option("basePath", self.commits.path)
+        return reader.parquet(*folders).select(*self.columns)
+
+
+class IndexedTable(AppendTable):
+    """An `AppendTable` that notes which commits wrote to each partition, so that some can be read without a listing.
+
+    Partition values must be integers.
+    """
+
+    def partitions(self) -> dict[int, list[list[int]]]:
+        """For each partition, the first and last number of each run of commits that wrote to it."""
+        return {int(value): runs for value, runs in self.commits.head().note.get("partitions", {}).items()}
+
+    def read_partitions(self, values: Iterable[int]) -> DataFrame:
+        """The rows of some partitions."""
+        index = self.partitions()
+        return self._read_within(
+            [
+                f"{self.commits.path_of(number)}/{self.partition_by}={value}"
+                for value in values
+                for first, last in index.get(value, [])
+                for number in range(first, last + 1)
+            ]
+        )
+
+    def _fill(self, draft: Commit, rows: DataFrame) -> None:
+        super()._fill(draft, rows)
+        for name in Files(self.spark, draft.path).names(f"{draft.path}/{self.partition_by}=*"):
+            runs = draft.note.setdefault("partitions", {}).setdefault(name.partition("=")[2], [])
+            first = runs.pop()[0] if runs and runs[-1][1] == draft.number - 1 else draft.number
+            runs.append([first, draft.number])
+
+
+class ChangeTable(Table):
+    """A table that stores each write's changes as they are, and applies `combine` to them when it is read.
+
+    So that reads stay short, every eighth write folds the seven before it in, every 64th the seven such folds
+    before it as well, and so on. A write thus costs about what it changes, and a row is rewritten a logarithmic
+    number of times. Superseded files are left for readers that still use them.
+    """
+
+    _FOLDED_AT_ONCE = 8
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Change):
+        super().__init__(spark, path, schema)
+        self._combine = combine
+
+    def add(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        """Store changes that are already combined among themselves. A `batch` that was added before is skipped."""
+        head = self.commits.head()
+        if head.includes(batch):
+            return
+        rows = self._conform(changes)
+        if folded := sorted(set(self._folders(head.number)) - set(self._folders(head.number + 1))):
+            rows = self._conform(self._combine(rows.union(self._read(folded))))
+        with self.commits.draft(head, batch) as draft:
+            self._write(rows, draft.path, None)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        folders = self.current_folders()
+        return self._conform(self._combine(self._read(folders))) if len(folders) > 1 else self._read(folders)
+
+    def changes(self) -> DataFrame:
+        """The stored rows that `read` combines."""
+        return self._read(self.current_folders())
+
+    def current_folders(self) -> list[str]:
+        """The folders that hold the table now. Retention may remove the Parquet files of any other."""
+        return self._folders(self.commits.head().number)
+
+    def _folders(self, head: int) -> list[str]:
+        """The nth write covers as many writes as the greatest power of eight that divides n."""
+        folders, writes, covered = [], head + 1, 1
+        while writes:
+            while writes % (covered * self._FOLDED_AT_ONCE) == 0:
+                covered *= self._FOLDED_AT_ONCE
+            folders.append(self.commits.path_of(writes - 1))
+            writes -= covered
+        return folders
 
 
 class UpsertTable(Table):

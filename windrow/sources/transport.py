@@ -38,5 +38,19 @@ class Transport(Protocol):
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """All records that the topics hold now."""
 
-    def subscribe(self, spark: SparkSession, topics: Sequence[str], start: StartAt, checkpoint: str) -> DataFrame:
-        """The topics as one stream. `start` is fixed the first time that `checkpoint` is used."""
+    def partition_ids(self, spark: SparkSession, topic: str) -> Sequence[int]:
+        """The partitions that a topic is known to have, including those without a record."""
+
+    def subscribe(
+        self, spark: SparkSession, topics: Sequence[str], start: StartAt, checkpoint: str, *, any_order: bool = False
+    ) -> DataFrame:
+        """The topics as one stream. `start` is fixed the first time that `checkpoint` is used.
+
+        A `batch_limit` is refused unless the reader says that it takes records in `any_order`.
+        """
+
+
+def check_batch_limit(batch_limit: int | None, any_order: bool) -> None:
+    """A limit cuts a backlog without regard to time, so its first part would make the rest late."""
+    if batch_limit and not any_order:
+        raise ValueError("a job that closes windows by time would lose records under a batch_limit; leave it unset")

@@ -2,63 +2,93 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from datetime import date, datetime, timezone
+from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow import schemas
-from windrow.operators.counters import with_count_lines
-from windrow.operators.decode import extract_actions
-from windrow.operators.encode import labelled
-from windrow.operators.windows import STANDARD_WINDOWS, Session, WindowKind, aggregate_windows
+from windrow.operators import decode
+from windrow.operators.counters import combine_counts, single_counts
+from windrow.operators.encode import labelled, unparseable_line
+from windrow.operators.sessions import has_closed
+from windrow.operators.windows import STANDARD_WINDOWS, WindowKind
+from windrow.runtime import cached, side_by_side
 from windrow.sources.commits import Batch
-from windrow.sources.logs import Sink, TextLog
-from windrow.sources.tables import AppendTable
+from windrow.sources.logs import Sink
+from windrow.sources.tables import AppendTable, ChangeTable
 from windrow.sources.transport import Start, StartAt
-from windrow.streaming.clocks import IS_RECORD, ClockedJob
-from windrow.streaming.job import Flow, fan_out
+from windrow.streaming.carried import CarriedRows
+from windrow.streaming.clocks import ClockedJob
+from windrow.streaming.job import IS_RECORD, Flow, fan_out
 
-ACTIVITY_COUNT = f"window_type STRING, group_key STRING, {schemas.BOUNDS}, event_count BIGINT, line STRING"
+ACTIVITY_COUNT = f"""window_type STRING, group_key STRING, {schemas.BOUNDS}, event_count BIGINT, line STRING,
+    updated_on DATE"""
+PARSE_REPORT = """partition_id BIGINT, msg_offset BIGINT, reason STRING, payload_text STRING, user_id STRING,
+    action STRING, topic STRING, arrived_at TIMESTAMP"""
 
 
 @dataclass(frozen=True, kw_only=True)
 class ActivityCountsJob(ClockedJob):
     """Counts every record of a text topic: in fixed windows over all users, and in sessions per user.
 
-    Payloads are read leniently, so those that name no user count under 'unknown'. Each count is logged
-    and stored once, when its window's time is up.
+    A count is logged and stored when its window's time is up. Nothing is late: a record that is read after that
+    gets a line of its own, and is folded into the stored window. Payloads are read leniently, so those that name
+    no user count under 'unknown'; they are listed in the `parse_report`, and logged if they aren't JSON.
+
+    `run_day` is noted as `updated_on` in the windows that a run adds to, and is today unless given.
     """
 
+    tolerates_batch_limit: ClassVar[bool] = True
+
     windows: Sequence[WindowKind] = STANDARD_WINDOWS
     start_at: StartAt = Start.LATEST
     topic: str = schemas.TEXT_TOPIC
     log: Sink | None = None
     table_path: str | None = None
+    run_day: date | None = None
 
     def flows(self, spark: SparkSession) -> list[Flow]:
-        self._pin(spark, windows=list(self.windows))
-        actions = extract_actions(self._clocked(self._subscribe(spark, self.topic)))
-        counts = reduce(DataFrame.union, (self._count(actions, window) for window in self.windows))
-        return [Flow("counts", counts, fan_out(self.table(spark).append, self._log))]
+        if len({window.label for window in self.windows}) < len(self.windows):
+            raise ValueError("an activity job counts in at most one window of each kind")
+        self._pin(spark, windows=list(self.windows), state="table")
+        actions = decode.audited_actions(self._clocked(self._subscribe(spark, self.topic)))
+        return [self._flow("counts", actions, partial(self._advance, self._open_counts(spark)))]
 
-    def table(self, spark: SparkSession) -> AppendTable:
+    def table(self, spark: SparkSession) -> ChangeTable:
         """The counts whose time is up."""
-        return AppendTable(spark, self.table_path or f"{self.checkpoint}/counts", ACTIVITY_COUNT)
-
-    def _count(self, actions: DataFrame, window: WindowKind) -> DataFrame:
-        """Ticks have no offset, so they count for nothing, and no user, so they prolong nobody's session."""
-        key = F.expr(f"IF({IS_RECORD}, user_id, NULL)") if isinstance(window, Session) else F.lit(schemas.ALL_USERS)
-        counts = aggregate_windows(
-            actions.select(key.alias("group_key"), "arrived_at", "msg_offset"),
-            window,
-            [F.count("msg_offset").alias("event_count")],
-            keys=["group_key"],
-            time="arrived_at",
-            delay=self.clock.delay,
-        )
-        return with_count_lines(counts.where("event_count > 0"), window)
-
-    def _log(self, counts: DataFrame, batch: Batch) -> None:
-        log = self.log or TextLog(f"{self.checkpoint}/log")
-        log(counts.withColumn("line", labelled(F.col("window_type"), F.col("line"))), batch)
+        path = self.table_path or f"{self.checkpoint}/counts"
+        return ChangeTable(spark, path, ACTIVITY_COUNT, partial(combine_counts, windows=self.windows))
+
+    def all_counts(self, spark: SparkSession) -> DataFrame:
+        """The counts of a stopped job, open windows included. They cover every record that it has read."""
+        return combine_counts(self.table(spark).changes().union(self._open_counts(spark).read()), self.windows)
+
+    def parse_report(self, spark: SparkSession) -> AppendTable:
+        """The records for which user or action fell back to 'unknown', with the `reason`."""
+        return AppendTable(spark, f"{self.checkpoint}/parse_report", PARSE_REPORT)
+
+    def _open_counts(self, spark: SparkSession) -> CarriedRows:
+        return CarriedRows(spark, f"{self.checkpoint}/open_counts", ACTIVITY_COUNT)
+
+    def _advance(self, state: CarriedRows, actions: DataFrame, batch: Batch) -> None:
+        """Add a micro-batch to the open counts, release those whose time is up, and hand on the rest."""
+        spark = actions.sparkSession
+        still_open, earlier = state.before(batch)
+        now = self._newest_time(earlier, actions)
+        day = F.lit(self.run_day or datetime.now(timezone.utc).date())
+        added = single_counts(actions.where(IS_RECORD), self.windows).withColumn("updated_on", day)
+        complaints = actions.where("reason = 'unparseable'").select(unparseable_line().alias("line"))
+
+        with cached(combine_counts(added.unionByName(still_open.drop("line")), self.windows)) as counts:
+            is_over = has_closed(now.at_ms, end=F.unix_millis("window_end"))
+            lines = counts.where(is_over).select(labelled(F.col("window_type"), F.col("line")).alias("line"))
+            side_by_side(
+                spark,
+                lambda: fan_out(self.table(spark).add)(counts.where(is_over), batch),
+                lambda: fan_out(self._logger(self.log))(lines.union(complaints), batch),
+                lambda: fan_out(self.parse_report(spark).append)(decode.rejected(actions.where(IS_RECORD)), batch),
+                lambda: state.save(counts.where(~is_over), now, batch),
+            )

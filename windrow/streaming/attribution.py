@@ -8,31 +8,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow import schemas
-from windrow.functions.instants import floor_to, to_millis, utc_date
+from windrow.functions.instants import HOUR_MS, floor_to, to_millis
 from windrow.operators import decode
 from windrow.operators.actions import ACTION_PLACE, attribute_events
 from windrow.operators.events import usable_events
 from windrow.operators.sessions import has_closed
 from windrow.runtime import broadcast_if_small, cached, side_by_side
 from windrow.sources.commits import Batch
-from windrow.sources.tables import AppendTable
+from windrow.sources.tables import AppendTable, IndexedTable
 from windrow.streaming.carried import CarriedRows
 from windrow.streaming.clocks import ClockedJob
-from windrow.streaming.job import Flow
+from windrow.streaming.job import Flow, fan_out
 
 ATTRIBUTED_EVENT = f"partition_id BIGINT, msg_offset BIGINT, {schemas.EVENT}, action STRING, action_at TIMESTAMP"
 
 _WAITING_EVENT = "partition_id BIGINT, msg_offset BIGINT, user_id STRING, event_ms BIGINT, event_value DOUBLE"
-_PAST_ACTION = f"user_id STRING, action STRING, {ACTION_PLACE}, cell BIGINT, cell_day DATE"
+_PAST_ACTION = f"user_id STRING, action STRING, {ACTION_PLACE}, cell BIGINT, hour BIGINT"
 
 
 @dataclass(frozen=True, kw_only=True)
 class AttributionJob(ClockedJob):
     """Joins the event and action topics: writes each event once, with its user's latest preceding action.
 
-    An event waits until the action topic's clock has passed its time. Actions are kept in a table and not
-    in memory, so an event finds its action however late it arrives. Spark's stream-stream join would pair
-    every event of a busy user with each of that user's recent actions.
+    An event waits until every partition of the action topic has passed its time. Actions are kept in a table by
+    hour, so an event finds its action however late it arrives. Spark's stream-stream join would pair every event
+    of a busy user with each of that user's recent actions.
     """
 
     table_path: str
@@ -41,11 +41,12 @@ class AttributionJob(ClockedJob):
     within: timedelta = timedelta(seconds=30)
 
     def flows(self, spark: SparkSession) -> list[Flow]:
-        self._pin(spark, within=self.within)
+        self._pin(spark, within=self.within, history="by hour")
         state = CarriedRows(spark, f"{self.checkpoint}/waiting_events", _WAITING_EVENT)
         events = decode.without_accepted_bytes(decode.decode_events(self._subscribe(spark, self.event_topic)))
         actions = decode.timed_actions(self._clocked(self._subscribe(spark, self.action_topic)))
-        return [Flow("join", events.unionByName(actions, allowMissingColumns=True), partial(self._advance, state))]
+        both = events.unionByName(actions.withColumn("topic", F.lit(self.action_topic)), allowMissingColumns=True)
+        return [self._flow("join", both, partial(self._advance, state))]
 
     def table(self, spark: SparkSession) -> AppendTable:
         """The events that were attributed so far."""
@@ -54,42 +55,42 @@ class AttributionJob(ClockedJob):
     def _advance(self, state: CarriedRows, rows: DataFrame, batch: Batch) -> None:
         """Store a micro-batch's actions, attribute the events whose time has passed, and hand on the others."""
         spark = rows.sparkSession
-        history = AppendTable(spark, f"{self.checkpoint}/actions", _PAST_ACTION, partition_by="cell_day")
+        history = IndexedTable(spark, f"{self.checkpoint}/actions", _PAST_ACTION, partition_by="hour", compact=True)
         waiting, earlier = state.before(batch)
         decoded = rows.where("action IS NULL")
         events = usable_events(decode.accepted(decoded)).select(*state.columns).union(waiting)
         cell = floor_to("arrived_ms", to_millis(self.within))
         actions = (
             decode.of_known_users(rows.where("action IS NOT NULL"))
-            .withColumns({"cell": cell, "cell_day": utc_date(cell)})
+            .withColumns({"cell": cell, "hour": floor_to(cell, HOUR_MS)})
             .select(*history.columns)
         )
 
-        with cached(rows):
-            watermark = self._clock_after(earlier, rows)
-            is_ready = has_closed(watermark.at_ms, end=F.col("event_ms") + 1)
-            with cached(self._within_reach(history, events.where(is_ready))) as recalled:
-                side_by_side(
-                    spark,
-                    lambda: self._release(events.where(is_ready), actions.unionByName(recalled), batch),
-                    lambda: history.append(actions, batch),
-                    lambda: state.save(events.where(~is_ready), watermark, batch),
-                    lambda: self._set_aside(decoded, batch),
-                )
+        watermark = self._settled_time(earlier, rows, self.action_topic)
+        is_ready = has_closed(watermark.at_ms, end=F.col("event_ms") + 1)
+        with cached(self._within_reach(history, events.where(is_ready))) as recalled:
+            side_by_side(
+                spark,
+                lambda: self._release(events.where(is_ready), actions.unionByName(recalled), batch),
+                lambda: fan_out(history.append)(actions, batch),
+                lambda: state.save(events.where(~is_ready), watermark, batch),
+                lambda: self._set_aside(decoded, batch),
+            )
 
-    def _within_reach(self, history: AppendTable, events: DataFrame) -> DataFrame:
-        """The stored actions in an event's own cell of time or the one before. Only their days are read."""
-        if history.commits.head().number < 0:
-            return history.read()
+    def _within_reach(self, history: IndexedTable, events: DataFrame) -> DataFrame:
+        """The stored actions in an event's own cell of time or the one before. Only their hours are listed."""
+        if not (stored := history.partitions()):
+            return history.read_partitions([])
         width = to_millis(self.within)
         own_cell = floor_to("event_ms", width)
-        cells = events.select("user_id", F.explode(F.array(own_cell - width, own_cell)).alias("cell"))
-        days = [day for (day,) in cells.select(F.unix_date(utc_date("cell"))).distinct().collect()]
-        nearby = history.read().where(F.unix_date("cell_day").isin(days))
+        cells = events.select("user_id", F.explode(F.array(own_cell - width, own_cell)).alias("cell")).where(
+            F.col("cell").between(min(stored), max(stored) + HOUR_MS)
+        )
+        hours, first, last = cells.agg(F.collect_set(floor_to("cell", HOUR_MS)), F.min("cell"), F.max("cell")).first()
+        nearby = history.read_partitions(hours).where(F.col("cell").between(first, last))
         return nearby.join(broadcast_if_small(cells.distinct()), ["user_id", "cell"], "semi")
 
     def _release(self, events: DataFrame, actions: DataFrame, batch: Batch) -> None:
-        attributed = attribute_events(events, actions, self.within)
-        self.table(events.sparkSession).append(
-            attributed.withColumn("event_time", F.timestamp_millis("event_ms")), batch
-        )
+        if events.count():
+            timed = events.withColumn("event_time", F.timestamp_millis("event_ms"))
+            self.table(events.sparkSession).append(attribute_events(timed, actions, self.within), batch)

@@ -1,14 +1,14 @@
 """State kept as a table, for jobs that Spark's stateful operators can't express.
 
-Those operators drop late rows before a job sees them, and custom ones hand all rows of a key to one task.
-A micro-batch that is merged with a table by ordinary joins and aggregates has neither limit.
+Those operators have one output and drop late rows before a job sees them, and custom ones hand all rows of a
+key to one task. A micro-batch that is merged with a table by ordinary joins and aggregates has no such limit.
 """
 
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from windrow.sources.commits import Batch
+from windrow.sources.commits import Batch, Commit
 from windrow.sources.tables import Table
 from windrow.streaming.watermarks import Watermark
 
@@ -18,12 +18,16 @@ class CarriedRows(Table):
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         super().__init__(spark, path, schema, compact=True)
+        self.commits.forget_head()
+
+    def read(self) -> DataFrame:
+        """The rows that the last micro-batch handed on."""
+        return self._rows_of(self.commits.head())
 
     def before(self, batch: Batch) -> tuple[DataFrame, Watermark]:
         """What `batch` starts from, also when it is replayed after a crash."""
         commit = self.commits.before(batch)
-        folders = [commit.path] if commit.number >= 0 else []
-        return self._read(folders), Watermark(**commit.note.get("watermark", {}))
+        return self._rows_of(commit), Watermark(**commit.note.get("watermark", {}))
 
     def save(self, rows: DataFrame, watermark: Watermark, batch: Batch) -> None:
         """Hand rows on to the next micro-batch, and drop the versions of this run that no replay can need."""
@@ -33,3 +37,6 @@ class CarriedRows(Table):
                 self._write(self._conform(rows), draft.path, None)
                 draft.note["watermark"] = asdict(watermark)
             self.commits.discard_own_before(head.number)
+
+    def _rows_of(self, commit: Commit) -> DataFrame:
+        return self._read([commit.path] if commit.number >= 0 else [])

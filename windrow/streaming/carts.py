@@ -17,7 +17,7 @@ from windrow.sources.commits import Batch
 from windrow.sources.tables import AppendTable
 from windrow.streaming.carried import CarriedRows
 from windrow.streaming.clocks import ClockedJob
-from windrow.streaming.job import Flow
+from windrow.streaming.job import Flow, fan_out
 
 CART_ALERT = f"user_id STRING, {schemas.BOUNDS}, unpaid_adds BIGINT, last_action STRING"
 
@@ -30,8 +30,8 @@ _STRETCH = f"""user_id STRING, span_start BIGINT, span_end BIGINT, last STRUCT<{
 class AbandonedCartsJob(ClockedJob):
     """Writes an alert when a session times out with additions to the cart that no payment followed.
 
-    Between micro-batches it keeps one row per open session and one per addition that is still unpaid, so
-    records may come in any order within the clock's delay.
+    A session times out only when every partition has passed it, so a payment counts however far its partition
+    lags. Between micro-batches the job keeps one row per open session and one per addition that is still unpaid.
     """
 
     table_path: str
@@ -42,7 +42,7 @@ class AbandonedCartsJob(ClockedJob):
         self._pin(spark, window=self.window)
         state = CarriedRows(spark, f"{self.checkpoint}/open_sessions", _STRETCH)
         actions = timed_actions(self._clocked(self._subscribe(spark, self.topic)))
-        return [Flow("carts", actions, partial(self._advance, state))]
+        return [self._flow("carts", actions.withColumn("topic", F.lit(self.topic)), partial(self._advance, state))]
 
     def table(self, spark: SparkSession) -> AppendTable:
         """The alerts so far."""
@@ -61,8 +61,8 @@ class AbandonedCartsJob(ClockedJob):
         placed = attach_sessions(additions, sessions, ["user_id"], "arrived_ms", gap)
         unpaid = placed.where("paid IS NULL OR added > paid")
 
-        with cached(actions), cached(sessions), cached(unpaid):
-            watermark = self._clock_after(earlier, actions)
+        with cached(sessions), cached(unpaid):
+            watermark = self._settled_time(earlier, actions, self.topic)
             is_over = has_closed(watermark.at_ms)
             alerts = (
                 unpaid.where(is_over)
@@ -72,6 +72,6 @@ class AbandonedCartsJob(ClockedJob):
             still_open = sessions.unionByName(unpaid, allowMissingColumns=True).where(~is_over)
             side_by_side(
                 spark,
-                lambda: self.table(spark).append(with_bounds(alerts), batch),
+                lambda: fan_out(self.table(spark).append)(with_bounds(alerts), batch),
                 lambda: state.save(still_open, watermark, batch),
             )

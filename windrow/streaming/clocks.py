@@ -15,9 +15,7 @@ from windrow.functions.instants import END_MS
 from windrow.sources.commits import CommitFolder
 from windrow.sources.files import Files
 from windrow.streaming.job import Running, TopicJob
-from windrow.streaming.watermarks import Watermark
-
-IS_RECORD = "msg_offset IS NOT NULL"
+from windrow.streaming.watermarks import SlowestPartition, Watermark
 
 _END_OF_TIME_MS = 2 * END_MS
 
@@ -26,10 +24,12 @@ _END_OF_TIME_MS = 2 * END_MS
 class ArrivalClock:
     """The time at which the broker took each record, so a replay gives the same results.
 
-    `delay` is how far arrival times may step back from one micro-batch to a later one.
+    `delay` is how far a partition's arrival times may step back from one micro-batch to a later one. Jobs that
+    wait for all partitions stop waiting for one that has been silent for `idle_after`, if that is given.
     """
 
     delay: timedelta = timedelta(minutes=1)
+    idle_after: timedelta | None = None
 
     def stamp(self, records: DataFrame) -> DataFrame:
         """The records as they are, since `arrived_at` already holds this clock's time."""
@@ -56,7 +56,7 @@ class ClockedJob(TopicJob):
     clock: ArrivalClock | LiveClock = ArrivalClock()
 
     def drain(self, spark: SparkSession) -> Running:
-        """Process what is left, then release everything that still waits. This ends the checkpoint's use."""
+        """Process what is left, then release everything that still waits. Later records raise an error."""
         if self.transport.batch_limit:
             # The final tick may share a micro-batch with the last records, but must not get ahead of any.
             self.run(spark)
@@ -74,13 +74,29 @@ class ClockedJob(TopicJob):
         final_ticks = final.select(F.timestamp_millis(F.col("value").cast("long")).alias("arrived_at"))
         return _with_ticks(self.clock.stamp(records), final_ticks)
 
-    def _clock_after(self, earlier: Watermark, rows: DataFrame) -> Watermark:
-        """The clock's watermark after a micro-batch of records and ticks with `arrived_ms`."""
-        return earlier.following(rows.agg(F.max("arrived_ms")).first()[0], self.clock.delay)
+    def _newest_time(self, earlier: Watermark, rows: DataFrame) -> Watermark:
+        """How far any partition has come after a micro-batch of records and ticks with `arrived_ms`."""
+        newest_ms, n_records = rows.agg(F.max("arrived_ms"), F.count("msg_offset")).first()
+        if n_records and _is_drained(earlier):
+            raise ValueError(f"{self.checkpoint} was drained, but more records have arrived; use a new checkpoint")
+        return earlier.following(newest_ms, self.clock.delay)
+
+    def _settled_time(self, earlier: Watermark, rows: DataFrame, topic: str) -> Watermark:
+        """Like `_newest_time`, but how far all partitions of a topic have come, so that none can be late."""
+        newest = self._newest_time(earlier, rows)
+        if isinstance(self.clock, LiveClock) or _is_drained(newest):
+            return newest
+        arrivals = rows.where("arrived_ms IS NOT NULL").withColumn("event_ms", F.col("arrived_ms"))
+        partitions = self.transport.partition_ids(rows.sparkSession, topic)
+        return SlowestPartition(self.clock.idle_after).advance(earlier, arrivals, self.clock.delay, partitions)
 
     def _final_tick(self, spark: SparkSession) -> CommitFolder:
         return CommitFolder(spark, f"{self.checkpoint}/final_tick")
 
 
+def _is_drained(watermark: Watermark) -> bool:
+    return watermark.at_ms is not None and watermark.at_ms > END_MS
+
+
 def _with_ticks(records: DataFrame, ticks: DataFrame) -> DataFrame:
     return records.unionByName(ticks, allowMissingColumns=True)

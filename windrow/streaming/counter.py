@@ -1,6 +1,7 @@
 """The message counter: one running count over all records of a topic."""
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from windrow.operators.decode import decode_metrics
 from windrow.operators.encode import RUNNING_COUNT_LINE, messages, metric_json
 from windrow.runtime import side_by_side
 from windrow.sources.commits import Batch, CommitFolder
-from windrow.sources.logs import Sink, TextLog
+from windrow.sources.logs import Sink
 from windrow.streaming.job import Flow, TopicJob
 
 _COUNTS_PER_TASK = 10_000
@@ -22,26 +23,31 @@ class MessageCounterJob(TopicJob):
 
     With `per_record`, every value from 1 on is published, otherwise one total per micro-batch. The values
     don't say which record caused them, so they are generated in parallel and no record is shuffled.
-    `on_counts` gets the same values as `message_count`, with a `line` to log.
+    `on_counts` gets the same values as `message_count`, each with the `line` that is logged for it.
     """
 
+    tolerates_batch_limit: ClassVar[bool] = True
+
     input_topic: str = schemas.TEXT_TOPIC
     output_topic: str = schemas.METRIC_TOPIC
     per_record: bool = True
     on_counts: Sink | None = None
 
     def flows(self, spark: SparkSession) -> list[Flow]:
-        totals = self._subscribe(spark, self.input_topic).groupBy().count()
-        return [Flow("count", totals, self._announce, mode="update")]
+        positions = self._subscribe(spark, self.input_topic).select("topic", "partition_id", "msg_offset")
+        return [self._flow("count", positions, self._announce)]
+
+    def total(self, spark: SparkSession) -> int:
+        """The number of records that the job has counted."""
+        return self._totals(spark).head().note.get("total", 0)
 
     def published(self, spark: SparkSession) -> DataFrame:
         """The metric messages in the output topic, decoded."""
         return decode_metrics(self.transport.read(spark, [self.output_topic]))
 
-    def _announce(self, totals: DataFrame, batch: Batch) -> None:
-        spark = totals.sparkSession
-        [(total,)] = totals.collect()
-        announced = self._swap_total(spark, total, batch)
+    def _announce(self, records: DataFrame, batch: Batch) -> None:
+        spark = records.sparkSession
+        announced, total = self._add_to_total(records, batch)
         if total == announced:
             return
         first = announced + 1 if self.per_record else total
@@ -52,16 +58,20 @@ class MessageCounterJob(TopicJob):
             F.format_string(RUNNING_COUNT_LINE, "id").alias("line"),
         )
         metrics = messages(counts, metric_json("message_count", "emitted_at"))
-        on_counts = self.on_counts or TextLog(f"{self.checkpoint}/log")
+        on_counts = self._logger(self.on_counts)
         side_by_side(
             spark, lambda: self.transport.publish(metrics, self.output_topic, batch), lambda: on_counts(counts, batch)
         )
 
-    def _swap_total(self, spark: SparkSession, total: int, batch: Batch) -> int:
-        """Note this micro-batch's total and return that of the one before, also in a replay."""
-        totals = CommitFolder(spark, f"{self.checkpoint}/totals")
+    def _add_to_total(self, records: DataFrame, batch: Batch) -> tuple[int, int]:
+        """Note the total after a micro-batch, and return those before and after it, also in a replay."""
+        totals = self._totals(records.sparkSession)
         head = totals.head()
         if not head.includes(batch):
+            earlier = head.note.get("total", 0)
             with totals.draft(head, batch) as head:
-                head.note.update(earlier=head.note.get("total", 0), total=total)
-        return head.note["earlier"]
+                head.note.update(earlier=earlier, total=earlier + records.count())
+        return head.note["earlier"], head.note["total"]
+
+    def _totals(self, spark: SparkSession) -> CommitFolder:
+        return CommitFolder(spark, f"{self.checkpoint}/totals")

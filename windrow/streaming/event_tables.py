@@ -1,20 +1,21 @@
 """Tables kept up to date from the event topic: all typed events, and each user's running state."""
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow import schemas
-from windrow.functions.measures import greatest, least, over_parts
+from windrow.functions.measures import Measure, greatest, least, over_parts, over_rows
 from windrow.operators import decode
 from windrow.operators.events import sum_and_count, usable_events
 from windrow.sources.commits import Batch
 from windrow.sources.ingest import event_table, with_event_date
-from windrow.sources.tables import AppendTable, UpsertTable
+from windrow.sources.tables import AppendTable, ChangeTable
 from windrow.streaming.job import Flow, TopicJob, fan_out
 
-USER_STATE = """bucket INT, user_id STRING, total DOUBLE, event_count BIGINT, first_event_at TIMESTAMP,
+USER_STATE = """user_id STRING, total DOUBLE, event_count BIGINT, first_event_at TIMESTAMP,
     latest STRUCT<event_at TIMESTAMP, partition_id BIGINT, msg_offset BIGINT, event_value DOUBLE>"""
 
 
@@ -22,12 +23,14 @@ USER_STATE = """bucket INT, user_id STRING, total DOUBLE, event_count BIGINT, fi
 class EventLandingJob(TopicJob):
     """Stores every valid event once, with its position, under the date of its own timestamp however old."""
 
+    tolerates_batch_limit: ClassVar[bool] = True
+
     table_path: str
     topic: str = schemas.EVENT_TOPIC
 
     def flows(self, spark: SparkSession) -> list[Flow]:
         decoded = decode.without_accepted_bytes(decode.decode_events(self._subscribe(spark, self.topic)))
-        return [Flow("landing", decoded, fan_out(self._land, self._set_aside))]
+        return [self._flow("landing", decoded, fan_out(self._land, self._set_aside))]
 
     def table(self, spark: SparkSession) -> AppendTable:
         """The events that have landed."""
@@ -39,39 +42,38 @@ class EventLandingJob(TopicJob):
 
 @dataclass(frozen=True, kw_only=True)
 class UserStateJob(TopicJob):
-    """Keeps each user's count, sum, first time and latest event in a table of `buckets` hash buckets.
+    """Keeps each user's count, sum, first time and latest event in a table.
 
-    The table is the job's only state. Nothing is late or expires, and an old event that arrives later
-    adds to the count and sum without becoming the latest.
+    The table is the job's only state, and a micro-batch writes one row per user that it changes. Nothing is late
+    or expires, and an old event that arrives later adds to the count and sum without becoming the latest.
     """
 
+    tolerates_batch_limit: ClassVar[bool] = True
+
     table_path: str
     topic: str = schemas.EVENT_TOPIC
-    buckets: int = 8
 
     def flows(self, spark: SparkSession) -> list[Flow]:
-        self._pin(spark, buckets=self.buckets)
+        self._pin(spark, table="changes")
         decoded = decode.without_accepted_bytes(decode.decode_events(self._subscribe(spark, self.topic)))
-        return [Flow("state", decoded, fan_out(self._upsert, self._set_aside))]
+        return [self._flow("state", decoded, fan_out(self._upsert, self._set_aside))]
 
-    def table(self, spark: SparkSession) -> UpsertTable:
+    def table(self, spark: SparkSession) -> ChangeTable:
         """One `USER_STATE` row per user."""
-        return UpsertTable(spark, self.table_path, USER_STATE, "bucket")
+        return ChangeTable(spark, self.table_path, USER_STATE, _combine_users)
 
     def _upsert(self, decoded: DataFrame, batch: Batch) -> None:
-        events = usable_events(decode.accepted(decoded)).withColumns(
-            {
-                "event_at": F.timestamp_millis("event_ms"),
-                "bucket": F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int"),
-            }
-        )
-        state = {
-            **sum_and_count(),
-            "first_event_at": least("event_at"),
-            "latest": greatest(F.struct("event_at", "partition_id", "msg_offset", "event_value")),
-        }
-        self.table(decoded.sparkSession).merge(
-            events.withColumns({name: measure.value for name, measure in state.items()}),
-            lambda rows: rows.groupBy("bucket", "user_id").agg(*over_parts(state)),
-            batch,
-        )
+        events = usable_events(decode.accepted(decoded)).withColumn("event_at", F.timestamp_millis("event_ms"))
+        self.table(decoded.sparkSession).add(events.groupBy("user_id").agg(*over_rows(_user_measures())), batch)
+
+
+def _combine_users(states: DataFrame) -> DataFrame:
+    return states.groupBy("user_id").agg(*over_parts(_user_measures()))
+
+
+def _user_measures() -> dict[str, Measure]:
+    return {
+        **sum_and_count(),
+        "first_event_at": least("event_at"),
+        "latest": greatest(F.struct("event_at", "partition_id", "msg_offset", "event_value")),
+    }

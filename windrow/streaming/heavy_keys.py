@@ -1,6 +1,7 @@
 """Watching a topic for keys that carry a large share of its records."""
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +19,15 @@ HEAVY_KEY = "arrival_day DATE, msg_key STRING, estimated_records BIGINT, day_rec
 class HeavyKeysJob(TopicJob):
     """Keeps a table of each day's heavy keys. Its state is one summary of fixed size per day."""
 
+    tolerates_batch_limit: ClassVar[bool] = True
+
     table_path: str
     topic: str = schemas.EVENT_TOPIC
     share: float = 0.002
 
     def flows(self, spark: SparkSession) -> list[Flow]:
+        if self.group:
+            raise ValueError("the heavy-keys job hands on summaries and no positions, so it can't have a group")
         days = heavy_keys(self._subscribe(spark, self.topic), self.share)
         return [Flow("days", days, fan_out(self._replace_days), mode="update")]
 

@@ -8,6 +8,7 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,14 +17,18 @@ from windrow.functions.instants import interval, to_millis
 from windrow.operators.decode import rejected
 from windrow.runtime import cached, side_by_side
 from windrow.sources.commits import Batch, CommitFolder
-from windrow.sources.logs import Sink
+from windrow.sources.logs import Sink, TextLog
 from windrow.sources.tables import AppendTable, quarantine
 from windrow.sources.transport import Start, StartAt, Transport
+from windrow.streaming.reader_groups import ReaderGroup
 from windrow.streaming.settings import stream_settings
 
 # Spark saves offsets and state with every micro-batch, so this is also the time between micro-batches.
 CHECKPOINT_INTERVAL = timedelta(seconds=10)
 
+# Tells records from the ticks of a clock.
+IS_RECORD = "msg_offset IS NOT NULL"
+
 # A small micro-batch is written by few tasks, so that it doesn't leave a file for every state partition.
 _MIN_ROWS_PER_WRITER = 10_000
 _MORE_TASKS_THAN_ANY_BATCH = 1 << 24
@@ -69,10 +74,6 @@ class Running:
         for query in self.queries:
             query.stop()
 
-    def records_read(self) -> int:
-        """The input rows of the first query's recent micro-batches."""
-        return sum(progress.numInputRows for progress in self.queries[0].recentProgress)
-
 
 @dataclass(frozen=True, kw_only=True)
 class Job(ABC):
@@ -106,21 +107,57 @@ class Job(ABC):
 
 @dataclass(frozen=True, kw_only=True)
 class TopicJob(Job):
-    """A job that reads topics. Records it refuses go to `quarantine_path`, by default under `checkpoint`."""
+    """A job that reads topics. It reads and decodes each record once, whatever its outputs.
+
+    Records it refuses go to `quarantine_path`, by default under `checkpoint`. With a `group`, it also saves its
+    positions under that name, each time after a micro-batch's output and state are stored.
+    """
+
+    # Whether the job's results are the same however a backlog is cut into micro-batches.
+    tolerates_batch_limit: ClassVar[bool] = False
 
     transport: Transport
     start_at: StartAt = Start.EARLIEST
     quarantine_path: str | None = None
+    group: ReaderGroup | None = None
 
     def quarantine(self, spark: SparkSession) -> AppendTable:
         """The records that the job has refused."""
         return quarantine(spark, self.quarantine_path or f"{self.checkpoint}/quarantine")
 
+    @property
+    def full_log(self) -> TextLog:
+        """Every line that the job has logged."""
+        return TextLog(f"{self.checkpoint}/log")
+
+    def _flow(self, name: str, records: DataFrame, sink: Sink) -> Flow:
+        """A query that computes each micro-batch of records once, hands it to `sink`, and then saves positions."""
+
+        def deliver(rows: DataFrame, batch: Batch) -> None:
+            with cached(rows):
+                sink(rows, batch)
+                if self.group and rows.where(IS_RECORD).count():
+                    self.group.commit(rows.where(IS_RECORD), batch)
+
+        return Flow(name, records, deliver)
+
+    def _logger(self, also: Sink | None) -> Sink:
+        """A sink that writes the `full_log`, and passes the same rows on to another sink if there is one."""
+
+        def log(lines: DataFrame, batch: Batch) -> None:
+            self.full_log(lines, batch)
+            if also:
+                also(lines, batch)
+
+        return log
+
     def _set_aside(self, decoded: DataFrame, batch: Batch) -> None:
-        self.quarantine(decoded.sparkSession).append(rejected(decoded), batch)
+        if rejected(decoded).count():
+            self.quarantine(decoded.sparkSession).append(rejected(decoded), batch)
 
     def _subscribe(self, spark: SparkSession, *topics: str) -> DataFrame:
-        return self.transport.subscribe(spark, topics, self.start_at, f"{self.checkpoint}/topics/{topics[0]}")
+        folder = f"{self.checkpoint}/topics/{topics[0]}"
+        return self.transport.subscribe(spark, topics, self.start_at, folder, any_order=self.tolerates_batch_limit)
 
 
 def start_jobs(spark: SparkSession, jobs: Iterable[Job], every: timedelta | None = CHECKPOINT_INTERVAL) -> Running:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow import schemas
-from windrow.operators.offsets import committed_offsets, end_offsets
+from windrow.operators.offsets import PARTITION, committed_offsets
 from windrow.sources.commits import Batch
 from windrow.sources.tables import AppendTable
 
@@ -19,17 +19,26 @@ class ReaderGroup:
     path: str
 
     def table(self, spark: SparkSession) -> AppendTable:
-        """Every position that was saved, as `schemas.OFFSET_COMMIT`."""
-        return AppendTable(spark, self.path, schemas.OFFSET_COMMIT)
+        """Every position that was saved, as `schemas.OFFSET_COMMIT`, with the `records_read` since the last."""
+        return AppendTable(spark, self.path, f"{schemas.OFFSET_COMMIT}, records_read BIGINT")
 
-    def positions(self, spark: SparkSession, topic: str, inherited: DataFrame | None = None) -> DataFrame:
-        """Start offsets from the group's commits, and from `inherited` ones where it has none of its own."""
-        own = committed_offsets(self.table(spark).read(), self.name, topic)
+    def positions(self, spark: SparkSession, *topics: str, inherited: DataFrame | None = None) -> DataFrame:
+        """Start offsets in some topics or in all: the group's own, and `inherited` commits where it has none."""
+        own = committed_offsets(self.table(spark).read(), self.name, *topics)
         if inherited is None:
             return own
-        return own.unionByName(committed_offsets(inherited, self.name, topic).join(own, "partition_id", "anti"))
+        return own.unionByName(committed_offsets(inherited, self.name, *topics).join(own, PARTITION, "anti"))
 
     def commit(self, records: DataFrame, batch: Batch) -> None:
-        """Save the positions just after a micro-batch's records."""
+        """Save the positions after all that a job has read, up to a micro-batch. Older records don't move one back."""
+        table = self.table(records.sparkSession)
+        head = table.commits.head()
+        read = records.selectExpr(*PARTITION, "msg_offset + 1 AS next_offset", "1 AS records_read")
+        if head.last_batch(batch.writer) >= 0:
+            saved = table.read(after_commit=head.number - 1).where(F.col("group_name") == self.name)
+            read = read.union(saved.selectExpr(*PARTITION, "next_offset", "0"))
+        positions = read.groupBy(*PARTITION).agg(
+            F.max("next_offset").alias("next_offset"), F.sum("records_read").alias("records_read")
+        )
         stamp = {"group_name": F.lit(self.name), "committed_at": F.current_timestamp()}
-        self.table(records.sparkSession).append(end_offsets(records).withColumns(stamp), batch)
+        table.append(positions.withColumns(stamp), batch)

@@ -1,41 +1,41 @@
-"""Running a job over a dump one day at a time, with a restart from its checkpoint for each day."""
+"""Telling which run of a job wrote each record of its folder topics."""
+
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from windrow.sources.dumps import DailyReplay
-from windrow.streaming.job import TopicJob
+from windrow.sources.folder import FolderTransport
 
-_RUN_RANGE = pa.schema(
-    {
-        "run_day": pa.date32(),
-        "records_read": pa.int64(),
-        "partition_id": pa.int64(),
-        "first_offset": pa.int64(),
-        "end_offset": pa.int64(),
-    }
-)
+_OFFSET_RANGE = "topic STRING, partition_id BIGINT, first_offset BIGINT, end_offset BIGINT"
 
 
-def run_day_by_day(spark: SparkSession, job: TopicJob, replay: DailyReplay, output_topic: str) -> DataFrame:
-    """Run a job on folder topics after each delivery.
+def trace_runs(
+    spark: SparkSession, transport: FolderTransport, topics: Sequence[str], runs: Iterable[tuple], schema: str
+) -> DataFrame:
+    """Go through `runs`, which does one run at each step and yields facts about it that fit `schema`.
 
-    Returns, per run and partition of `output_topic`, the records that the run read and the offsets it wrote.
+    Returns those facts with the offsets that the run wrote, for each partition of `topics`.
     """
-    ranges = []
-    for day in replay.deliveries():
-        firsts = job.transport.end_offsets(spark, output_topic)
-        records_read = job.run(spark).records_read()
-        ends = job.transport.end_offsets(spark, output_topic)
-        ranges += [(day, records_read, partition, *offsets) for partition, offsets in enumerate(zip(firsts, ends))]
-    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(ranges, pa.struct(_RUN_RANGE))))
+
+    def ends() -> dict[tuple[str, int], int]:
+        return {(topic, at): end for topic in topics for at, end in enumerate(transport.end_offsets(spark, topic))}
+
+    ranges, after = [], ends()
+    for facts in runs:
+        before, after = after, ends()
+        ranges += [(*facts, *partition, before[partition], end) for partition, end in after.items()]
+    fields = StructType.fromDDL(f"{schema}, {_OFFSET_RANGE}")
+    return spark.createDataFrame(pa.Table.from_struct_array(pa.array(ranges, pa.struct(to_arrow_schema(fields)))))
 
 
 def with_run(records: DataFrame, runs: DataFrame) -> DataFrame:
-    """Give each output record the `run_day` and `records_read` of the run that wrote it."""
+    """Give each output record the facts that `trace_runs` has about the run that wrote it."""
     return (
-        records.join(F.broadcast(runs), "partition_id")
+        records.join(F.broadcast(runs), ["topic", "partition_id"])
         .where("msg_offset >= first_offset AND msg_offset < end_offset")
         .drop("first_offset", "end_offset")
     )

@@ -2,31 +2,34 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow import schemas
 from windrow.operators import decode
-from windrow.operators.encode import report_line, result_report
+from windrow.operators.encode import refusal_line, report_line, result_report
 from windrow.operators.results import latest_results
-from windrow.operators.windows import with_window_date
 from windrow.sources.commits import Batch
 from windrow.sources.logs import Sink
-from windrow.sources.tables import AppendTable, UpsertTable
+from windrow.sources.tables import AppendTable, ChangeTable
 from windrow.streaming.job import Flow, TopicJob, fan_out
 
 REPORT = f"{schemas.POSITION}, {schemas.WINDOW_RESULT}, value_text STRING, window_text STRING"
-CURRENT_RESULT = f"{schemas.WINDOW_RESULT}, {schemas.POSITION}, window_date DATE"
+CURRENT_RESULT = f"{schemas.WINDOW_RESULT}, {schemas.POSITION}"
 
 
 @dataclass(frozen=True, kw_only=True)
 class ResultFeedJob(TopicJob):
     """Reads several result topics as one stream and writes one report. A bad payload never stops it.
 
-    The report keeps each result's typed fields beside their readable text, which `log` also gets if given.
+    The report keeps each result's typed fields beside their readable text. The log has a line for every record,
+    accepted or refused, and `log` gets these lines too.
     """
 
+    tolerates_batch_limit: ClassVar[bool] = True
+
     report_path: str
     topics: Sequence[str] = tuple(schemas.RESULT_TOPICS.values())
     log: Sink | None = None
@@ -34,37 +37,40 @@ class ResultFeedJob(TopicJob):
     def flows(self, spark: SparkSession) -> list[Flow]:
         records = self._subscribe(spark, *self.topics).where(F.col("topic").isin(*self.topics))
         decoded = decode.without_accepted_bytes(decode.decode_results(records))
-        return [Flow("feed", decoded, fan_out(self._report, self._set_aside))]
+        return [self._flow("feed", decoded, fan_out(self._report, self._log, self._set_aside))]
 
     def report(self, spark: SparkSession) -> AppendTable:
         """The results that were accepted so far."""
         return AppendTable(spark, self.report_path, REPORT)
 
     def _report(self, decoded: DataFrame, batch: Batch) -> None:
-        report = result_report(decode.accepted(decoded))
-        self.report(decoded.sparkSession).append(report, batch)
-        if self.log:
-            self.log(report.withColumn("line", report_line()), batch)
+        self.report(decoded.sparkSession).append(result_report(decode.accepted(decoded)), batch)
+
+    def _log(self, decoded: DataFrame, batch: Batch) -> None:
+        line = F.when(F.col("reason").isNull(), report_line()).otherwise(refusal_line(decode.repaired_text()))
+        self._logger(self.log)(result_report(decoded).withColumn("line", line), batch)
 
 
 @dataclass(frozen=True, kw_only=True)
 class CurrentResultsJob(TopicJob):
-    """Keeps the last delivered value of every result in a table laid out by the date of its window.
+    """Keeps the last delivered value of every result in a table.
 
     A row remembers the position of its record, so redelivered and replayed records change nothing.
     """
 
+    tolerates_batch_limit: ClassVar[bool] = True
+
     table_path: str
     topics: Sequence[str] = tuple(schemas.RESULT_TOPICS.values())
 
     def flows(self, spark: SparkSession) -> list[Flow]:
+        self._pin(spark, table="changes")
         decoded = decode.without_accepted_bytes(decode.decode_results(self._subscribe(spark, *self.topics)))
-        return [Flow("upsert", decoded, fan_out(self._upsert, self._set_aside))]
+        return [self._flow("upsert", decoded, fan_out(self._upsert, self._set_aside))]
 
-    def table(self, spark: SparkSession) -> UpsertTable:
+    def table(self, spark: SparkSession) -> ChangeTable:
         """One `CURRENT_RESULT` row per result."""
-        return UpsertTable(spark, self.table_path, CURRENT_RESULT, "window_date")
+        return ChangeTable(spark, self.table_path, CURRENT_RESULT, latest_results)
 
     def _upsert(self, decoded: DataFrame, batch: Batch) -> None:
-        changes = with_window_date(decode.accepted(decoded))
-        self.table(decoded.sparkSession).merge(changes, lambda rows: with_window_date(latest_results(rows)), batch)
+        self.table(decoded.sparkSession).add(latest_results(decode.accepted(decoded)), batch)

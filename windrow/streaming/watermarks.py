@@ -1,11 +1,10 @@
-"""Rules for how far event time has come, for jobs that keep their open windows in a table.
+"""Rules for how far time has come in a stream.
 
-Spark's own watermark follows the newest event of any partition. When one partition lags, as after an
-outage or while a backlog is read, that makes all of its events late. Following the slowest partition
-instead trades that loss for a wait.
+A watermark that follows the newest event of any partition makes all events of a lagging partition late, as
+after an outage. Following the slowest partition instead trades that loss for a wait.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 
@@ -14,16 +13,19 @@ from pyspark.sql import functions as F
 
 from windrow.functions.instants import to_millis
 
+Mark = Mapping[str, int]
+
 
 @dataclass(frozen=True)
 class Watermark:
     """The time up to which windows have closed, if any has passed.
 
-    `partitions` holds each partition's greatest `event_ms` and `arrived_ms`, for the rule that needs them.
+    `partitions` holds each partition's greatest `event_ms` and its `first_arrived_ms` and `last_arrived_ms`, for
+    the rule that needs them.
     """
 
     at_ms: int | None = None
-    partitions: Mapping[str, Mapping[str, int]] = field(default_factory=dict)
+    partitions: Mapping[str, Mark] = field(default_factory=dict)
 
     def following(self, time_ms: int | None, delay: timedelta) -> "Watermark":
         """The watermark once time has reached `time_ms`. It never moves back."""
@@ -37,36 +39,52 @@ class Watermark:
 class NewestEvent:
     """Follow the greatest event time of all partitions, as Spark does."""
 
-    def advance(self, watermark: Watermark, events: DataFrame, delay: timedelta) -> Watermark:
+    def advance(
+        self, watermark: Watermark, events: DataFrame, delay: timedelta, partitions: Collection[int] = ()
+    ) -> Watermark:
         """The watermark after a micro-batch of `usable_events`."""
         return watermark.following(events.agg(F.max("event_ms")).first()[0], delay)
 
 
 @dataclass(frozen=True)
 class SlowestPartition:
-    """Follow the partition whose greatest event time is least, among those that have delivered an event.
+    """Follow the partition whose greatest event time is least, and stand still while one has delivered nothing.
 
-    A silent partition holds every window open. With `idle_after`, it stops counting once its last arrival is
-    that much older than the topic's newest, and counts again when it resumes.
+    A silent partition thus holds every window open. With `idle_after`, it stops counting once its last arrival,
+    or without any the topic's first, is that much older than the topic's newest. It counts again when it resumes.
     """
 
     idle_after: timedelta | None = None
 
-    def advance(self, watermark: Watermark, events: DataFrame, delay: timedelta) -> Watermark:
-        """The watermark after a micro-batch of `usable_events`. One row per partition is collected."""
+    def advance(
+        self, watermark: Watermark, events: DataFrame, delay: timedelta, partitions: Collection[int] = ()
+    ) -> Watermark:
+        """The watermark after a micro-batch of `usable_events` from a topic with the given `partitions`.
+
+        One row per partition is collected.
+        """
         marks = dict(watermark.partitions)
-        latest = events.groupBy("partition_id").agg(*(F.max(name).alias(name) for name in ("event_ms", "arrived_ms")))
-        for row in latest.collect():
-            fresh = row.asDict()
-            partition = str(fresh.pop("partition_id"))
-            marks[partition] = {name: max(time, marks.get(partition, fresh)[name]) for name, time in fresh.items()}
-        return Watermark(watermark.at_ms, marks).following(self._slowest(list(marks.values())), delay)
-
-    def _slowest(self, marks: list[Mapping[str, int]]) -> int | None:
-        if marks and self.idle_after is not None:
-            active_since = max(mark["arrived_ms"] for mark in marks) - to_millis(self.idle_after)
-            marks = [mark for mark in marks if mark["arrived_ms"] >= active_since]
-        return min((mark["event_ms"] for mark in marks), default=None)
+        extremes = events.groupBy("partition_id").agg(F.max("event_ms"), F.min("arrived_ms"), F.max("arrived_ms"))
+        for partition, event_ms, first_ms, last_ms in extremes.collect():
+            known = marks.get(str(partition), {})
+            marks[str(partition)] = {
+                "event_ms": max(event_ms, known.get("event_ms", event_ms)),
+                "first_arrived_ms": min(first_ms, known.get("first_arrived_ms", first_ms)),
+                "last_arrived_ms": max(last_ms, known.get("last_arrived_ms", last_ms)),
+            }
+        all_have_delivered = marks.keys() >= set(map(str, partitions))
+        slowest = self._slowest(list(marks.values()), all_have_delivered) if marks else None
+        return Watermark(watermark.at_ms, marks).following(slowest, delay)
+
+    def _slowest(self, marks: list[Mark], all_have_delivered: bool) -> int | None:
+        now_ms = max(mark["last_arrived_ms"] for mark in marks)
+
+        def is_awaited(silent_since_ms: int) -> bool:
+            return self.idle_after is None or now_ms - silent_since_ms <= to_millis(self.idle_after)
+
+        if not all_have_delivered and is_awaited(min(mark["first_arrived_ms"] for mark in marks)):
+            return None
+        return min(mark["event_ms"] for mark in marks if is_awaited(mark["last_arrived_ms"]))
 
 
 WatermarkRule = NewestEvent | SlowestPartition

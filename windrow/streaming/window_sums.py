@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow import schemas
+from windrow.functions.numbers import finite_or_null
 from windrow.operators import decode
 from windrow.operators.encode import RESULT_LABEL, TimeForm, labelled, messages, result_json
 from windrow.operators.events import usable_events
@@ -25,14 +26,13 @@ from windrow.operators.windows import (
     with_bounds,
     with_window_date,
 )
-from windrow.runtime import cached, side_by_side
+from windrow.runtime import cached, materialize, release, side_by_side
 from windrow.sources.commits import Batch
-from windrow.sources.logs import Sink, TextLog
+from windrow.sources.logs import Sink
 from windrow.sources.tables import AppendTable
 from windrow.sources.transport import Start, StartAt, Transport
 from windrow.streaming.carried import CarriedRows
 from windrow.streaming.job import Flow, TopicJob, fan_out
-from windrow.streaming.reader_groups import ReaderGroup
 from windrow.streaming.watermarks import NewestEvent, WatermarkRule
 
 STORED_RESULT = f"result_key STRING, {schemas.BOUNDS}, total DOUBLE, window_date DATE"
@@ -44,7 +44,7 @@ class WindowSumJob(TopicJob):
     """Sums each user's event values over tumbling, sliding or session windows of event time.
 
     A window is published once, when the watermark reaches its end. Events that come later no longer count
-    in it. A change of `window`, or one that moves the state between Spark and a table, needs a new checkpoint.
+    in it. Another `window`, or another kind of rule to `follow`, needs a new checkpoint.
 
     Attributes:
         window: The kind of window and its durations.
@@ -53,10 +53,9 @@ class WindowSumJob(TopicJob):
         output_topic: By default the usual topic of the kind of window.
         time_form: How published results spell their bounds.
         strict: Fail at the first invalid payload instead of quarantining it.
-        log: Gets each result as a labelled `line`; by default they go to text files under `checkpoint`.
+        log: Also gets each result, with the labelled `line` that goes to the job's log.
         table_path: Also keep the results in this table, laid out by window type and date.
         late_path: Keep the events that miss a window in this table, to backfill them later.
-        group: Also save the read positions under this group's name.
     """
 
     window: WindowKind = TUMBLING
@@ -70,37 +69,44 @@ class WindowSumJob(TopicJob):
     log: Sink | None = None
     table_path: str | None = None
     late_path: str | None = None
-    group: ReaderGroup | None = None
 
     @property
     def result_topic(self) -> str:
         return self.output_topic or schemas.RESULT_TOPICS[self.window.label]
 
     def flows(self, spark: SparkSession) -> list[Flow]:
-        """Spark's state store holds the open windows wherever its rules for lateness fit, and a table otherwise."""
-        keeps_own_state = isinstance(self.window, Session) or self.follow != NewestEvent() or bool(self.late_path)
-        self._pin(spark, window=self.window, keeps_own_state=keeps_own_state)
-        records = self._subscribe(spark, self.input_topic)
-        decoded = decode.decode_events(records)
+        state = self._open_windows(spark)
+        decoded = decode.decode_events(self._subscribe(spark, self.input_topic))
         if self.strict:
             decoded = decode.failing_on_rejects(decoded)
-        if keeps_own_state:
-            state = CarriedRows(spark, f"{self.checkpoint}/open_windows", OPEN_SUM)
-            return [Flow("merge", decode.without_accepted_bytes(decoded), partial(self._merge, state))]
-
-        total = F.sum("event_value").alias("total")
-        sums = aggregate_windows(decode.accepted(decoded), self.window, [total], delay=self.delay)
-        flows = [
-            Flow("windows", sums, self._emit),
-            Flow("rejects", decode.rejected(decoded), self.quarantine(spark).append),
-        ]
-        if self.group:
-            flows.append(Flow("positions", records, self.group.commit))
-        return flows
+        return [self._flow("merge", decode.without_accepted_bytes(decoded), partial(self._merge, state))]
+
+    def take_over(self, history: DataFrame) -> None:
+        """Start from stored `usable_events`: publish the windows that they close, and keep the others open.
+
+        The stream then goes on from their watermark, with no gap or overlap. Calling this again does nothing.
+        """
+        state, batch = self._open_windows(history.sparkSession), Batch(f"history of {self.checkpoint}", 0)
+        head = state.commits.head()
+        if head.includes(batch):
+            return
+        if head.number >= 0:
+            raise ValueError(f"{self.checkpoint} has already streamed events, so history can't come before them")
+        nothing, no_watermark = state.before(batch)
+        watermark = NewestEvent().advance(no_watermark, history, self.delay)
+        sums = materialize(add_events(nothing, history, self.window))
+        self._emit(sums.where(has_closed(watermark.at_ms)), batch)
+        state.save(sums.where(~has_closed(watermark.at_ms)), watermark, batch)
+        release(sums)
 
     def published(self, spark: SparkSession) -> DataFrame:
-        """The results in the output topic, decoded, with their records' columns."""
-        return decode.accepted(decode.decode_results(self.transport.read(spark, [self.result_topic])))
+        """The results in the output topic, decoded, with their records' columns. An unreadable one is an error."""
+        decoded = decode.decode_results(self.transport.read(spark, [self.result_topic]))
+        return decode.failing_on_rejects(decoded).drop("reason")
+
+    def unpublishable(self, spark: SparkSession) -> AppendTable:
+        """The closed windows that JSON can't express, because their sum overflowed, each with that `reason`."""
+        return AppendTable(spark, f"{self.checkpoint}/unpublishable", f"{schemas.WINDOW_RESULT}, reason STRING")
 
     def table(self, spark: SparkSession) -> AppendTable:
         """This job's part of the result table. Parts have their own commits, so jobs never wait for each other."""
@@ -111,43 +117,49 @@ class WindowSumJob(TopicJob):
         """The events that missed a window, each with the watermark that it found."""
         return AppendTable(spark, self.late_path, LATE_EVENT, compact=True)
 
+    def _open_windows(self, spark: SparkSession) -> CarriedRows:
+        self._pin(spark, window=self.window, follow=type(self.follow).__name__)
+        return CarriedRows(spark, f"{self.checkpoint}/open_windows", OPEN_SUM)
+
     def _merge(self, state: CarriedRows, decoded: DataFrame, batch: Batch) -> None:
         """Add a micro-batch to the open windows, publish those that close, and hand on the rest."""
+        spark = decoded.sparkSession
         still_open, earlier = state.before(batch)
         events = usable_events(decode.accepted(decoded))
-        with cached(decoded), cached(add_events(still_open, events, self.window)) as sums:
-            watermark = self.follow.advance(earlier, events, self.delay)
+        partitions = self.transport.partition_ids(spark, self.input_topic)
+        watermark = self.follow.advance(earlier, events, self.delay, partitions)
+        with cached(add_events(still_open, events, self.window)) as sums:
             is_closed = has_closed(watermark.at_ms)
             steps = [
-                partial(self._emit, with_bounds(sums.where(is_closed & ~has_closed(earlier.at_ms)))),
+                partial(self._emit, sums.where(is_closed & ~has_closed(earlier.at_ms))),
                 partial(state.save, sums.where(~is_closed), watermark),
                 partial(self._set_aside, decoded),
             ]
             if self.late_path and earlier.at_ms is not None:
                 late = too_late(events, sums, self.window, earlier.at_ms)
                 steps.append(partial(self._keep_late, late, earlier.at_ms))
-            side_by_side(decoded.sparkSession, *(partial(step, batch) for step in steps))
-            if self.group:
-                self.group.commit(decoded, batch)
+            side_by_side(spark, *(partial(step, batch) for step in steps))
 
     def _emit(self, sums: DataFrame, batch: Batch) -> None:
+        results, is_finite = as_results(with_bounds(sums), self.window), finite_or_null("total").isNotNull()
         sinks = [self._publish, self._log, self._store] if self.table_path else [self._publish, self._log]
-        fan_out(*sinks)(as_results(sums, self.window).withColumn("json", result_json(self.time_form)), batch)
+        fan_out(*sinks)(results.where(is_finite).withColumn("json", result_json(self.time_form)), batch)
+        if (overflowed := results.where(~is_finite)).count():
+            self.unpublishable(sums.sparkSession).append(overflowed.withColumn("reason", F.lit("not_finite")), batch)
 
     def _publish(self, results: DataFrame, batch: Batch) -> None:
         self.transport.publish(messages(results, F.col("json")), self.result_topic, batch)
 
     def _log(self, results: DataFrame, batch: Batch) -> None:
         label = F.lit(RESULT_LABEL.format(window_type=self.window.label))
-        log = self.log or TextLog(f"{self.checkpoint}/log")
-        log(results.withColumn("line", labelled(label, F.col("json"))), batch)
+        self._logger(self.log)(results.withColumn("line", labelled(label, F.col("json"))), batch)
 
     def _store(self, results: DataFrame, batch: Batch) -> None:
         self.table(results.sparkSession).append(with_window_date(results), batch)
 
     def _keep_late(self, events: DataFrame, watermark_ms: int, batch: Batch) -> None:
         marked = events.withColumn("watermark_at", F.timestamp_millis(F.lit(watermark_ms)))
-        self.late_events(events.sparkSession).append(marked, batch)
+        fan_out(self.late_events(events.sparkSession).append)(marked, batch)
 
 
 def window_jobs(

@@ -9,17 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow import schemas
+from windrow.functions.measures import over_rows
 from windrow.operators import decode
-from windrow.operators.events import usable_events
-from windrow.operators.rollups import GRAINS, distinct_sums, roll_up
-from windrow.operators.windows import DEFAULT_DELAY, TUMBLING, Tumbling
+from windrow.operators.events import sum_and_count, usable_events
+from windrow.operators.rollups import GRAINS, roll_up
+from windrow.operators.sessions import has_closed
+from windrow.operators.windows import DEFAULT_DELAY, TUMBLING, Tumbling, in_each_window, with_bounds
+from windrow.runtime import cached, side_by_side
 from windrow.sources.commits import Batch
 from windrow.sources.tables import AppendTable
+from windrow.streaming.carried import CarriedRows
 from windrow.streaming.job import Flow, Job, TopicJob, fan_out
+from windrow.streaming.watermarks import NewestEvent
 
 DISTINCT_SUM = f"user_id STRING, {schemas.BOUNDS}, total DOUBLE, event_count BIGINT"
 ROLLUP = f"{DISTINCT_SUM}, active_windows BIGINT, peak_total DOUBLE"
 
+_SEEN_EVENT = "user_id STRING, span_start BIGINT, span_end BIGINT, event_us BIGINT, event_value DOUBLE"
+
 
 @dataclass(frozen=True, kw_only=True)
 class AppendJob(Job):
@@ -38,7 +45,11 @@ class AppendJob(Job):
 
 @dataclass(frozen=True, kw_only=True)
 class DistinctSumJob(TopicJob):
-    """Keeps a table of tumbling sums in which a resent event counts once, also across restarts."""
+    """Keeps a table of tumbling sums in which a resent event counts once, also across restarts.
+
+    Events are the same if user, microsecond and value are. One is remembered until its window closes, after which
+    a copy of it is late anyway.
+    """
 
     table_path: str
     topic: str = schemas.EVENT_TOPIC
@@ -46,18 +57,32 @@ class DistinctSumJob(TopicJob):
     delay: timedelta = DEFAULT_DELAY
 
     def flows(self, spark: SparkSession) -> list[Flow]:
-        self._pin(spark, window=self.window)
-        decoded = decode.decode_events(self._subscribe(spark, self.topic))
-        sums = distinct_sums(usable_events(decode.accepted(decoded)), self.window, self.delay)
-        return [
-            Flow("sums", sums, fan_out(self.table(spark).append)),
-            Flow("rejects", decode.rejected(decoded), self.quarantine(spark).append),
-        ]
+        self._pin(spark, window=self.window, state="table")
+        state = CarriedRows(spark, f"{self.checkpoint}/seen_events", _SEEN_EVENT)
+        decoded = decode.without_accepted_bytes(decode.decode_events(self._subscribe(spark, self.topic)))
+        return [self._flow("sums", decoded, partial(self._advance, state))]
 
     def table(self, spark: SparkSession) -> AppendTable:
         """The sums of the windows that have closed."""
         return AppendTable(spark, self.table_path, DISTINCT_SUM)
 
+    def _advance(self, state: CarriedRows, decoded: DataFrame, batch: Batch) -> None:
+        """Add a micro-batch to the remembered events, sum the windows that close, and hand on the rest."""
+        spark = decoded.sparkSession
+        seen, earlier = state.before(batch)
+        events = usable_events(decode.accepted(decoded)).withColumn("event_us", F.unix_micros("event_time"))
+        watermark = NewestEvent().advance(earlier, events, self.delay)
+        on_time = in_each_window(events, self.window, "event_ms").where(~has_closed(earlier.at_ms))
+        with cached(on_time.select(*state.columns).union(seen).distinct()) as distinct:
+            is_closed = has_closed(watermark.at_ms)
+            closed = distinct.where(is_closed).groupBy("user_id", "span_start", "span_end")
+            side_by_side(
+                spark,
+                lambda: fan_out(self.table(spark).append)(with_bounds(closed.agg(*over_rows(sum_and_count()))), batch),
+                lambda: state.save(distinct.where(~is_closed), watermark, batch),
+                lambda: self._set_aside(decoded, batch),
+            )
+
 
 @dataclass(frozen=True, kw_only=True)
 class RollupJob(Job):
