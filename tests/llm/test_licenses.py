@@ -4,6 +4,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
+from windrow.llm import licenses
 from windrow.llm.license_templates import COMMON_NAMES, NOTICES, OTHER_NAMES, Template
 from windrow.llm.licenses import with_licenses
 
@@ -29,7 +30,9 @@ def test_names_are_found_wherever_their_words_stand_in_a_row(spark, names):
         assert (row.n_words, [tuple(match) for match in row.matches]) == (len(words), sorted(expected))
 
 
-def test_notices_are_found_across_added_and_missing_words(spark):
+@pytest.mark.parametrize("broadcast_words", [200_000, 120])
+def test_notices_are_found_across_added_and_missing_words(spark, monkeypatch, broadcast_words):
+    monkeypatch.setattr(licenses, "_BROADCAST_WORDS", broadcast_words)
     rng, rows, expected = random.Random(2), [], {}
     for notice in NOTICES:
         words = brute_force.bare_words(notice.text)

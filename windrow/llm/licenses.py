@@ -8,6 +8,8 @@ diagonals are merged, and the span that they suggest is compared with the templa
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate, groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from windrow.llm.license_templates import TEMPLATES, Template
 
 GRAM_WORDS = 3
 
-# Templates with more words than this in total are joined by a shuffle instead of a broadcast.
+# Templates are broadcast in shares of about this many words. Each further share costs a scan of the documents.
 _BROADCAST_WORDS = 200_000
 
 
@@ -34,14 +36,19 @@ def with_licenses(
     results, clashing columns are replaced, and an empty table stays empty.
     """
     wordings = [re.findall(BARE_WORD, template.text.encode().lower().decode()) for template in templates]
-    if not templates or not all(wordings) or gram_words < 1:
-        raise ValueError("a scan needs templates, and each template and k-gram needs a word")
+    if not templates or not all(0 < len(words) <= _BROADCAST_WORDS for words in wordings) or gram_words < 1:
+        raise ValueError(f"a scan needs templates of 1 to {_BROADCAST_WORDS} words, and a k-gram needs a word")
     catalog = _catalog(docs.sparkSession, templates, wordings, gram_words)
-    strategy = "broadcast" if sum(map(len, wordings)) <= _BROADCAST_WORDS else "merge"
     key_words = min(gram_words, *map(len, wordings))
 
-    votes = _votes(docs, _template_grams(catalog, key_words).hint(strategy), key_words)
-    spans = _verify(_merge_diagonals(votes).join(catalog.drop("slack").hint(strategy), "template"))
+    def scan(numbers: list[int]) -> DataFrame:
+        share = catalog.where(F.col("template").between(numbers[0], numbers[-1]))
+        votes = _votes(docs, F.broadcast(_template_grams(share, key_words)), key_words)
+        return _verify(_merge_diagonals(votes).join(F.broadcast(share.drop("slack")), "template"))
+
+    share_of = [words // _BROADCAST_WORDS for words in accumulate(map(len, wordings))]
+    shares = groupby(range(len(templates)), share_of.__getitem__)
+    spans = reduce(DataFrame.union, (scan(list(numbers)) for _, numbers in shares))
     match = F.struct("first_word", "end_word", "template", "label", "similarity")
     found = spans.groupBy("key").agg(F.sort_array(F.collect_set(match)).alias("matches"))
     counted = docs.withColumn("n_words", F.regexp_count(whole_text(), F.lit(BARE_WORD)).cast("long"))
