@@ -3,14 +3,18 @@
 Every stage takes the session, the documents that the stage before it kept, and the data folder with the labels
 and the benchmark. All but the last return the documents' own columns, whatever other columns those have. Null,
 empty and repeated rows follow the rules of each stage's operator, and an empty table stays empty.
+
+    python corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.llm import decontamination, jaccard, plans, quality_classifier, repeats
 from windrow.llm.columns import SPACED_WORD
-from windrow.runtime import materialize, release
+from windrow.runtime import build_session, materialize, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if superseded is not source:
             release(superseded)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="holds the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the tokens")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
