@@ -1,3 +1,3 @@
 """Windowed analytics over event streams and their history, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
