@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import as_bytes, records, tuples
+from windrow.functions import json_members
 from windrow.operators import decode
 from windrow.operators.topic_health import field_drift
 
@@ -86,6 +87,7 @@ ACTION_CASES = [
     ('{"userId":null,"action":7}', ("null", "7")),
     ('{"userId":true,"action":[1]}', ("true", "")),
     ('{"userId":{"userId":"inner"},"action":"{x}"}', ("", "{x}")),
+    (r'{"x":[{"a":"\"]"},["{",":1}"]],"userId":[],"y":{"b":[1.5,null],"c":{}},"action":"z"}', ("", "z")),
     ('{"userId":"a"} junk', ("a", "unknown")),
     ('{"userId":"a","action":"x","userId":"b"}', ("b", "x")),
     (r'{"userId":"a","action":"x","\u0061ction":"y"}', ("a", "y")),
@@ -185,6 +187,12 @@ def test_every_fallback_to_unknown_has_its_reason(spark):
     assert reasons == [reason for reason, some in cases.items() for _ in some]
 
 
+def test_nested_extra_fields_need_no_parser(spark, monkeypatch):
+    monkeypatch.setattr(json_members._ObjectParser, "members", None)
+    payloads = ['{"userId":"a","context":{"tags":["x,y","\\n"],"depth":2},"action":"b"}']
+    assert extracted_actions(spark, payloads) == [("a", "b")]
+
+
 def test_tiny_exponents_are_floored_without_expanding_them(spark):
     payloads = [event(stamp="1e-999999999"), event(stamp="-1e-999999999"), event(stamp="0e999999999")]
     assert [at for _, at, _ in decoded_events(spark, payloads)] == [0, -1, 0]

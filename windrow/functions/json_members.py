@@ -3,7 +3,8 @@
 Validating a payload needs facts that `from_json` and variants discard: whether 7 was quoted, whether a
 name was repeated, and how a number was spelled. These Arrow UDFs only report such facts; the rules that
 judge them are column expressions. Flat objects, which nearly all payloads are, are taken apart by
-vectorized Arrow kernels at about the cost of `from_json`. Only the rest goes through a parser.
+vectorized Arrow kernels at about the cost of `from_json`, and so are those whose values nest two levels deep.
+Only the rest goes through a parser.
 """
 
 import json
@@ -29,6 +30,8 @@ _FLAT_NAME = r'"[^"\\\x00-\x1f,:]*"'
 _FLAT_VALUE = rf'(?:"[^"\\\x00-\x1f,]*"|{NUMBER}|true|false|null)'
 _FLAT_MEMBER = f"[{_BLANKS}]*".join(["", _FLAT_NAME, ":", _FLAT_VALUE, ""])
 _FLAT_OBJECT = rf"\A[{_BLANKS}]*\{{{_FLAT_MEMBER}(?:,{_FLAT_MEMBER})*\}}[{_BLANKS}]*\z"
+_STRING = r'"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'
+_SCALAR = f"{_STRING}|{NUMBER}|true|false|null"
 _OTHER_VALUE_START = rf'\A[{_BLANKS}]*(?:[\["\d-]|true|false|null)'
 
 _MEMBER = pa.schema({"row": pa.int64(), "name": pa.string(), "type": pa.int8(), "text": pa.string()})
@@ -46,6 +49,8 @@ class JsonType(IntEnum):
 
 
 _TYPE_BY_FIRST_CHARACTER = {'"': JsonType.STRING, "t": JsonType.BOOLEAN, "f": JsonType.BOOLEAN, "n": JsonType.NULL}
+# What `_flatten` leaves of nested values.
+_TYPE_BY_FIRST_CHARACTER |= {"o": JsonType.OBJECT, "a": JsonType.ARRAY}
 
 
 def json_fields(text: Column, patterns: Mapping[str, str | None], *, allow_trailing: bool = False) -> Column:
@@ -88,13 +93,39 @@ def _members(texts: pa.Array, allow_trailing: bool) -> tuple[pa.RecordBatch, np.
     texts = texts.cast(pa.string()).fill_null("")
     is_flat = np.array(pc.match_substring_regex(texts, _FLAT_OBJECT))
     is_object, others = is_flat.copy(), np.flatnonzero(~is_flat)
+    is_nested, flattened = _flatten(texts.take(others))
+    nested, others = others[is_nested], others[~is_nested]
+    is_object[nested] = True
     parser, parsed = _ObjectParser(allow_trailing), []
     for row, text in zip(others.tolist(), texts.take(others).to_pylist()):
         if (members := parser.members(text)) is not None:
             is_object[row] = True
             parsed += [(row, *member) for member in members]
     rest = pa.RecordBatch.from_struct_array(pa.array(parsed, pa.struct(_MEMBER)))
-    return pa.concat_batches([_split_flat(texts, np.flatnonzero(is_flat)), rest]), is_object
+    flat = np.flatnonzero(is_flat)
+    return pa.concat_batches([_split_flat(texts.take(flat), flat), _split_flat(flattened, nested), rest]), is_object
+
+
+def _flatten(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Which texts are flat but for valid nested values, and their members with one letter for each such value.
+
+    Their own names and strings must have no brackets, so that a replacement can't reach beyond a nested value.
+    """
+    blank = f"[{_BLANKS}]*"
+
+    def listing(opening: str, entry: str, closing: str) -> str:
+        return rf"\{opening}{blank}(?:(?:{entry}){blank}(?:,{blank}(?:{entry}){blank})*)?\{closing}"
+
+    def containers(value: str) -> tuple[str, str]:
+        return listing("{", f"{_STRING}{blank}:{blank}(?:{value})", "}"), listing("[", value, "]")
+
+    an_object, an_array = containers("|".join([_SCALAR, *containers(_SCALAR)]))
+    own_name, own_value = (pattern.replace('[^"', r'[^"\[\]{}') for pattern in (_FLAT_NAME, _FLAT_VALUE))
+    member = blank.join(["", own_name, ":", f"(?:{own_value}|{an_object}|{an_array})", ""])
+    fits = pc.match_substring_regex(texts, rf"\A{blank}\{{{member}(?:,{member})*\}}{blank}\z")
+    members = pc.utf8_slice_codeunits(pc.ascii_trim(texts.filter(fits), _BLANKS), 1, -1)
+    emptied = pc.replace_substring_regex(pc.replace_substring_regex(members, an_object, "{}"), an_array, "a")
+    return np.array(fits), pc.replace_substring(emptied, "{}", "o")
 
 
 def _are_other_values(texts: pa.Array, is_no_object: np.ndarray) -> pa.Array:
@@ -107,14 +138,15 @@ def _are_other_values(texts: pa.Array, is_no_object: np.ndarray) -> pa.Array:
 
 
 def _split_flat(texts: pa.Array, rows: np.ndarray) -> pa.RecordBatch:
-    """The members of the given rows, which must match `_FLAT_OBJECT`."""
-    members = pc.split_pattern(pc.ascii_trim(texts.take(rows), _BLANKS + "{}"), ",")
+    """The members of flat objects, which are the given rows of their batch."""
+    members = pc.split_pattern(pc.ascii_trim(texts, _BLANKS + "{}"), ",")
     sides = pc.ascii_trim(pc.split_pattern(members.flatten(), ":", max_splits=1).flatten(), _BLANKS)
     names, values = (sides.take(np.arange(first, len(sides), 2)) for first in (0, 1))
     initials = pc.index_in(pc.utf8_slice_codeunits(values, 0, 1), pa.array(list(_TYPE_BY_FIRST_CHARACTER)))
     types = pa.array(_TYPE_BY_FIRST_CHARACTER.values(), pa.int8()).take(initials).fill_null(JsonType.NUMBER)
     owners = rows[members.value_parent_indices()]
-    return pa.record_batch([owners, pc.ascii_trim(names, '"'), types, pc.ascii_trim(values, '"')], schema=_MEMBER)
+    contents = pc.if_else(pc.less(types, JsonType.OBJECT), pc.ascii_trim(values, '"'), None)
+    return pa.record_batch([owners, pc.ascii_trim(names, '"'), types, contents], schema=_MEMBER)
 
 
 def _last_use(members: pa.RecordBatch, name: str, pattern: str | None, size: int) -> pa.StructArray:
