@@ -112,7 +112,8 @@ def test_a_revised_result_replaces_the_stored_one(spark, tmp_path, paths):
 
 
 def test_a_key_stops_being_heavy_when_others_outgrow_it(spark, tmp_path, paths):
-    job = HeavyKeysJob(transport=FolderTransport(str(tmp_path / "topics")), share=0.5, **paths)
+    group = ReaderGroup("watch", str(tmp_path / "positions"))
+    job = HeavyKeysJob(transport=FolderTransport(str(tmp_path / "topics")), share=0.5, group=group, **paths)
 
     def publish(keys: str) -> None:
         job.transport.publish(frame(spark, [(key, None) for key in keys], "msg_key STRING, payload BINARY"), job.topic)
@@ -122,3 +123,4 @@ def test_a_key_stops_being_heavy_when_others_outgrow_it(spark, tmp_path, paths):
     publish("b" * 10)
     job.run(spark)
     assert tuples(job.table(spark).read().drop("arrival_day")) == [("b", 10, 12)]
+    assert sum(offset for *_, offset in tuples(group.positions(spark))) == 12

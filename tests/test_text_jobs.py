@@ -87,6 +87,7 @@ def test_activity_counts_wait_for_their_time_or_the_drain(spark, inbox, options)
         ("Sliding> SLIDING [10s/5s]: Total events = 2",): 2,
         ("Session> SESSION [u1, gap=30s]: events = 2",): 1,
         ("Session> SESSION [unknown, gap=30s]: events = 1",): 1,
+        ("Failed to parse JSON: plain text",): 1,
     }
 
 

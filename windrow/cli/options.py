@@ -84,9 +84,7 @@ def _add_other_jobs(add: _AddCommand) -> None:
     counter.add_argument("--totals-only", action="store_true", help="one message per micro-batch, not per record")
 
     for name, job_class in _TABLE_JOBS.items():
-        options = [_job, _quarantine]
-        options += [_clock, _idle_after] if issubclass(job_class, ClockedJob) else []
-        options += [] if job_class is HeavyKeysJob else [_group]
+        options = [_job, _group, _quarantine, *([_clock, _idle_after] if issubclass(job_class, ClockedJob) else [])]
         table_job = add(name, partial(commands.table_job, job_class), *options, about=job_class)
         table_job.add_argument("--table", required=True)
 

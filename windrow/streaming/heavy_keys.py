@@ -1,6 +1,6 @@
 """Watching a topic for keys that carry a large share of its records."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,15 +26,16 @@ class HeavyKeysJob(TopicJob):
     share: float = 0.002
 
     def flows(self, spark: SparkSession) -> list[Flow]:
+        records = self._subscribe(spark, self.topic)
+        days = heavy_keys(records, self.share)
         if self.group:
-            raise ValueError("the heavy-keys job hands on summaries and no positions, so it can't have a group")
-        days = heavy_keys(self._subscribe(spark, self.topic), self.share)
-        return [Flow("days", days, fan_out(self._replace_days), mode="update")]
+            days = days.unionByName(records.select("topic", "partition_id", "msg_offset"), allowMissingColumns=True)
+        return [replace(self._flow("days", days, fan_out(self._replace_days)), mode="update")]
 
     def table(self, spark: SparkSession) -> UpsertTable:
         """Each day's heavy keys as of its latest record."""
         return UpsertTable(spark, self.table_path, HEAVY_KEY, "arrival_day")
 
-    def _replace_days(self, days: DataFrame, batch: Batch) -> None:
-        table = self.table(days.sparkSession)
+    def _replace_days(self, rows: DataFrame, batch: Batch) -> None:
+        table, days = self.table(rows.sparkSession), rows.where("arrival_day IS NOT NULL")
         table.rewrite(table.partitions_of(days), lambda outdated: days.select("*", F.inline("heavy")), batch)
