@@ -1,8 +1,8 @@
 """Each action's chance of leading to a goal before the session ends, from a Markov chain of actions.
 
-The chances are the fixed point of looking one step ahead, which is a join and an aggregate. A round takes
-several such steps in one job, and the next round starts from the blend of their results that is nearest to
-being fixed (Anderson acceleration). Only a small matrix of sums reaches the driver, however many actions there are.
+The chances are the fixed point of looking one step ahead, which is a join and an aggregate. A cycle takes
+several such steps in one job, and the next cycle starts from the blend of their results that is nearest to
+being fixed (Anderson acceleration). Only a small matrix of sums is collected, however many actions there are.
 """
 
 import numpy as np
@@ -16,7 +16,7 @@ from windrow.runtime import materialize, release
 # The most that one more step may change any chance.
 TOLERANCE = 1e-12
 
-_STEPS_PER_ROUND = 8
+_STEPS_PER_CYCLE = 8
 
 
 def goal_probabilities(actions: DataFrame, goal: str = PAY, window: Session = SESSION) -> DataFrame:
@@ -26,7 +26,7 @@ def goal_probabilities(actions: DataFrame, goal: str = PAY, window: Session = SE
     """
     moves = materialize(_moves(actions, goal, window))
     steps = materialize(_look_ahead(moves, moves.where("action = successor").selectExpr("action", "reward AS step_0")))
-    changes = [F.col(f"step_{step + 1}") - F.col(f"step_{step}") for step in range(_STEPS_PER_ROUND)]
+    changes = [F.col(f"step_{step + 1}") - F.col(f"step_{step}") for step in range(_STEPS_PER_CYCLE)]
     # Weighted by record counts, a step never enlarges an error, so a blend does at least as well as the last step.
     directions = [changes[-1], *(change - changes[-1] for change in changes[:-1])]
     products = [F.array(*(F.sum(F.col("record_count") * one * other) for other in directions)) for one in directions]
@@ -36,7 +36,7 @@ def goal_probabilities(actions: DataFrame, goal: str = PAY, window: Session = SE
         steps, superseded = materialize(_look_ahead(moves, steps.select("action", blended.alias("step_0")))), steps
         release(superseded)
     release(moves)
-    return steps.selectExpr("action", "record_count", f"least(greatest(step_{_STEPS_PER_ROUND}, 0), 1) AS probability")
+    return steps.selectExpr("action", "record_count", f"least(greatest(step_{_STEPS_PER_CYCLE}, 0), 1) AS probability")
 
 
 def _moves(actions: DataFrame, goal: str, window: Session) -> DataFrame:
@@ -57,8 +57,8 @@ def _moves(actions: DataFrame, goal: str, window: Session) -> DataFrame:
 
 
 def _look_ahead(moves: DataFrame, estimates: DataFrame) -> DataFrame:
-    """From `step_0` of each action, `step_1` and the further steps of a round."""
-    for taken in range(_STEPS_PER_ROUND):
+    """From `step_0` of each action, `step_1` and the further steps of a cycle."""
+    for taken in range(_STEPS_PER_CYCLE):
         further = [f"max(reward) + sum(chance * step_{step}) AS step_{step + 1}" for step in range(taken + 1)]
         estimates = (
             moves.join(estimates.drop("record_count").withColumnRenamed("action", "successor"), "successor")
