@@ -9,7 +9,7 @@ from windrow.runtime import materialize, release
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each `node` to the smallest one that it can reach, its `root`. Roots themselves are left out.
 
-    `edges` has two columns of node numbers. Every round is written to shared storage. Neighbours are only ever
+    `edges` has two columns of node numbers. Every step is written to shared storage. Neighbours are only ever
     reduced to their minimum, never gathered, so a node may have any number of them.
     """
     ordered = edges.select(F.greatest(*edges.columns).alias("high"), F.least(*edges.columns).alias("low"))

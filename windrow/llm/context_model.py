@@ -128,7 +128,7 @@ def _count_events(docs: DataFrame, max_order: int) -> DataFrame:
 
 
 def _count_bits(events: DataFrame, contexts: Contexts) -> np.ndarray:
-    """The zeros and ones in each slot. What reaches the driver is at most the table."""
+    """The zeros and ones in each slot. No more than the table is collected."""
     n_cells = 2 << contexts.table_bits
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -49,8 +49,8 @@ def with_text_counts(docs: DataFrame) -> DataFrame:
 def learn_quality_rules(docs: DataFrame, labels: DataFrame, *, max_examples: int = MAX_EXAMPLES) -> list[Rule]:
     """Learn rules that reject the documents whose `quality` in `labels` is 0 and not 1.
 
-    At most `max_examples` labelled documents, picked by a hash, are measured and brought to the driver as a few
-    numbers each. Null labels and ids are ignored, and repeated labels count once. No labels give no rules.
+    At most `max_examples` labelled documents, picked by a hash, are measured and collected as a few numbers
+    each. Null labels and ids are ignored, and repeated labels count once. No labels give no rules.
     """
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select("doc_id", "quality")
     chosen = known.distinct().orderBy(F.xxhash64("doc_id"), "quality").limit(max_examples)
