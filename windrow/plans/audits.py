@@ -11,8 +11,8 @@ _INPUT_LOGS = ("event_log", "action_log")
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every hole in the offsets of every stored partition: records that were lost."""
-    return offsets.offset_gaps(_together(spark, data_dir, data.LOGS))
+    """Every hole in the offsets of the event, action, result and metric logs: records that were lost."""
+    return offsets.offset_gaps(_together(spark, data_dir, (*_INPUT_LOGS, "result_log", "metric_log")))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
