@@ -20,6 +20,7 @@ from windrow.sources.publish import publish_events, publish_texts
 from windrow.sources.redrive import Redrive
 from windrow.sources.tables import AppendTable, ChangeTable, IndexedTable, UpsertTable
 from windrow.streaming.carried import CarriedRows
+from windrow.streaming.reader_groups import ReaderGroup
 from windrow.streaming.watermarks import Watermark
 
 SCHEMA = "day INT, amount BIGINT"
@@ -140,6 +141,13 @@ def test_a_replayed_batch_starts_from_the_same_carried_rows(spark, tmp_path):
     assert len(os.listdir(tmp_path)) == 2
 
 
+def test_groups_that_share_a_table_keep_their_own_positions_and_never_fall_back(spark, tmp_path):
+    ahead, behind = (ReaderGroup(name, str(tmp_path)) for name in ("ahead", "behind"))
+    for number, (group, offset) in enumerate([(ahead, 7), (behind, 1), (ahead, 3)]):
+        group.commit(frame(spark, [("t", 0, offset, 0)], schemas.POSITION), Batch(group.name, number))
+    assert [tuples(group.positions(spark)) for group in (ahead, behind)] == [[("t", 0, 8)], [("t", 0, 2)]]
+
+
 def test_a_missing_table_is_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stream_table(spark, str(tmp_path / "mistyped"), SCHEMA)

@@ -85,6 +85,16 @@ class CommitFolder:
         head = self.head()
         return self.get(head.number - 1) if head.includes(batch) else head
 
+    def last_by(self, writer: str) -> int:
+        """The number of a writer's latest commit; -1 if it has made none."""
+        head = self.head()
+        if head.last_batch(writer) < 0:
+            return -1
+        number = head.number
+        while self.get(number - 1).last_batch(writer) == head.last_batch(writer):
+            number -= 1
+        return number
+
     @contextmanager
     def draft(self, base: Commit, batch: Batch | None = None) -> Iterator[Commit]:
         """Yield the successor of `base` to fill in. It is published if the block succeeds, else discarded."""

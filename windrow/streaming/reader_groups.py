@@ -32,10 +32,9 @@ class ReaderGroup:
     def commit(self, records: DataFrame, batch: Batch) -> None:
         """Save the positions after all that a job has read, up to a micro-batch. Older records don't move one back."""
         table = self.table(records.sparkSession)
-        head = table.commits.head()
         read = records.selectExpr(*PARTITION, "msg_offset + 1 AS next_offset", "1 AS records_read")
-        if head.last_batch(batch.writer) >= 0:
-            saved = table.read(after_commit=head.number - 1).where(F.col("group_name") == self.name)
+        if (previous := table.commits.last_by(batch.writer)) >= 0:
+            saved = table.read(after_commit=previous - 1).where(F.col("group_name") == self.name)
             read = read.union(saved.selectExpr(*PARTITION, "next_offset", "0"))
         positions = read.groupBy(*PARTITION).agg(
             F.max("next_offset").alias("next_offset"), F.sum("records_read").alias("records_read")

@@ -33,7 +33,7 @@ from windrow.sources.tables import AppendTable
 from windrow.sources.transport import Start, StartAt, Transport
 from windrow.streaming.carried import CarriedRows
 from windrow.streaming.job import Flow, TopicJob, fan_out
-from windrow.streaming.watermarks import NewestEvent, WatermarkRule
+from windrow.streaming.watermarks import NewestEvent, SlowestPartition, WatermarkRule
 
 STORED_RESULT = f"result_key STRING, {schemas.BOUNDS}, total DOUBLE, window_date DATE"
 LATE_EVENT = f"{schemas.POSITION}, {schemas.EVENT}, watermark_at TIMESTAMP"
@@ -126,7 +126,8 @@ class WindowSumJob(TopicJob):
         spark = decoded.sparkSession
         still_open, earlier = state.before(batch)
         events = usable_events(decode.accepted(decoded))
-        partitions = self.transport.partition_ids(spark, self.input_topic)
+        waits_for_all = isinstance(self.follow, SlowestPartition)
+        partitions = self.transport.partition_ids(spark, self.input_topic) if waits_for_all else ()
         watermark = self.follow.advance(earlier, events, self.delay, partitions)
         with cached(add_events(still_open, events, self.window)) as sums:
             is_closed = has_closed(watermark.at_ms)
