@@ -7,6 +7,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, frame
+from windrow.llm import jaccard
 from windrow.llm.components import connected_components
 from windrow.llm.jaccard import drop_near_duplicates, with_similarity_groups
 from windrow.llm.signature_tree import build_tree, link_sets, similar_nodes
@@ -36,6 +37,17 @@ def test_groups_and_links_match_all_pairs(spark, threshold, width, tile_shingles
     assert_same_rows(found.select(COLUMNS), brute_force.similarity_groups(rows, threshold, width))
 
 
+def test_a_large_group_of_close_copies_is_linked_without_comparing_them(spark, monkeypatch):
+    def refuse(*tiles):
+        raise AssertionError("two tiles were compared")
+
+    monkeypatch.setattr(jaccard, "link_sets", refuse)
+    words = [f"w{number}" for number in range(150)]
+    rows = [(at, " ".join([*words[: at % 150], f"own{at}", *words[at % 150 + 1 :]])) for at in range(3000)]
+    found = with_similarity_groups(documents(spark, rows)).groupBy(*COLUMNS[1:]).count()
+    assert_same_rows(found, [(146, 0, 2999, 3000)])
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     words = [f"w{number}" for number in range(14)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:12])), (3, " ".join(words[3:]))]

@@ -1,9 +1,9 @@
 """An exact similarity self-join on word shingles, by signature trees.
 
 One tree over a whole corpus would prune nothing, because its upper bitmaps would be full. So its top is kept as
-a table: texts that may have a partner are grouped into tiles of bounded size, and a tile's signature is the
-union of its texts' rarest shingles, each with a size range. Two tiles meet only if these allow a link. A task
-then builds a bitmap tree over each of the two and walks them together (`signature_tree`).
+a table: texts that may have a partner are grouped into *homes*, and a home's signature is the union of its
+texts' rarest shingles, each with a size range. Two homes meet only if these allow a link. Large homes are cut
+into tiles. A task builds a bitmap tree over each of two tiles and walks them together (`signature_tree`).
 
 No task emits pairs. It returns each text's number of partners and one edge that keeps its group connected.
 """
@@ -89,7 +89,8 @@ def _group_texts(docs: DataFrame, threshold: float, shingle_words: int, tile_shi
         exact=False,
     )
     sets = materialize(ranked.withColumn("node", F.monotonically_increasing_id()))
-    links = materialize(_compare_tiles(_into_tiles(sets.where("long_prefix > 0"), tile_shingles), exact))
+    candidates = _with_cores(sets.where("long_prefix > 0"), exact, tile_shingles)
+    links = materialize(_compare_tiles(candidates, exact, tile_shingles).union(_link_cores(candidates)))
     partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
     n_links = F.when(F.col("size") > 0, F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).otherwise(0)
     texts = materialize(
@@ -154,32 +155,70 @@ def _rank_shingles(block: pa.Table, counts: CorpusCounts, width: int, threshold:
     )
 
 
-def _into_tiles(sets: DataFrame, tile_shingles: int) -> DataFrame:
-    """Add each text's `tile`: its home, or an even share of a home that is too large for one."""
-    load = F.sum(F.col("size") + _LEAF_SHINGLES)
-    crowded = sets.groupBy("home").agg(F.ceil(load / tile_shingles).alias("parts")).where("parts > 1")
-    part = F.pmod(F.xxhash64("digest"), F.coalesce("parts", F.lit(1)))
-    placed = sets.join(broadcast_if_small(materialize(crowded)), "home", "left")
-    return placed.withColumn("tile", F.xxhash64("home", part))
+def _with_cores(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
+    """Mark the texts `in_core` of a large group, which are sure to link with each other, and give them one home.
 
+    The centre of a crowded home holds the shingles that most of its texts have. Two texts share at least what
+    both have of it, so all that are near enough to one centre link, and a group of any size needs no comparison.
+    """
+    crowded = _crowded_homes(sets, tile_shingles)
+    if crowded.isEmpty():
+        return sets.withColumn("in_core", F.lit(False))
+    held = sets.join(crowded, "home").select(F.col("home").alias("hub"), "n_texts", F.explode("shared").alias("home"))
+    common = materialize(held.groupBy("hub", "n_texts", "home").count().where("2 * count > n_texts"))
+    hubs = common.groupBy("home").agg(F.max_by("hub", F.struct("n_texts", "hub")).alias("hub"))
+    centres = common.groupBy("hub").agg(F.collect_list("home").alias("centre"))
+    least_shared = 2 * F.size(F.array_intersect("shared", "centre")).cast("long") - F.size("centre")
+    is_near = least_shared * threshold.denominator >= (2 * F.col("size") - least_shared) * threshold.numerator
+    return materialize(
+        sets.join(broadcast_if_small(hubs), "home", "left")
+        .join(broadcast_if_small(centres), "hub", "left")
+        .withColumn("in_core", F.col("hub").isNotNull() & is_near)
+        .withColumn("home", F.when(F.col("in_core"), F.bitwise_not("hub")).otherwise(F.col("home")))
+        .drop("hub", "centre")
+    )
+
+
+def _link_cores(sets: DataFrame) -> DataFrame:
+    """For each text in a core: its `partners` there, and a text that it `reaches`."""
+    members = sets.where("in_core")
+    cores = members.groupBy("home").agg(F.sum("copies").alias("total"), F.min("node").alias("reaches"))
+    return members.join(broadcast_if_small(cores), "home").selectExpr("node", "total - copies AS partners", "reaches")
 
-def _compare_tiles(sets: DataFrame, threshold: Fraction) -> DataFrame:
+
+def _crowded_homes(sets: DataFrame, tile_shingles: int) -> DataFrame:
+    """The homes that are too large for one tile, with their `n_texts` and the `n_tiles` that they need."""
+    n_tiles = F.ceil(F.sum(F.col("size") + _LEAF_SHINGLES) / tile_shingles)
+    homes = sets.groupBy("home").agg(F.count("*").alias("n_texts"), n_tiles.alias("n_tiles"))
+    return broadcast_if_small(materialize(homes.where("n_tiles > 1")))
+
+
+def _compare_tiles(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
     """For each text and each tile that it meets: its `partners` there, and a text that it `reaches`."""
     prefix = F.posexplode(F.slice("shared", 1, F.col("long_prefix").cast("int"))).alias("place", "shingle")
-    prefixes = sets.select("*", prefix).selectExpr("node", "tile", "size", "shingle", "place < short_prefix AS early")
-    signatures = prefixes.groupBy("shingle", F.col("tile").alias("other")).agg(
+    prefixes = (
+        sets.join(_crowded_homes(sets, tile_shingles), "home", "left")
+        .fillna({"n_tiles": 1})
+        .withColumn("tile", F.xxhash64("home", F.pmod(F.xxhash64("digest"), "n_tiles")))
+        .select("*", prefix)
+        .withColumn("early", F.col("place") < F.col("short_prefix"))
+    )
+    signatures = prefixes.groupBy("shingle", F.col("home").alias("other"), F.col("n_tiles").alias("n_others")).agg(
         F.min("size").alias("smallest"),
         F.max("size").alias("largest"),
         F.bool_or("early").alias("any_early"),
         F.count("*").alias("holders"),
     )
     smaller, larger = F.least("size", "largest"), F.greatest("size", "smallest")
+    other_tile = F.xxhash64("other", "part")
     meetings = (
         prefixes.join(signatures, "shingle")
-        .where("(early OR any_early) AND (tile != other OR holders > 1)")
+        .where("(early OR any_early) AND (home != other OR holders > 1 AND NOT in_core)")
         .where(smaller * threshold.denominator >= larger * threshold.numerator)
-        .select("node", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile")
+        .select("node", "tile", "other", "n_others")
         .distinct()
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_others") - 1)))
+        .select("node", "tile", F.least("tile", other_tile).alias("low"), F.greatest("tile", other_tile).alias("high"))
     )
 
     def compare(members: pa.Table) -> pa.Table:
