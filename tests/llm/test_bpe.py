@@ -11,7 +11,6 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, frame
 from windrow.llm import bpe, plans
-from windrow.llm.texts import Texts
 from windrow.llm.vocabulary import Vocabulary
 
 FRAGMENTS = [
@@ -30,7 +29,8 @@ def packed(ids: list[int]) -> bytes:
 
 def assert_encodes_alike(spec: str, texts: list[str]) -> None:
     expected = [packed(one.ids) for one in Tokenizer.from_str(spec).encode_batch(texts, add_special_tokens=False)]
-    found = bpe.text_encoder(Vocabulary(spec))(Texts.of(pa.array(texts))).to_pylist()
+    encode = bpe.text_encoder(Vocabulary(spec))
+    found = [ids for at in range(0, len(texts), 200) for ids in encode(pa.array(texts[at : at + 200])).to_pylist()]
     assert [text for text, one, other in zip(texts, found, expected, strict=True) if one != other] == []
 
 
@@ -81,8 +81,8 @@ def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, name):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_text(spark, chat_vocabulary, rows):
-    found = bpe.with_decoded_text(bpe.with_token_ids(documents(spark, rows), chat_vocabulary), chat_vocabulary)
-    assert_same_rows(found, [(1, None, b"", 0, "")] * len(rows))
+    found = bpe.with_token_ids(documents(spark, rows), chat_vocabulary, decode=True)
+    assert_same_rows(found.select("token_ids", "n_tokens", "decoded"), [(b"", 0, "")] * len(rows))
 
 
 def test_unsupported_tokenizers_are_refused():

@@ -8,41 +8,49 @@ import re
 import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from windrow.llm.columns import whole_text
+from windrow.llm.columns import whole_text, with_fields
 from windrow.llm.texts import Texts, offsets_of, slices
 from windrow.llm.vocabulary import Vocabulary
 
+_SLICE_BYTES = 3 << 20
 _MEMO_BYTES = 24 << 20
-_MEMO_ENTRY_BYTES = 120
-_REMEMBERED_PAIRS = 1 << 16
+_COMPUTED_AT_ONCE = 1 << 14
+_REMEMBERED_PAIRS = 1 << 17
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
+# No word has this byte, so it can tell a special token from a word that is spelled alike.
+_SPECIAL_MARK = b"\xff"
 
+_Mapping = Callable[[pa.Array], pa.Array]
 
-def with_token_ids(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+
+def with_token_ids(docs: DataFrame, vocabulary: Vocabulary, *, decode: bool = False) -> DataFrame:
     """Add `token_ids` and `n_tokens` for every whole `text`, without truncation, padding or added markers.
 
+    With `decode`, the same task also adds what `with_decoded_text` would.
+
     Special tokens that are spelled out in a text get their ids. Null and empty texts have no tokens, and bytes
     that aren't UTF-8 count as U+FFFD. Time is linear in a text's length, also without any space in it. Repeated
     rows get equal results, clashing columns are replaced, and an empty table stays empty.
     """
+    names = ["token_ids", "decoded"] if decode else ["token_ids"]
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf(", ".join(f"{name} BINARY" for name in names))
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode_texts = text_encoder(vocabulary)
-        for texts in slices(batches):
-            yield encode_texts(Texts.of(texts))
+        to_ids, to_text = text_encoder(vocabulary), _id_decoder(vocabulary)
+        for ids in map(to_ids, slices(batches, max_bytes=_SLICE_BYTES)):
+            yield pa.StructArray.from_arrays([ids, to_text(ids)] if decode else [ids], names)
 
-    encoded = docs.withColumn("token_ids", encode(F.make_valid_utf8(whole_text())))
-    return encoded.withColumn("n_tokens", F.expr("length(token_ids) div 4"))
+    encoded = with_fields(docs, encode(F.make_valid_utf8(whole_text())), *names)
+    counted = encoded.withColumn("n_tokens", F.expr("length(token_ids) div 4"))
+    return counted.withColumn("decoded", _as_text(F.col("decoded"))) if decode else counted
 
 
 def with_decoded_text(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -53,59 +61,82 @@ def with_decoded_text(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        spellings = pa.array([*vocabulary.spellings, None], pa.binary())
-        for packed in map(Texts.of, slices(batches)):
-            tokens = spellings.take(np.minimum(np.frombuffer(packed.data, "<u4"), len(spellings) - 1))
-            offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[packed.offsets // 4]
-            yield pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.drop_null()), vocabulary.separator)
+        return map(_id_decoder(vocabulary), slices(batches))
 
-    return rows.withColumn("decoded", F.make_valid_utf8(decode("token_ids").cast("string")))
+    return rows.withColumn("decoded", _as_text(decode("token_ids")))
 
 
-def text_encoder(vocabulary: Vocabulary) -> Callable[[Texts], pa.Array]:
+def text_encoder(vocabulary: Vocabulary) -> _Mapping:
     """A function from texts to their packed ids, which remembers a bounded number of chunks, words and pairs."""
     compatible = lru_cache(_REMEMBERED_PAIRS)(vocabulary.compatible)
-    special = {token: struct.pack("<I", token_id) for token, token_id in vocabulary.special_ids.items()}
-    around_special = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True))) or '(?!)'})")
+    special = {_SPECIAL_MARK + token.encode(): [token_id] for token, token_id in vocabulary.special_ids.items()}
+    longest_first = sorted(vocabulary.special_ids, key=len, reverse=True)
+    around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
-    @_remembered
-    def word_ids(word: str) -> bytes:
-        ids = vocabulary.encode_word(word, compatible)
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def words_of(chunk: str) -> list[bytes]:
+        parts = iter(around_special.split(chunk))
+        words = vocabulary.words(next(parts))
+        for token in parts:
+            words += [_SPECIAL_MARK + token.encode(), *vocabulary.words(next(parts))]
+        return words
 
     @_remembered
-    def chunk_ids(chunk: bytes) -> bytes:
-        packed = []
-        for part in around_special.split(chunk.decode()):
-            packed += [special[part]] if part in special else map(word_ids, vocabulary.words(part))
-        return b"".join(packed)
+    def word_ids(words: pa.Array) -> pa.Array:
+        lists = (special.get(word) or vocabulary.encode_word(word, compatible) for word in words.to_numpy(False))
+        return pa.array([struct.pack(f"<{len(ids)}I", *ids) for ids in lists], pa.binary())
 
-    def encode(texts: Texts) -> pa.Array:
+    @_remembered
+    def chunk_ids(chunks: pa.Array) -> pa.Array:
+        texts, kind = chunks.cast(pa.string()), pa.list_(pa.large_binary())
+        parts = (texts[at : at + _COMPUTED_AT_ONCE].to_numpy(False) for at in range(0, len(texts), _COMPUTED_AT_ONCE))
+        words = pa.chunked_array([pa.array(list(map(words_of, part)), kind) for part in parts], kind).combine_chunks()
+        return _joined(word_ids(words.values), words.offsets)
+
+    def encode(column: pa.Array) -> pa.Array:
+        texts = Texts.of(column)
         cuts = _chunk_offsets(texts)
-        chunks = Texts(texts.data, cuts).to_arrow().dictionary_encode()
-        packed = pa.array([chunk_ids(chunk) for chunk in chunks.dictionary.to_numpy(False)], pa.binary())
-        by_text = pa.ListArray.from_arrays(np.searchsorted(cuts, texts.offsets), packed.take(chunks.indices))
-        return pc.binary_join(by_text, b"")
+        return _joined(chunk_ids(Texts(texts.data, cuts).to_arrow()), np.searchsorted(cuts, texts.offsets))
 
     return encode
 
 
-def _remembered(compute: Callable[[AnyStr], bytes]) -> Callable[[AnyStr], bytes]:
-    """Keep a function's results, and start afresh when they reach a fixed size."""
-    results, size = {}, 0
+def _id_decoder(vocabulary: Vocabulary) -> _Mapping:
+    spellings = pa.array([*vocabulary.spellings, None], pa.binary())
+
+    def decode(column: pa.Array) -> pa.Array:
+        packed = Texts.of(column)
+        tokens = spellings.take(np.minimum(np.frombuffer(packed.data, "<u4"), len(spellings) - 1))
+        offsets = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[packed.offsets // 4]
+        return _joined(tokens.drop_null(), offsets, vocabulary.separator)
+
+    return decode
 
-    def look_up(argument: AnyStr) -> bytes:
-        nonlocal results, size
-        if (result := results.get(argument)) is None:
-            if size > _MEMO_BYTES:
-                results, size = {}, 0
-            result = results[argument] = compute(argument)
-            size += len(argument) + len(result) + _MEMO_ENTRY_BYTES
-        return result
+
+def _remembered(compute: _Mapping) -> _Mapping:
+    """Compute each distinct value once, and start afresh when the results reach a fixed size."""
+    nothing = known, results = pa.array([], pa.large_binary()), pa.array([], pa.binary())
+
+    def look_up(values: pa.Array) -> pa.Array:
+        nonlocal known, results
+        if known.nbytes + results.nbytes > _MEMO_BYTES:
+            known, results = nothing
+        # A dictionary lists values by their first appearance, so the known ones keep their places.
+        numbered, n_known = pa.concat_arrays([known, values]).dictionary_encode(), len(known)
+        known = numbered.dictionary
+        results = pa.concat_arrays([results, compute(known[n_known:])])
+        return results.take(numbered.indices[n_known:])
 
     return look_up
 
 
+def _joined(parts: pa.Array, offsets: np.ndarray | pa.Array, separator: bytes = b"") -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, parts), separator)
+
+
+def _as_text(decoded: Column) -> Column:
+    return F.make_valid_utf8(decoded.cast("string"))
+
+
 def _chunk_offsets(texts: Texts) -> np.ndarray:
     """Places that no word spans: the ends of the texts, and spaces that follow anything but white space."""
     data = np.frombuffer(texts.data, np.uint8)

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from windrow.llm.bpe import text_encoder
 from windrow.llm.columns import whole_text
-from windrow.llm.texts import Texts, runs
+from windrow.llm.texts import runs
 from windrow.llm.vocabulary import Vocabulary
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -33,7 +33,7 @@ _PACK = """
 """
 _UNPACKED = "conv_id LONG, formatted STRING, turns ARRAY<STRUCT<role: STRING, text: STRING>>, learned ARRAY<STRING>"
 _TURN = re.compile(f"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}\n", re.DOTALL)
-_CONVERSATIONS_AT_ONCE = 256
+_CONVERSATIONS_AT_ONCE = 1024
 
 
 def escape(text: str) -> str:
@@ -173,7 +173,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iter
     encode_texts = text_encoder(vocabulary)
 
     def encode(texts: list[str]) -> Iterator[list[int]]:
-        packed = encode_texts(Texts.of(pa.array(texts, pa.large_string())))
+        packed = encode_texts(pa.array(texts, pa.large_string()))
         return (np.frombuffer(ids, "<u4").tolist() for ids in packed.to_pylist())
 
     def turn(role: str, heading: list[int], text: list[int]) -> _Turn:
@@ -184,7 +184,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iter
     for batch in batches:
         for first in range(0, len(batch), _CONVERSATIONS_AT_ONCE):
             rows = batch.slice(first, _CONVERSATIONS_AT_ONCE).to_pylist()
-            headings = encode([f"{quote(role)}\n" for row in rows for role in row["role"]])
-            texts = encode([escape(text) for row in rows for text in row["text"]])
+            said = (pair for row in rows for pair in zip(row["role"], row["text"]))
+            parts = encode([part for role, text in said for part in (f"{quote(role)}\n", escape(text))])
             for row in rows:
-                yield row["conv_id"], [turn(role, next(headings), next(texts)) for role in row["role"]]
+                yield row["conv_id"], [turn(role, next(parts), next(parts)) for role in row["role"]]

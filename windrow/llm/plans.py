@@ -70,9 +70,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chat_round_trip(turns: DataFrame) -> DataFrame:
+def chat_round_trip(turns: DataFrame, tokenizer: str = CHAT_TOKENIZER) -> DataFrame:
     """Pack conversations into prefix trees, and report for each what can be read back from the packs."""
-    vocabulary = Vocabulary.load(turns.sparkSession, CHAT_TOKENIZER)
+    vocabulary = Vocabulary.load(turns.sparkSession, tokenizer)
     read_back = chat.unpack_conversations(chat.pack_conversations(turns, vocabulary), vocabulary)
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     learned = F.array_join("learned", "")
@@ -125,10 +125,10 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokenized(table(spark, data_dir, "documents")).drop("token_ids")
 
 
-def tokenized(docs: DataFrame) -> DataFrame:
+def tokenized(docs: DataFrame, tokenizer: str = DOCUMENT_TOKENIZER) -> DataFrame:
     """Each document's `token_ids`, with digests of these and of the text that they decode to."""
-    vocabulary = Vocabulary.load(docs.sparkSession, DOCUMENT_TOKENIZER)
-    return bpe.with_decoded_text(bpe.with_token_ids(docs, vocabulary), vocabulary).select(
+    vocabulary = Vocabulary.load(docs.sparkSession, tokenizer)
+    return bpe.with_token_ids(docs, vocabulary, decode=True).select(
         "doc_id",
         "token_ids",
         "n_tokens",

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import unicodedata
 from collections.abc import Callable
 from functools import partial
@@ -71,25 +72,25 @@ class Vocabulary:
         self._automaton = self._build_automaton()
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
+    def load(cls, spark: SparkSession, path: str) -> Vocabulary:
         """Read a URI or a local path. A relative one is taken from the folder in `TOKENIZER_DIR`, if that is set."""
         if ":/" not in path:
             path = "file://" + os.path.abspath(os.path.join(os.environ.get(FOLDER_VARIABLE, ""), path))
         return cls(Files(spark, path).read_text(path))
 
-    def words(self, text: str) -> list[str]:
-        """Normalize a text without special tokens and split it. Each word has one character per byte."""
-        if text and max(text) >= _FIRST_UNSETTLED:
+    def words(self, text: str) -> list[bytes]:
+        """Normalize a text without special tokens and split it."""
+        if not text.isascii() and max(text) >= _FIRST_UNSETTLED:
             normalizer, splitter = self._library
             parts = splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer is not None else text)
-            return [bytes(map(_BYTE_OF.get, word)).decode("latin-1") for word, _ in parts]
+            return [bytes(map(_BYTE_OF.get, word)) for word, _ in parts]
         for normalize in self._normalizers:
             text = normalize(text)
-        return [word.encode().decode("latin-1") for word in self._word_pattern.findall(text)]
+        return [word.encode() for word in self._word_pattern.findall(text)]
 
-    def encode_word(self, word: str, compatible: Callable[[int, int], bool]) -> list[int]:
+    def encode_word(self, word: bytes, compatible: Callable[[int, int], bool]) -> list[int]:
         """The ids of one of the `words`. `compatible` is the method of that name, or a cached form of it."""
-        symbols = word[:-1] + chr(ord(word[-1]) + self._word_end)
+        symbols = word[:-1].decode("latin-1") + chr(word[-1] + self._word_end)
         last: list[tuple[int, int] | None] = [None] * len(symbols)
         for end, match in self._automaton.iter(symbols):
             if last[end] is None:
@@ -142,23 +143,34 @@ def _steps(spec: dict | None, members: str) -> list[dict]:
 
 def _normalizer(step: dict) -> Callable[[str], str]:
     if step["type"] == "Replace" and (step["pattern"], step["content"]) == ({"Regex": r"\s+"}, " "):
-        return partial(regex.compile(r"\s+").sub, " ")
+        return partial(_for_settled_text(r"\s+").sub, " ")
     _require(step["type"] in ("NFC", "Lowercase"), f"the normalizer {step}")
     return partial(unicodedata.normalize, "NFC") if step["type"] == "NFC" else str.lower
 
 
-def _word_pattern(steps: list[dict]) -> regex.Pattern:
+def _word_pattern(steps: list[dict]) -> re.Pattern:
     match steps:
         case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]:
-            return regex.compile(_BYTE_LEVEL_PATTERN)
+            return _for_settled_text(_BYTE_LEVEL_PATTERN)
         case [
             {"type": "Split", "pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
             {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
         ]:
-            return regex.compile(pattern)
+            return _for_settled_text(pattern)
     raise ValueError(f"the tokenizer file uses the pre-tokenizers {steps}, which are not supported")
 
 
+def _for_settled_text(pattern: str) -> re.Pattern:
+    """A pattern for the standard library's faster engine, with its classes spelled out up to `_FIRST_UNSETTLED`."""
+    settled = "".join(map(chr, range(ord(_FIRST_UNSETTLED))))
+    settled += settled.lower()
+
+    def spelled_out(members: re.Match) -> str:
+        return f"[{re.escape(''.join(regex.findall(members[0], settled)))}{_FIRST_UNSETTLED}]"
+
+    return re.compile(re.sub(r"\[(?:\\.|[^]])*\]|\\[pP]\{\w+\}|\\[^bBAZ]", spelled_out, pattern))
+
+
 def _spellings(ids: dict[str, int], special_ids: dict[str, int], decoder: dict | None) -> tuple[bytes, list[bytes]]:
     """What decoding puts between tokens, and for each id. Without a decoder, tokens keep their names."""
     _require(decoder is None or decoder["type"] == "ByteLevel", f"the decoder {decoder}")
