@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, frame
 from windrow.llm import bpe, plans
-from windrow.llm.vocabulary import Vocabulary
+from windrow.llm.vocabulary import Vocabulary, load_vocabulary
 
 FRAGMENTS = [
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|", "|>", "</w>", "'s", "'LL", "the", "ing", "123"),
@@ -40,7 +40,7 @@ def name(request) -> str:
 
 
 def test_ids_and_decoded_texts_match_the_library(spark, name):
-    rng, library, vocabulary = random.Random(1), Tokenizer.from_str(definition(name)), Vocabulary.load(spark, name)
+    rng, library, vocabulary = random.Random(1), Tokenizer.from_str(definition(name)), load_vocabulary(spark, name)
     rows = [*enumerate(prose(rng, 80) for _ in range(30)), (50, "ab" * 40_000), (51, "".join(FRAGMENTS)), *odd_rows()]
     found = bpe.with_decoded_text(bpe.with_token_ids(with_clashes(documents(spark, rows)), vocabulary), vocabulary)
     encoded = [(doc_id, library.encode(text or "", add_special_tokens=False).ids) for doc_id, text in rows]
@@ -76,7 +76,7 @@ def test_decoding_skips_unknown_ids_and_replaces_broken_characters(spark, name):
     lists = [[], [4_000_000_000], [70, 99_999, 71], *(rng.choices(range(90, 256), k=6) for _ in range(300))]
     rows = frame(spark, [(-1, None), *enumerate(map(packed, lists))], "id INT, token_ids BINARY")
     expected = [(-1, ""), *enumerate(library.decode_batch(lists, skip_special_tokens=False))]
-    assert_same_rows(bpe.with_decoded_text(rows, Vocabulary.load(spark, name)).select("id", "decoded"), expected)
+    assert_same_rows(bpe.with_decoded_text(rows, load_vocabulary(spark, name)).select("id", "decoded"), expected)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])

@@ -29,7 +29,7 @@ from windrow.llm import (
 )
 from windrow.llm.columns import whole_text
 from windrow.llm.license_templates import COMMON_NAMES
-from windrow.llm.vocabulary import Vocabulary
+from windrow.llm.vocabulary import load_vocabulary
 from windrow.runtime import scratch_folder
 
 DOCUMENT_TOKENIZER = "word_bpe_49k.json"
@@ -72,7 +72,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_round_trip(turns: DataFrame, tokenizer: str = CHAT_TOKENIZER) -> DataFrame:
     """Pack conversations into prefix trees, and report for each what can be read back from the packs."""
-    vocabulary = Vocabulary.load(turns.sparkSession, tokenizer)
+    vocabulary = load_vocabulary(turns.sparkSession, tokenizer)
     read_back = chat.unpack_conversations(chat.pack_conversations(turns, vocabulary), vocabulary)
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     learned = F.array_join("learned", "")
@@ -127,7 +127,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenized(docs: DataFrame, tokenizer: str = DOCUMENT_TOKENIZER) -> DataFrame:
     """Each document's `token_ids`, with digests of these and of the text that they decode to."""
-    vocabulary = Vocabulary.load(docs.sparkSession, tokenizer)
+    vocabulary = load_vocabulary(docs.sparkSession, tokenizer)
     return bpe.with_token_ids(docs, vocabulary, decode=True).select(
         "doc_id",
         "token_ids",

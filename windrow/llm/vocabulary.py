@@ -71,13 +71,6 @@ class Vocabulary:
         self._merged = {parts: token for token, parts in enumerate(self._parts) if parts}
         self._automaton = self._build_automaton()
 
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Vocabulary:
-        """Read a URI or a local path. A relative one is taken from the folder in `TOKENIZER_DIR`, if that is set."""
-        if ":/" not in path:
-            path = "file://" + os.path.abspath(os.path.join(os.environ.get(FOLDER_VARIABLE, ""), path))
-        return cls(Files(spark, path).read_text(path))
-
     def words(self, text: str) -> list[bytes]:
         """Normalize a text without special tokens and split it."""
         if not text.isascii() and max(text) >= _FIRST_UNSETTLED:
@@ -132,6 +125,13 @@ class Vocabulary:
         return automaton
 
 
+def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
+    """Read a URI or a local path. A relative one is taken from the folder in `TOKENIZER_DIR`, if that is set."""
+    if ":/" not in path:
+        path = "file://" + os.path.abspath(os.path.join(os.environ.get(FOLDER_VARIABLE, ""), path))
+    return Vocabulary(Files(spark, path).read_text(path))
+
+
 def _require(supported: bool, feature: str) -> None:
     if not supported:
         raise ValueError(f"the tokenizer file uses {feature}, which is not supported")
