@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from windrow.llm.bpe import text_encoder
 from windrow.llm.columns import whole_text
-from windrow.llm.texts import runs
+from windrow.llm.texts import Texts, runs
 from windrow.llm.vocabulary import Vocabulary
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -93,52 +93,58 @@ def unpack_conversations(packs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Gives its `formatted` text, the `turns` parsed from that, and the texts under the loss mask as `learned`.
     """
-    spellings = [*vocabulary.spellings, TURN_START.encode(), TURN_END.encode()]
+    spellings = pa.array([*vocabulary.spellings, TURN_START.encode(), TURN_END.encode()], pa.binary())
     schema = StructType.fromDDL(_UNPACKED)
     arrow_schema = to_arrow_schema(schema)
 
-    def spell(tokens: np.ndarray) -> str:
-        return b"".join([spellings[token] for token in tokens.tolist()]).decode()
-
-    def read(conv_id: int, tokens: np.ndarray, mask: np.ndarray) -> dict:
-        formatted = spell(tokens)
-        turns = [(unquote(role), unescape(text)) for role, text in _TURN.findall(formatted)]
-        learned = [unescape(spell(tokens[start:end])) for start, end in runs(mask) if mask[start]]
-        return {"conv_id": conv_id, "formatted": formatted, "turns": turns, "learned": learned}
-
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for tokens, mask, nodes, conversations in zip(*batch.columns):
-                tokens, mask, rows = tokens.values.to_numpy(), mask.values.to_numpy(zero_copy_only=False), []
-                for conversation in conversations.as_py():
-                    ranges = nodes[conversation["last_node"]]["attends"].as_py()
-                    seen = np.concatenate([np.arange(part["start"], part["end"]) for part in ranges])
-                    rows.append(read(conversation["conv_id"], tokens[seen], mask[seen]))
+                spelled, mask = Texts.of(spellings.take(tokens.values)), mask.values.to_numpy(zero_copy_only=False)
+                views = nodes.values.field("attends").take(conversations.values.field("last_node")).to_pylist()
+                rows = [one | _read(spelled, mask, view) for one, view in zip(conversations.as_py(), views)]
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     return packs.select("tokens", "loss_mask", "nodes", "conversations").mapInArrow(unpack, schema)
 
 
+def _read(tokens: Texts, mask: np.ndarray, ranges: list[dict]) -> dict:
+    def spell(start: int, end: int) -> str:
+        return tokens.data[tokens.offsets[start] : tokens.offsets[end]].decode()
+
+    formatted = "".join(spell(**part) for part in ranges)
+    learned = [
+        unescape(spell(start + first, start + stop))
+        for start, end in (part.values() for part in ranges)
+        for first, stop in runs(mask[start:end])
+        if mask[start + first]
+    ]
+    turns = [(unquote(role), unescape(text)) for role, text in _TURN.findall(formatted)]
+    return {"formatted": formatted, "turns": turns, "learned": learned}
+
+
 @dataclass(frozen=True)
 class _Turn:
-    tokens: list[int]
-    learned: range
+    role: str
+    text: str
+    tokens: np.ndarray = field(compare=False)
+    loss_mask: np.ndarray = field(compare=False)
 
 
 @dataclass
 class _Pack:
     """Trees under construction. Conversations come in depth-first order, so only the latest `path` can be shared."""
 
-    tokens: list[int] = field(default_factory=list)
-    position_ids: list[int] = field(default_factory=list)
-    loss_mask: list[bool] = field(default_factory=list)
+    n_tokens: int = 0
+    # For each node: its tokens, their position ids and their loss mask.
+    by_token: list[tuple[np.ndarray, ...]] = field(default_factory=list)
     nodes: list[dict] = field(default_factory=list)
     conversations: list[tuple[int, int]] = field(default_factory=list)
     path: list[tuple[_Turn, int]] = field(default_factory=list)
 
     def has_room(self, turns: list[_Turn], capacity: int) -> bool:
         added = sum(len(turn.tokens) for turn in turns[self._shared(turns) :])
-        return not self.conversations or max(len(self.tokens) + added, len(self.conversations) + 1) <= capacity
+        return not self.conversations or max(self.n_tokens + added, len(self.conversations) + 1) <= capacity
 
     def add(self, conv_id: int, turns: list[_Turn]) -> None:
         del self.path[self._shared(turns) :]
@@ -149,7 +155,8 @@ class _Pack:
         self.conversations.append((conv_id, self.path[-1][1]))
 
     def to_arrow(self, schema: pa.Schema) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([vars(self)], schema)
+        values = [*map(np.concatenate, zip(*self.by_token)), self.nodes, self.conversations]
+        return pa.record_batch([[value] for value in values], schema=schema)
 
     def _shared(self, turns: list[_Turn]) -> int:
         same = [turn == known for turn, (known, _) in zip(turns, self.path)]
@@ -158,13 +165,12 @@ class _Pack:
     def _grow(self, turn: _Turn) -> None:
         parent = self.path[-1][1] if self.path else None
         ancestors = self.nodes[parent]["attends"] if self.path else []
-        start, end = len(self.tokens), len(self.tokens) + len(turn.tokens)
+        start, end = self.n_tokens, self.n_tokens + len(turn.tokens)
         follows_parent = ancestors and ancestors[-1][1] == start
         attends = [*ancestors[:-1], (ancestors[-1][0], end)] if follows_parent else [*ancestors, (start, end)]
         position = sum(stop - first for first, stop in ancestors)
-        self.tokens += turn.tokens
-        self.position_ids += range(position, position + len(turn.tokens))
-        self.loss_mask += (place in turn.learned for place in range(len(turn.tokens)))
+        self.n_tokens = end
+        self.by_token.append((turn.tokens, position + np.arange(end - start, dtype=np.int32), turn.loss_mask))
         self.path.append((turn, len(self.nodes)))
         self.nodes.append({"start": start, "end": end, "parent": parent, "uses": 0, "attends": attends})
 
@@ -172,13 +178,13 @@ class _Pack:
 def _tokenize(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[tuple[int, list[_Turn]]]:
     encode_texts = text_encoder(vocabulary)
 
-    def encode(texts: list[str]) -> Iterator[list[int]]:
-        packed = encode_texts(pa.array(texts, pa.large_string()))
-        return (np.frombuffer(ids, "<u4").tolist() for ids in packed.to_pylist())
+    def encode(texts: list[str]) -> Iterator[np.ndarray]:
+        return (np.frombuffer(ids, "<i4") for ids in encode_texts(pa.array(texts, pa.large_string())).to_pylist())
 
-    def turn(role: str, heading: list[int], text: list[int]) -> _Turn:
-        learned = range(1 + len(heading), 1 + len(heading) + len(text)) if role == LEARNED_ROLE else range(0)
-        return _Turn([start_id, *heading, *text, start_id + 1, *line_break], learned)
+    def turn(role: str, text: str, heading: np.ndarray, body: np.ndarray) -> _Turn:
+        parts = [[start_id], heading, body, [start_id + 1], line_break]
+        is_learned = [part is body and role == LEARNED_ROLE for part in parts]
+        return _Turn(role, text, np.concatenate(parts, dtype=np.int32), np.repeat(is_learned, list(map(len, parts))))
 
     start_id, line_break = len(vocabulary.spellings), next(encode(["\n"]))
     for batch in batches:
@@ -187,4 +193,4 @@ def _tokenize(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iter
             said = (pair for row in rows for pair in zip(row["role"], row["text"]))
             parts = encode([part for role, text in said for part in (f"{quote(role)}\n", escape(text))])
             for row in rows:
-                yield row["conv_id"], [turn(role, next(parts), next(parts)) for role in row["role"]]
+                yield row["conv_id"], [turn(*pair, next(parts), next(parts)) for pair in zip(row["role"], row["text"])]
