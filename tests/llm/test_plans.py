@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from tests.llm import brute_force
 from tests.support import assert_same_rows
 from windrow.llm import bpe, plans, repeats, sql
+from windrow.llm.__main__ import main
 
 
 @pytest.fixture(scope="module")
@@ -31,11 +32,11 @@ def column_by_id(folder: str, table: str, column: str) -> dict:
 @pytest.mark.parametrize(
     "plan", [plans.benchmark_contamination, plans.archived_pages, plans.near_duplicate_groups, plans.repeated_passages]
 )
-def test_report_matches_sql(spark, data_dir, plan):
+def test_report_matches_sql(spark, folder, plan):
     database = duckdb.connect()
     for table in "documents", "benchmark", "pages":
-        database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-    assert_same_rows(plan(spark, data_dir), database.sql(sql.statement(plan.__name__)).to_arrow_table())
+        database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
+    assert_same_rows(plan(spark, folder), database.sql(sql.statement(plan.__name__)).to_arrow_table())
 
 
 def test_license_mentions(spark, folder):
@@ -91,6 +92,11 @@ def test_language_model_scores(spark, folder):
         assert row.score == pytest.approx(-math.log10(2) * row.bits_per_byte * (len(texts[row.doc_id].encode()) + 1))
 
 
+def test_the_command_line_writes_a_report(spark, folder, tmp_path):
+    main(["quality_scores", folder, str(tmp_path / "scores")])
+    assert pq.read_table(tmp_path / "scores").num_rows == len(column_by_id(folder, "documents", "text"))
+
+
 def test_tasks_load_where_the_package_is_missing(chat_vocabulary):
     load = "import pickle, sys; sys.modules['windrow'] = None; pickle.load(sys.stdin.buffer)"
     carried = cloudpickle.dumps([chat_vocabulary, bpe.text_encoder, repeats._cut_pieces, repeats._search_shards])
