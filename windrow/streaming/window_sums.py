@@ -20,9 +20,7 @@ from windrow.operators.windows import (
     DEFAULT_DELAY,
     STANDARD_WINDOWS,
     TUMBLING,
-    Session,
     WindowKind,
-    aggregate_windows,
     with_bounds,
     with_window_date,
 )
@@ -144,9 +142,13 @@ class WindowSumJob(TopicJob):
     def _emit(self, sums: DataFrame, batch: Batch) -> None:
         results, is_finite = as_results(with_bounds(sums), self.window), finite_or_null("total").isNotNull()
         sinks = [self._publish, self._log, self._store] if self.table_path else [self._publish, self._log]
-        fan_out(*sinks)(results.where(is_finite).withColumn("json", result_json(self.time_form)), batch)
-        if (overflowed := results.where(~is_finite)).count():
-            self.unpublishable(sums.sparkSession).append(overflowed.withColumn("reason", F.lit("not_finite")), batch)
+        publishable = results.where(is_finite).withColumn("json", result_json(self.time_form))
+        overflowed = results.where(~is_finite).withColumn("reason", F.lit("not_finite"))
+        side_by_side(
+            sums.sparkSession,
+            lambda: fan_out(*sinks)(publishable, batch),
+            lambda: fan_out(self.unpublishable(sums.sparkSession).append)(overflowed, batch),
+        )
 
     def _publish(self, results: DataFrame, batch: Batch) -> None:
         self.transport.publish(messages(results, F.col("json")), self.result_topic, batch)
