@@ -36,7 +36,7 @@ class ResultFeedJob(TopicJob):
 
     def flows(self, spark: SparkSession) -> list[Flow]:
         records = self._subscribe(spark, *self.topics).where(F.col("topic").isin(*self.topics))
-        decoded = decode.without_accepted_bytes(decode.decode_results(records))
+        decoded = result_report(decode.without_accepted_bytes(decode.decode_results(records)))
         return [self._flow("feed", decoded, fan_out(self._report, self._log, self._set_aside))]
 
     def report(self, spark: SparkSession) -> AppendTable:
@@ -44,11 +44,11 @@ class ResultFeedJob(TopicJob):
         return AppendTable(spark, self.report_path, REPORT)
 
     def _report(self, decoded: DataFrame, batch: Batch) -> None:
-        self.report(decoded.sparkSession).append(result_report(decode.accepted(decoded)), batch)
+        self.report(decoded.sparkSession).append(decode.accepted(decoded), batch)
 
     def _log(self, decoded: DataFrame, batch: Batch) -> None:
         line = F.when(F.col("reason").isNull(), report_line()).otherwise(refusal_line(decode.repaired_text()))
-        self._logger(self.log)(result_report(decoded).withColumn("line", line), batch)
+        self._logger(self.log)(decoded.withColumn("line", line), batch)
 
 
 @dataclass(frozen=True, kw_only=True)

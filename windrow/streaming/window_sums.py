@@ -140,15 +140,19 @@ class WindowSumJob(TopicJob):
             side_by_side(spark, *(partial(step, batch) for step in steps))
 
     def _emit(self, sums: DataFrame, batch: Batch) -> None:
-        results, is_finite = as_results(with_bounds(sums), self.window), finite_or_null("total").isNotNull()
+        is_finite = finite_or_null("total").isNotNull()
+
+        def of_finite(sink: Sink) -> Sink:
+            return lambda results, batch: sink(results.where(is_finite), batch)
+
+        def keep_overflowed(results: DataFrame, batch: Batch) -> None:
+            overflowed = results.where(~is_finite).withColumn("reason", F.lit("not_finite"))
+            if overflowed.count():
+                self.unpublishable(results.sparkSession).append(overflowed, batch)
+
         sinks = [self._publish, self._log, self._store] if self.table_path else [self._publish, self._log]
-        publishable = results.where(is_finite).withColumn("json", result_json(self.time_form))
-        overflowed = results.where(~is_finite).withColumn("reason", F.lit("not_finite"))
-        side_by_side(
-            sums.sparkSession,
-            lambda: fan_out(*sinks)(publishable, batch),
-            lambda: fan_out(self.unpublishable(sums.sparkSession).append)(overflowed, batch),
-        )
+        spelled = as_results(with_bounds(sums), self.window).withColumn("json", result_json(self.time_form))
+        fan_out(*map(of_finite, sinks), keep_overflowed)(spelled, batch)
 
     def _publish(self, results: DataFrame, batch: Batch) -> None:
         self.transport.publish(messages(results, F.col("json")), self.result_topic, batch)
