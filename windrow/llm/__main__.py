@@ -3,6 +3,8 @@
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from windrow.llm import plans
 from windrow.runtime import build_session
 
@@ -28,7 +30,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         subparser.add_argument("data_dir")
         subparser.add_argument("output", help="a new folder for the result")
     args = parser.parse_args(arguments)
-    args.report(build_session(), args.data_dir).write.parquet(args.output)
+    spark = SparkSession.getActiveSession() or build_session()
+    args.report(spark, args.data_dir).write.parquet(args.output)
 
 
 if __name__ == "__main__":
