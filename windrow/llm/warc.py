@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from windrow.llm.columns import attach, whole_text
+from windrow.llm.skew import attach_shared, salted_join
 from windrow.llm.texts import slices
 from windrow.runtime import broadcast_if_small, materialize, release
 from windrow.sources.files import Files
@@ -69,7 +70,7 @@ def write_archives(
     by_digest = headers.groupBy("digest").agg(first.alias("original"), F.count("*").alias("captures"))
     originals = materialize(by_digest.where("captures > 1"))
     revisits = materialize(
-        headers.join(originals, "digest")
+        salted_join(headers, originals, "digest", spread_by="page_id")
         .where(~F.col("page_id").eqNullSafe(F.col("original.page_id")))
         .select(F.struct("page_id", "url", "digest").alias("key"), "original")
         .distinct()
@@ -121,7 +122,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     key = F.struct("payload_digest", "refers_to_record")
     responses = records.where("record_type = 'response'").select("payload_digest", original.alias("original"), names)
     originals = materialize(responses.groupBy(key.alias("key")).agg(F.min("original").alias("original")))
-    revisits = attach(records.where("record_type = 'revisit'"), key, originals).withColumns(
+    matched = attach_shared(records.where("record_type = 'revisit'"), key, originals, spread_by="record_id")
+    revisits = matched.withColumns(
         {
             "payload_bytes": F.col("original.payload_bytes"),
             "payload": F.col("original.payload"),
