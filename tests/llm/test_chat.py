@@ -65,6 +65,20 @@ def test_shared_turns_are_emitted_once(spark, chat_vocabulary):
     assert sum(pack.loss_mask) == 2
 
 
+def test_only_conversations_that_share_a_first_turn_are_sorted_together(spark, chat_vocabulary):
+    openings = {1: "hello", 2: "good day", 3: "hello", None: "no id"}
+    rows = [(conv_id, 0, "user", text) for conv_id, text in openings.items()]
+    packs = chat.pack_conversations(turns(spark, rows), chat_vocabulary).collect()
+    assert [{one.conv_id for one in pack.conversations} for pack in packs] == [{2, None}, {1, 3}]
+
+
+def test_turns_are_read_and_gathered_once(spark, chat_vocabulary, capsys):
+    packs = chat.pack_conversations(turns(spark, forest()), chat_vocabulary)
+    packs.collect()
+    packs.explain()
+    assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("FileScan") == 1
+
+
 def test_copies_of_one_conversation_are_spread_over_packs(spark, chat_vocabulary):
     rows = [(conv_id, 0, "user", "hello") for conv_id in range(100)]
     packs = chat.pack_conversations(turns(spark, rows), chat_vocabulary, pack_tokens=25).collect()

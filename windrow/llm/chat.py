@@ -2,7 +2,8 @@
 
 A turn is written as `<|im_start|>role\\ntext<|im_end|>\\n`. Sorting conversations by their turns lists the leaves
 of the corpus-wide prefix tree depth-first. That order is cut into packs of bounded size, so a first turn or a
-whole conversation may be as common as it likes: it is then repeated once per pack.
+whole conversation may be as common as it likes: it is then repeated once per pack. A conversation whose first
+turn no other one has is a tree of its own, so it skips the sort and is packed where its turns were gathered.
 """
 
 import re
@@ -62,10 +63,6 @@ def pack_conversations(turns: DataFrame, vocabulary: Vocabulary, *, pack_tokens:
     """
     if vocabulary.separator:
         raise ValueError("chat formatting needs a vocabulary whose tokens decode to the original text")
-    order = [F.col("turn").isNull().alias("unnumbered"), "turn"]
-    content = [F.make_valid_utf8(whole_text(name)).alias(name) for name in ("role", "text")]
-    in_order = F.sort_array(F.collect_list(F.struct(*order, *content)))
-    path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
     schema = StructType.fromDDL(_PACK)
     arrow_schema = to_arrow_schema(schema)
 
@@ -79,13 +76,10 @@ def pack_conversations(turns: DataFrame, vocabulary: Vocabulary, *, pack_tokens:
         if pack.conversations:
             yield pack.to_arrow(arrow_schema)
 
-    return (
-        turns.groupBy(F.col("conv_id").cast("long").alias("conv_id"))
-        .agg(in_order.alias("turns"))
-        .select("conv_id", "turns.role", "turns.text", path.alias("path"))
-        .orderBy("path", "conv_id")
-        .mapInArrow(build, schema)
+    alone, branching = (
+        trees.select("key.conv_id", "role", "text").mapInArrow(build, schema) for trees in _depth_first(_gather(turns))
     )
+    return alone.union(branching)
 
 
 def unpack_conversations(packs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -108,6 +102,27 @@ def unpack_conversations(packs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return packs.select("tokens", "loss_mask", "nodes", "conversations").mapInArrow(unpack, schema)
 
 
+def _gather(turns: DataFrame) -> DataFrame:
+    """A row per conversation, with the `role`, the `text` and, as its `path`, a hash of each of its turns."""
+    order = [F.col("turn").isNull().alias("unnumbered"), "turn"]
+    content = [F.make_valid_utf8(whole_text(name)).alias(name) for name in ("role", "text")]
+    path = F.transform("turns", lambda turn: F.xxhash64(turn["role"], turn["text"]))
+    # In a struct, a null id joins like any other.
+    return (
+        turns.groupBy(F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("key"))
+        .agg(F.sort_array(F.collect_list(F.struct(*order, *content))).alias("turns"))
+        .select("key", "turns.role", "turns.text", path.alias("path"))
+    )
+
+
+def _depth_first(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The conversations that share no turn, in their present partitions, and the others sorted by their paths."""
+    trees = conversations.groupBy(F.get("path", 0)).agg(F.count("*").alias("leaves"), F.min("key").alias("key"))
+    single = trees.where("leaves = 1").select("key")
+    alone = conversations.join(single, "key", "semi").sortWithinPartitions("key")
+    return alone, conversations.join(single, "key", "anti").orderBy("path", "key")
+
+
 def _read(tokens: Texts, mask: np.ndarray, ranges: list[dict]) -> dict:
     def spell(start: int, end: int) -> str:
         return tokens.data[tokens.offsets[start] : tokens.offsets[end]].decode()
