@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from windrow.llm.skew import salted_join
 from windrow.runtime import materialize, release
 
 
@@ -26,20 +27,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's larger neighbours to its smallest one."""
-    moved = edges.join(_least_neighbours(edges, "low"), "low", "left")
+    moved = salted_join(edges, _least_neighbours(edges, "low"), "low", "left", spread_by="high")
     return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the smallest of them."""
-    moved = edges.join(_least_neighbours(edges, "high"), "high")
+    moved = salted_join(edges, _least_neighbours(edges, "high"), "high", spread_by="low")
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return moved.select(high.alias("high"), F.col("least").alias("low")).distinct()
 
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    # Taking the node from an aggregate gives the join a shuffle of its own, which Spark can split at a hub.
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("high").alias(name), F.min("low").alias("least"))
+    return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("least"))
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.llm.blocks import CorpusCounts, TextBlocks
-from windrow.llm.columns import SPACED_WORD, attach, row_key, text_digest, unused_name
+from windrow.llm.columns import SPACED_WORD, row_key, text_digest, unused_name
 from windrow.llm.components import connected_components
 from windrow.llm.signature_tree import link_sets
+from windrow.llm.skew import attach_shared, salted_join
 from windrow.llm.texts import Texts, offsets_of, sums_between
 from windrow.runtime import broadcast_if_small, materialize, release
 
@@ -57,7 +58,7 @@ def with_similarity_groups(
         F.col("digest").alias("key"), "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"
     )
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id").cast("long"))
-    return attach(docs, text_digest(), found).withColumn("component_id", component)
+    return attach_shared(docs, text_digest(), found, spread_by="doc_id").withColumn("component_id", component)
 
 
 def drop_near_duplicates(
@@ -100,7 +101,8 @@ def _group_texts(docs: DataFrame, threshold: float, shingle_words: int, tile_shi
     )
     first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "digest"))
     firsts = materialize(texts.groupBy("root").agg(first.alias("first")))
-    groups = materialize(texts.join(firsts, "root").selectExpr("digest", "size AS n_shingles", "n_links", "first"))
+    named = salted_join(texts, firsts, "root", spread_by="digest")
+    groups = materialize(named.selectExpr("digest", "size AS n_shingles", "n_links", "first"))
     release(sets, links, texts, firsts)
     return groups
 
@@ -212,7 +214,7 @@ def _compare_tiles(sets: DataFrame, threshold: Fraction, tile_shingles: int) ->
     smaller, larger = F.least("size", "largest"), F.greatest("size", "smallest")
     other_tile = F.xxhash64("other", "part")
     meetings = (
-        prefixes.join(signatures, "shingle")
+        salted_join(prefixes, signatures, "shingle", spread_by="node")
         .where("(early OR any_early) AND (home != other OR holders > 1 AND NOT in_core)")
         .where(smaller * threshold.denominator >= larger * threshold.numerator)
         .select("node", "tile", "other", "n_others")
