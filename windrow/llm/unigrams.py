@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.llm.blocks import CorpusCounts, TextBlocks
-from windrow.llm.columns import SPACED_WORD, attach, text_digest
+from windrow.llm.columns import SPACED_WORD, text_digest
+from windrow.llm.skew import attach_shared
 from windrow.llm.texts import Texts, Words, spread, sums_between
 from windrow.runtime import materialize
 
@@ -60,7 +61,7 @@ def with_unigram_score(docs: DataFrame, is_training: Column, *, smoothing: float
         F.lit(n_trained).cast("long").alias("train_tokens"),
         (F.col("log_counts") + np.log10(n_ends + smoothing) - n_tokens * normalizer).alias("unigram_score"),
     )
-    return attach(docs, text_digest(), scores)
+    return attach_shared(docs, text_digest(), scores, spread_by="doc_id")
 
 
 def _words(block: pa.Table) -> Words:
