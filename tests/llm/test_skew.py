@@ -1,9 +1,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.llm.corpus import documents
 from tests.support import assert_same_rows, frame, tuples
+from windrow.llm import jaccard, unigrams, warc
 from windrow.llm.skew import attach_shared, salted_join
 
+COPIES = [*((doc_id, "the same text") for doc_id in range(1, 1501)), (None, "the same text"), (2000, "other")]
+
 
 def visits(spark, count: int):
     """Half of the rows have key 0, a sixth have none, and the others have a key of their own."""
@@ -40,3 +44,21 @@ def test_attached_columns_replace_those_of_the_same_name(spark):
     attached = attach_shared(rows, F.col("key"), names(spark).where("name = 'hot'"), spread_by="id")
     assert attached.columns == rows.columns
     assert_same_rows(attached.groupBy("name").count(), [("hot", 4500), (None, 4500)])
+
+
+def test_all_copies_of_a_hot_text_get_its_group(spark):
+    found = jaccard.with_similarity_groups(documents(spark, COPIES))
+    assert_same_rows(found.groupBy("component_id", "n_links").count(), [(1, 1500, 1501), (2000, 0, 1)])
+
+
+def test_all_copies_of_a_hot_text_get_its_score(spark):
+    scored = unigrams.with_unigram_score(documents(spark, COPIES), F.col("doc_id") == 1)
+    assert_same_rows(scored.groupBy("n_tokens", "n_known").count(), [(4, 4, 1501), (2, 1, 1)])
+
+
+def test_all_captures_of_a_hot_payload_revisit_the_first(spark, tmp_path):
+    pages = documents(spark, COPIES).selectExpr("doc_id AS page_id", "'https://example.org/' AS url", "text AS html")
+    warc.write_archives(pages, f"{tmp_path}/archives")
+    records = warc.resolve_revisits(warc.read_archives(spark, f"{tmp_path}/archives"))
+    expected = [("response", 13, None, 1), ("revisit", 13, 1, 1500), ("response", 5, None, 1)]
+    assert_same_rows(records.groupBy("record_type", "payload_bytes", "refers_to").count(), expected)
