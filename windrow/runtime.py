@@ -97,10 +97,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure a join side, which computes it once more."""
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= max_bytes
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Measure a join side, which computes it once more: it is broadcast if it fits, and shuffled otherwise."""
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return rows.hint("broadcast" if size <= max_bytes else "merge")
+    """Have a join side broadcast if it `fits_broadcast`, and shuffled otherwise."""
+    return rows.hint("broadcast" if fits_broadcast(rows, max_bytes) else "merge")
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
