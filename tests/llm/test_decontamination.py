@@ -5,7 +5,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, frame
-from windrow.llm import decontamination
+from windrow.llm import decontamination, skew
 from windrow.llm.decontamination import drop_contaminated, with_contamination
 
 
@@ -40,7 +40,8 @@ def test_hits_match_a_search_for_every_window(spark, width, share):
 
 def test_a_benchmark_too_large_for_the_filter_and_for_a_broadcast_gives_the_same_hits(spark, monkeypatch):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_BITS", 0)
-    monkeypatch.setattr(decontamination, "broadcast_if_small", lambda rows: rows.hint("merge"))
+    monkeypatch.setattr(skew, "fits_broadcast", lambda rows: False)
+    monkeypatch.setattr(skew, "_MIN_HOT_ROWS", 1)
     check(spark, *leaky_corpus())
 
 

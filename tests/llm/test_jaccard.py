@@ -7,7 +7,7 @@ import pytest
 from tests.llm import brute_force
 from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows, frame
-from windrow.llm import jaccard
+from windrow.llm import jaccard, skew
 from windrow.llm.components import connected_components
 from windrow.llm.jaccard import drop_near_duplicates, with_similarity_groups
 from windrow.llm.signature_tree import build_tree, link_sets, similar_nodes
@@ -37,6 +37,14 @@ def test_groups_and_links_match_all_pairs(spark, threshold, width, tile_shingles
     assert_same_rows(found.select(COLUMNS), brute_force.similarity_groups(rows, threshold, width))
 
 
+def test_groups_too_many_for_a_broadcast_give_the_same_links(spark, monkeypatch):
+    monkeypatch.setattr(skew, "fits_broadcast", lambda rows: False)
+    monkeypatch.setattr(skew, "_MIN_HOT_ROWS", 1)
+    rows = families()
+    found = with_similarity_groups(documents(spark, rows), tile_shingles=6000)
+    assert_same_rows(found.select(COLUMNS), brute_force.similarity_groups(rows, "0.8", 5))
+
+
 def test_a_large_group_of_close_copies_is_linked_without_comparing_them(spark, monkeypatch):
     def refuse(*tiles):
         raise AssertionError("two tiles were compared")

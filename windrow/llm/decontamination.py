@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.llm.columns import BARE_WORD, attach, let, row_key
+from windrow.llm.skew import lookup_join
 from windrow.llm.texts import Texts, Words, offsets_of, slices, spread, sum_by_key
 from windrow.runtime import broadcast_if_small, materialize
 
@@ -109,7 +110,7 @@ def _search(
     shortest = F.col("needed") + F.col("shingle_words") - 1
     passage = F.slice("around", window_words - F.col("place"), F.size("words"))
     occurrences = (
-        probes.join(broadcast_if_small(prefixes), "shingle")
+        lookup_join(probes.where("shingle IS NOT NULL"), prefixes, "shingle", spread_by="key")
         .where((F.col("n_words") >= shortest) & (end - start >= shortest))
         .where(let(passage, _shared_shingles) >= F.col("needed"))
         .select("key", "item_id", start.alias("start"), end.alias("end"))

@@ -20,9 +20,9 @@ from windrow.llm.blocks import CorpusCounts, TextBlocks
 from windrow.llm.columns import SPACED_WORD, row_key, text_digest, unused_name
 from windrow.llm.components import connected_components
 from windrow.llm.signature_tree import link_sets
-from windrow.llm.skew import attach_shared, salted_join
+from windrow.llm.skew import attach_shared, lookup_join, salted_join
 from windrow.llm.texts import Texts, offsets_of, sums_between
-from windrow.runtime import broadcast_if_small, materialize, release
+from windrow.runtime import materialize, release
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -166,15 +166,14 @@ def _with_cores(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> Dat
     crowded = _crowded_homes(sets, tile_shingles)
     if crowded.isEmpty():
         return sets.withColumn("in_core", F.lit(False))
-    held = sets.join(crowded, "home").select(F.col("home").alias("hub"), "n_texts", F.explode("shared").alias("home"))
+    held = _look_up(sets, crowded, "home").selectExpr("home AS hub", "n_texts", "explode(shared) AS home")
     common = materialize(held.groupBy("hub", "n_texts", "home").count().where("2 * count > n_texts"))
     hubs = common.groupBy("home").agg(F.max_by("hub", F.struct("n_texts", "hub")).alias("hub"))
     centres = common.groupBy("hub").agg(F.collect_list("home").alias("centre"))
     least_shared = 2 * F.size(F.array_intersect("shared", "centre")).cast("long") - F.size("centre")
     is_near = least_shared * threshold.denominator >= (2 * F.col("size") - least_shared) * threshold.numerator
     return materialize(
-        sets.join(broadcast_if_small(hubs), "home", "left")
-        .join(broadcast_if_small(centres), "hub", "left")
+        _look_up(_look_up(sets, hubs, "home", "left"), centres, "hub", "left")
         .withColumn("in_core", F.col("hub").isNotNull() & is_near)
         .withColumn("home", F.when(F.col("in_core"), F.bitwise_not("hub")).otherwise(F.col("home")))
         .drop("hub", "centre")
@@ -185,21 +184,26 @@ def _link_cores(sets: DataFrame) -> DataFrame:
     """For each text in a core: its `partners` there, and a text that it `reaches`."""
     members = sets.where("in_core")
     cores = members.groupBy("home").agg(F.sum("copies").alias("total"), F.min("node").alias("reaches"))
-    return members.join(broadcast_if_small(cores), "home").selectExpr("node", "total - copies AS partners", "reaches")
+    return _look_up(members, cores, "home").selectExpr("node", "total - copies AS partners", "reaches")
 
 
 def _crowded_homes(sets: DataFrame, tile_shingles: int) -> DataFrame:
     """The homes that are too large for one tile, with their `n_texts` and the `n_tiles` that they need."""
     n_tiles = F.ceil(F.sum(F.col("size") + _LEAF_SHINGLES) / tile_shingles)
     homes = sets.groupBy("home").agg(F.count("*").alias("n_texts"), n_tiles.alias("n_tiles"))
-    return broadcast_if_small(materialize(homes.where("n_tiles > 1")))
+    return materialize(homes.where("n_tiles > 1"))
+
+
+def _look_up(sets: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join texts by their home or hub. One of those, or having none, may be common to most texts."""
+    return lookup_join(sets, table, on, how, spread_by="node")
 
 
 def _compare_tiles(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> DataFrame:
     """For each text and each tile that it meets: its `partners` there, and a text that it `reaches`."""
     prefix = F.posexplode(F.slice("shared", 1, F.col("long_prefix").cast("int"))).alias("place", "shingle")
     prefixes = (
-        sets.join(_crowded_homes(sets, tile_shingles), "home", "left")
+        _look_up(sets, _crowded_homes(sets, tile_shingles), "home", "left")
         .fillna({"n_tiles": 1})
         .withColumn("tile", F.xxhash64("home", F.pmod(F.xxhash64("digest"), "n_tiles")))
         .select("*", prefix)

@@ -1,32 +1,48 @@
 """Joins in which any one key may hold a large share of the rows."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.functions.numbers import constant_array
 from windrow.llm.columns import unused_name
-from windrow.runtime import parallelism
+from windrow.runtime import fits_broadcast, parallelism
 
 _MIN_HOT_ROWS = 1000
+# Salts reach tasks by a hash, so it takes several for each task to load them evenly.
+_SALTS_PER_TASK = 8
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: str, how: str = "inner", *, spread_by: str) -> DataFrame:
     """An inner or left join by one column, in which the `rows` of a frequent key are spread over all tasks.
 
     The keys of `rows` are counted first. As many of the most frequent ones as the shuffle is wide count as hot,
-    so no other key has more than one task's share. A hot key's rows are salted by their column `spread_by`, and its
-    rows in `table` are repeated for each salt. The result is that of a plain join.
+    so no other key has more than one task's share. The hot keys divide a fixed number of salts by their counts.
+    Their rows are salted by the column `spread_by`, and their rows in `table` are repeated for each of their salts.
+    The result is that of a plain join.
     """
     width, fingerprint, salt = parallelism(rows.sparkSession), F.xxhash64(on), unused_name()
     frequent = rows.groupBy(fingerprint.alias("key")).count().where(F.col("count") >= max(width, _MIN_HOT_ROWS))
-    hot = [key for key, _ in frequent.orderBy(F.desc("count"), "key").take(width)]
+    hot = dict(frequent.orderBy(F.desc("count"), "key").take(width))
     if not hot:
         return rows.join(table, on, how)
-    n_salts = F.when(fingerprint.isin(hot), width).otherwise(1)
+    rows_per_salt = sum(hot.values()) / (_SALTS_PER_TASK * width)
+    shares = [math.ceil(count / rows_per_salt) for count in hot.values()]
+    share_of = F.map_from_arrays(constant_array(list(hot), "BIGINT"), constant_array(shares, "INT"))
+    n_salts = F.when(fingerprint.isin(*hot), share_of[fingerprint]).otherwise(1)
     spread = rows.withColumn(salt, F.pmod(F.hash(spread_by), n_salts))
     repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return spread.join(repeated, [on, salt], how).drop(salt)
 
 
+def lookup_join(rows: DataFrame, table: DataFrame, on: str, how: str = "inner", *, spread_by: str) -> DataFrame:
+    """A join with a `table` that is often small. It is measured: broadcast if it fits, and salted otherwise."""
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), on, how)
+    return salted_join(rows, table.hint("merge"), on, how, spread_by=spread_by)
+
+
 def attach_shared(rows: DataFrame, key: Column, found: DataFrame, *, spread_by: str) -> DataFrame:
     """Like `columns.attach`, for a `key` that any number of rows may have, such as the digest of a text."""
     added, name = [column for column in found.columns if column != "key"], unused_name()
