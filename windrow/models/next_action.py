@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from windrow.operators.actions import with_neighbours
+from windrow.operators.skew import lookup_join
 from windrow.operators.windows import SESSION, Session
-from windrow.runtime import broadcast_if_small, materialize
+from windrow.runtime import materialize
 from windrow.schemas import UNKNOWN
 
 _RULE = "previous_action STRING, action STRING, predicted_action STRING"
@@ -80,8 +81,6 @@ class NextActionModel:
         is_usual = F.col("previous_action").isNull()
         usual = self.rules.where(is_usual).select("action", F.col("predicted_action").alias("usual"))
         prediction = F.coalesce("predicted_action", "usual", F.lit(UNKNOWN))
-        return (
-            examples.join(broadcast_if_small(self.rules.where(~is_usual)), ["previous_action", "action"], "left")
-            .join(broadcast_if_small(usual), "action", "left")
-            .select(*examples.columns, prediction.alias("predicted_action"))
-        )
+        with_exceptions = lookup_join(examples, self.rules.where(~is_usual), ["previous_action", "action"], "left")
+        with_both = lookup_join(with_exceptions, usual, "action", "left")
+        return with_both.select(*examples.columns, prediction.alias("predicted_action"))

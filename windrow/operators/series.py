@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from windrow.functions.instants import floor_to, to_millis
 from windrow.functions.measures import greatest, total
 from windrow.operators.ordered import position, scan, through
+from windrow.operators.skew import salted_join
 from windrow.operators.windows import TUMBLING, Tumbling
 from windrow.runtime import materialize
 
@@ -33,7 +34,7 @@ def running_totals(events: DataFrame, trailing: timedelta = timedelta(seconds=10
         running_count=position(),
         running_total=through(total("event_value")),
     )
-    return running.join(trailing_totals(events, trailing), ["user_id", "event_ms"])
+    return salted_join(materialize(running), trailing_totals(events, trailing), ["user_id", "event_ms"])
 
 
 def trailing_totals(events: DataFrame, length: timedelta) -> DataFrame:

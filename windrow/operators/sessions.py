@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from windrow.functions.instants import floor_to
 from windrow.functions.measures import Measure, greatest, least, over_parts, over_rows
+from windrow.operators.skew import salted_join
 
 
 def sessions(
@@ -63,12 +64,13 @@ def attach_sessions(rows: DataFrame, found: DataFrame, keys: Sequence[str], at:
     """Give each row the columns of its session in `found`, the result of `sessions` with the same gap.
 
     A session has a row in every cell from its first to its last and shares no cell with another, so
-    this is an equi-join on key and cell with one partner per row.
+    this is an equi-join on key and cell with one partner per row. The rows of a crowded cell are salted.
     """
+
+    def place(cell: Column) -> Column:
+        """In a struct, a null key joins like any other."""
+        return F.struct(*keys, cell.alias("_session_cell"))
+
     cells = F.sequence(floor_to("span_start", gap), floor_to(F.col("span_end") - gap, gap), F.lit(gap))
-    by_cell = found.withColumn("_session_cell", F.explode(cells)).withColumnsRenamed(
-        {key: f"_session_{key}" for key in keys}
-    )
-    same_key = [F.col(key).eqNullSafe(F.col(f"_session_{key}")) for key in keys]
-    joined = rows.join(by_cell, [*same_key, floor_to(at, gap) == F.col("_session_cell")])
-    return joined.drop("_session_cell", *(f"_session_{key}" for key in keys))
+    by_cell = found.withColumn("_place", F.explode(cells)).withColumn("_place", place(F.col("_place"))).drop(*keys)
+    return salted_join(rows.withColumn("_place", place(floor_to(at, gap))), by_cell, "_place").drop("_place")
