@@ -1,59 +1,16 @@
-import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents
-from tests.support import assert_same_rows, frame, tuples
-from windrow.llm import jaccard, skew, unigrams, warc
-from windrow.llm.skew import attach_shared, lookup_join, salted_join
+from tests.support import assert_same_rows, frame
+from windrow.llm import jaccard, unigrams, warc
+from windrow.llm.columns import attach_shared
 
 COPIES = [*((doc_id, "the same text") for doc_id in range(1, 1501)), (None, "the same text"), (2000, "other")]
 
 
-def visits(spark, count: int):
-    """Half of the rows have key 0, a sixth have none, and the others have a key of their own."""
-    rows = [(at, 0 if at % 2 else at + 1 if at % 3 else None) for at in range(count)]
-    return frame(spark, rows, "id BIGINT, key BIGINT")
-
-
-def names(spark):
-    return frame(spark, [(0, "hot"), (0, "hot again"), (3, "rare"), (None, "no key")], "key BIGINT, name STRING")
-
-
-def largest_share(rows) -> float:
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    rows.sparkSession.conf.set(setting, "false")
-    try:
-        by_task = [count for _, count in rows.select(F.spark_partition_id()).groupBy(1).count().collect()]
-    finally:
-        rows.sparkSession.conf.unset(setting)
-    return max(by_task) / sum(by_task)
-
-
-@pytest.mark.parametrize("join", [salted_join, lookup_join])
-@pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("count", [0, 12, 9000])
-def test_the_rows_are_those_of_a_plain_join(spark, join, how, count):
-    rows, table = visits(spark, count), names(spark)
-    joined, plain = join(rows, table, "key", how, spread_by="id"), rows.join(table, "key", how)
-    assert joined.columns == plain.columns
-    assert_same_rows(joined, tuples(plain))
-
-
-def test_no_task_gets_most_of_a_hot_key(spark):
-    assert largest_share(salted_join(visits(spark, 9000), names(spark).hint("merge"), "key", spread_by="id")) < 0.5
-
-
-def test_rows_without_a_key_are_spread_when_the_table_is_too_large_for_a_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(skew, "fits_broadcast", lambda rows: False)
-    rows = spark.range(9000, numPartitions=1).withColumn("key", F.when(F.col("id") == 3, F.col("id")))
-    joined = lookup_join(rows, names(spark), "key", "left", spread_by="id")
-    assert largest_share(joined) < 0.25
-    assert_same_rows(joined.groupBy("name").count(), [("rare", 1), (None, 8999)])
-
-
 def test_attached_columns_replace_those_of_the_same_name(spark):
-    rows = visits(spark, 9000).withColumn("name", F.lit("mine"))
-    attached = attach_shared(rows, F.col("key"), names(spark).where("name = 'hot'"), spread_by="id")
+    rows = spark.range(9000).selectExpr("id", "IF(id % 2 = 1, 0, NULLIF(id % 3, 0)) AS key", "'mine' AS name")
+    attached = attach_shared(rows, F.col("key"), frame(spark, [(0, "hot")], "key BIGINT, name STRING"), spread_by="id")
     assert attached.columns == rows.columns
     assert_same_rows(attached.groupBy("name").count(), [("hot", 4500), (None, 4500)])
 

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from windrow.operators.skew import salted_join
+
 # Anything but ASCII white space.
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 # ASCII letters and digits, and all characters beyond ASCII.
@@ -51,6 +53,13 @@ def attach(docs: DataFrame, key: Column, found: DataFrame, how: str = "left") ->
     return keyed.join(found.withColumnRenamed("key", name), name, how).drop(name)
 
 
+def attach_shared(rows: DataFrame, key: Column, found: DataFrame, *, spread_by: str) -> DataFrame:
+    """Like `attach`, for a `key` that any number of rows may have, such as the digest of a text."""
+    added, name = [column for column in found.columns if column != "key"], unused_name()
+    keyed = rows.withColumn(name, key).drop(*added)
+    return salted_join(keyed, found.withColumnRenamed("key", name), name, "left", spread_by=spread_by).drop(name)
+
+
 def with_fields(rows: DataFrame, values: Column, *names: str) -> DataFrame:
     """Add the named fields of a struct as columns. It is computed once, also if filters use them."""
     name = unused_name()

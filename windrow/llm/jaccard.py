@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from windrow.llm.blocks import CorpusCounts, TextBlocks
-from windrow.llm.columns import SPACED_WORD, row_key, text_digest, unused_name
+from windrow.llm.columns import SPACED_WORD, attach_shared, row_key, text_digest, unused_name
 from windrow.llm.components import connected_components
 from windrow.llm.signature_tree import link_sets
-from windrow.llm.skew import attach_shared, lookup_join, salted_join
 from windrow.llm.texts import Texts, offsets_of, sums_between
+from windrow.operators.skew import lookup_join, salted_join
 from windrow.runtime import materialize, release
 
 SHINGLE_WORDS = 5

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from windrow.llm.blocks import CorpusCounts, TextBlocks
-from windrow.llm.columns import SPACED_WORD, text_digest
-from windrow.llm.skew import attach_shared
+from windrow.llm.columns import SPACED_WORD, attach_shared, text_digest
 from windrow.llm.texts import Texts, Words, spread, sums_between
 from windrow.runtime import materialize
 

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from windrow.llm.columns import attach, whole_text
-from windrow.llm.skew import attach_shared, salted_join
+from windrow.llm.columns import attach, attach_shared, whole_text
 from windrow.llm.texts import slices
+from windrow.operators.skew import salted_join
 from windrow.runtime import broadcast_if_small, materialize, release
 from windrow.sources.files import Files
 
