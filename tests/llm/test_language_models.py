@@ -11,7 +11,7 @@ from tests.llm.corpus import documents, odd_rows, prose, with_clashes
 from tests.support import assert_same_rows
 from windrow.llm import context_model
 from windrow.llm.context_model import ContextModel, train_context_model, with_code_length
-from windrow.llm.mixer import Mixer
+from windrow.llm.mixer import Mixer, opinions
 from windrow.llm.unigrams import with_unigram_score
 
 
@@ -62,7 +62,7 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one(model, context):
 
 def test_unseen_prose_costs_about_the_entropy_of_its_source(model):
     text = prose(random.Random(5), 3000)
-    untrained = ContextModel(model.contexts, model.odds, model.evidence, Mixer(model.contexts.max_order + 1))
+    untrained = ContextModel(model.contexts, model.counts, Mixer(model.contexts.max_order + 1))
     cost = model.costs(events_of(text)).mean()
     # A word of `prose` draws its length (2 bits), 2.5 of 12 syllables, and what follows it (0.8 bits).
     entropy = 3000 * (2 + 2.5 * math.log2(12) + 0.8) / len(text.encode())
@@ -70,9 +70,40 @@ def test_unseen_prose_costs_about_the_entropy_of_its_source(model):
     assert model.costs(events_of(text[::-1])).mean() > 3 * cost
 
 
+def bits_with_contexts(text: str, max_order: int) -> list[tuple[int, int, list[tuple]]]:
+    data = b"\xfe" * max_order + brute_force.lower(text).encode() + b"\xff"
+    return [
+        (data[at] >> shift & 1, known, [(data[at - order : at], known) for order in range(max_order + 1)])
+        for at in range(max_order, len(data))
+        for shift in range(7, -1, -1)
+        for known in [(data[at] | 256) >> shift + 1]
+    ]
+
+
+@pytest.mark.parametrize("max_order", [context_model.MAX_ORDER, 5])
+def test_rare_and_unseen_contexts_get_only_their_own_counts(spark, monkeypatch, max_order):
+    monkeypatch.setattr(context_model, "_SHARD_EVENTS", 5000)
+    # Made-up texts of random characters, in which nearly every long context is rare.
+    rng, alphabet = random.Random(6), [*map(chr, range(128)), *"αβγδεζηθ"]
+    rows = [(doc_id, "".join(rng.choices(alphabet, k=1000))) for doc_id in range(10)]
+    trained = train_context_model(documents(spark, rows[:8]), max_order=max_order)
+    seen = Counter(
+        (key, bit) for _, text in rows[:8] for bit, _, keys in bits_with_contexts(text, max_order) for key in keys
+    )
+
+    def code_length(text: str) -> float:
+        bits, known, keys = zip(*bits_with_contexts(text, max_order))
+        counts = [[[seen[key, bit] for key in of_order] for of_order in zip(*keys)] for bit in (0, 1)]
+        odds, evidence = opinions(*np.reshape(counts, (2, max_order + 1, -1, 8)))
+        return trained.mixer.costs(np.reshape(bits, (-1, 8)), np.reshape(known, (-1, 8)), odds, evidence).sum()
+
+    found = with_code_length(documents(spark, rows), trained).select("doc_id", "bits").collect()
+    assert dict(found) == pytest.approx({doc_id: code_length(text) for doc_id, text in rows})
+
+
 def test_training_does_not_depend_on_the_partitioning(spark, model):
     again = train_context_model(documents(spark, [*odd_rows(), *corpus(1, 400)]).repartition(7))
-    assert np.array_equal(again.odds, model.odds)
+    assert sorted(again.counts.collect()) == sorted(model.counts.collect())
     assert again.mixer.parameters == pytest.approx(model.mixer.parameters)
 
 

@@ -8,6 +8,7 @@ once, in one packet per key range, and gets the corpus-wide totals back.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ BLOCK_BYTES = 6 << 20
 
 # Gives a block's 64-bit hashes, and their weights unless each counts once.
 KeysOf = Callable[[pa.Table], tuple[np.ndarray, np.ndarray | None]]
+# Gives the value of each of some hashes of a block.
+ValuesOf = Callable[[np.ndarray], np.ndarray]
 
 _ROW_BYTES = 64
 _PACKET = "block LONG, bucket LONG, keys BINARY, counts BINARY"
@@ -117,14 +120,6 @@ class TextBlocks:
         """
         space = _KeySpace(self._count.bit_length(), exact)
 
-        def ask(block: pa.Table) -> pa.Table:
-            hashes, weights = keys_of(_in_order(block))
-            keys, counts = sum_by_key(space.shorten(hashes), weights)
-            buckets = (keys >> space.bucket_shift).astype(np.int64)
-            starts = run_starts(buckets)
-            address = {"block": np.full(len(starts), block["block"][0].as_py()), "bucket": buckets[starts]}
-            return pa.table(address | space.pack(keys, counts, np.append(starts, len(keys))))
-
         def answer(packets: pa.Table) -> pa.Table:
             packets = packets.sort_by("block")
             keys, counts, offsets = space.unpack(packets)
@@ -144,10 +139,53 @@ class TextBlocks:
             return use(_in_order(block), CorpusCounts(space, answers))
 
         blocks = self._rows.groupBy("block")
-        questions = blocks.applyInArrow(ask, _PACKET)
+        questions = self._questions(keys_of, space)
         answers = questions.groupBy("bucket").applyInArrow(answer, f"{_PACKET}, n_distinct LONG")
         return blocks.cogroup(answers.groupBy("block")).applyInArrow(use_answers, schema)
 
+    def map_with_values(
+        self, keys_of: KeysOf, values: DataFrame, use: Callable[[pa.Table, ValuesOf], pa.Table], schema: str
+    ) -> DataFrame:
+        """Look the keys of all blocks up in `values`, then call `use` with each block and the values of its keys.
+
+        `values` has a 64-bit hash as its unique `key`, and a double as its `value`. A missing key is an error.
+        """
+        space = _KeySpace(self._count.bit_length(), exact=True)
+
+        def answer(packets: pa.Table, entries: pa.Table) -> pa.Table:
+            keys, _, offsets = space.unpack(packets)
+            known = entries["key"].to_numpy().view(np.uint64)
+            order = np.argsort(known)
+            found = _look_up(known[order], entries["value"].to_numpy()[order], keys)
+            return pa.table({name: packets[name] for name in ("block", "bucket")} | space.pack(keys, found, offsets))
+
+        def use_answers(block: pa.Table, answers: pa.Table) -> pa.Table:
+            keys, found, _ = space.unpack(answers.sort_by("bucket"))
+            return use(_in_order(block), partial(_look_up, keys, found.view(np.float64)))
+
+        entries = values.select(F.shiftrightunsigned("key", space.bucket_shift).alias("bucket"), "key", "value")
+        questions = self._questions(keys_of, space)
+        answers = questions.groupBy("bucket").cogroup(entries.groupBy("bucket")).applyInArrow(answer, _PACKET)
+        return self._rows.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(use_answers, schema)
+
+    def _questions(self, keys_of: KeysOf, space: _KeySpace) -> DataFrame:
+        def ask(block: pa.Table) -> pa.Table:
+            hashes, weights = keys_of(_in_order(block))
+            keys, counts = sum_by_key(space.shorten(hashes), weights)
+            buckets = (keys >> space.bucket_shift).astype(np.int64)
+            starts = run_starts(buckets)
+            address = {"block": np.full(len(starts), block["block"][0].as_py()), "bucket": buckets[starts]}
+            return pa.table(address | space.pack(keys, counts, np.append(starts, len(keys))))
+
+        return self._rows.groupBy("block").applyInArrow(ask, _PACKET)
+
+
+def _look_up(known: np.ndarray, values: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = np.searchsorted(known, keys)
+    if (at == len(known)).any() or (known[at] != keys).any():
+        raise KeyError("a block has a key without a value; its texts may have changed between two reads")
+    return values[at]
+
 
 def _merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:

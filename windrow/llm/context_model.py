@@ -3,13 +3,16 @@
 Training counts every event of every text, in three steps that don't depend on how the rows are partitioned:
 
 1. Equal events are added up across the corpus, which leaves far fewer rows than there are bytes.
-2. Their bits are added into the slots of the hashed contexts.
+2. Their bits are added up by context, into a table with a row for every context that occurs.
 3. Shards of the events stream through a mixer each, which predicts and learns as it goes. An event is predicted
    from counts without itself, as an unseen text would be. The shards' mixers are then averaged.
+
+The table grows with the corpus and is never gathered in one place: a shard of events is joined to the rows that it
+needs. Scoring finds the cost of each distinct event in that way, and returns the costs to the texts by `blocks`.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,13 +21,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from windrow.llm.columns import whole_text
+from windrow.llm.blocks import TextBlocks, ValuesOf
+from windrow.llm.columns import attach_shared, text_digest, whole_text
 from windrow.llm.mixer import Contexts, Mixer, opinions
-from windrow.llm.texts import Texts, eight_bytes, run_starts, slices, sum_by_key
+from windrow.llm.texts import Texts, eight_bytes, run_starts, scramble, slices, sum_by_key, sums_between
 from windrow.runtime import materialize, parallelism, release
 
 MAX_ORDER = 4
-MAX_TABLE_BITS = 22
 
 # Two bytes that UTF-8 never uses stand before and after each text.
 _BEFORE, _END = b"\xfe", b"\xff"
@@ -34,44 +37,39 @@ _HELD_EVENTS = 1 << 20
 _PREDICTED_AT_ONCE = 2048
 _SHARD_EVENTS = 1 << 18
 _STEPS_PER_SHARD = 1024
+_SCORING_SHARD_EVENTS = 1 << 16
+_LOCATED_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """A trained model: each slot's log-odds and evidence, and the mixer. It takes five bytes per slot."""
+    """A trained model: the mixer, and as `counts` a stored table of the `zeros` and `ones` after each `context`."""
 
     contexts: Contexts
-    odds: np.ndarray
-    evidence: np.ndarray
+    counts: DataFrame
     mixer: Mixer
 
     def costs(self, events: np.ndarray) -> np.ndarray:
-        """The number of bits that it takes to code each event's byte."""
-        costs = np.empty(len(events))
-        for part in _parts(len(events), _PREDICTED_AT_ONCE):
-            bits, known, slots = self.contexts.locate(events[part])
-            costs[part] = self.mixer.costs(bits, known, self.odds[slots], self.evidence[slots])
-        return costs
+        """The number of bits that it takes to code each event's byte. Only these events' counts are collected."""
+        wanted = pa.table({"context": _contexts_of(events, self.contexts)})
+        found = self.counts.join(self.counts.sparkSession.createDataFrame(wanted), "context", "semi")
+        return _costs(events, self.contexts, _BitCounts(found.toArrow()), self.mixer)
 
 
-def train_context_model(
-    docs: DataFrame, *, max_order: int = MAX_ORDER, max_table_bits: int = MAX_TABLE_BITS
-) -> ContextModel:
+def train_context_model(docs: DataFrame, *, max_order: int = MAX_ORDER) -> ContextModel:
     """Learn from every whole `text`, with A to Z lowered and contexts of up to `max_order` bytes.
 
-    The hash table grows with the corpus up to 2^`max_table_bits` slots, which bounds what each task holds. In a
-    fuller table more contexts share a slot, but no text is left out. Null is an empty text, and repeated rows
-    count as often as they occur. Without any rows, the model gives eight bits for every byte.
+    Every context keeps its own counts, however rare it is, in a table that lasts until the application ends. One
+    that never occurred has no evidence, which leaves the prediction to the shorter ones. Null is an empty text, and
+    repeated rows count as often as they occur. Without any rows, the model gives eight bits for every byte.
     """
-    if not 0 <= max_order <= 5 or max_table_bits < 8:
-        raise ValueError("contexts have at most five bytes, and the table at least 2^8 slots")
-    events = _count_events(docs, max_order)
-    n_events = events.count()
-    contexts = Contexts(max_order, min(max_table_bits, n_events.bit_length() + 8))
+    if not 0 <= max_order <= 5:
+        raise ValueError("contexts have at most five bytes")
+    events, contexts = _count_events(docs, max_order), Contexts(max_order)
     counts = _count_bits(events, contexts)
-    mixer = _train_mixer(events, math.ceil((n_events + 1) / _SHARD_EVENTS), contexts, counts)
+    mixer = _train_mixer(events, contexts, counts)
     release(events)
-    return ContextModel(contexts, *opinions(*counts.T), mixer)
+    return ContextModel(contexts, counts, mixer)
 
 
 def with_code_length(docs: DataFrame, model: ContextModel) -> DataFrame:
@@ -80,24 +78,57 @@ def with_code_length(docs: DataFrame, model: ContextModel) -> DataFrame:
     The end counts as a byte, and is all that null and empty texts have. Scoring never changes the model, so
     repeated rows get equal results. Clashing columns are replaced, and an empty table stays empty.
     """
+    return attach_shared(docs, text_digest(), code_lengths(docs, model), spread_by="doc_id")
+
+
+def code_lengths(docs: DataFrame, model: ContextModel) -> DataFrame:
+    """The columns of `with_code_length` for each distinct text, with the text's digest as `key`."""
+    max_order = model.contexts.max_order
+
+    def distinct_events(block: pa.Table) -> tuple[np.ndarray, None]:
+        pieces = slices(block["text"].chunks, max_bytes=_SLICE_BYTES)
+        found = [_distinct(events) for texts in pieces for events, _ in _events(texts, max_order)]
+        return scramble(np.concatenate(found)), None
+
+    def code_length(texts: pa.Array, costs_of: ValuesOf) -> np.ndarray:
+        total = np.zeros(len(texts))
+        for events, rows in _events(texts, max_order):
+            events <<= _ROW_BITS
+            events |= rows
+            events.sort()
+            rows = events.astype(np.uint16)
+            events >>= _ROW_BITS
+            firsts = run_starts(events)
+            costs = np.repeat(costs_of(scramble(events[firsts])), np.diff(firsts, append=len(events)))
+            total += np.bincount(rows, costs, len(texts))
+        return total
+
+    def score(block: pa.Table, costs_of: ValuesOf) -> pa.Table:
+        pieces = slices(block["text"].chunks, max_bytes=_SLICE_BYTES)
+        bits = np.concatenate([code_length(texts, costs_of) for texts in pieces])
+        n_events = pc.binary_length(block["text"]).to_numpy() + 1
+        return pa.table({"key": block["digest"], "bits": bits, "bits_per_byte": bits / n_events})
+
+    events = _count_events(docs, max_order)
+    costs = _event_costs(events.select("event"), model)
+    schema = "key BINARY, bits DOUBLE, bits_per_byte DOUBLE"
+    lengths = materialize(TextBlocks(docs).map_with_values(distinct_events, costs, score, schema))
+    release(events, costs)
+    return lengths
+
+
+class _BitCounts:
+    """Some rows of a model's counts. Any other context has seen neither a zero nor a one."""
+
+    def __init__(self, rows: pa.Table):
+        order = np.argsort(rows["context"].to_numpy())
+        self._keys = np.append(rows["context"].to_numpy()[order], np.iinfo(np.int64).max)
+        self._zeros, self._ones = (np.append(rows[name].to_numpy()[order], 0) for name in ("zeros", "ones"))
 
-    @F.arrow_udf("double")
-    def code_length(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in slices(batches, max_bytes=_SLICE_BYTES):
-            total = np.zeros(len(texts))
-            for events, rows in _events(texts, model.contexts.max_order):
-                events <<= _ROW_BITS
-                events |= rows
-                events.sort()
-                rows = events.astype(np.uint16)
-                events >>= _ROW_BITS
-                firsts = run_starts(events)
-                costs = np.repeat(model.costs(events[firsts]), np.diff(firsts, append=len(events)))
-                total += np.bincount(rows, costs, len(texts))
-            yield pa.array(total)
-
-    scored = docs.withColumn("bits", code_length(whole_text()))
-    return scored.withColumn("bits_per_byte", F.col("bits") / (F.octet_length(whole_text()) + 1))
+    def of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.searchsorted(self._keys, keys)
+        is_seen = self._keys[at] == keys
+        return self._zeros[at] * is_seen, self._ones[at] * is_seen
 
 
 def _events(column: pa.Array, max_order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -127,49 +158,99 @@ def _count_events(docs: DataFrame, max_order: int) -> DataFrame:
     return materialize(by_event.agg(F.sum("n").alias("n")))
 
 
-def _count_bits(events: DataFrame, contexts: Contexts) -> np.ndarray:
-    """The zeros and ones in each slot. No more than the table is collected."""
-    n_cells = 2 << contexts.table_bits
+def _count_bits(events: DataFrame, contexts: Contexts) -> DataFrame:
+    """The zeros and ones after each context."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(n_cells, np.int64)
         for batch in batches:
-            for part in _parts(len(batch), _PREDICTED_AT_ONCE):
-                bits, _, slots = contexts.locate(batch["event"][part].to_numpy().view(np.uint64))
-                times = np.broadcast_to(batch["n"][part].to_numpy()[:, None], slots.shape)
-                np.add.at(table, (2 * slots + bits).ravel(), times.ravel())
-        for part in _parts(n_cells, _HELD_EVENTS):
-            cells = part.start + np.flatnonzero(table[part])
-            yield pa.record_batch({"cell": cells.astype(np.int32), "n": table[cells]})
+            for part in _parts(len(batch), _LOCATED_AT_ONCE):
+                bits, _, keys = contexts.locate(batch["event"][part].to_numpy().view(np.uint64))
+                times = np.broadcast_to(batch["n"][part].to_numpy()[:, None], keys.shape)
+                cells, n = sum_by_key((2 * keys + bits).ravel(), times.ravel())
+                edges = np.append(run_starts(cells >> 1), len(cells))
+                zeros, ones = (sums_between(n * (cells & 1 == bit), edges) for bit in (0, 1))
+                yield pa.record_batch({"context": cells[edges[:-1]] >> 1, "zeros": zeros, "ones": ones})
 
-    totals = events.mapInArrow(count, "cell INT, n LONG").groupBy("cell").agg(F.sum("n").cast("float").alias("n"))
-    counts = np.zeros(n_cells, np.float32)
-    for batch in totals.toArrow().to_batches():
-        counts[batch["cell"].to_numpy()] = batch["n"].to_numpy()
-    return counts.reshape(-1, 2)
+    by_context = events.mapInArrow(count, "context LONG, zeros LONG, ones LONG").groupBy("context")
+    return materialize(by_context.agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones")))
 
 
-def _train_mixer(events: DataFrame, n_shards: int, contexts: Contexts, counts: np.ndarray) -> Mixer:
-    shared_counts = events.sparkSession.sparkContext.broadcast(counts)
-
-    def train(shard: pa.Table) -> pa.Table:
+def _train_mixer(events: DataFrame, contexts: Contexts, counts: DataFrame) -> Mixer:
+    def train(shard: pa.Table, seen: _BitCounts) -> pa.Table:
         learner, shard = Mixer(contexts.max_order + 1), shard.sort_by("order")
         stream, times = shard["event"].to_numpy().view(np.uint64), shard["n"].to_numpy()
         for step in _parts(len(stream), len(stream) // _STEPS_PER_SHARD + 1):
-            bits, known, slots = contexts.locate(stream[step])
-            seen = shared_counts.value[slots]
-            learner.learn(bits, known, *opinions(seen[..., 0] - (1 - bits), seen[..., 1] - bits), times[step])
+            bits, known, keys = contexts.locate(stream[step])
+            zeros, ones = seen.of(keys)
+            learner.learn(bits, known, *opinions(zeros - (1 - bits), ones - bits), times[step])
         used = np.flatnonzero(learner.uses)
         return pa.table({"parameter": used, "value": learner.parameters[used], "uses": learner.uses[used]})
 
-    shards = events.withColumn("order", F.xxhash64("event")).withColumn("shard", F.pmod("order", F.lit(n_shards)))
-    learned = shards.groupBy("shard").applyInArrow(train, "parameter LONG, value FLOAT, uses DOUBLE")
+    learned = _map_shards(events, _SHARD_EVENTS, contexts, counts, train, "parameter LONG, value FLOAT, uses DOUBLE")
     mixer = Mixer(contexts.max_order + 1)
     for parameter, value in learned.groupBy("parameter").agg(F.expr("sum(value * uses) / sum(uses)")).collect():
         mixer.parameters[parameter] = value
-    shared_counts.destroy()
+    release(learned)
     return mixer
 
 
+def _event_costs(events: DataFrame, model: ContextModel) -> DataFrame:
+    """Each event's cost in bits as `value`, under a one-to-one hash of the event as `key`."""
+    contexts, mixer = model.contexts, model.mixer
+
+    def predict(shard: pa.Table, seen: _BitCounts) -> pa.Table:
+        stream = shard["event"].to_numpy().view(np.uint64)
+        return pa.table({"key": scramble(stream).view(np.int64), "value": _costs(stream, contexts, seen, mixer)})
+
+    return _map_shards(events, _SCORING_SHARD_EVENTS, contexts, model.counts, predict, "key LONG, value DOUBLE")
+
+
+def _map_shards(
+    events: DataFrame,
+    shard_events: int,
+    contexts: Contexts,
+    counts: DataFrame,
+    use: Callable[[pa.Table, _BitCounts], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Deal distinct events into shards, and store what `use` makes of each shard and the counts of its contexts.
+
+    A shard asks for a context once, so even one that all events have is joined to only one row per shard.
+    """
+
+    def ask(shard: pa.Table) -> pa.Table:
+        keys = _contexts_of(shard["event"].to_numpy().view(np.uint64), contexts)
+        return pa.table({"shard": pa.repeat(shard["shard"][0], len(keys)), "context": keys})
+
+    def use_answers(shard: pa.Table, answers: pa.Table) -> pa.Table:
+        return use(shard, _BitCounts(answers))
+
+    n_shards, order = math.ceil((events.count() + 1) / shard_events), F.xxhash64("event")
+    shards = events.withColumns({"order": order, "shard": F.pmod(order, F.lit(n_shards)).cast("int")}).groupBy("shard")
+    answers = shards.applyInArrow(ask, "shard INT, context LONG").join(counts, "context")
+    return materialize(shards.cogroup(answers.groupBy("shard")).applyInArrow(use_answers, schema))
+
+
+def _contexts_of(events: np.ndarray, contexts: Contexts) -> np.ndarray:
+    """The distinct keys of some events' contexts. Neighbours in sorted order have the short ones in common."""
+    events = np.sort(events)
+    found = [_distinct(contexts.locate(events[part])[2].ravel()) for part in _parts(len(events), _LOCATED_AT_ONCE)]
+    return _distinct(np.concatenate([np.empty(0, np.int64), *found]))
+
+
+def _costs(events: np.ndarray, contexts: Contexts, seen: _BitCounts, mixer: Mixer) -> np.ndarray:
+    costs = np.empty(len(events))
+    for part in _parts(len(events), _PREDICTED_AT_ONCE):
+        bits, known, keys = contexts.locate(events[part])
+        costs[part] = mixer.costs(bits, known, *opinions(*seen.of(keys)))
+    return costs
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sort values in place, and give each of them once."""
+    values.sort()
+    return values[run_starts(values)]
+
+
 def _parts(length: int, size: int) -> Iterator[slice]:
     return (slice(start, min(start + size, length)) for start in range(0, length, size))

@@ -1,7 +1,7 @@
-"""Logistic mixing of bit predictions from hashed contexts (after Mahoney, 2005), on arrays of events.
+"""Logistic mixing of bit predictions from several contexts (after Mahoney, 2005), on arrays of events.
 
 An *event* is a byte together with the bytes before it, packed into one number with that byte on top. Its eight
-bits are predicted in turn. Each context order looks its bit counts up in a shared hash table. A mixer adds
+bits are predicted in turn. Each context order looks up the bit counts of its own context. A mixer adds
 their log-odds with weights that are gated by how much evidence each has, and an adaptive map refines the sum.
 """
 
@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from windrow.llm.texts import GOLDEN, LOW_BYTES, scramble
+from windrow.llm.texts import LOW_BYTES
 
 _EVIDENCE_LEVELS = 16
 _PSEUDO_COUNT = 0.3
@@ -22,19 +22,18 @@ _BIT_SHIFTS = np.arange(7, -1, -1, dtype=np.int32)
 
 @dataclass(frozen=True)
 class Contexts:
-    """The orders from 0 to `max_order`, hashed into 2^`table_bits` slots."""
+    """The orders from 0 to `max_order`. A key spells out its order, bytes and known bits, so none is shared."""
 
     max_order: int
-    table_bits: int
 
     def locate(self, events: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """By event and bit: the bit, the part of its byte that precedes it, and before these by order, its slot."""
+        """By event and bit: the bit, the part of its byte that precedes it, and before these by order, its key."""
         marked = (events >> 8 * self.max_order).astype(np.int32)[:, None] | 256
         bits, known = marked >> _BIT_SHIFTS & 1, marked >> _BIT_SHIFTS + 1
         orders = np.arange(self.max_order + 1, dtype=np.uint64)[:, None]
         contexts = events >> 8 * (self.max_order - orders) & LOW_BYTES[orders]
-        firsts = (scramble(contexts + (orders + 1) * GOLDEN) >> 64 - self.table_bits).astype(np.int64)
-        return bits, known, firsts[:, :, None] ^ known
+        firsts = ((contexts | 1 << 8 * orders) << 8).astype(np.int64)
+        return bits, known, firsts[:, :, None] | known
 
 
 def opinions(zeros: np.ndarray, ones: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -27,7 +27,7 @@ from windrow.llm import (
     unigrams,
     warc,
 )
-from windrow.llm.columns import whole_text
+from windrow.llm.columns import attach_shared, text_digest, whole_text
 from windrow.llm.license_templates import COMMON_NAMES
 from windrow.llm.vocabulary import load_vocabulary
 from windrow.runtime import scratch_folder
@@ -157,8 +157,10 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality_classifier.Qual
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its log10 probability by unigrams and by context mixing. A tenth of them are held out."""
     docs, held_out = table(spark, data_dir, "documents"), _in_fold(0, of=10)
-    scored = context_model.with_code_length(docs, context_model.train_context_model(docs.where(~held_out)))
-    return unigrams.with_unigram_score(scored, ~held_out).select(
+    lengths = context_model.code_lengths(docs, context_model.train_context_model(docs.where(~held_out)))
+    # With the digest taken first, neither join has to carry the texts.
+    scored = unigrams.with_unigram_score(docs.withColumn("digest", text_digest()), ~held_out)
+    return attach_shared(scored, F.col("digest"), lengths, spread_by="doc_id").select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
