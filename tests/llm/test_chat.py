@@ -85,6 +85,27 @@ def test_copies_of_one_conversation_are_spread_over_packs(spark, chat_vocabulary
     assert [len(pack.conversations) for pack in packs] == [25] * 4
 
 
+def test_copies_of_a_conversation_longer_than_a_pack_share_its_tokens(spark, chat_vocabulary):
+    rows = [(conv_id, 0, "user", "word " * 300) for conv_id in range(20)]
+    [pack] = chat.pack_conversations(turns(spark, rows), chat_vocabulary, pack_tokens=100).collect()
+    assert [node.uses for node in pack.nodes] == [20]
+
+
+@pytest.mark.parametrize("prompt_words", [90, 300])
+def test_conversations_longer_than_a_pack_share_their_prompt(spark, chat_vocabulary, prompt_words):
+    prompt = "word " * prompt_words
+    said = {at: [("system", prompt), ("assistant", f"the number here is {at}")] for at in range(30)}
+    rows = [(conv_id, at, *turn) for conv_id, some in said.items() for at, turn in enumerate(some)]
+    packs = chat.pack_conversations(turns(spark, rows), chat_vocabulary, pack_tokens=100)
+    found = packs.collect()
+    assert len(found) <= 5
+    for pack in found:
+        assert pack.nodes[0].uses == len(pack.conversations)
+        assert len(pack.tokens) - pack.nodes[0].end <= 100
+    read_back = chat.unpack_conversations(packs, chat_vocabulary).collect()
+    assert {row.conv_id: list(map(tuple, row.turns)) for row in read_back} == said
+
+
 def test_an_empty_table_gives_no_packs(spark, chat_vocabulary):
     packs = chat.pack_conversations(turns(spark, []), chat_vocabulary)
     assert chat.unpack_conversations(packs, chat_vocabulary).collect() == []

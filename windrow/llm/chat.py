@@ -56,7 +56,10 @@ def pack_conversations(turns: DataFrame, vocabulary: Vocabulary, *, pack_tokens:
                     its weight in the loss), and the ranges that it `attends` to causally: its ancestors and itself
     conversations   each one's `conv_id` and `last_node`
 
-    A conversation is one training example and is never cut: one longer than `pack_tokens` gets a pack of its own.
+    A conversation is one training example and is never cut. Those longer than `pack_tokens` are packed apart from the
+    others, and the turns that they share don't count, so such a pack holds at most `pack_tokens` more than its
+    longest conversation. No pack lists more than `pack_tokens` conversations.
+
     Null texts and roles are empty. Turns with the same number are all kept, ordered by role and text, and those
     without one come last. Rows with a null `conv_id` form one conversation. Other columns are ignored, and an
     empty table gives no packs.
@@ -158,8 +161,13 @@ class _Pack:
     path: list[tuple[_Turn, int]] = field(default_factory=list)
 
     def has_room(self, turns: list[_Turn], capacity: int) -> bool:
-        added = sum(len(turn.tokens) for turn in turns[self._shared(turns) :])
-        return not self.conversations or max(self.n_tokens + added, len(self.conversations) + 1) <= capacity
+        sizes = [len(turn.tokens) for turn in turns]
+        shared = sum(sizes[: self._shared(turns)])
+        added = sum(sizes) - shared
+        # A new pack would be over capacity as well, and would only repeat the shared turns.
+        uncharged = shared if min(self.n_tokens, shared + added) > capacity else 0
+        fits = not added or self.n_tokens + added - uncharged <= capacity
+        return not self.conversations or (fits and len(self.conversations) < capacity)
 
     def add(self, conv_id: int, turns: list[_Turn]) -> None:
         del self.path[self._shared(turns) :]
