@@ -18,7 +18,7 @@ from windrow.sources.files import Files
 from windrow.sources.folder import FolderTransport
 from windrow.sources.publish import publish_events, publish_texts
 from windrow.sources.redrive import Redrive
-from windrow.sources.tables import AppendTable, ChangeTable, IndexedTable, UpsertTable
+from windrow.sources.tables import AppendTable, ChangeTable, UpsertTable
 from windrow.streaming.carried import CarriedRows
 from windrow.streaming.reader_groups import ReaderGroup
 from windrow.streaming.watermarks import Watermark
@@ -99,15 +99,6 @@ def test_a_write_does_not_list_the_earlier_commits(spark, tmp_path, monkeypatch)
     assert tuples(AppendTable(spark, str(tmp_path), SCHEMA).read()) == [(1, 5)] * 4
 
 
-def test_an_indexed_table_opens_only_the_files_of_the_wanted_partitions(spark, tmp_path):
-    table = IndexedTable(spark, str(tmp_path), SCHEMA, "day")
-    for number, days in enumerate([(-1, 2), (2,), (3,), (2, 3)]):
-        table.append(frame(spark, [(day, number) for day in days], SCHEMA))
-    assert table.partitions() == {-1: [[0, 0]], 2: [[0, 1], [3, 3]], 3: [[2, 3]]}
-    some = table.read_partitions([-1, 3, 9])
-    assert (tuples(some), len(some.inputFiles())) == ([(-1, 0), (3, 2), (3, 3)], 3)
-
-
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     folder = CommitFolder(spark, str(tmp_path))
     base = folder.head()

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import Inbox, crash_after, event_payload, records_read, tuples
-from windrow.functions.instants import FIRST_MS
+from windrow.functions.instants import FIRST_MS, HOUR_MS
 from windrow.operators.windows import Session, Sliding, Tumbling
 from windrow.plans import data, topics
 from windrow.schemas import EVENT_TOPIC, TEXT_TOPIC
@@ -202,6 +202,37 @@ def test_events_wait_for_slow_actions_and_late_events_find_old_ones(spark, inbox
     assert job.quarantine(spark).read().count() == 1
 
 
+def test_past_actions_are_plain_parquet_and_only_the_hours_within_reach_are_opened(spark, inbox, options, tmp_path):
+    job, history = AttributionJob(**options), tmp_path / "job" / "actions"
+    for number, hours in enumerate([(-1, 2, 3), (3,)]):
+        act(inbox, *((f"u{number}", hour * HOUR_MS + 60_000, f"at {hour}") for hour in hours))
+        job.run(spark)
+    stored = spark.read.parquet(str(history)).selectExpr(f"hour DIV {HOUR_MS}", "batch")
+    assert tuples(stored) == [(-1, 0), (2, 0), (3, 0), (3, 1)]
+    assert not list(history.rglob("*.json"))
+
+    # Made-up damage, which would fail the job if it opened this hour.
+    [unwanted] = history.glob(f"hour={2 * HOUR_MS}/batch=0/*.parquet")
+    unwanted.write_bytes(b"not parquet")
+    asked = [("u0", -1), ("u0", 3), ("u1", 3), ("u0", 9)]
+    inbox.deliver(EVENT_TOPIC, [(0, event_payload(user, hour * HOUR_MS + 61_000, 1)) for user, hour in asked])
+    job.drain(spark)
+    found = job.table(spark).read().select("msg_offset", "action")
+    assert tuples(found) == [(0, "at -1"), (1, "at 3"), (2, "at 3"), (3, None)]
+
+
+def test_a_crash_after_storing_actions_attributes_each_event_once(spark, inbox, options, monkeypatch):
+    job = AttributionJob(**options)
+    act(inbox, ("a", 10_000, "view"), ("a", 20_000, "pay"), ("z", 90_000, "view"))
+    inbox.deliver(EVENT_TOPIC, [(0, event_payload("a", 15_000, 1))])
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="power cut"):
+        broken.setattr(AttributionJob, "_remember", staticmethod(crash_after(job._remember)))
+        job.run(spark)
+    inbox.deliver(EVENT_TOPIC, [(0, event_payload("a", 25_000, 1))])
+    job.drain(spark)
+    assert tuples(job.table(spark).read().select("msg_offset", "action")) == [(0, "view"), (1, "pay")]
+
+
 def test_an_event_from_the_first_instant_of_the_calendar_stops_nothing(spark, inbox, options):
     job = AttributionJob(**options)
     act(inbox, ("a", 0, "view"))

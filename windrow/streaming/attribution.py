@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from windrow import schemas
 from windrow.functions.instants import HOUR_MS, floor_to, to_millis
@@ -15,7 +16,8 @@ from windrow.operators.events import usable_events
 from windrow.operators.sessions import has_closed
 from windrow.runtime import broadcast_if_small, cached, side_by_side
 from windrow.sources.commits import Batch
-from windrow.sources.tables import AppendTable, IndexedTable
+from windrow.sources.files import Files
+from windrow.sources.tables import AppendTable, no_rows
 from windrow.streaming.carried import CarriedRows
 from windrow.streaming.clocks import ClockedJob
 from windrow.streaming.job import Flow, fan_out
@@ -41,7 +43,7 @@ class AttributionJob(ClockedJob):
     within: timedelta = timedelta(seconds=30)
 
     def flows(self, spark: SparkSession) -> list[Flow]:
-        self._pin(spark, within=self.within, history="by hour")
+        self._pin(spark, within=self.within, history="by hour and batch")
         state = CarriedRows(spark, f"{self.checkpoint}/waiting_events", _WAITING_EVENT)
         events = decode.without_accepted_bytes(decode.decode_events(self._subscribe(spark, self.event_topic)))
         actions = decode.timed_actions(self._clocked(self._subscribe(spark, self.action_topic)))
@@ -52,42 +54,48 @@ class AttributionJob(ClockedJob):
         """The events that were attributed so far."""
         return AppendTable(spark, self.table_path, ATTRIBUTED_EVENT)
 
+    @property
+    def _history(self) -> str:
+        return f"{self.checkpoint}/actions"
+
     def _advance(self, state: CarriedRows, rows: DataFrame, batch: Batch) -> None:
         """Store a micro-batch's actions, attribute the events whose time has passed, and hand on the others."""
         spark = rows.sparkSession
-        history = IndexedTable(spark, f"{self.checkpoint}/actions", _PAST_ACTION, partition_by="hour", compact=True)
         waiting, earlier = state.before(batch)
         decoded = rows.where("action IS NULL")
         events = usable_events(decode.accepted(decoded)).select(*state.columns).union(waiting)
         cell = floor_to("arrived_ms", to_millis(self.within))
-        actions = (
-            decode.of_known_users(rows.where("action IS NOT NULL"))
-            .withColumns({"cell": cell, "hour": floor_to(cell, HOUR_MS)})
-            .select(*history.columns)
-        )
+        known = decode.of_known_users(rows.where("action IS NOT NULL")).withColumn("cell", cell)
+        actions = known.withColumn("hour", floor_to("cell", HOUR_MS)).to(StructType.fromDDL(_PAST_ACTION))
 
         watermark = self._settled_time(earlier, rows, self.action_topic)
         is_ready = has_closed(watermark.at_ms, end=F.col("event_ms") + 1)
-        with cached(self._within_reach(history, events.where(is_ready))) as recalled:
+        with cached(self._within_reach(events.where(is_ready))) as recalled:
             side_by_side(
                 spark,
                 lambda: self._release(events.where(is_ready), actions.unionByName(recalled), batch),
-                lambda: fan_out(history.append)(actions, batch),
+                lambda: fan_out(self._remember)(actions, batch),
                 lambda: state.save(events.where(~is_ready), watermark, batch),
                 lambda: self._set_aside(decoded, batch),
             )
 
-    def _within_reach(self, history: IndexedTable, events: DataFrame) -> DataFrame:
+    def _remember(self, actions: DataFrame, batch: Batch) -> None:
+        """A replayed micro-batch may store its actions again, which doesn't change which of them is the latest."""
+        numbered = actions.withColumn("batch", F.lit(batch.number)).hint("rebalance", "hour")
+        numbered.write.partitionBy("hour", "batch").parquet(self._history, mode="append")
+
+    def _within_reach(self, events: DataFrame) -> DataFrame:
         """The stored actions in an event's own cell of time or the one before. Only their hours are listed."""
-        if not (stored := history.partitions()):
-            return history.read_partitions([])
-        width = to_millis(self.within)
-        own_cell = floor_to("event_ms", width)
-        cells = events.select("user_id", F.explode(F.array(own_cell - width, own_cell)).alias("cell")).where(
-            F.col("cell").between(min(stored), max(stored) + HOUR_MS)
-        )
-        hours, first, last = cells.agg(F.collect_set(floor_to("cell", HOUR_MS)), F.min("cell"), F.max("cell")).first()
-        nearby = history.read_partitions(hours).where(F.col("cell").between(first, last))
+        spark, width = events.sparkSession, to_millis(self.within)
+        files, own_cell = Files(spark, self._history), floor_to("event_ms", width)
+        cells = events.select("user_id", F.explode(F.array(own_cell - width, own_cell)).alias("cell"))
+        hours = cells.groupBy(floor_to("cell", HOUR_MS)).agg(F.min("cell"), F.max("cell")).coalesce(1)
+        wanted = ((f"{self._history}/hour={hour}", first, last) for hour, first, last in hours.toLocalIterator())
+        if not (stored := [hour for hour in wanted if files.exists(hour[0])]):
+            return no_rows(spark, _PAST_ACTION)
+        folders, firsts, lasts = zip(*stored)
+        reader = spark.read.schema(f"{_PAST_ACTION}, batch BIGINT").option("basePath", self._history)
+        nearby = reader.parquet(*folders).where(F.col("cell").between(min(firsts), max(lasts))).drop("batch")
         return nearby.join(broadcast_if_small(cells.distinct()), ["user_id", "cell"], "semi")
 
     def _release(self, events: DataFrame, actions: DataFrame, batch: Batch) -> None:
