archive_to_live_handover: share the input passes of the three jobs

Symptom: The tumbling, sliding and session jobs each decoded the whole event log, quarantined the same records and scanned the archive for the same watermark.
Evidence: With 1.3 M log and 1.0 M archive rows it read 13,508,955 rows in 118 stages, scanning the log 3 times and the archive 6 times.
Fix: A SharedReader feeds the jobs from one query and finds their watermarks once; each job keeps its own open windows and outputs, and its checkpoint refuses any other reader.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1671 -> 1216 s, shuffle 0.91 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 31.40 -> 26.33 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 7404 -> 5415 s, shuffle 5.37 -> 5.01 GB, spill 1.68 -> 1.24 GB, read 183.75 -> 154.89 GB, longest task 43 -> 38 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1696 -> 1286 s, shuffle 0.92 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 30.89 -> 26.26 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from datetime import timedelta
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,6 @@ from windrow.operators.events import usable_events
 from windrow.operators.results import reconcile
 from windrow.operators.windows import SESSION, SLIDING, TUMBLING, WindowKind
 from windrow.plans import data
-from windrow.runtime import side_by_side
 from windrow.schemas import EVENT_TOPIC
 from windrow.sources.transport import Start
 from windrow.streaming.job import CHECKPOINT_INTERVAL, run_jobs, start_jobs
@@ -20,7 +19,7 @@ from windrow.streaming.reader_groups import ReaderGroup
 from windrow.streaming.replay import trace_runs, with_run
 from windrow.streaming.system import WindowSystem
 from windrow.streaming.watermarks import SlowestPartition
-from windrow.streaming.window_sums import WindowSumJob, window_jobs
+from windrow.streaming.window_sums import SharedReader, WindowSumJob, window_jobs
 
 _SUM = ["result_key AS user_id", "window_start", "window_end", "total"]
 
@@ -142,13 +141,14 @@ def live_window_jobs(spark: SparkSession, data_dir: str, every: timedelta = CHEC
 def archive_to_live_handover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the three result topics from the archive, then let the window jobs stream on from its open windows."""
     transport, folder = data.stage(spark, data_dir, "event_log")
-    jobs = window_jobs(transport, folder, start_at=Start.EARLIEST)
+    jobs = window_jobs(transport, folder, start_at=Start.EARLIEST, quarantine_path=f"{folder}/quarantine")
+    reader = SharedReader(checkpoint=f"{folder}/reader", jobs=jobs)
     history = data.archived_events(spark, data_dir, finite=True)
 
     def phases() -> Iterator[tuple]:
-        side_by_side(spark, *(partial(job.take_over, history) for job in jobs))
+        reader.take_over(history)
         yield ("history",)
-        run_jobs(spark, jobs)
+        run_jobs(spark, [reader])
         yield ("live",)
 
     runs = trace_runs(spark, transport, [job.result_topic for job in jobs], phases(), "phase STRING")

@@ -25,17 +25,21 @@ from windrow.operators.windows import (
     with_window_date,
 )
 from windrow.runtime import cached, materialize, release, side_by_side
-from windrow.sources.commits import Batch
+from windrow.sources.commits import Batch, CommitFolder
+from windrow.sources.files import Files
 from windrow.sources.logs import Sink
 from windrow.sources.tables import AppendTable
 from windrow.sources.transport import Start, StartAt, Transport
 from windrow.streaming.carried import CarriedRows
-from windrow.streaming.job import Flow, TopicJob, fan_out
-from windrow.streaming.watermarks import NewestEvent, SlowestPartition, WatermarkRule
+from windrow.streaming.job import Flow, Job, TopicJob, fan_out
+from windrow.streaming.watermarks import NewestEvent, SlowestPartition, Watermark, WatermarkRule
 
 STORED_RESULT = f"result_key STRING, {schemas.BOUNDS}, total DOUBLE, window_date DATE"
 LATE_EVENT = f"{schemas.POSITION}, {schemas.EVENT}, watermark_at TIMESTAMP"
 
+# What window jobs must agree on to be fed by one query.
+_READER_SETTINGS = ("transport", "input_topic", "start_at", "group", "strict", "follow", "delay")
+
 
 @dataclass(frozen=True, kw_only=True)
 class WindowSumJob(TopicJob):
@@ -72,26 +76,28 @@ class WindowSumJob(TopicJob):
     def result_topic(self) -> str:
         return self.output_topic or schemas.RESULT_TOPICS[self.window.label]
 
-    def flows(self, spark: SparkSession) -> list[Flow]:
-        state = self._open_windows(spark)
+    def flows(self, spark: SparkSession, reader: "SharedReader | None" = None) -> list[Flow]:
+        """The query that feeds this job, or all jobs of a `reader`."""
+        jobs = reader.jobs if reader else [self]
+        for job in jobs:
+            job._pin_reader(spark, reader.checkpoint if reader else None)
+        states = [job._open_windows(spark) for job in jobs]
         decoded = decode.decode_events(self._subscribe(spark, self.input_topic))
         if self.strict:
             decoded = decode.failing_on_rejects(decoded)
-        return [self._flow("merge", decode.without_accepted_bytes(decoded), partial(self._merge, state))]
+        return [self._flow("merge", decode.without_accepted_bytes(decoded), partial(self._feed, jobs, states))]
 
-    def take_over(self, history: DataFrame) -> None:
+    def take_over(self, history: DataFrame, watermark: Watermark | None = None) -> None:
         """Start from stored `usable_events`: publish the windows that they close, and keep the others open.
 
         The stream then goes on from their watermark, with no gap or overlap. Calling this again does nothing.
+        A caller that knows that `watermark` saves a pass over the history.
         """
-        state, batch = self._open_windows(history.sparkSession), Batch(f"history of {self.checkpoint}", 0)
-        head = state.commits.head()
-        if head.includes(batch):
+        if not self._awaits_history(history.sparkSession):
             return
-        if head.number >= 0:
-            raise ValueError(f"{self.checkpoint} has already streamed events, so history can't come before them")
+        state, batch = self._open_windows(history.sparkSession), self._history_batch
         nothing, no_watermark = state.before(batch)
-        watermark = NewestEvent().advance(no_watermark, history, self.delay)
+        watermark = watermark or NewestEvent().advance(no_watermark, history, self.delay)
         sums = materialize(add_events(nothing, history, self.window))
         self._emit(sums.where(has_closed(watermark.at_ms)), batch)
         state.save(sums.where(~has_closed(watermark.at_ms)), watermark, batch)
@@ -115,24 +121,64 @@ class WindowSumJob(TopicJob):
         """The events that missed a window, each with the watermark that it found."""
         return AppendTable(spark, self.late_path, LATE_EVENT, compact=True)
 
+    @property
+    def _history_batch(self) -> Batch:
+        return Batch(f"history of {self.checkpoint}", 0)
+
+    def _awaits_history(self, spark: SparkSession) -> bool:
+        head = self._open_windows(spark).commits.head()
+        if head.number >= 0 and not head.includes(self._history_batch):
+            raise ValueError(f"{self.checkpoint} has already streamed events, so history can't come before them")
+        return head.number < 0
+
+    def _pin_reader(self, spark: SparkSession, reader: str | None) -> None:
+        """Refuse any query but the first that fed the job, since another would count the same records again."""
+        pinned = CommitFolder(spark, f"{self.checkpoint}/shared_reader")
+        head = pinned.head()
+        if reader and head.number < 0 and not Files(spark, self.checkpoint).exists(f"{self.checkpoint}/queries"):
+            with pinned.draft(head) as draft:
+                draft.note["reader"] = reader
+        elif (first := head.note.get("reader")) != reader:
+            raise ValueError(f"{self.checkpoint} is fed by {first or 'its own query'}; use a new checkpoint")
+
     def _open_windows(self, spark: SparkSession) -> CarriedRows:
         self._pin(spark, window=self.window, follow=type(self.follow).__name__)
         return CarriedRows(spark, f"{self.checkpoint}/open_windows", OPEN_SUM)
 
-    def _merge(self, state: CarriedRows, decoded: DataFrame, batch: Batch) -> None:
-        """Add a micro-batch to the open windows, publish those that close, and hand on the rest."""
+    def _feed(
+        self, jobs: Sequence["WindowSumJob"], states: Sequence[CarriedRows], decoded: DataFrame, batch: Batch
+    ) -> None:
+        """Hand a micro-batch to the jobs. A watermark or quarantine that they have in common is updated once."""
         spark = decoded.sparkSession
-        still_open, earlier = state.before(batch)
         events = usable_events(decode.accepted(decoded))
         waits_for_all = isinstance(self.follow, SlowestPartition)
         partitions = self.transport.partition_ids(spark, self.input_topic) if waits_for_all else ()
-        watermark = self.follow.advance(earlier, events, self.delay, partitions)
+        one_per_quarantine = {job.quarantine(spark).commits.path: job for job in jobs}
+        steps = [partial(job._set_aside, decoded) for job in one_per_quarantine.values()]
+        advanced_from = watermark = None
+        for job, state in zip(jobs, states):
+            still_open, earlier = state.before(batch)
+            if earlier != advanced_from:
+                advanced_from, watermark = earlier, self.follow.advance(earlier, events, self.delay, partitions)
+            steps.append(partial(job._merge, state, still_open, events, earlier, watermark))
+        side_by_side(spark, *(partial(step, batch) for step in steps))
+
+    def _merge(
+        self,
+        state: CarriedRows,
+        still_open: DataFrame,
+        events: DataFrame,
+        earlier: Watermark,
+        watermark: Watermark,
+        batch: Batch,
+    ) -> None:
+        """Add a micro-batch to the open windows, publish those that close, and hand on the rest."""
+        spark = events.sparkSession
         with cached(add_events(still_open, events, self.window)) as sums:
             is_closed = has_closed(watermark.at_ms)
             steps = [
                 partial(self._emit, sums.where(is_closed & ~has_closed(earlier.at_ms))),
                 partial(state.save, sums.where(~is_closed), watermark),
-                partial(self._set_aside, decoded),
             ]
             if self.late_path and earlier.at_ms is not None:
                 late = too_late(events, sums, self.window, earlier.at_ms)
@@ -169,6 +215,35 @@ class WindowSumJob(TopicJob):
         fan_out(self.late_events(events.sparkSession).append)(marked, batch)
 
 
+@dataclass(frozen=True, kw_only=True)
+class SharedReader(Job):
+    """Feeds several window jobs from one query, which reads and decodes each record once for all of them.
+
+    Each job keeps its own open windows and outputs. The position in the topic is under `checkpoint`, so the jobs
+    advance, fail and restart together, and none of them can run alone or with other jobs later.
+    """
+
+    jobs: Sequence[WindowSumJob]
+
+    def __post_init__(self):
+        if not self.jobs:
+            raise ValueError("a shared reader needs at least one job")
+        for name in _READER_SETTINGS:
+            if any(getattr(job, name) != getattr(self.jobs[0], name) for job in self.jobs):
+                raise ValueError(f"jobs that share a reader need the same {name}")
+
+    def flows(self, spark: SparkSession) -> list[Flow]:
+        self._pin(spark, jobs=sorted(job.checkpoint for job in self.jobs))
+        return self.jobs[0].flows(spark, self)
+
+    def take_over(self, history: DataFrame) -> None:
+        """Have every job `take_over` the history, whose watermark is found once for all of them."""
+        spark = history.sparkSession
+        if waiting := [job for job in self.jobs if job._awaits_history(spark)]:
+            watermark = NewestEvent().advance(Watermark(), history, self.jobs[0].delay)
+            side_by_side(spark, *(partial(job.take_over, history, watermark) for job in waiting))
+
+
 def window_jobs(
     transport: Transport, checkpoint: str, windows: Sequence[WindowKind] = STANDARD_WINDOWS, **options
 ) -> list[WindowSumJob]:
