@@ -45,7 +45,7 @@ def outputs(spark, job: WindowSumJob) -> list[list[tuple]]:
     return [tuples(rows) for rows in (topic, job.full_log.read(spark), *tables)]
 
 
-@pytest.mark.parametrize("plan", [plans.archive_to_live_handover])
+@pytest.mark.parametrize("plan", [plans.archive_to_live_handover, plans.window_jobs_to_table])
 def test_the_three_jobs_of_a_plan_read_the_log_once(spark, awkward_dir, monkeypatch, plan):
     runs = []
     monkeypatch.setattr(plans, "run_jobs", lambda *arguments: runs.append(run_jobs(*arguments)))

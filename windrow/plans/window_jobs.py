window_jobs_to_table: decode the event log once for all three jobs

Symptom: Each of the three window jobs read, decoded and cached the whole event log and wrote its own copy of the same quarantine.
Evidence: With 1.3 M log rows it read 5,128,371 rows in 73 stages; the three identical decoding stages were the costliest, with 31 of 74 task seconds.
Fix: The jobs run behind one SharedReader and share one quarantine; topics, logs and the result table are written as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1117 -> 758 s, shuffle 0.60 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 22.82 -> 17.53 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 4656 -> 2882 s, shuffle 3.60 -> 3.25 GB, spill 1.57 -> 1.78 GB, read 132.49 -> 101.72 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1070 -> 793 s, shuffle 0.60 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 22.42 -> 17.84 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -102,8 +102,9 @@ def resume_from_committed_offsets(spark: SparkSession, data_dir: str, group_name
 def window_jobs_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sink the three window jobs into one result table, and summarize it by window type and date."""
     transport, folder = data.stage(spark, data_dir, "event_log")
-    jobs = window_jobs(transport, folder, start_at=Start.EARLIEST, table_path=f"{folder}/results")
-    run_jobs(spark, jobs)
+    tables = {"table_path": f"{folder}/results", "quarantine_path": f"{folder}/quarantine"}
+    jobs = window_jobs(transport, folder, start_at=Start.EARLIEST, **tables)
+    run_jobs(spark, [SharedReader(checkpoint=f"{folder}/reader", jobs=jobs)])
     parts = (job.table(spark).read().withColumn("window_type", F.lit(job.window.label)) for job in jobs)
     return (
         reduce(DataFrame.union, parts)
