@@ -240,3 +240,35 @@ def test_an_event_from_the_first_instant_of_the_calendar_stops_nothing(spark, in
     inbox.deliver(EVENT_TOPIC, [(0, event_payload("a", FIRST_MS, 1))])
     job.drain(spark)
     assert tuples(job.table(spark).read().select("event_time", "action")) == [(FIRST_MS * 1000, None)]
+
+
+def test_actions_are_stored_from_the_cached_batch_without_a_second_cache(spark, inbox, options, monkeypatch, capsys):
+    job = AttributionJob(**options)
+    monkeypatch.setattr(AttributionJob, "_remember", staticmethod(lambda rows, batch: rows.explain()))
+    act(inbox, ("a", 0, "view"))
+    job.run(spark)
+    assert capsys.readouterr().out.count("InMemoryRelation") == 1
+
+
+def test_events_are_not_searched_for_hours_while_no_action_is_stored(spark, options):
+    unreadable = spark.range(1).selectExpr("'a' AS user_id", "CAST(raise_error('was read') AS BIGINT) AS event_ms")
+    assert AttributionJob(**options)._within_reach(unreadable).isEmpty()
+
+
+def test_attribution_keeps_repeats_and_copes_with_odd_and_one_sided_batches(spark, inbox, options, tmp_path):
+    job, history = AttributionJob(**options), tmp_path / "job" / "actions"
+    # All broken payloads here are made up for the test.
+    refused = [None, "", '{"id":null,"timestamp":1}']
+    valid = [event_payload(user, 10_000, 1) for user in ("a", "a", "unknown", "null", "")]
+    inbox.deliver(EVENT_TOPIC, [(0, payload) for payload in valid + refused])
+    job.run(spark)
+    inbox.deliver(TEXT_TOPIC, [(9_000, payload) for payload in (None, "", b"\xff", '{"action":"pay"}')])
+    job.run(spark)
+    assert not list(history.rglob("*.parquet"))
+
+    act(inbox, ("a", 9_000, "view"), ("a", 9_000, "view"), ("a", 9_000, "pay"), (None, 9_000, None), ("", 9_000, ""))
+    job.drain(spark)
+    found = job.table(spark).read()
+    assert tuples(found.select("msg_offset", "action")) == [(0, "pay"), (1, "pay"), (2, None), (3, "null"), (4, "")]
+    assert tuples(job.quarantine(spark).read().select("msg_offset")) == [(5,), (6,), (7,)]
+    assert spark.read.parquet(str(history)).count() == 5

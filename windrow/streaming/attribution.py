@@ -64,9 +64,7 @@ class AttributionJob(ClockedJob):
         waiting, earlier = state.before(batch)
         decoded = rows.where("action IS NULL")
         events = usable_events(decode.accepted(decoded)).select(*state.columns).union(waiting)
-        cell = floor_to("arrived_ms", to_millis(self.within))
-        known = decode.of_known_users(rows.where("action IS NOT NULL")).withColumn("cell", cell)
-        actions = known.withColumn("hour", floor_to("cell", HOUR_MS)).to(StructType.fromDDL(_PAST_ACTION))
+        actions = self._actions_in(rows)
 
         watermark = self._settled_time(earlier, rows, self.action_topic)
         is_ready = has_closed(watermark.at_ms, end=F.col("event_ms") + 1)
@@ -74,20 +72,26 @@ class AttributionJob(ClockedJob):
             side_by_side(
                 spark,
                 lambda: self._release(events.where(is_ready), actions.unionByName(recalled), batch),
-                lambda: fan_out(self._remember)(actions, batch),
+                lambda: fan_out(self._remember, self._set_aside)(rows, batch),
                 lambda: state.save(events.where(~is_ready), watermark, batch),
-                lambda: self._set_aside(decoded, batch),
             )
 
-    def _remember(self, actions: DataFrame, batch: Batch) -> None:
+    def _actions_in(self, rows: DataFrame) -> DataFrame:
+        cell = floor_to("arrived_ms", to_millis(self.within))
+        known = decode.of_known_users(rows.where("action IS NOT NULL")).withColumn("cell", cell)
+        return known.withColumn("hour", floor_to("cell", HOUR_MS)).to(StructType.fromDDL(_PAST_ACTION))
+
+    def _remember(self, rows: DataFrame, batch: Batch) -> None:
         """A replayed micro-batch may store its actions again, which doesn't change which of them is the latest."""
-        numbered = actions.withColumn("batch", F.lit(batch.number)).hint("rebalance", "hour")
+        numbered = self._actions_in(rows).withColumn("batch", F.lit(batch.number)).hint("rebalance", "hour")
         numbered.write.partitionBy("hour", "batch").parquet(self._history, mode="append")
 
     def _within_reach(self, events: DataFrame) -> DataFrame:
         """The stored actions in an event's own cell of time or the one before. Only their hours are listed."""
         spark, width = events.sparkSession, to_millis(self.within)
         files, own_cell = Files(spark, self._history), floor_to("event_ms", width)
+        if not files.exists(self._history):
+            return no_rows(spark, _PAST_ACTION)
         cells = events.select("user_id", F.explode(F.array(own_cell - width, own_cell)).alias("cell"))
         hours = cells.groupBy(floor_to("cell", HOUR_MS)).agg(F.min("cell"), F.max("cell")).coalesce(1)
         wanted = ((f"{self._history}/hour={hour}", first, last) for hour, first, last in hours.toLocalIterator())
@@ -99,6 +103,6 @@ class AttributionJob(ClockedJob):
         return nearby.join(broadcast_if_small(cells.distinct()), ["user_id", "cell"], "semi")
 
     def _release(self, events: DataFrame, actions: DataFrame, batch: Batch) -> None:
-        if events.count():
+        if not events.isEmpty():
             timed = events.withColumn("event_time", F.timestamp_millis("event_ms"))
             self.table(events.sparkSession).append(attribute_events(timed, actions, self.within), batch)
