@@ -16,6 +16,7 @@ from windrow.plans import sql, window_jobs
 from windrow.sources.folder import FolderTransport
 from windrow.sources.logs import TextLog
 from windrow.sources.transport import Start
+from windrow.streaming.carried import CarriedRows
 from windrow.streaming.reader_groups import ReaderGroup
 from windrow.streaming.watermarks import SlowestPartition
 from windrow.streaming.window_sums import WindowSumJob
@@ -213,6 +214,22 @@ def test_cached_rows_that_are_lost_within_a_batch_are_computed_again(spark, inbo
     assert log.read(spark).count() == 2
 
 
+def test_open_windows_are_saved_from_sums_that_are_already_computed(spark, inbox, job, monkeypatch):
+    save, were_cached = CarriedRows.save, []
+
+    def noting_the_cache(state, rows, watermark, batch) -> None:
+        sums = rows._jdf.queryExecution().withCachedData().collectLeaves().head()
+        were_cached.append(sums.cacheBuilder().isCachedColumnBuffersLoaded())
+        save(state, rows, watermark, batch)
+
+    monkeypatch.setattr(CarriedRows, "save", noting_the_cache)
+    for delivery in [("a", 0, 1)], [("z", 100_000, 0)]:
+        send(inbox, *delivery)
+        job.run(spark)
+    assert were_cached == [True, True]
+    assert published(spark, job) == [("a", 0, 10_000, 1.0)]
+
+
 def test_a_checkpoint_refuses_settings_that_would_misread_its_state(spark, job):
     job.flows(spark)
     replace(job, delay=timedelta(minutes=1), strict=True).flows(spark)

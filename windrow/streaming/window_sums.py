window_jobs_to_table: compute each job's window sums once

Symptom: Publishing the closed windows and saving the open ones started together on an empty cache, so both ran the final aggregation.
Evidence: With 1.3 M log rows, each of the three jobs had that stage twice, and 57 MB of shuffle were read for 49 MB written.
Fix: Closed windows are emitted first, which fills the cache; open windows and late events are then saved from it. This holds for every window job.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1117 -> 758 s, shuffle 0.60 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 22.82 -> 17.53 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 4656 -> 2882 s, shuffle 3.60 -> 3.25 GB, spill 1.57 -> 1.78 GB, read 132.49 -> 101.72 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1070 -> 793 s, shuffle 0.60 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 22.42 -> 17.84 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -176,10 +176,9 @@ class WindowSumJob(TopicJob):
         spark = events.sparkSession
         with cached(add_events(still_open, events, self.window)) as sums:
             is_closed = has_closed(watermark.at_ms)
-            steps = [
-                partial(self._emit, sums.where(is_closed & ~has_closed(earlier.at_ms))),
-                partial(state.save, sums.where(~is_closed), watermark),
-            ]
+            # This goes first and fills the cache. Steps that started on an empty one would each compute the sums.
+            self._emit(sums.where(is_closed & ~has_closed(earlier.at_ms)), batch)
+            steps = [partial(state.save, sums.where(~is_closed), watermark)]
             if self.late_path and earlier.at_ms is not None:
                 late = too_late(events, sums, self.window, earlier.at_ms)
                 steps.append(partial(self._keep_late, late, earlier.at_ms))
